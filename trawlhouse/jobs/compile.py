@@ -1,0 +1,75 @@
+"""Building a database from landed survey documents, or from level tables that were parsed earlier."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from trawlhouse.functions.times import utc_now
+from trawlhouse.jobs.index import finish_build
+from trawlhouse.jobs.lookups import stored_lookups, write_lookups
+from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, load_years
+from trawlhouse.plans.facts import Facts
+from trawlhouse.schemas import FIRST_YEAR
+from trawlhouse.sources.landing import Landing, Levels
+from trawlhouse.store import Store
+from trawlhouse.store.scratch import scratch_scope
+
+
+@dataclass(frozen=True)
+class CompileReport:
+    """The years that a run stored, and those that it skipped because they were stored already."""
+
+    loaded: frozenset[int]
+    skipped: frozenset[int]
+
+
+def all_years(last_year: int | None = None) -> range:
+    """The years from 1900 to ``last_year``, by default the current one."""
+    return range(FIRST_YEAR, (last_year or utc_now().year) + 1)
+
+
+def compile_database(
+    store: Store,
+    landing: Landing,
+    years: Iterable[int] | None = None,
+    *,
+    overwrite: bool = False,
+    documents_per_commit: int = DOCUMENTS_PER_COMMIT,
+) -> CompileReport:
+    """Compile the landed documents of some years, by default of all, into a database.
+
+    Stored lookup tables and years with stored missions are left alone unless ``overwrite`` is set, so
+    running the job again after a stop continues where it ended.
+    """
+    started = utc_now()
+    wanted = set(all_years() if years is None else years)
+    with scratch_scope():
+        write_lookups(store, landing, overwrite)
+        stored = store.snapshot()
+        lookups = stored_lookups(stored, landing)
+        skipped = set() if overwrite else wanted & stored.years("mission")
+        landed = landing["survey_documents"]
+        loaded = load_years(store, landed, lookups, wanted - skipped, documents_per_commit=documents_per_commit)
+        if "mission" not in store.snapshot():
+            store_facts(store, Facts(Levels.empty(store.spark), lookups))
+        finish_build(store, started, "compile")
+    return CompileReport(frozenset(loaded), frozenset(skipped))
+
+
+def import_levels(store: Store, landing: Landing) -> None:
+    """Build a database from the five landed level tables instead of from XML. It has no file sizes."""
+    started = utc_now()
+    with scratch_scope():
+        write_lookups(store, landing)
+        store_facts(store, Facts(landing.levels(), stored_lookups(store.snapshot(), landing)))
+        finish_build(store, started, "compile")
+
+
+def store_facts(store: Store, facts: Facts) -> None:
+    """Replace the four fact tables as a whole by facts that do not stem from counted documents."""
+    no_sizes = store.spark.range(0).selectExpr("int(id) AS dbyear", "double(id) AS filesize")
+    with store.transaction() as change:
+        for name, rows in facts.tables().items():
+            change.overwrite(name, rows, "startyear")
+        change.overwrite("filesize", no_sizes, "dbyear")
