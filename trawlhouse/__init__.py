@@ -1,3 +1,34 @@
 """Compile, update and analyse marine survey databases on Spark."""
 
-__version__ = "0.1.0"
+from trawlhouse.jobs.compile import compile_database, import_levels
+from trawlhouse.jobs.export import export_years
+from trawlhouse.jobs.index import index_database
+from trawlhouse.jobs.lookups import refresh_lookups
+from trawlhouse.jobs.update import plan_update, rebuild_database, update_database
+from trawlhouse.jobs.years import remove_years
+from trawlhouse.plans.facts import Facts, Lookups, parse_facts
+from trawlhouse.session import start_session
+from trawlhouse.sources.annual_files import read_annual_files
+from trawlhouse.sources.landing import Landing
+from trawlhouse.store import Store
+from trawlhouse.version import __version__
+
+__all__ = [
+    "Facts",
+    "Landing",
+    "Lookups",
+    "Store",
+    "__version__",
+    "compile_database",
+    "export_years",
+    "import_levels",
+    "index_database",
+    "parse_facts",
+    "plan_update",
+    "read_annual_files",
+    "rebuild_database",
+    "refresh_lookups",
+    "remove_years",
+    "start_session",
+    "update_database",
+]

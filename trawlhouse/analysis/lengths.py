@@ -85,3 +85,26 @@ def numbers_by_age(raised: DataFrame, key: DataFrame) -> DataFrame:
             F.expr("sum(part * length_cm) / sum(part) AS mean_length_cm"),
         )
     )
+
+
+def catch_curves(numbers: DataFrame, min_ages: int = 4) -> DataFrame:
+    """Per year and species, total ``mortality`` per year: how fast the logarithm of numbers at age falls.
+
+    Ages below the most numerous one are left out, since the gear does not catch them fully yet.
+    """
+    # Numbers that differ only in the order in which they were summed count as tied.
+    by_number = Window.partitionBy(*_STOCK).orderBy(F.expr("round(ln(number), 9)").desc(), "age")
+    return (
+        numbers.where("age >= 0")
+        .withColumn("first_age", F.first("age").over(by_number))
+        .where("age >= first_age")
+        .groupBy(*_STOCK, "first_age")
+        .agg(
+            F.expr("count(*) AS ages"),
+            F.expr("-regr_slope(ln(number), age) AS mortality"),
+            F.expr("regr_r2(ln(number), age) AS r_squared"),
+            F.expr("max(number) > 1.000001 * min(number) AS falls"),
+        )
+        .where(f"falls AND ages >= {min_ages}")
+        .drop("falls")
+    )

@@ -115,6 +115,11 @@ def numbers_at_age(spark: SparkSession, folder: str) -> DataFrame:
     return lengths.numbers_by_age(raised_length_frequency(spark, folder), age_length_key(spark, folder))
 
 
+def catch_curve_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each species' total mortality per year, from how its numbers fall with age."""
+    return lengths.catch_curves(numbers_at_age(spark, folder))
+
+
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The size range and median length of each species per year."""
     return lengths.length_quantiles(measured_fish(Landing(spark, folder).levels()))

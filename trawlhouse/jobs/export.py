@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.jobs.compile import all_years
 from trawlhouse.jobs.reports import FACT_ROWS, rows_per_year
-from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, in_years, year_batches, years_in
+from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, year_batches, years_in
 from trawlhouse.operators.joins import side_by_side
 from trawlhouse.plans.facts import Facts, Lookups
 from trawlhouse.schemas import FACT_TABLES
@@ -52,11 +52,10 @@ def export_years(
         raise ValueError(f"outputs must be among {OUTPUTS}, not {sorted(unknown)}.")
     wanted = set(all_years() if years is None else years)
     kept = wanted & destination.snapshot().years("xml") if method == "keep" else set()
-    landed = landing["survey_documents"]
     written: set[int] = set()
-    for batch in year_batches(landed, wanted - kept, documents_per_commit):
+    for _, documents in year_batches(landing["survey_documents"], wanted - kept, documents_per_commit):
         with scratch_scope(), destination.transaction() as change:
-            scan = scan_documents(in_years(landed, "data_year", batch), keep_bodies=True)
+            scan = scan_documents(documents, keep_bodies=True)
             usable = years_in(scan.documents.where("usable"), "data_year")
             change.replace_years("xml", scan.bodies(usable=True), usable, "data_year")
             for name in FACT_TABLES:

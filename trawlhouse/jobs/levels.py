@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,14 +75,18 @@ def _numbered_after(inserted: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _merge_report(before: Snapshot, after: Snapshot, delivered: Levels, keys: DataFrame) -> DataFrame:
-    def labelled(read) -> DataFrame:
-        return stack(read(level.table).select(F.lit(level.table).alias("level"), *MISSION_KEY) for level in LEVELS)
-
-    old = labelled(before.read)
-    return tally(
-        ["level", "startyear"],
-        kept=join_on(old, keys, MISSION_KEY, "anti"),
-        deleted=join_on(old, keys, MISSION_KEY, "semi"),
-        inserted=labelled(delivered.tables().get),
-        rows_after=labelled(after.read),
+    def all_levels(read: Callable[[str], DataFrame]) -> DataFrame:
+        return stack(read(level.table).selectExpr(f"'{level.table}' AS level", *MISSION_KEY) for level in LEVELS)
+
+    sides = {"old": before.read, "inserted": delivered.tables().get, "new": after.read}
+    missions = tally(["level", *MISSION_KEY], **{side: all_levels(read) for side, read in sides.items()})
+    return (
+        join_on(missions, keys.withColumn("redelivered", F.lit(True)), MISSION_KEY, "left")
+        .groupBy("level", "startyear")
+        .agg(
+            F.expr("sum(if(redelivered, 0, old)) AS kept"),
+            F.expr("sum(if(redelivered, old, 0)) AS deleted"),
+            F.expr("sum(inserted) AS inserted"),
+            F.expr("sum(new) AS rows_after"),
+        )
     )

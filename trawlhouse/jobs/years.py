@@ -11,18 +11,19 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trawlhouse.errors import MissingYearsError
+from trawlhouse.operators.partitioning import gather_for_writing
 from trawlhouse.plans.facts import Facts, Lookups
 from trawlhouse.schemas import YEAR_COLUMNS
 from trawlhouse.sources.documents import scan_documents, year_sizes
 from trawlhouse.sources.landing import Levels
 from trawlhouse.store import Store, Transaction
-from trawlhouse.store.scratch import scratch_scope
+from trawlhouse.store.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# About half a terabyte of XML. A single year is never split, however large it is.
 DOCUMENTS_PER_COMMIT = 50_000_000
 
 
@@ -64,18 +65,23 @@ def compile_years(documents: DataFrame, levels: Levels, lookups: Lookups) -> Com
     return CompiledYears(frozenset(years), {**Facts(levels, lookups).tables(), "filesize": sizes})
 
 
-def year_batches(landed: DataFrame, years: Iterable[int], documents_per_commit: int) -> list[list[int]]:
-    """The ``years`` that have landed documents, in order, grouped into batches of limited size."""
-    counts = in_years(landed, "data_year", years).groupBy("data_year").agg(F.count("*")).collect()
+def year_batches(
+    landed: DataFrame, years: Iterable[int], documents_per_commit: int
+) -> list[tuple[list[int], DataFrame]]:
+    """The ``years`` that have landed documents, in order, in batches of limited size with their documents."""
+    landed = in_years(landed, "data_year", years)
     batches: list[list[int]] = []
     room = 0
-    for year, documents in sorted(counts):
+    for year, documents in sorted(landed.groupBy("data_year").count().collect()):
         if documents > room:
             batches.append([])
             room = documents_per_commit
         batches[-1].append(year)
         room -= documents
-    return batches
+    if len(batches) > 1:
+        # Sorted into folders once, the documents of one batch can be read without scanning all others.
+        landed = materialize(gather_for_writing(landed, "data_year"), "landed", partition_by="data_year")
+    return [(batch, in_years(landed, "data_year", batch)) for batch in batches]
 
 
 def load_years(
@@ -93,9 +99,9 @@ def load_years(
     ``in_same_commit`` may add changes that must become visible together with a batch's years.
     """
     loaded: set[int] = set()
-    for batch in year_batches(landed, years, documents_per_commit):
+    for batch, documents in year_batches(landed, years, documents_per_commit):
         with scratch_scope(), store.transaction() as change:
-            scan = scan_documents(in_years(landed, "data_year", batch))
+            scan = scan_documents(documents)
             compiled = compile_years(scan.documents, scan.levels(), lookups)
             compiled.replace_in(change)
             change.replace_years("quarantine", scan.bodies(usable=False), batch, "data_year")

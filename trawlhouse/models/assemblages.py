@@ -58,7 +58,8 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
     mean = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(len(centres[0]))]).alias("mean")
     farthest = F.expr("max(struct(squared_distance, profile)) AS farthest")
     for attempt in range(_MAX_PASSES + 1):
-        found = {row.cluster: row for row in _assign(profiles, centres).groupBy("cluster").agg(mean, farthest).collect()}
+        summaries = _assign(profiles, centres).groupBy("cluster").agg(mean, farthest)
+        found = {row.cluster: row for row in summaries.collect()}
         means = [found[index].mean if index in found else centre for index, centre in enumerate(centres)]
         outlier = max(row.farthest for row in found.values())
         lacking = len(found) < clusters and outlier.squared_distance > 1e-20

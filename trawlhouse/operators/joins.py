@@ -20,11 +20,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type {how!r}; swap the sides or use full_join.")
-    if how in ("inner", "left") and (shared := set(left.columns) & set(right.columns) - set(keys)):
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if how in ("inner", "left") and (shared := (left_types.keys() & right_types.keys()) - set(keys)):
         raise ValueError(f"Both sides of the join have the columns {sorted(shared)}.")
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    matches = [f"{key} <=> {other}" for key, other in renamed.items()]
+    if len(keys) > 1 and all(left_types[key] == right_types[key] for key in keys):
+        # Spark shuffles and sorts by one hash several times faster than by a dozen null-safe key parts.
+        # The keys themselves still decide; least() is an AND that Spark does not turn into sort keys.
+        hashes = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"
+        matches = [hashes, f"least({', '.join(matches)})"]
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*renamed.values())
 
 
 def full_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +41,7 @@ def full_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> D
     from the children, and the childless parents are found against the children's distinct keys.
     """
     childless = join_on(parents, children.select(*keys).distinct(), keys, "anti")
-    return stack([join_on(children, parents, keys, "left"), childless])
+    return stack([childless, join_on(children, parents, keys, "left")])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -56,10 +56,8 @@ def nearest_earlier(
         visits = materialize(_visit(probes, members, key), "visits")
         promising = visits.where(f"gap < bound - {_TOLERANCE}")
         sparse = promising.where(F.col("points") <= points_per_cube).join(members, "cube")
-        found += [
-            visits.select(*key, "distance"),
-            sparse.where("other.time < time").selectExpr(*key, f"{_DISTANCE} AS distance"),
-        ]
+        scanned = sparse.where("other.time < time").withColumn("distance", F.expr(_DISTANCE))
+        found += [rows.where("distance <= bound").select(*key, "distance") for rows in (visits, scanned)]
         crowded = promising.where(F.col("points") > points_per_cube)
         probes = crowded.selectExpr(*key, *_AXES, "time", "bound", "cube AS outer_cube")
         if probes.isEmpty():
@@ -72,23 +70,25 @@ def nearest_earlier(
 
 
 def _cube_of_member(side: float) -> Column:
-    return F.expr(f"struct({', '.join(f'floor(other.{axis} / {side}D) AS cube_{axis}' for axis in _AXES)})")
+    """A cube's id is a hash of its place. Two cubes with one id would merely be searched as one."""
+    return F.expr(f"xxhash64({', '.join(f'floor(other.{axis} / {side}D)' for axis in _AXES)})")
 
 
 def _cubes_within_reach(searchers: DataFrame, side: float) -> DataFrame:
+    probes = searchers
     for axis in _AXES:
         span = f"sequence(floor(({axis} - bound) / {side}D), floor(({axis} + bound) / {side}D))"
-        searchers = searchers.selectExpr("*", f"explode({span}) AS cube_{axis}")
-    return searchers.selectExpr("*", "struct(cube_x, cube_y, cube_z) AS outer_cube")
+        probes = probes.selectExpr("*", f"explode({span}) AS cube_{axis}")
+    return probes.selectExpr(*searchers.columns, "xxhash64(cube_x, cube_y, cube_z) AS outer_cube")
 
 
 def _visit(probes: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pair searchers with the cubes inside those they probe, and keep the ones that may hold the answer."""
     box = [F.expr(f"{pick}(other.{axis}) AS {end}_{axis}") for axis in _AXES for pick, end in _BOX_ENDS]
-    earliest = F.expr("min_by(other, struct(other.time, other.x, other.y, other.z)) AS other")
+    earliest = F.expr("min_by(other, other.time) AS other")
     cubes = members.groupBy("outer_cube", "cube").agg(F.count("*").alias("points"), earliest, *box)
     return (
-        probes.join(cubes, "outer_cube")
+        probes.join(materialize(cubes, "cubes"), "outer_cube")
         .selectExpr("*", f"{_GAP_TO_BOX} AS gap", f"{_DISTANCE} AS distance")
         .where("other.time < time AND gap <= bound")
         .select(*key, *_AXES, "time", "bound", "cube", "points", "gap", "distance")

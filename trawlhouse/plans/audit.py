@@ -1,13 +1,16 @@
-"""Counting the flaws of the level tables before the joins spread them."""
+"""Checks on the level tables: flawed keys, codes that no register explains, and what a delivery changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlhouse.operators.joins import side_by_side, tally
-from trawlhouse.schemas import LEVELS, Level
+from trawlhouse.operators.joins import join_on, side_by_side, stack, tally
+from trawlhouse.schemas import LEVELS, MISSION_KEY, Level
 from trawlhouse.sources.landing import Levels
+from trawlhouse.sources.registers import STANDARD_CODE_LISTS
+
+_FIGURES = ("row_count", "distinct_keys", "null_key_rows", "repeated_keys", "orphan_rows", "childless_rows")
 
 
 def integrity_audit(levels: Levels) -> DataFrame:
@@ -15,16 +18,12 @@ def integrity_audit(levels: Levels) -> DataFrame:
     tables = levels.tables()
     pairs = zip(LEVELS, [*LEVELS[1:], None])
     years = side_by_side([_audit_level(tables, level, below) for level, below in pairs], ["startyear"])
-    figures = ("row_count", "distinct_keys", "null_key_rows", "repeated_keys", "orphan_rows", "childless_rows")
-    per_level = [
-        F.struct(F.lit(level.table).alias("level"), *[F.col(f"{level.table}_{name}").alias(name) for name in figures])
-        for level in LEVELS
-    ]
+    rows = [", ".join([f"'{table}'", *(f"{table}_{figure}" for figure in _FIGURES)]) for table in tables]
     return (
-        years.withColumn("missions_orphan_rows", F.lit(0).cast("bigint"))
-        .select("startyear", F.inline(F.array(*per_level)))
+        years.selectExpr("*", "0L AS missions_orphan_rows")
+        .selectExpr("startyear", f"stack({len(rows)}, {', '.join(rows)}) AS (level, {', '.join(_FIGURES)})")
         .where("row_count > 0")
-        .select("level", "startyear", *figures)
+        .select("level", "startyear", *_FIGURES)
     )
 
 
@@ -43,3 +42,53 @@ def _audit_level(tables: dict[str, DataFrame], level: Level, below: Level | None
     if below:
         figures[f"{below.table}_orphan_rows"] = "sum(if(own = 0, children, 0))"
     return keys.groupBy("startyear").agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+
+
+def unexplained_codes(levels: Levels, codeindex: DataFrame, gearindex: DataFrame, taxaindex: DataFrame) -> DataFrame:
+    """The values of coded columns that their register does not list, with their rows and years of use."""
+    coded = {*STANDARD_CODE_LISTS, "gear", "catchcategory"}
+    used = stack(
+        table.unpivot("startyear", columns, "column_name", "code")
+        for table in levels.tables().values()
+        if (columns := [name for name in table.columns if name in coded])
+    )
+    listed = stack(
+        [
+            codeindex.selectExpr("reftable AS column_name", "code"),
+            gearindex.selectExpr("'gear' AS column_name", "code"),
+            taxaindex.selectExpr("'catchcategory' AS column_name", "tsn AS code"),
+        ]
+    )
+    return (
+        used.where("code IS NOT NULL")
+        .groupBy("column_name", "code")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(startyear) AS first_year"),
+            F.expr("max(startyear) AS last_year"),
+        )
+        .join(listed, ["column_name", "code"], "anti")
+    )
+
+
+def delivery_impact(stored: Levels, delivered: Levels) -> DataFrame:
+    """Per level and year, the rows of delivered missions that are unchanged, removed and added.
+
+    This shows what merging a delivery would really change. An edited row is one removed and one added.
+    """
+    missions = delivered.missions.select(*MISSION_KEY).distinct()
+
+    def compare(level: Level) -> DataFrame:
+        old = join_on(stored.tables()[level.table], missions, MISSION_KEY, "semi")
+        rows = tally(list(level.columns), old=old, new=delivered.tables()[level.table])
+        return rows.selectExpr(f"'{level.table}' AS level", "startyear", "old", "new")
+
+    return (
+        stack(map(compare, LEVELS))
+        .groupBy("level", "startyear")
+        .agg(
+            F.expr("sum(least(old, new)) AS unchanged"),
+            F.expr("sum(greatest(old - new, 0)) AS removed"),
+            F.expr("sum(greatest(new - old, 0)) AS added"),
+        )
+    )

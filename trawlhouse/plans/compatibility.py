@@ -47,7 +47,7 @@ def schema_status(catalogs: DataFrame) -> DataFrame:
     status = f"""
         CASE WHEN size(missing) > 0 THEN '{INCOMPATIBLE}'
              WHEN NOT {_has_field("metadata", VERSION_FIELD)} THEN '{LEGACY_COMPATIBLE}'
-             WHEN try_cast(schema_version AS int) = {SCHEMA_VERSION} THEN '{COMPATIBLE}'
+             WHEN try_cast(schema_version AS decimal(20, 10)) = {SCHEMA_VERSION} THEN '{COMPATIBLE}'
              ELSE '{INCOMPATIBLE}' END
     """
     missing = f"sort_array(array_compact(array({', '.join(gaps)})))"

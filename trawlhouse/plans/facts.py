@@ -77,7 +77,7 @@ class Lookups:
 
 
 class Facts:
-    """The fact tables of some levels. Each is planned when it is first asked for.
+    """The fact tables of some levels. Only what is asked for is built; shared steps go to scratch space.
 
     ``id_prefix`` is what every ``missionid`` starts with (see ``enrich.mission_id``). ``convert_dates``
     turns the date texts of missions and age readings into dates.

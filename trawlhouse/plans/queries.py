@@ -46,6 +46,11 @@ def station_table(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.station_table(landing["fishstations"], gearindex, polygon_index(landing["area_polygons"]))
 
 
+def mission_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enriched station with its mission, and every mission without stations: the sampling effort."""
+    return _facts(spark, folder).mission_stations
+
+
 def stnall(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of stations and their catch samples."""
     return Store.temporary(spark).save("stnall", _facts(spark, folder).stnall, "startyear")
@@ -97,6 +102,20 @@ def level_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.integrity_audit(Landing(spark, folder).levels())
 
 
+def unlisted_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes in the level tables that no register explains."""
+    landing = Landing(spark, folder)
+    names = ("codeindex", "gearindex", "taxaindex")
+    lookups = {name: registers.LOOKUP_BUILDERS[name](landing["reference_documents"]) for name in names}
+    return audit.unexplained_codes(landing.levels(), **lookups)
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that merging the survey XML into the level tables would keep, remove and add."""
+    landing = Landing(spark, folder)
+    return audit.delivery_impact(landing.levels(), documents.scan_documents(landing["survey_documents"]).levels())
+
+
 def index_database(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
     """The values that each filter of an explorer application offers."""
     landing = Landing(spark, folder)

@@ -14,19 +14,23 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 Function = TypeVar("Function", bound=Callable)
 
-# Results do not depend on these settings; they let Spark split every skewed join and suit wide tables.
+# Results do not depend on these settings. They let Spark split every skewed join and plan faster.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, or join the running one."""
+    """Start a session with the recommended settings, or return the running one as it is."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("trawlhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import typed
 from trawlhouse.operators.ordered import id_block, running_total
+from trawlhouse.operators.partitioning import spread
 from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSIONS, Level
 from trawlhouse.sources.landing import Levels
 from trawlhouse.sources.xml import parse_bodies, repeated
@@ -42,8 +43,12 @@ def _origin(level: Level) -> list[str]:
 
 
 def distinct_documents(landed: DataFrame) -> DataFrame:
-    """Each document once. Repeated landings are exact copies, and most collapse before the shuffle."""
-    return landed.select("doc_id", "data_year", "fetched_at", "body").distinct()
+    """Each document once, with its size at the source as ``xml_bytes``.
+
+    Repeated landings are exact copies, so those that one task reads collapse before the shuffle.
+    """
+    size = "xml_bytes" if "xml_bytes" in landed.columns else "bigint(octet_length(body)) AS xml_bytes"
+    return spread(landed.selectExpr("doc_id", "data_year", "fetched_at", "body", size).distinct(), "doc_id")
 
 
 def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
@@ -53,7 +58,7 @@ def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> Data
         "data_year",
         "fetched_at",
         F.col("well_formed").alias("usable"),
-        F.octet_length("body").cast("bigint").alias("xml_bytes"),
+        "xml_bytes",
         "body",
         F.col("content.mission").alias("_children"),
     )

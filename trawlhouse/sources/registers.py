@@ -99,12 +99,12 @@ def taxa_index(documents: DataFrame) -> DataFrame:
 
 
 def code_index(
-    documents: DataFrame, lists: Sequence[str] = STANDARD_CODE_LISTS, language: str = "en"
+    documents: DataFrame, lists: Sequence[str] = STANDARD_CODE_LISTS, language: str = "en", *, fill_labels: bool = False
 ) -> DataFrame:
     """Code lists stacked into one table. Editors' names and edit times are never read.
 
     A list that cannot be read is skipped with a warning. Labels come from the field ``name`` only if no
-    row of any list has a ``shortname``.
+    row of any list has a ``shortname``; with ``fill_labels`` they do so in every row that lacks one.
     """
     if language not in LANGUAGES:
         raise ValueError(f"language must be one of {LANGUAGES}, not {language!r}.")
@@ -116,10 +116,11 @@ def code_index(
     for name, path in zip(lists, paths):
         if path not in found:
             log.warning("Skipping the code list %s (%s): it is missing or unreadable.", name, language)
+    use_names = fill_labels or not any(found.values())
     return readable.select("path", F.inline("rows")).select(
         F.regexp_replace("path", "^dataset/", "").alias("reftable"),
         "code",
-        F.col("shortname" if any(found.values()) else "name").alias("shortname"),
+        F.coalesce("shortname", "name").alias("shortname") if use_names else "shortname",
         "description",
     )
 

@@ -9,7 +9,7 @@ never see unfinished work, and years that a change leaves alone are not rewritte
 from __future__ import annotations
 
 import json
-import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trawlhouse.errors import ConcurrentWriteError, NewColumnsError, TrawlhouseError
+from trawlhouse.operators.partitioning import gather_for_writing
 from trawlhouse.session import run_together
 from trawlhouse.store.files import Location
 from trawlhouse.store.scratch import scratch_folder
 
-_COMMIT_NAME = re.compile(r"(\d+)\.json")
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -187,8 +186,7 @@ class Transaction:
         if table.year_column is None:
             write.rows.write.parquet(path)
             return [part]
-        # Rebalancing gathers small years into one file each and spreads large ones over many tasks.
-        write.rows.hint("rebalance", table.year_column).write.parquet(path, partitionBy=table.year_column)
+        gather_for_writing(write.rows, table.year_column).write.parquet(path, partitionBy=table.year_column)
         folders = Location(self.base.spark, path).child_names()
         parts = [f"{part}/{folder}" for folder in folders if folder.startswith(f"{table.year_column}=")]
         if write.allowed_years is not None and (stray := set(map(_year_of, parts)) - write.allowed_years):
@@ -212,13 +210,16 @@ class Store:
         """An empty store beside the live tables, for building their replacement."""
         return Store(self.spark, f"{self.root}/rebuilds/{uuid4().hex}")
 
-    def versions(self) -> list[int]:
-        names = Location(self.spark, f"{self.root}/_commits").child_names()
-        return sorted(int(match[1]) for match in map(_COMMIT_NAME.fullmatch, names) if match)
+    def newest_version(self) -> int:
+        """Commits are numbered without gaps, so the newest is found without listing them all."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._commit_file(n).exists())
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest state, or an earlier one. Version 0 is the empty store."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self.newest_version() if version is None else version
         if version == 0:
             return Snapshot(self.spark, self.root)
         commit = json.loads(self._commit_file(version).read_text())
@@ -250,6 +251,13 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer; run again.") from error
 
+    def compact(self, name: str) -> None:
+        """Rewrite the years of a table that appends have scattered over several folders."""
+        with self.transaction() as change:
+            stored = change.base
+            if years := [year for year in stored.years(name) if len(stored.paths(name, [year])) > 1]:
+                change.replace_years(name, stored.read(name, years), years, stored.tables[name].year_column)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced years and failed writes, which the newest state does not need.
 
