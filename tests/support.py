@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -43,6 +45,26 @@ def land(folder: Path, table: str, *rows) -> None:
     pq.write_table(arrow_table(TABLE_SCHEMAS[table], list(rows)), target / f"{len(os.listdir(target))}.parquet")
 
 
+@contextmanager
+def session_settings(settings: dict[str, str]) -> Iterator[None]:
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def many_partitions() -> AbstractContextManager:
+    """Make Spark treat a few rows as it would many: no broadcasts and no merging of partitions."""
+    return session_settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
@@ -63,10 +85,10 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(result: pa.Table, expected: duckdb.DuckDBPyRelation) -> None:
     """Columns and rows must be equal, repeats included; floats may differ in their last digits."""
-    assert result.columns == expected.columns
-    actual_rows, expected_rows = (Counter(_tuples(table)) for table in (result.toArrow(), expected.to_arrow_table()))
+    assert result.column_names == expected.columns
+    actual_rows, expected_rows = (Counter(_tuples(table)) for table in (result, expected.to_arrow_table()))
     extra = sorted((actual_rows - expected_rows).elements(), key=_exact_values_first)
     lacking = sorted((expected_rows - actual_rows).elements(), key=_exact_values_first)
     assert len(extra) == len(lacking), f"unexpected: {extra[:3]}, lacking: {lacking[:3]}"
