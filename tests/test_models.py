@@ -11,6 +11,7 @@ from tests.support import data_folder, duckdb_over, frame, rows_of
 from trawlhouse.definitions import load_definitions
 from trawlhouse.models import age, assemblages, bootstrap, cohorts, density, gear, growth, maturity, queries, weight
 from trawlhouse.schemas import INDIVIDUALS, ddl
+from trawlhouse.sources.landing import Landing
 
 FISH = f"{ddl(INDIVIDUALS.columns)}, commonname string, age int"
 
@@ -195,6 +196,17 @@ def test_cohorts_are_recovered_with_their_yearly_shares(draw):
         assert own.sd_length.tolist() == pytest.approx([0.015] * 3, abs=0.002)
 
 
+def test_cohorts_match_age_readings_that_were_hidden_from_the_model(spark):
+    folder = data_folder("sf0.01")
+    unread = Landing(spark, folder, agedeterminations=frame("agedeterminations")).levels()
+    found = cohorts.split_cohorts(unread).toArrow().to_pandas().groupby(["commonname", "cohort"]).mean_length.median()
+    fish = duckdb_over(folder).sql(load_definitions()["named_fish"]).filter("plausible AND age BETWEEN 1 AND 3")
+    read = fish.aggregate("commonname, age, median(length), count(*) AS fish").filter("fish >= 20").fetchall()
+    close = [found.get((name, years)) == pytest.approx(length, rel=0.1) for name, years, length, _ in read]
+    assert len(close) > 30
+    assert np.mean(close) > 0.8
+
+
 def test_the_density_index_is_not_fooled_by_where_the_hauls_were(draw):
     count = 6000
     year = draw.choice([2019, 2020, 2021], count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trawlhouse.analysis.explore import series_codes
 from trawlhouse.functions.geo import valid_position
 from trawlhouse.functions.numbers import positive_sum
-from trawlhouse.operators.joins import join_on, side_by_side
+from trawlhouse.operators.joins import join_on, side_by_side, stack
 from trawlhouse.schemas import MISSION_KEY, STATION_KEY
 from trawlhouse.store.scratch import materialize
 
@@ -68,16 +68,19 @@ def rollup(stnall: DataFrame) -> DataFrame:
 
     ``depth`` tells a subtotal from a group whose value is null; 0 is the grand total.
     """
+    samples = stnall.where("commonname IS NOT NULL").withColumn("station", F.struct(*STATION_KEY))
+    # One blank row, which counts for nothing, makes the grand total appear even if there is no catch.
+    blank = stnall.sparkSession.sql("SELECT int(NULL) AS startyear")
     return (
-        stnall.where("commonname IS NOT NULL")
-        .select(*ROLLUP_STEPS, "catchweight", F.struct(*STATION_KEY).alias("station"))
+        stack([samples, blank])
         .rollup(*ROLLUP_STEPS)
         .agg(
             F.expr(f"{len(ROLLUP_STEPS)} - bit_count(grouping_id()) AS depth"),
-            F.expr("count(*) AS samples"),
+            F.expr("count(station) AS samples"),
             F.expr("count(DISTINCT station) AS stations"),
             _catch_kg(),
         )
+        .where("depth = 0 OR samples > 0")
         .select("depth", *ROLLUP_STEPS, "samples", "stations", "catch_kg")
     )
 

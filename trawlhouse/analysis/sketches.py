@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import key_hash
-from trawlhouse.operators.joins import side_by_side
+from trawlhouse.operators.joins import side_by_side, stack
 from trawlhouse.schemas import FISH_KEY, STATION_KEY
 
 # 2 ** 14 registers give a standard error below 1% in at most 16 KB.
@@ -28,8 +28,9 @@ def year_sketches(stations: DataFrame, individuals: DataFrame) -> DataFrame:
 
 def estimate_counts(sketches: DataFrame) -> DataFrame:
     """The estimates per year and, under the year null, for all years together."""
-    return sketches.rollup("startyear").agg(
-        F.expr("hll_sketch_estimate(hll_union_agg(station_sketch, true)) AS stations"),
-        F.expr("hll_sketch_estimate(hll_union_agg(fish_sketch, true)) AS fish"),
+    estimates = [
+        F.expr("hll_sketch_estimate(hll_union_agg(station_sketch)) AS stations"),
+        F.expr("hll_sketch_estimate(hll_union_agg(fish_sketch)) AS fish"),
         F.expr("coalesce(sum(fish_rows), 0) AS fish_rows"),
-    )
+    ]
+    return stack([sketches.groupBy("startyear").agg(*estimates), sketches.agg(*estimates)])

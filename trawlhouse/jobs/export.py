@@ -52,6 +52,8 @@ def export_years(
         raise ValueError(f"outputs must be among {OUTPUTS}, not {sorted(unknown)}.")
     wanted = set(all_years() if years is None else years)
     kept = wanted & destination.snapshot().years("xml") if method == "keep" else set()
+    with destination.transaction() as change:
+        change.create("xml", landing["survey_documents"].drop("xml_bytes"), "data_year")
     written: set[int] = set()
     for _, documents in year_batches(landing["survey_documents"], wanted - kept, documents_per_commit):
         with scratch_scope(), destination.transaction() as change:

@@ -1,12 +1,14 @@
 """Year classes of species that nobody ages, read from the modes of their length distributions.
 
-A species' lengths are modelled as a mixture of normal cohorts, whose number is chosen by the Bayesian
-information criterion. A cohort's mean length and spread are the same in all years, so that years with few
-fish borrow strength from the others; its share is estimated for each year.
+A species' lengths are a mixture of normal cohorts (Schnute and Fournier, 1980). Their means lie on a von
+Bertalanffy curve and their spreads grow as a power of the means, so the clear modes of the young fish
+also place the older cohorts, whose lengths overlap. The curve is fitted to all years together, which lets
+years with few fish borrow strength from the others; the cohorts' shares are then fitted year by year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +22,18 @@ from trawlhouse.schemas import CATCH_KEY
 from trawlhouse.sources.landing import Levels
 
 MIN_FISH = 30
-MAX_COHORTS = 8
+
+_AGES = np.arange(14)
 
 # The share of lengths that are taken to be mistakes, which then need no cohort of their own.
 _STRAY_SHARE = 0.005
-_MAX_STEPS = 300
+
+# The log-likelihood by which spreads proportional to the means are preferred to equal spreads.
+_PROPORTION_BONUS = 20
+
+_CANDIDATES = 60
+_GENERATIONS = 80
+_MAX_STEPS = 200
 
 _SCHEMA = (
     "commonname string, startyear int, cohort int, year_class int, fish bigint, share double, "
@@ -32,108 +41,146 @@ _SCHEMA = (
 )
 
 
-class _Mixture(NamedTuple):
-    log_likelihood: float
-    share: np.ndarray
-    mean: np.ndarray
-    spread: np.ndarray
-
-
 def split_cohorts(levels: Levels) -> DataFrame:
     """Per species without any age reading, year and cohort: its ``share`` of the year's ``fish``.
 
-    Cohorts are numbered from 0 for the shortest. ``year_class`` takes that one to be the young of the
-    year and each further one to be a year older. Lengths are in metres.
+    ``cohort`` is the age, taking the shortest mode to be the young of the year. A species' last cohort
+    also holds all older fish, which lengths cannot tell apart. Lengths are in metres.
     """
     read = levels.agedeterminations.where("age IS NOT NULL").select(*CATCH_KEY).distinct()
     aged_species = with_species(read, levels.catchsamples).select("commonname").distinct()
     histogram = (
         measured_fish(levels)
-        .groupBy("commonname", "startyear", F.expr("int(length * 1000 + 0.5) AS millimetres"))
+        .groupBy("commonname", "startyear", F.expr("greatest(int(length * 1000 + 0.5), 1) AS millimetres"))
         .count()
         .join(aged_species, "commonname", "anti")
     )
     return fit_per_group(histogram, ["commonname"], _fit_species, _SCHEMA)
 
 
+class _Lengths:
+    """A species' yearly counts in length bins 3% wide, and the cohort densities that curves give them."""
+
+    def __init__(self, histogram: pd.DataFrame):
+        marks = np.unique(histogram["millimetres"])
+        binned = histogram.assign(bin=np.log(histogram["millimetres"]) // 0.03)
+        table = binned.pivot_table(index="startyear", columns="bin", values="count", aggfunc="sum", fill_value=0)
+        self.years, self.yearly = table.index.to_numpy(), table.to_numpy(float)
+        self.counts = self.yearly.sum(axis=0)
+        self.centres = (binned["millimetres"] * binned["count"]).groupby(binned["bin"]).sum().to_numpy() / self.counts
+        self.stray = _STRAY_SHARE / marks[-1]
+        # No cohort may be narrower than the measuring board's step, or each of its marks would become one.
+        self.narrowest = np.median(np.diff(marks, append=marks[-1] + 10)).clip(1, 10) / 2
+
+    def quantiles(self, *shares: float) -> np.ndarray:
+        return np.interp(shares, self.counts.cumsum() / self.counts.sum(), self.centres)
+
+    def densities(self, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        spread = spread[..., None]
+        squares = ((self.centres - mean[..., None]) / spread) ** 2
+        return np.exp(-0.5 * np.minimum(squares, 100)) / (spread * np.sqrt(2 * np.pi))
+
+
 def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
     if histogram["count"].sum() < MIN_FISH:
         return pd.DataFrame()
-    table = histogram.pivot(index="startyear", columns="millimetres", values="count").fillna(0)
-    lengths, yearly = table.columns.to_numpy(float), table.to_numpy(float)
-    # No cohort may be narrower than the measuring board's step, or each of its marks would become one.
-    step = np.median(np.diff(lengths)).clip(1, 10) if len(lengths) > 1 else 1
-    mixture = _choose_mixture(lengths, yearly.sum(axis=0), narrowest=step / 2)
-    shares = _yearly_shares(lengths, yearly, mixture)
-    row, cohort = (axis.ravel() for axis in np.indices(shares.shape))
-    years = table.index.to_numpy()[row]
+    lengths = _Lengths(histogram)
+    mean, spread, overall = _fit_curve(lengths)
+    shares = _yearly_shares(lengths, lengths.densities(mean, spread), overall)
+    ages = _AGES[: _last_distinct_age(mean, spread, lengths.yearly.sum(axis=1) @ shares) + 1]
+
+    def per_cohort(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, ages, axis=1).ravel()
+
+    share = per_cohort(shares)
+    average = per_cohort(shares * mean) / share
+    years, cohort = (axis.ravel() for axis in np.meshgrid(lengths.years, ages, indexing="ij"))
     return pd.DataFrame(
         {
             "commonname": histogram["commonname"].iloc[0],
             "startyear": years,
             "cohort": cohort,
             "year_class": years - cohort,
-            "fish": yearly.sum(axis=1).astype("int64")[row],
-            "share": shares.ravel(),
-            "mean_length": mixture.mean[cohort] / 1000,
-            "sd_length": mixture.spread[cohort] / 1000,
+            "fish": lengths.yearly.sum(axis=1).astype("int64").repeat(len(ages)),
+            "share": share,
+            "mean_length": average / 1000,
+            "sd_length": np.sqrt(per_cohort(shares * (spread**2 + mean**2)) / share - average**2) / 1000,
         }
     )
 
 
-def _choose_mixture(lengths: np.ndarray, counts: np.ndarray, narrowest: float) -> _Mixture:
-    """Try more and more cohorts, starting them at even quantiles and at even lengths."""
-    quantiles = counts.cumsum() / counts.sum()
-    low, high = np.interp([0.01, 0.99], quantiles, lengths)
-    best, best_score = None, np.inf
-    for cohorts in range(1, MAX_COHORTS + 1):
-        places = (np.arange(cohorts) + 0.5) / cohorts
-        spread = np.full(cohorts, max((high - low) / (3 * cohorts), narrowest))
-        for means in (np.interp(places, quantiles, lengths), low + (high - low) * places):
-            mixture = _expectation_maximisation(lengths, counts, means, spread, narrowest)
-            score = (3 * cohorts - 1) * np.log(counts.sum()) - 2 * mixture.log_likelihood
-            if score < best_score:
-                best, best_score = mixture, score
-        if cohorts >= len(best.mean) + 2:
+def _last_distinct_age(mean: np.ndarray, spread: np.ndarray, fish: np.ndarray) -> int:
+    """The first age that lies within one spread of the next, or beyond which there are hardly any fish."""
+    blurred = np.diff(mean, append=mean[-1]) < spread
+    return int((blurred | (fish.cumsum() > (1 - _STRAY_SHARE) * fish.sum())).argmax())
+
+
+class _Curves(NamedTuple):
+    """Candidate models of a species. Each field is a column with one value per candidate."""
+
+    first_length: np.ndarray
+    limit_length: np.ndarray
+    growth_rate: np.ndarray
+    variation: np.ndarray
+    spread_power: np.ndarray
+    catchability: np.ndarray
+    mortality: np.ndarray
+
+    @classmethod
+    def from_logarithms(cls, rows: np.ndarray) -> _Curves:
+        return cls(*np.exp(rows.T)[..., None])
+
+    def cohorts(self, narrowest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each age's mean, spread and long-run share, which rises with catchability and falls with mortality."""
+        mean = self.limit_length - (self.limit_length - self.first_length) * np.exp(-self.growth_rate * _AGES)
+        spread = self.variation * self.limit_length * (mean / self.limit_length) ** self.spread_power
+        share = (_AGES + 1) ** self.catchability * np.exp(-self.mortality * _AGES)
+        return mean, spread.clip(narrowest), share / share.sum(axis=-1, keepdims=True)
+
+
+def _fit_curve(lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(candidates: np.ndarray) -> np.ndarray:
+        curves = _Curves.from_logarithms(candidates)
+        mean, spread, share = curves.cohorts(lengths.narrowest)
+        mixed = np.einsum("ca,cal->cl", share, lengths.densities(mean, spread))
+        return np.log(mixed + lengths.stray) @ lengths.counts + _PROPORTION_BONUS * curves.spread_power[:, 0]
+
+    shortest, short, long = lengths.quantiles(0.005, 0.4, 0.95)
+    ranges = _Curves(
+        first_length=(0.9 * shortest, short),
+        limit_length=(0.8 * long, 2.5 * long),
+        growth_rate=(0.08, 1),
+        variation=(0.02, 0.15),
+        spread_power=(0.2, 1),
+        catchability=(0.1, 4),
+        mortality=(0.15, 2.5),
+    )
+    return _Curves.from_logarithms(_maximise(score, *np.log(ranges).T)).cohorts(lengths.narrowest)
+
+
+def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Differential evolution, since the likelihood has a peak for every way of counting the modes."""
+    draw = np.random.default_rng(0)
+    candidates = draw.uniform(low, high, (_CANDIDATES, len(low)))
+    scores = score(candidates)
+    for _ in range(_GENERATIONS):
+        good = candidates[draw.choice(scores.argsort()[-_CANDIDATES // 5 :], _CANDIDATES)]
+        moves = good - candidates + draw.permutation(candidates) - draw.permutation(candidates)
+        trials = np.clip(candidates + draw.uniform(0.4, 0.9, (_CANDIDATES, 1)) * moves, low, high)
+        trial_scores = score(trials)
+        better = trial_scores > scores
+        candidates[better], scores[better] = trials[better], trial_scores[better]
+        if np.ptp(scores) < 0.5:
             break
-    return best
-
-
-def _densities(lengths: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    return np.exp(-0.5 * ((lengths[:, None] - mean) / spread) ** 2) / (spread * np.sqrt(2 * np.pi))
+    return candidates[scores.argmax()]
 
 
-def _stray_density(lengths: np.ndarray) -> float:
-    return _STRAY_SHARE / (lengths.max() + 1)
-
-
-def _expectation_maximisation(
-    lengths: np.ndarray, counts: np.ndarray, mean: np.ndarray, spread: np.ndarray, narrowest: float
-) -> _Mixture:
-    share, stray, previous = np.full(len(mean), 1 / len(mean)), _stray_density(lengths), -np.inf
-    for _ in range(_MAX_STEPS):
-        joint = (1 - _STRAY_SHARE) * share * _densities(lengths, mean, spread)
-        total = joint.sum(axis=1) + stray
-        log_likelihood = counts @ np.log(total)
-        if log_likelihood - previous < 1e-5 * counts.sum():
-            break
-        previous = log_likelihood
-        members = joint * (counts / total)[:, None] + 1e-12
-        size = members.sum(axis=0)
-        share, mean = size / size.sum(), lengths @ members / size
-        spread = np.sqrt((members * (lengths[:, None] - mean) ** 2).sum(axis=0) / size).clip(narrowest)
-    order = mean.argsort()
-    return _Mixture(log_likelihood, share[order], mean[order], spread[order])
-
-
-def _yearly_shares(lengths: np.ndarray, yearly: np.ndarray, mixture: _Mixture) -> np.ndarray:
-    """Each year's shares of the fixed cohorts. One imagined fish of the overall mix steadies small years."""
-    densities = _densities(lengths, mixture.mean, mixture.spread)
-    shares = np.tile(mixture.share, (len(yearly), 1))
+def _yearly_shares(lengths: _Lengths, densities: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """Each year's shares by expectation-maximisation. A few imagined average fish steady small years."""
+    shares = np.tile(overall, (len(lengths.years), 1))
     for _ in range(_MAX_STEPS):
-        members = shares * ((yearly / (shares @ densities.T + _stray_density(lengths))) @ densities)
-        members += mixture.share
+        members = shares * ((lengths.yearly / (shares @ densities + lengths.stray)) @ densities.T) + 5 * overall
         shares, previous = members / members.sum(axis=1, keepdims=True), shares
-        if np.abs(shares - previous).max() < 1e-6:
+        if np.abs(shares - previous).max() < 1e-5:
             break
     return shares
