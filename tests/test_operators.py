@@ -17,7 +17,7 @@ from trawlhouse.operators.columns import drop_empty_columns
 from trawlhouse.operators.components import connected_components
 from trawlhouse.operators.joins import full_join, join_on, side_by_side, tally
 from trawlhouse.operators.nearest import nearest_earlier
-from trawlhouse.operators.ordered import exact_median, id_block, running_total
+from trawlhouse.operators.ordered import exact_median, running_total
 from trawlhouse.operators.polygons import locate, polygon_index
 
 
@@ -58,15 +58,15 @@ class TestJoins:
         ]
 
 
-@pytest.mark.parametrize("by_id", [True, False])
-def test_running_total_carries_across_blocks(by_id):
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_running_total_carries_across_blocks(kind):
     draw = random.Random(1)
-    ids = sorted(draw.sample(range(-(10**6), 10**6), 600))
+    numbers = [*draw.sample(range(-(10**6), 10**6), 600), *range(2**62, 2**62 + 50)]
+    ids = sorted(map(str if kind == "string" else int, numbers))
     rows = [(draw.choice(["hot", "hot", "hot", "cold", None]), number, draw.randrange(5)) for number in ids]
-    table = frame("g string, id bigint, w int", *draw.sample(rows, len(rows)))
+    table = frame(f"g string, id {kind}, w int", *draw.sample(rows, len(rows)))
     with many_partitions():
-        totals = running_total(table, ["g"], ["id"], "total", weight="w", block=id_block("id") if by_id else None)
-        result = rows_of(totals, "g", "id", "total")
+        result = rows_of(running_total(table, ["g"], ["id"], "total", weight="w"), "g", "id", "total")
     for group in ("hot", "cold", None):
         assert [total for g, _, total in result if g == group] == list(accumulate(w for g, _, w in rows if g == group))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,7 @@ Centres = list[list[float]]
 
 _MAX_PASSES = 100
 _SETTLED = 1e-3
+_SAME_PROFILE = 1e-7
 
 
 def catch_profiles(catches: DataFrame, main_species: int = 20) -> DataFrame:
@@ -45,8 +47,7 @@ def cluster_stations(catches: DataFrame, clusters: int = 8, seed: int = 1) -> Da
     model = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features")))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     centres, means = _fill_empty_clusters(profiles, centres, clusters)
-    distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster"))).alias("distance_to_centre")
-    return _assign(profiles, centres).select(*STATION_KEY, "catch_kg", "cluster", distance)
+    return _assign(profiles, centres).select(*STATION_KEY, "catch_kg", "cluster", _distance(means))
 
 
 def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
@@ -56,13 +57,13 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
     from its centre then founds a new one, and the centres are moved until they settle again.
     """
     mean = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(len(centres[0]))]).alias("mean")
-    farthest = F.expr("max(struct(squared_distance, profile)) AS farthest")
+    farthest = F.max(F.struct("distance_to_centre", "profile")).alias("farthest")
     for attempt in range(_MAX_PASSES + 1):
-        summaries = _assign(profiles, centres).groupBy("cluster").agg(mean, farthest)
+        summaries = _assign(profiles, centres).select("*", _distance(centres)).groupBy("cluster").agg(mean, farthest)
         found = {row.cluster: row for row in summaries.collect()}
         means = [found[index].mean if index in found else centre for index, centre in enumerate(centres)]
         outlier = max(row.farthest for row in found.values())
-        lacking = len(found) < clusters and outlier.squared_distance > 1e-20
+        lacking = len(found) < clusters and outlier.distance_to_centre > _SAME_PROFILE
         settled = attempt == 0 or max(map(math.dist, centres, means)) < _SETTLED
         if (settled and not lacking) or attempt == _MAX_PASSES:
             break
@@ -70,15 +71,20 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
     return centres, means
 
 
-def _squared_distances(centres: Centres) -> Column:
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squares = " + ".join(f"pow(profile[{index}] - c[{index}], 2)" for index in range(len(centres[0])))
-    return F.expr(f"transform(array({table}), c -> {squares})")
+def _table(centres: Centres) -> str:
+    return f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
-    return profiles.withColumn("distances", _squared_distances(centres)).selectExpr(
-        "*",
-        "array_min(distances) AS squared_distance",
-        "int(array_position(distances, array_min(distances)) - 1) AS cluster",
-    )
+    """Add the ``cluster`` of the nearest centre c, which is the one with the least |c|^2 / 2 - c . profile."""
+    size = len(centres[0])
+    extended = [[*centre, math.hypot(*centre) ** 2 / 2] for centre in centres]
+    product = " + ".join(f"c[{index}] * profile[{index}]" for index in range(size))
+    scored = profiles.withColumn("scores", F.expr(f"transform({_table(extended)}, c -> c[{size}] - ({product}))"))
+    return scored.withColumn("cluster", F.expr("int(array_position(scores, array_min(scores)) - 1)"))
+
+
+def _distance(centres: Centres) -> Column:
+    """The distance from a profile to its cluster's centre."""
+    squares = f"zip_with(profile, {_table(centres)}[cluster], (own, centre) -> (own - centre) * (own - centre))"
+    return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance_to_centre")

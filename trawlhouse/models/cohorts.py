@@ -9,6 +9,7 @@ years with few fish borrow strength from the others; the cohorts' shares are the
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,8 @@ _STRAY_SHARE = 0.005
 # The log-likelihood by which spreads proportional to the means are preferred to equal spreads.
 _PROPORTION_BONUS = 20
 
-_CANDIDATES = 60
+_IMAGINED_FISH = 5
+_CANDIDATES = 40
 _GENERATIONS = 80
 _MAX_STEPS = 200
 
@@ -80,14 +82,26 @@ class _Lengths:
         squares = ((self.centres - mean[..., None]) / spread) ** 2
         return np.exp(-0.5 * np.minimum(squares, 100)) / (spread * np.sqrt(2 * np.pi))
 
+    def members(self, shares: np.ndarray, densities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How many of the counted fish are expected to belong to each cohort."""
+        return shares * ((counts / (shares @ densities + self.stray)) @ densities.swapaxes(-1, -2))
+
+    def improve_shares(
+        self, shares: np.ndarray, densities: np.ndarray, counts: np.ndarray, smooth: np.ndarray
+    ) -> np.ndarray:
+        """One step of expectation-maximisation. A few imagined fish of the ``smooth`` mix steady small samples."""
+        members = self.members(shares, densities, counts) + _IMAGINED_FISH * smooth
+        return members / members.sum(axis=-1, keepdims=True)
+
 
 def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
     if histogram["count"].sum() < MIN_FISH:
         return pd.DataFrame()
     lengths = _Lengths(histogram)
-    mean, spread, overall = _fit_curve(lengths)
-    shares = _yearly_shares(lengths, lengths.densities(mean, spread), overall)
-    ages = _AGES[: _last_distinct_age(mean, spread, lengths.yearly.sum(axis=1) @ shares) + 1]
+    mean, spread, smooth = _fit_curve(lengths)
+    densities = lengths.densities(mean, spread)
+    shares = _yearly_shares(lengths, densities, smooth)
+    ages = _AGES[: _last_distinct_age(mean, spread, lengths.members(shares, densities, lengths.yearly).sum(axis=0)) + 1]
 
     def per_cohort(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, ages, axis=1).ravel()
@@ -127,8 +141,9 @@ class _Curves(NamedTuple):
     mortality: np.ndarray
 
     @classmethod
-    def from_logarithms(cls, rows: np.ndarray) -> _Curves:
-        return cls(*np.exp(rows.T)[..., None])
+    def from_roots(cls, rows: np.ndarray) -> _Curves:
+        """The search runs on square roots, which gives small values the finer steps that they need."""
+        return cls(*np.square(rows.T)[..., None])
 
     def cohorts(self, narrowest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each age's mean, spread and long-run share, which rises with catchability and falls with mortality."""
@@ -139,11 +154,16 @@ class _Curves(NamedTuple):
 
 
 def _fit_curve(lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    def score(candidates: np.ndarray) -> np.ndarray:
-        curves = _Curves.from_logarithms(candidates)
-        mean, spread, share = curves.cohorts(lengths.narrowest)
-        mixed = np.einsum("ca,cal->cl", share, lengths.densities(mean, spread))
-        return np.log(mixed + lengths.stray) @ lengths.counts + _PROPORTION_BONUS * curves.spread_power[:, 0]
+    """Find the curve with smooth shares, which few curves can fit, and then refine it with free ones."""
+
+    def score(candidates: np.ndarray, freeing_steps: int = 0) -> np.ndarray:
+        curves = _Curves.from_roots(candidates)
+        mean, spread, smooth = curves.cohorts(lengths.narrowest)
+        densities, shares = lengths.densities(mean, spread), smooth[:, None]
+        for _ in range(freeing_steps):
+            shares = lengths.improve_shares(shares, densities, lengths.counts, smooth[:, None])
+        likelihood = np.log(shares @ densities + lengths.stray) @ lengths.counts
+        return (likelihood + _PROPORTION_BONUS * curves.spread_power).ravel()
 
     shortest, short, long = lengths.quantiles(0.005, 0.4, 0.95)
     ranges = _Curves(
@@ -151,11 +171,16 @@ def _fit_curve(lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         limit_length=(0.8 * long, 2.5 * long),
         growth_rate=(0.08, 1),
         variation=(0.02, 0.15),
-        spread_power=(0.2, 1),
+        spread_power=(0, 1),
         catchability=(0.1, 4),
         mortality=(0.15, 2.5),
     )
-    return _Curves.from_logarithms(_maximise(score, *np.log(ranges).T)).cohorts(lengths.narrowest)
+    # The youngest cohort is often so small that a wide search steps over it, so a narrow one looks for it.
+    narrow = ranges._replace(first_length=(0.9 * shortest, 1.3 * shortest))
+    found = np.array([_maximise(score, *np.sqrt(limits).T) for limits in (narrow, ranges)])
+    best = found[score(found).argmax()]
+    refined = _maximise(partial(score, freeing_steps=6), 0.95 * best, 1.05 * best)
+    return _Curves.from_roots(refined).cohorts(lengths.narrowest)
 
 
 def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -175,12 +200,10 @@ def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high:
     return candidates[scores.argmax()]
 
 
-def _yearly_shares(lengths: _Lengths, densities: np.ndarray, overall: np.ndarray) -> np.ndarray:
-    """Each year's shares by expectation-maximisation. A few imagined average fish steady small years."""
-    shares = np.tile(overall, (len(lengths.years), 1))
+def _yearly_shares(lengths: _Lengths, densities: np.ndarray, smooth: np.ndarray) -> np.ndarray:
+    shares = np.tile(smooth, (len(lengths.years), 1))
     for _ in range(_MAX_STEPS):
-        members = shares * ((lengths.yearly / (shares @ densities + lengths.stray)) @ densities.T) + 5 * overall
-        shares, previous = members / members.sum(axis=1, keepdims=True), shares
+        shares, previous = lengths.improve_shares(shares, densities, lengths.yearly, smooth), shares
         if np.abs(shares - previous).max() < 1e-5:
             break
     return shares

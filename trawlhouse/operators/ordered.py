@@ -1,29 +1,33 @@
 """Ranks, running totals and medians of groups that are too large for one task.
 
-A plain window sends a whole group to one task. These operators cut the group into consecutive blocks,
-work through the blocks in parallel and carry one number per block across.
+A plain window sends a whole group to one task. These operators cut the rows into consecutive blocks of
+about equal size, work through the blocks in parallel and carry one number per block across.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trawlhouse.operators.joins import join_on
 from trawlhouse.store.scratch import materialize
 
-ID_BLOCK_BITS = 16
 
-
-def id_block(name: str) -> Column:
-    """Blocks of 65,536 consecutive values of an integer id."""
-    return F.shiftright(name, ID_BLOCK_BITS)
+def with_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a column that numbers the blocks between approximate quantiles of a numeric column."""
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limits = rows.approxQuantile(column, [step / blocks for step in range(blocks)], 0.1 / blocks)
+    splits = sorted({-math.inf, 0.0, *limits, math.inf})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
 
 
 def with_range_block(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a column that numbers evenly filled, consecutive blocks of the rows in ``order``.
+    """Add a column that numbers consecutive blocks of the rows in any ``order``, at the cost of a shuffle.
 
     The limits between blocks can differ from one computation to the next, so a result that is used
     more than once must be materialized.
@@ -32,48 +36,34 @@ def with_range_block(rows: DataFrame, order: Sequence[Column | str], name: str)
 
 
 def running_total(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    *,
-    weight: str | None = None,
-    block: Column | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, weight: str | None = None
 ) -> DataFrame:
-    """Add each row's running sum of ``weight`` within its group, or its 1-based position if none is given.
-
-    ``block`` must never decrease along ``order``. Without it, blocks are found by range partitioning,
-    which suits any order but writes the rows to scratch space once.
-    """
-    if block is None:
-        rows = materialize(with_range_block(rows, [*group, *order], "_block"), "blocks")
+    """Add each row's running sum of ``weight`` within its group, or its 1-based position if none is given."""
+    if isinstance(rows.schema[order[0]].dataType, NumericType):
+        rows = with_quantile_block(rows, order[0], "_block")
     else:
-        rows = rows.withColumn("_block", block)
+        rows = materialize(with_range_block(rows, [*group, *order], "_block"), "blocks")
+    rows = rows.withColumn("_block", F.struct(*group, "_block"))
     amount = F.sum(F.col(weight) if weight else F.lit(1))
-    up_to_block = F.sum("_size").over(Window.partitionBy(*group).orderBy("_block"))
+    blocks_so_far = Window.partitionBy(*[f"_block.{column}" for column in group]).orderBy("_block")
     offsets = (
-        rows.groupBy(*group, "_block")
+        rows.groupBy("_block")
         .agg(amount.alias("_size"))
-        .select(*group, "_block", (up_to_block - F.col("_size")).alias("_before"))
-    )
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        join_on(rows.withColumn(name, amount.over(in_block)), offsets, [*group, "_block"])
-        .withColumn(name, F.col(name) + F.col("_before"))
-        .drop("_block", "_before")
+        .select("_block", (F.sum("_size").over(blocks_so_far) - F.col("_size")).alias("_before"))
     )
+    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.join(offsets, "_block").withColumn(name, F.col("_before") + amount.over(in_block))
+    return totals.drop("_block", "_before")
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``count`` of non-null values and their ``median``: the mean of the middle two."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    counts = materialize(with_range_block(counts, [*group, value], "_range"), "values")
-    ranked = running_total(counts, group, [value], "_last", weight="count", block=F.col("_range"))
+    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*group, value).count(), "values")
+    ranked = running_total(counts, group, [value], "_last", weight="count")
     totals = counts.groupBy(*group).agg(F.sum("count").alias("_total"))
-    holds_middle = F.col("_total").between(2 * (F.col("_last") - F.col("count")), 2 * F.col("_last"))
     return (
         join_on(ranked, totals, group)
-        .where(holds_middle)
+        .where("_total / 2 BETWEEN _last - count AND _last")
         .groupBy(*group)
         .agg(F.max("_total").alias("count"), F.avg(value).alias("median"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trawlhouse.functions.numbers import truncated_integer
 from trawlhouse.functions.times import station_time
 from trawlhouse.operators.joins import join_on
-from trawlhouse.operators.ordered import id_block, running_total
+from trawlhouse.operators.ordered import running_total
 from trawlhouse.operators.polygons import locate
 from trawlhouse.schemas import MISSION_KEY, MISSIONS
 
@@ -30,7 +30,7 @@ def mission_id(position: Column, prefix: str | None = YEAR_PREFIX) -> Column:
 
 def rank_missions(missions: DataFrame) -> DataFrame:
     """Close the gaps in ``mission_seq``, so that it counts each year's rows from 1."""
-    ranked = running_total(missions, ["startyear"], ["mission_seq"], "_rank", block=id_block("mission_seq"))
+    ranked = running_total(missions, ["startyear"], ["mission_seq"], "_rank")
     return ranked.withColumn("mission_seq", F.col("_rank")).drop("_rank")
 
 

@@ -32,9 +32,9 @@ def facet_values(mission: DataFrame, stnall: DataFrame, csindex: DataFrame) -> D
     """The distinct values of every facet, numbered in ascending order. Cruise series have a ``label``."""
     series = facet_rows(csindex, {"cruiseseries": "cruiseseriescode"}, "name AS label")
     values = stack([facet_rows(mission, MISSION_FACETS), facet_rows(stnall, STNALL_FACETS), series]).distinct()
-    number = F.when(F.col("facet").isin(*NUMERIC_FACETS), F.col("value").try_cast("bigint"))
-    order = ["number", "value", F.asc_nulls_last("label")]
-    numbered = running_total(values.withColumn("number", number), ["facet"], order, "position")
+    number = F.when(F.col("facet").isin(*NUMERIC_FACETS), F.col("value").try_cast("bigint")).alias("number")
+    sort_key = F.struct(number, "value", F.isnull("label").alias("unlabelled"), "label")
+    numbered = running_total(values.withColumn("sort_key", sort_key), ["facet"], ["sort_key"], "position")
     return numbered.select("facet", "position", "value", "label")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import typed
-from trawlhouse.operators.ordered import id_block, running_total
+from trawlhouse.operators.ordered import running_total
 from trawlhouse.operators.partitioning import spread
 from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSIONS, Level
 from trawlhouse.sources.landing import Levels
@@ -98,8 +98,7 @@ def read_level(landed: DataFrame, level: Level) -> DataFrame:
 
 def number_missions(missions: DataFrame) -> DataFrame:
     """Add ``mission_seq``: a mission's place in its year, by document and by place in the document."""
-    order = ["doc_id", "doc_position"]
-    return running_total(missions, ["startyear"], order, "mission_seq", block=id_block("doc_id"))
+    return running_total(missions, ["startyear"], ["doc_id", "doc_position"], "mission_seq")
 
 
 def as_levels(tables: Mapping[str, DataFrame]) -> Levels:
