@@ -10,12 +10,13 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.source import box, ring
-from tests.support import frame, many_partitions, rows_of
+from tests.support import frame, many_partitions, rows_of, session_settings
 from trawlhouse.operators.columns import drop_empty_columns
 from trawlhouse.operators.components import connected_components
-from trawlhouse.operators.joins import full_join, join_on, side_by_side, tally
+from trawlhouse.operators.joins import full_join, has_hot_key, join_on, side_by_side, tally
 from trawlhouse.operators.nearest import nearest_earlier
 from trawlhouse.operators.ordered import exact_median, running_total
 from trawlhouse.operators.polygons import locate, polygon_index
@@ -30,8 +31,9 @@ class TestJoins:
     def children(self):
         return frame("a int, b int, c string", (1, None, "c1"), (None, None, "c2"), (0, 0, "c3"))
 
-    def test_full_join_matches_nulls_by_place_and_keeps_both_sides(self, parents, children):
-        assert rows_of(full_join(parents, children, ["a", "b"]), "a", "b", "p", "c") == [
+    @pytest.mark.parametrize("hot_parents", [False, True])
+    def test_full_join_matches_nulls_by_place_and_keeps_both_sides(self, parents, children, hot_parents):
+        assert rows_of(full_join(parents, children, ["a", "b"], hot_parents), "a", "b", "p", "c") == [
             (None, None, "p4", "c2"),
             (None, 1, "p3", None),
             (0, 0, None, "c3"),
@@ -39,6 +41,30 @@ class TestJoins:
             (1, None, "p2", "c1"),
         ]
 
+    @pytest.mark.parametrize("hot_side", ["parents", "children"])
+    def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(self, spark, hot_side):
+        ids = spark.range(600_000, numPartitions=16)
+        even = ids.selectExpr("id AS a", "int(NULL) AS b")
+        skewed = ids.selectExpr("if(id % 3 = 0, 0, id) AS a", "int(NULL) AS b", "xxhash64(id) AS payload")
+        parents, children = (skewed, even) if hot_side == "parents" else (even, skewed)
+        small_tasks = {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        }
+        with many_partitions(), session_settings(small_tasks):
+            joined = full_join(parents, children, ["a", "b"], hot_parents=hot_side == "parents")
+            # Spark judges skew by bytes, so the payload must be used or it would not be shuffled.
+            tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"))
+            sizes = [rows for _, rows, _ in tasks.collect()]
+        assert sum(sizes) == 799_999
+        assert max(sizes) < 60_000
+
+    def test_hot_keys_are_noticed(self, spark):
+        rows = spark.range(5_000_000).selectExpr("id AS even", "if(id % 100 = 0, NULL, id) AS skewed")
+        assert has_hot_key(rows, ["skewed"])
+        assert not has_hot_key(rows, ["even"])
+
     def test_keys_of_different_widths_still_match(self, parents):
         wide = frame("a bigint, b bigint", (1, None))
         assert rows_of(join_on(parents, wide, ["a", "b"], "semi"), "p") == [("p1",), ("p2",)]

@@ -1,6 +1,6 @@
 """Compile, update and analyse marine survey databases on Spark."""
 
-from trawlhouse.jobs.compile import compile_database, import_levels
+from trawlhouse.jobs.compilation import compile_database, import_levels
 from trawlhouse.jobs.export import export_years
 from trawlhouse.jobs.index import index_database
 from trawlhouse.jobs.lookups import refresh_lookups

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from trawlhouse.catalog import ready_made_queries
 from trawlhouse.errors import TrawlhouseError
 from trawlhouse.functions.times import utc_now
-from trawlhouse.jobs.compile import compile_database, import_levels
+from trawlhouse.jobs.compilation import compile_database, import_levels
 from trawlhouse.jobs.export import METHODS, OUTPUTS, export_years
 from trawlhouse.jobs.index import index_database
 from trawlhouse.jobs.reports import year_overview

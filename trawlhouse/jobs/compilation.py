@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from trawlhouse.sources.landing import Landing, Levels
 from trawlhouse.store import Store
 from trawlhouse.store.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CompileReport:
@@ -54,6 +57,7 @@ def compile_database(
         if "mission" not in store.snapshot():
             store_facts(store, Facts(Levels.empty(store.spark), lookups))
         finish_build(store, started, "compile")
+    log.info("Compiled %d years in %s.", len(loaded), utc_now() - started)
     return CompileReport(frozenset(loaded), frozenset(skipped))
 
 

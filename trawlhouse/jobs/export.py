@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlhouse.jobs.compile import all_years
+from trawlhouse.jobs.compilation import all_years
 from trawlhouse.jobs.reports import FACT_ROWS, rows_per_year
 from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, year_batches, years_in
 from trawlhouse.operators.joins import side_by_side

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawlhouse.errors import EmptyLookupError
-from trawlhouse.jobs import compile as compiling
+from trawlhouse.jobs import compilation
 from trawlhouse.jobs.export import export_overview, export_years
 from trawlhouse.jobs.levels import store_levels, upsert_missions
 from trawlhouse.jobs.lookups import refresh_lookups
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def compile_database(spark: SparkSession, folder: str, last_year: int = CHECKED_AT.year) -> DataFrame:
     """Compile a whole database and tell, per year, what it holds and how much of it could be enriched."""
     store = Store.temporary(spark)
-    compiling.compile_database(store, Landing(spark, folder), compiling.all_years(last_year))
+    compilation.compile_database(store, Landing(spark, folder), compilation.all_years(last_year))
     stored = store.snapshot()
     in_series = F.expr("count_if(cruiseseriescode RLIKE '[0-9]') AS series_missions")
     overview = year_overview(
@@ -40,7 +40,7 @@ def compile_database(spark: SparkSession, folder: str, last_year: int = CHECKED_
 def export_year_files(spark: SparkSession, folder: str, last_year: int = CHECKED_AT.year) -> DataFrame:
     """Export every year's XML and fact tables and tell what was saved."""
     destination = Store.temporary(spark)
-    export_years(destination, Landing(spark, folder), compiling.all_years(last_year))
+    export_years(destination, Landing(spark, folder), compilation.all_years(last_year))
     return export_overview(destination.snapshot())
 
 

@@ -13,7 +13,8 @@ from trawlhouse.operators.joins import join_on
 from trawlhouse.schemas import STATION_KEY
 from trawlhouse.store.scratch import materialize
 
-# Clues are hashed into this many features, so that the model's size does not grow with the species list.
+# Names and clues are hashed, so that neither a station's clues nor the model grow with the species list.
+_SPECIES_CODES = 65_536
 _FEATURES = 4096
 
 
@@ -29,7 +30,8 @@ def station_clues(stations: DataFrame, catches: DataFrame, gearindex: DataFrame)
         .agg(F.expr("min(gearcategory) AS gearcategory"), F.expr("count(distance) > 0 AS towed"))
     )
     named = catches.where("commonname IS NOT NULL")
-    caught = named.groupBy(*STATION_KEY).agg(F.expr("collect_set(concat('species ', commonname)) AS species"))
+    species = F.expr(f"collect_set(concat('species ', pmod(xxhash64(commonname), {_SPECIES_CODES}))) AS species")
+    caught = named.groupBy(*STATION_KEY).agg(species)
     clues = "concat(species, array(concat('towed ', towed), concat_ws(' ', 'mission', missiontype))) AS clues"
     return join_on(labelled, caught, STATION_KEY).selectExpr(*STATION_KEY, "gearcategory", clues)
 

@@ -12,6 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trawlhouse.operators.partitioning import estimated_bytes
+
+# No key of a smaller Parquet table fills a partition that Spark would by default think worth splitting.
+_HARMLESS_BYTES = 32 * 1024 * 1024
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equally named keys, which come out once.
@@ -34,14 +39,35 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
-def full_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_right: bool = False) -> DataFrame:
+    """A left join, of which Spark can split only the left side's hot keys.
+
+    With ``hot_right`` it is an inner join, which can be split on both sides, plus the unmatched rows.
+    """
+    if hot_right:
+        return stack([join_on(left, right, keys), _unmatched(left, right, keys)])
+    return join_on(left, right, keys, "left")
+
+
+def full_join(parents: DataFrame, children: DataFrame, keys: Sequence[str], hot_parents: bool = False) -> DataFrame:
     """A full outer join that stays parallel when one parent has a large share of the children.
 
     Spark can neither broadcast a full outer join nor split its hot keys. It can do both for a left join
-    from the children, and the childless parents are found against the children's distinct keys.
+    from the children, to which the childless parents are added.
     """
-    childless = join_on(parents, children.select(*keys).distinct(), keys, "anti")
-    return stack([childless, join_on(children, parents, keys, "left")])
+    return stack([_unmatched(parents, children, keys), left_join(children, parents, keys, hot_parents)])
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key holds more than about a thousandth of a large table, as an overfull hash bucket shows."""
+    if estimated_bytes(rows) < _HARMLESS_BYTES:
+        return False
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), 1000)).count()
+    return bool(buckets.selectExpr("max(count) > 2 * avg(count) + 100").first()[0])
+
+
+def _unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_on(left, right.select(*keys).distinct(), keys, "anti")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,11 +17,13 @@ from pyspark.sql.types import NumericType
 from trawlhouse.operators.joins import join_on
 from trawlhouse.store.scratch import materialize
 
+_MAX_QUANTILES = 2000
+
 
 def with_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add a column that numbers the blocks between approximate quantiles of a numeric column."""
-    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limits = rows.approxQuantile(column, [step / blocks for step in range(blocks)], 0.1 / blocks)
+    blocks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_QUANTILES)
+    limits = rows.approxQuantile(column, [step / blocks for step in range(blocks)], 0.25 / blocks)
     splits = sorted({-math.inf, 0.0, *limits, math.inf})
     return Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.operators import columns
-from trawlhouse.operators.joins import full_join, join_on
+from trawlhouse.operators.joins import full_join, has_hot_key, join_on, left_join
 from trawlhouse.operators.polygons import polygon_index
 from trawlhouse.plans import enrich
 from trawlhouse.schemas import (
@@ -95,6 +95,7 @@ class Facts:
         self._lookups = lookups
         self._id_prefix = id_prefix
         self._convert_dates = convert_dates
+        self._hot_levels: dict[str, bool] = {}
 
     @classmethod
     def from_landing(cls, landing: Landing) -> Facts:
@@ -165,20 +166,21 @@ class Facts:
         return self._ageall(self.mission_stations)
 
     def _stnall(self, stations: DataFrame) -> DataFrame:
-        return full_join(stations, self._levels.catchsamples, STATION_KEY).selectExpr(*STNALL_COLUMNS)
+        rows = full_join(stations, self._levels.catchsamples, STATION_KEY, self._has_many_copies(STATIONS))
+        return rows.selectExpr(*STNALL_COLUMNS)
 
     def _indall(self, stations: DataFrame) -> DataFrame:
         fish = self._levels.individuals.fillna({"preferredagereading": 1})
         readings = self._readings.withColumnRenamed("agedeterminationid", "preferredagereading")
-        aged = join_on(fish, readings, [*FISH_KEY, "preferredagereading"], "left")
-        samples = join_on(self._named_catches, stations, STATION_KEY, "left")
+        aged = left_join(fish, readings, [*FISH_KEY, "preferredagereading"], self._has_many_copies(READINGS))
+        samples = left_join(self._named_catches, stations, STATION_KEY, self._has_many_copies(STATIONS))
         return join_on(aged, samples, CATCH_KEY).selectExpr(*INDALL_COLUMNS)
 
     def _ageall(self, stations: DataFrame) -> DataFrame:
         def with_station(readings: DataFrame) -> DataFrame:
             left = readings.withColumn("_has_fish", F.isnotnull("commonname"))
             right = stations.withColumn("_has_fish", F.lit(True))
-            return join_on(left, right, [*STATION_KEY, "_has_fish"], "left")
+            return left_join(left, right, [*STATION_KEY, "_has_fish"], self._has_many_copies(STATIONS))
 
         # Counting and joining back, unlike a window, never gathers one label's rows in a single task.
         counts = with_station(self._fish_readings).groupBy(*SPECIMEN_LABEL).count()
@@ -188,7 +190,8 @@ class Facts:
     @cached_property
     def _fish_readings(self) -> DataFrame:
         fish = join_on(self._levels.individuals, self._named_catches, CATCH_KEY)
-        return materialize(join_on(self._readings, fish, FISH_KEY, "left"), "readings")
+        hot = self._has_many_copies(INDIVIDUALS) or self._has_many_copies(CATCHES)
+        return materialize(left_join(self._readings, fish, FISH_KEY, hot), "readings")
 
     @cached_property
     def _named_catches(self) -> DataFrame:
@@ -198,6 +201,12 @@ class Facts:
     def _readings(self) -> DataFrame:
         return self._dated(self._levels.agedeterminations)
 
+    def _has_many_copies(self, level: Level) -> bool:
+        """Whether one of a level's own keys is repeated so often that joins to it must be split."""
+        if level.table not in self._hot_levels:
+            self._hot_levels[level.table] = has_hot_key(self._levels.tables()[level.table], level.key)
+        return self._hot_levels[level.table]
+
     def _dated(self, table: DataFrame) -> DataFrame:
         return columns.convert_dates(table) if self._convert_dates else table
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawlhouse.schemas import LEVELS, MISSIONS, ddl
 
+BYTES_PER_BATCH = 100 * 1024**3
+
 _DELIVERY = "missiontype string, data_year int, platform string, delivery string"
 
 TABLE_SCHEMAS = {
@@ -77,10 +79,9 @@ class Landing:
         return Levels(*[self[level.table] for level in LEVELS])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A table as a stream of the files that land in it. A backlog is worked off in limited batches."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit)
         # The braces make the path a pattern, which may then match a single file as well as a folder.
         return reader.parquet(self._path(f"{{{name}}}.parquet"))
 

@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import lru_cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +83,8 @@ class Snapshot:
         table = self.tables[name]
         if not paths:
             return _aligned(self.spark.range(0).select(), table.struct)
-        reader = self.spark.read.schema(table.struct).option("basePath", f"{self.root}/{table.folder}")
-        return reader.parquet(*paths).select(*self.fields(name))
+        rows = _open(self.spark, f"{self.root}/{table.folder}", tuple(paths), table.struct)
+        return rows.toDF(*self.fields(name))
 
     def register_views(self) -> list[str]:
         """Offer every table by name to ``spark.sql``. The views cannot be written to."""
@@ -280,6 +280,12 @@ class Store:
         return Location(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
 
+@lru_cache(maxsize=16)
+def _open(spark: SparkSession, folder: str, paths: tuple[str, ...], schema: StructType) -> DataFrame:
+    """Written folders never change, so their files need to be listed only once. No rows are cached."""
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.fieldNames())
+
+
 def _year_of(part: str) -> int | None:
     value = part.rpartition("=")[2]
     return int(value) if value.lstrip("-").isdigit() else None

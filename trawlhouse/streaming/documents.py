@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trawlhouse.jobs.compile import all_years
+from trawlhouse.jobs.compilation import all_years
 from trawlhouse.jobs.years import compile_years, years_in
 from trawlhouse.plans.facts import Lookups
 from trawlhouse.schemas import LEVELS

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlhouse.jobs.compile import all_years
+from trawlhouse.jobs.compilation import all_years
 from trawlhouse.jobs.levels import LEVEL_COUNTS
 from trawlhouse.jobs.reports import rows_per_year
 from trawlhouse.operators.joins import side_by_side, tally
