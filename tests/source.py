@@ -93,7 +93,7 @@ def listing(*years: int) -> list[dict]:
 
 
 def answer(number: int, year: int, modified: str | None = BEFORE, status: int = 200, **columns) -> dict:
-    headers = [{"name": "Last-Modified", "value": modified}] if modified else []
+    headers = [{"name": "Last-Modified", "value": modified}] if modified is not None else []
     key = {"missiontype": "Survey", "data_year": year, "platform": "Tern_007", "delivery": "1"}
     return {"response_id": number, **key, "received_at": NOW, "status": status, "headers": headers, **columns}
 

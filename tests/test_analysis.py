@@ -1,68 +1,15 @@
-"""Analyses on hand-made cases, and against DuckDB on random rows full of nulls and repeats."""
+"""Analyses on cases whose answer is known."""
 
 from __future__ import annotations
 
 import math
-import random
 
 import numpy as np
 import pytest
 
-from tests.source import box, keyed, landing, registers
-from tests.support import assert_same_rows, duckdb_over, frame, land, many_partitions, rows_of, utc
-from trawlhouse.analysis import catches, effort, explore, lengths, positions, queries, sketches
-from trawlhouse.definitions import load_definitions
-
-
-@pytest.fixture(scope="module")
-def untidy(tmp_path_factory):
-    """A landing folder whose few keys are often null and nearly all repeated."""
-    folder, draw = tmp_path_factory.mktemp("untidy"), random.Random(5)
-
-    def rows(count: int, depth: int, **choices) -> list[dict]:
-        made = []
-        for _ in range(count):
-            values = {name: draw.choice([*options, None]) for name, options in choices.items()}
-            key = [draw.choice([1, 1, 2, 3, None]) for _ in range(depth)]
-            made.append(keyed(*key, startyear=draw.choice([2019, 2020, 2020]), **values))
-        return made + made[::7]
-
-    missions = rows(40, 1, platform="abcdefghijkl", callsignal="ABCDEFGHIJKLMNOPQRSTUVWXYZ", cruise=["C1"])
-    land(folder, "missions", *[row | {"mission_seq": place} for place, row in enumerate(missions)])
-    places = {"longitudestart": [0, 5, 5.1, 5.3, -0.1, 180, -179.9, 200], "latitudestart": [0, 65, 65.1, -0.1, 89.99]}
-    times = {"stationstartdate": ["2020-01-01Z", "2020-01-02Z", "soon"], "stationstarttime": ["00:10:00", "9"]}
-    land(folder, "fishstations", *rows(400, 2, gear=["3100", "1"], distance=[0, 1.5, 2], **places, **times))
-    names = ["cod", "Cod", "cod ", ""]
-    land(folder, "catchsamples", *rows(150, 3, commonname=names, catchweight=[-1, 0, 2, 7.5], catchcount=[0, 3, 900]))
-    sizes = {"length": [0, 0.1, 0.104, 0.12, 0.14, 0.3, 3, 45], "individualweight": [0, 0.011, 0.023, 0.37]}
-    land(folder, "individuals", *rows(600, 4, preferredagereading=[1, 2], **sizes))
-    land(folder, "agedeterminations", *rows(150, 5, age=[-1, 0, 1, 2, 3], readability="12"))
-    land(folder, "reference_documents", *registers())
-    land(folder, "area_polygons", (1, "North", [box(0, 60, 5, 70)]), (2, "East", [box(5, 60, 9, 70)]))
-    return str(folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "catch_per_effort",
-        "species_cooccurrence",
-        "species_distribution_grid",
-        "raised_length_frequency",
-        "numbers_at_age",
-        "age_reading_agreement",
-        "condition_outliers",
-        "mission_tracks",
-        "nearest_earlier_station",
-        "survey_ground_clusters",
-        "vessel_identity_groups",
-    ],
-)
-def test_untidy_rows_give_the_defined_result(spark, untidy, name):
-    with many_partitions():
-        result = getattr(queries, name)(spark, untidy).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, duckdb_over(untidy).sql(load_definitions()[name]))
+from tests.source import keyed, landing
+from tests.support import frame, rows_of, utc
+from trawlhouse.analysis import catches, effort, explore, lengths, positions, sketches
 
 
 def test_catch_rates_count_empty_hauls():
@@ -119,6 +66,14 @@ def test_sketches_estimate_distinct_keys_despite_repeats():
     ]
 
 
+@pytest.mark.parametrize("keys", [1000, 1600, 50_000])
+def test_sketches_ignore_order_partitioning_and_repeats(keys):
+    fish = frame("individuals", *[keyed(1, n, 1, 1) for n in range(keys)])
+    arrangements = [fish.coalesce(1), fish.orderBy(-fish.serialnumber).coalesce(1), fish.union(fish).repartition(50)]
+    estimates = [sketches.estimate_counts(sketches.year_sketches(rows, rows)) for rows in arrangements]
+    assert len({tuple(rows_of(estimate, "stations", "fish")) for estimate in estimates}) == 1
+
+
 def test_nearest_sites_across_the_date_line_and_the_pole():
     places = [(2019, 179.95, 0), (2020, -179.95, 0), (2019, 0, 89.95), (2020, 180, 89.95), (2020, 0, 89.95)]
     rows = [keyed(1, 1, startyear=year, longitudestart=lon, latitudestart=lat) for year, lon, lat in places]

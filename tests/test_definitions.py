@@ -1,4 +1,4 @@
-"""Every ready-made query that is also stated in SQL gives the same rows as DuckDB."""
+"""Ready-made queries give the same rows as their SQL does in DuckDB, on the samples and on untidy rows."""
 
 from __future__ import annotations
 
@@ -6,24 +6,73 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, data_folder, duckdb_over
+from tests.support import assert_same_rows, data_folder, duckdb_over, many_partitions
+from tests.untidy import land_untidy_tables
 from trawlhouse.catalog import ready_made_queries
 from trawlhouse.definitions import load_definitions
 
 QUERIES = ready_made_queries()
 DEFINITIONS = load_definitions()
-NAMES = [name for name in QUERIES if name in DEFINITIONS]
 
+SENSITIVE_TO_KEYS = [
+    "mission_table",
+    "stnall",
+    "indall",
+    "ageall",
+    "excluded_individuals",
+    "level_integrity_audit",
+    "index_database",
+    "manifest_delivery_diff",
+    "manifest_year_equal",
+    "baseline_year_changes",
+    "update_actions",
+    "stream_change_alerts",
+    "cruise_series_effort",
+    "catch_rollup",
+    "catch_per_effort",
+    "species_cooccurrence",
+    "species_distribution_grid",
+    "raised_length_frequency",
+    "numbers_at_age",
+    "age_reading_agreement",
+    "condition_outliers",
+    "mission_tracks",
+    "nearest_earlier_station",
+    "survey_ground_clusters",
+    "vessel_identity_groups",
+]
 
-@pytest.fixture(scope="module")
-def results(spark, request):
+
+@pytest.fixture(scope="class")
+def results(spark, folder, request):
     """The selected queries' results, computed a few at a time since each leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(lambda n: QUERIES[n](spark, data_folder()).toArrow(), name) for name in selected}
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_query_matches_its_definition(results, name):
-    assert_same_rows(results[name].result(), duckdb_over(data_folder()).sql(DEFINITIONS[name]))
+class TestSamples:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        return data_folder()
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
+    def test_query_matches_its_definition(self, results, folder, name):
+        assert_same_rows(results[name].result(), duckdb_over(folder).sql(DEFINITIONS[name]))
+
+
+class TestUntidyRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(tmp_path_factory):
+        folder = tmp_path_factory.mktemp("untidy")
+        land_untidy_tables(folder, seed=5)
+        with many_partitions():
+            yield str(folder)
+
+    @pytest.mark.parametrize("name", SENSITIVE_TO_KEYS)
+    def test_query_matches_its_definition(self, results, folder, name):
+        assert results[name].result().num_rows > 0
+        assert_same_rows(results[name].result(), duckdb_over(folder).sql(DEFINITIONS[name]))

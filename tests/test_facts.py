@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -70,9 +71,10 @@ def source():
     )
 
 
-@pytest.fixture(scope="module")
-def tables(source):
-    return Facts.from_landing(source).tables()
+@pytest.fixture(scope="module", params=[False, True], ids=["even keys", "hot keys"])
+def tables(source, request):
+    with mock.patch("trawlhouse.plans.facts.has_hot_key", return_value=request.param):
+        return Facts.from_landing(source).tables()
 
 
 def test_stnall_loses_no_row_of_any_level(tables):

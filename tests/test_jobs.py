@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from tests.source import LATER, NOW, answer, document, keyed, landing, listing, manifest_row, registers, simple_document
+from tests.source import LATER, answer, document, keyed, landing, listing, manifest_row, registers, simple_document
 from tests.support import frame, rows_of
 from trawlhouse import Store, compile_database, export_years, index_database, refresh_lookups, remove_years
 from trawlhouse.errors import DeliveryCheckError, EmptyLookupError, MissingYearsError, RebuildError
@@ -30,7 +30,7 @@ def fish_per_year(store: Store) -> dict[int, int]:
 @pytest.fixture(scope="module")
 def compiled(spark, tmp_path_factory):
     store = Store(spark, tmp_path_factory.mktemp("compiled"))
-    assert update_database(store, landing(survey_documents=FIRST), now=NOW).mode == "compile"
+    assert update_database(store, landing(survey_documents=FIRST)).mode == "compile"
     return store
 
 
@@ -107,7 +107,7 @@ class TestUpdate:
 
     def test_only_changed_years_are_rewritten(self, tracked):
         before = tracked.snapshot()
-        report = update_database(tracked, self.changed_source(), now=NOW)
+        report = update_database(tracked, self.changed_source())
         assert report.actions == {2019: "keep", 2020: "replace", 2021: "remove", 2022: "replace"}
         assert fish_per_year(tracked) == {2019: 1, 2020: 2, 2022: 2}
         assert tracked.snapshot().paths("stnall", [2019]) == before.paths("stnall", [2019])
@@ -121,20 +121,20 @@ class TestUpdate:
         assert tracked.read("facet_figures").first().nmeasured == 5
 
     def test_other_years_than_the_requested_are_not_even_checked(self, tracked):
-        report = update_database(tracked, self.changed_source(status=500), [2021, 1950, 2021], now=NOW)
+        report = update_database(tracked, self.changed_source(status=500), [2021, 1950, 2021])
         assert report.actions == {1950: "keep", 2021: "remove"}
         assert fish_per_year(tracked) == {2019: 1, 2020: 1}
 
     def test_a_failed_check_changes_no_year(self, tracked):
         with pytest.raises(DeliveryCheckError):
-            update_database(tracked, self.changed_source(status=500), now=NOW)
+            update_database(tracked, self.changed_source(status=500))
         assert fish_per_year(tracked) == {2019: 1, 2020: 1, 2021: 1}
 
     def test_a_year_without_documents_fails_the_job_and_a_rerun_does_only_that(self, tracked):
         with pytest.raises(MissingYearsError, match="2020"):
-            update_database(tracked, self.changed_source([document(1, 2020, None), SECOND[3]]), now=NOW)
+            update_database(tracked, self.changed_source([document(1, 2020, None), SECOND[3]]))
         assert fish_per_year(tracked) == {2019: 1, 2020: 1, 2022: 2}
-        assert update_database(tracked, self.changed_source(), now=NOW).changed_years == [2020]
+        assert update_database(tracked, self.changed_source()).changed_years == [2020]
         assert fish_per_year(tracked) == {2019: 1, 2020: 2, 2022: 2}
 
     def test_a_database_without_version_and_manifest_is_stamped_and_judged_by_time(self, store):
@@ -142,7 +142,7 @@ class TestUpdate:
         store.save("metadata", frame("timestart string, timeend string", times))
         legacy = store.snapshot()
         assert status_of(legacy) == "legacy-compatible"
-        assert update_database(store, self.changed_source(), now=NOW).changed_years == [2020, 2021, 2022]
+        assert update_database(store, self.changed_source()).changed_years == [2020, 2021, 2022]
         stamp = store.snapshot(legacy.version + 1).read("metadata").drop("package_version")
         assert rows_of(stamp) == [(*times, 1, "legacy-migration")]
         assert rows_of(store.read("source_manifest"), "count(last_modified)") == [(3,)]
@@ -156,7 +156,7 @@ class TestRebuild:
 
     def test_an_outdated_database_is_replaced_as_a_whole(self, outdated):
         before = outdated.snapshot()
-        assert update_database(outdated, landing(survey_documents=SECOND[1:]), [2020], now=NOW).mode == "rebuild"
+        assert update_database(outdated, landing(survey_documents=SECOND[1:]), [2020]).mode == "rebuild"
         assert fish_per_year(outdated) == {2020: 2, 2021: 2, 2022: 2}
         assert outdated.snapshot().version == before.version + 1
         assert status_of(outdated.snapshot()) == "compatible"
@@ -166,7 +166,7 @@ class TestRebuild:
         before = outdated.snapshot()
         monkeypatch.setattr(update, "compile_database", lambda annex, *_, **__: annex.save("mission", frame("a int")))
         with pytest.raises(RebuildError, match="stnall"):
-            update_database(outdated, landing(), now=NOW)
+            update_database(outdated, landing())
         assert outdated.snapshot() == before
 
 

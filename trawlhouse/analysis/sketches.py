@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import key_hash
@@ -29,8 +29,15 @@ def year_sketches(stations: DataFrame, individuals: DataFrame) -> DataFrame:
 def estimate_counts(sketches: DataFrame) -> DataFrame:
     """The estimates per year and, under the year null, for all years together."""
     estimates = [
-        F.expr("hll_sketch_estimate(hll_union_agg(station_sketch)) AS stations"),
-        F.expr("hll_sketch_estimate(hll_union_agg(fish_sketch)) AS fish"),
+        _distinct_keys("station_sketch").alias("stations"),
+        _distinct_keys("fish_sketch").alias("fish"),
         F.expr("coalesce(sum(fish_rows), 0) AS fish_rows"),
     ]
     return stack([sketches.groupBy("startyear").agg(*estimates), sketches.agg(*estimates)])
+
+
+def _distinct_keys(sketch: str) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its keys. Merged with itself
+    # it uses only its registers, so row order, repeats and partitioning cannot change the result.
+    merged = F.hll_union_agg(sketch)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

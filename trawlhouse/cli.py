@@ -7,11 +7,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from trawlhouse.catalog import ready_made_queries
 from trawlhouse.errors import TrawlhouseError
-from trawlhouse.functions.times import utc_now
 from trawlhouse.jobs.compilation import compile_database, import_levels
 from trawlhouse.jobs.export import METHODS, OUTPUTS, export_years
 from trawlhouse.jobs.index import index_database
@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "years": {"type": parse_years, "help": "such as 1990-1995,2020"},
     "--xml-folder": {"help": "read the survey XML from files named like 2020.xml in this folder"},
     "--overwrite": {"action": "store_true", "help": "also replace years and lookups that are stored already"},
-    "--checked-at": {"type": datetime.fromisoformat, "help": "when the source was checked, in UTC (default: now)"},
+    "--checked-at": {"type": datetime.fromisoformat, "help": "time of the source check in UTC (default: last answer)"},
     "--method": {"choices": METHODS, "default": "compare", "help": "replace or keep years exported before"},
     "--outputs": {"choices": OUTPUTS, "default": OUTPUTS, "nargs": "+", "help": "what to save"},
     "--interval": {"help": "keep running and look for documents this often, such as '5 minutes'"},
@@ -67,14 +67,14 @@ def _import(options: argparse.Namespace) -> None:
 
 def _plan(options: argparse.Namespace) -> None:
     """Show what an update would do to each year."""
-    plan = plan_update(_store(options).snapshot(), _landing(options), options.checked_at or utc_now(), options.years)
+    plan = plan_update(_store(options).snapshot(), _landing(options), options.years, options.checked_at)
     for year, action in sorted(plan.actions.items()):
         print(year, action)
 
 
 def _update(options: argparse.Namespace) -> None:
     """Replace or remove the years that changed at the source."""
-    report = update_database(_store(options), _landing(options), options.years, now=options.checked_at)
+    report = update_database(_store(options), _landing(options), options.years, checked_at=options.checked_at)
     print(f"Mode {report.mode}, changed {report.changed_years}.")
 
 
@@ -178,7 +178,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except TrawlhouseError as failure:
+    except (TrawlhouseError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -36,7 +36,7 @@ def _has_field(table: str, field: str) -> str:
 
 
 def schema_status(catalogs: DataFrame) -> DataFrame:
-    """Judge catalogs (``schema_version``, ``stored_tables``): add a ``status`` and what is ``missing``."""
+    """Assess catalogs (``schema_version``, ``stored_tables``): add a ``status`` and what is ``missing``."""
     gaps = []
     for table, fields in REQUIRED_FIELDS.items():
         gaps.append(f"if({_has_table(table)}, NULL, '{table}')")

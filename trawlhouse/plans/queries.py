@@ -188,8 +188,8 @@ def update_actions(spark: SparkSession, folder: str, checked_at: datetime = CHEC
 
 def schema_status(spark: SparkSession, folder: str) -> DataFrame:
     """For each catalogued database, whether it can be updated in place and what it lacks."""
-    judged = compatibility.schema_status(Landing(spark, folder)["store_catalogs"])
-    return judged.select("store_id", "status", "missing")
+    assessed = compatibility.schema_status(Landing(spark, folder)["store_catalogs"])
+    return assessed.select("store_id", "status", "missing")
 
 
 def _facts(spark: SparkSession, folder: str) -> Facts:

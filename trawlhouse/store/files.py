@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +11,6 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,21 +32,16 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole or not at all; raise ``FileExistsError`` if it is there already."""
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        draft = hadoop.Path(self._path.getParent(), f"_draft-{uuid4().hex}")
+        draft = self._path.suffix(f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
-        without_overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-        try:
-            context.rename(draft, self._path, without_overwrite)
-        except Py4JJavaError as error:
-            if self.exists():
-                raise FileExistsError(self._path.toString()) from error
-            raise
+        if self.exists() or not self._system.rename(draft, self._path):
+            self._system.delete(draft, False)
+            failure = FileExistsError if self.exists() else OSError
+            raise failure(f"Could not create {self._path.toString()}.")
 
 
 class TemporaryFolder(Location):
