@@ -16,6 +16,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)

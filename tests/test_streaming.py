@@ -9,7 +9,7 @@ from tests.source import LATER, answer, document, keyed, landing, manifest_row,
 from tests.support import frame, land, rows_of, utc
 from trawlhouse import Landing, Lookups, Store
 from trawlhouse.store.files import Location
-from trawlhouse.streaming import deliveries, documents, stations
+from trawlhouse.streaming import deliveries, documents, sink, stations
 
 
 @pytest.fixture
@@ -129,3 +129,16 @@ def test_a_late_station_joins_two_trips(store, stream, tmp_path):
     late = [dated(3, "2020-01-03", startyear=2019), dated(None, "2020-01-01"), dated(4, "2020-01-07", "00:00:01")]
     land(tmp_path, "fishstations", *late)
     assert trips() == [(first, last, 3), (beyond, beyond, 1)]
+
+
+def test_trips_cross_new_year_and_earlier_years_stay_unwritten(store, stream, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_YEAR", 1)
+    land(tmp_path, "fishstations", dated(1, "1990-06-01"), dated(2, "2019-12-31"), dated(3, "2021-01-01"))
+    stations.track_trips(stream("fishstations"), store).awaitTermination()
+    long_ago = store.snapshot().paths("vessel_trips", [1990])
+    for late in (dated(4, "2020-01-01"), dated(5, "2020-12-31"), dated(5, "2020-12-31")):
+        land(tmp_path, "fishstations", late)
+    stations.track_trips(stream("fishstations"), store).awaitTermination()
+    assert rows_of(store.read("vessel_trips"), "end_year", "stations") == [(1990, 1), (2020, 2), (2021, 2)]
+    assert store.snapshot().paths("vessel_trips", [1990]) == long_ago
+    assert (len(store.snapshot().paths("trip_events")), store.read("trip_events").count()) == (1, 5)

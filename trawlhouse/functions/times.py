@@ -42,6 +42,11 @@ def utc_timestamp(moment: datetime) -> Column:
     return F.expr(f"timestamp'{utc_text(moment, '%Y-%m-%dT%H:%M:%S.%fZ')}'")
 
 
+def utc_year(timestamp: str) -> Column:
+    """The year in which a timestamp lies in UTC."""
+    return F.expr(f"year(date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400))))")
+
+
 def leading_date(text: str) -> Column:
     """The date that a text begins with, written yyyy-MM-dd."""
     return F.expr(f"CASE WHEN {text} RLIKE r'^{_DATE}' THEN try_cast(left({text}, 10) AS date) END")

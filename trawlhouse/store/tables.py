@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -142,6 +143,12 @@ class Transaction:
                 raise TrawlhouseError(f"Table {name} is not stored by year.")
             self._tables[name] = self._tables[name].without(years)
 
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite the years of a table that lie in more than ``max_folders`` folders."""
+        folders = Counter(map(_year_of, self._tables[name].parts))
+        if years := [year for year, count in folders.items() if year is not None and count > max_folders]:
+            self.replace_years(name, self.stage().read(name, years), years, self._tables[name].year_column)
+
     def adopt(self, other: Snapshot) -> None:
         """Replace all tables by those of a store that was made with ``Store.annex``."""
         prefix = other.root.removeprefix(f"{self.base.root}/")
@@ -254,9 +261,7 @@ class Store:
     def compact(self, name: str) -> None:
         """Rewrite the years of a table that appends have scattered over several folders."""
         with self.transaction() as change:
-            stored = change.base
-            if years := [year for year in stored.years(name) if len(stored.paths(name, [year])) > 1]:
-                change.replace_years(name, stored.read(name, years), years, stored.tables[name].year_column)
+            change.compact(name)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced years and failed writes, which the newest state does not need.

@@ -83,4 +83,4 @@ def stream_vessel_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's periods of continuous sampling, kept from a stream of stations."""
     store = Store.temporary(spark)
     stations.track_trips(Landing(spark, folder).stream("fishstations"), store).awaitTermination()
-    return store.read("vessel_trips")
+    return store.read("vessel_trips").drop("end_year")

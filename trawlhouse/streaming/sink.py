@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trawlhouse.store import Store, Transaction
 from trawlhouse.store.scratch import scratch_scope
 
+# Every batch adds a folder to each year that it touches. Beyond this many, they are merged.
+MAX_FOLDERS_PER_YEAR = 100
+
 
 def commit_batches(
     stream: DataFrame,
@@ -53,4 +56,5 @@ def stored_so_far(change: Transaction, name: str, like: DataFrame, years: Iterab
 def extend(change: Transaction, name: str, rows: DataFrame, by_year: str) -> None:
     """Append a batch's rows to a table, which exists from the first batch on even if that is empty."""
     change.create(name, rows, by_year)
+    change.compact(name, MAX_FOLDERS_PER_YEAR)
     change.append(name, rows)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawlhouse.functions.times import utc_year
 from trawlhouse.jobs.years import years_in
 from trawlhouse.operators.joins import join_on, stack
 from trawlhouse.operators.polygons import polygon_index
@@ -89,8 +92,13 @@ def track_trips(stations: DataFrame, store: Store, interval: str | None = None)
     def merge(change: Transaction, batch: DataFrame) -> None:
         counted = stored_so_far(change, "trip_events", batch, years_in(batch, "startyear"))
         fresh = materialize(join_on(batch.distinct(), counted, batch.columns, "anti"), "events")
-        spans = _spans(fresh)
-        change.overwrite("vessel_trips", merge_trips(stack([stored_so_far(change, "vessel_trips", spans), spans])))
+        spans = _spans(fresh).withColumn("end_year", utc_year("trip_end"))
+        new_years = years_in(spans, "end_year")
+        # A trip that ended before the year preceding the batch's earliest one cannot be continued by it.
+        open_years = {year for year in change.base.years("vessel_trips") if year >= min(new_years, default=inf) - 1}
+        trips = merge_trips(stack([stored_so_far(change, "vessel_trips", spans, open_years), spans]))
+        trips = trips.withColumn("end_year", utc_year("trip_end"))
+        change.replace_years("vessel_trips", trips, open_years | new_years, "end_year")
         extend(change, "trip_events", fresh, "startyear")
 
     return commit_batches(events.select(*STATION_KEY, "stationstartdate"), store, "track_trips", merge, interval)
