@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, data_folder, duckdb_over, many_parti
 from tests.untidy import land_untidy_tables
 from trawlhouse.catalog import ready_made_queries
 from trawlhouse.definitions import load_definitions
+from trawlhouse.schemas import FISH_KEY
 
 QUERIES = ready_made_queries()
 DEFINITIONS = load_definitions()
@@ -42,6 +43,31 @@ SENSITIVE_TO_KEYS = [
     "vessel_identity_groups",
 ]
 
+# Estimates and fits cannot be stated in SQL, but their rows and counts can: these are the first columns.
+FISH = f"(SELECT * FROM ({DEFINITIONS['named_fish']}) WHERE plausible)"
+EXACT_PARTS = {
+    "approx_length_quantiles": f"SELECT startyear, commonname, count(*) AS fish FROM {FISH} GROUP BY ALL",
+    "growth_curve_fit": f"""
+        SELECT commonname, count(*) AS fish FROM {FISH} WHERE age BETWEEN 0 AND 100
+        GROUP BY ALL HAVING fish >= 30 AND count(DISTINCT age) >= 4""",
+    "maturity_ogive_fit": f"""
+        SELECT commonname, count(*) AS fish, count(*) FILTER (ripe) AS mature
+        FROM (SELECT *, maturationstage <> '1' AS ripe FROM {FISH} WHERE maturationstage IN ('1', '2', '3', '4'))
+        GROUP BY ALL HAVING mature BETWEEN 10 AND fish - 10
+            AND max(length) FILTER (ripe) > min(length) FILTER (NOT ripe)
+            AND max(length) FILTER (NOT ripe) > min(length) FILTER (ripe)""",
+    "predict_fish_age": f"""
+        SELECT {", ".join(FISH_KEY)}, commonname, length, age FROM {FISH}
+        QUALIFY count(age) FILTER (startyear % 4 <> 0) OVER (PARTITION BY commonname) >= 30
+            AND (age IS NULL OR startyear % 4 = 0)""",
+    "bootstrap_catch_index": f"""
+        SELECT startyear, commonname, count(*) AS hauls, avg(rate) AS mean_rate FROM ({DEFINITIONS["haul_rates"]})
+        GROUP BY ALL HAVING count(*) FILTER (rate > 0) >= 5""",
+    "station_assemblage_clusters": f"""
+        SELECT station.*, catch_kg FROM (
+            SELECT station, sum(kg) AS catch_kg FROM ({DEFINITIONS["station_species"]}) WHERE kg > 0 GROUP BY ALL)""",
+}
+
 
 @pytest.fixture(scope="class")
 def results(spark, folder, request):
@@ -62,6 +88,11 @@ class TestSamples:
     def test_query_matches_its_definition(self, results, folder, name):
         assert_same_rows(results[name].result(), duckdb_over(folder).sql(DEFINITIONS[name]))
 
+    @pytest.mark.parametrize("name", EXACT_PARTS)
+    def test_estimate_has_the_right_rows_and_counts(self, results, folder, name):
+        expected = duckdb_over(folder).sql(EXACT_PARTS[name])
+        assert_same_rows(results[name].result().select(expected.columns), expected)
+
 
 class TestUntidyRows:
     @pytest.fixture(scope="class")

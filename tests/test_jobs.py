@@ -8,12 +8,20 @@ import pytest
 
 from tests.source import LATER, answer, document, keyed, landing, listing, manifest_row, registers, simple_document
 from tests.support import frame, rows_of
-from trawlhouse import Store, compile_database, export_years, index_database, refresh_lookups, remove_years
+from trawlhouse import (
+    Store,
+    compile_database,
+    export_years,
+    import_levels,
+    index_database,
+    refresh_lookups,
+    remove_years,
+    update_database,
+)
 from trawlhouse.errors import DeliveryCheckError, EmptyLookupError, MissingYearsError, RebuildError
 from trawlhouse.jobs import update, years
 from trawlhouse.jobs.export import export_overview
 from trawlhouse.jobs.levels import store_levels, upsert_missions
-from trawlhouse.jobs.update import update_database
 from trawlhouse.plans.compatibility import status_of
 from trawlhouse.schemas import FACT_TABLES, LOOKUP_TABLES
 from trawlhouse.sources.documents import scan_documents
@@ -84,6 +92,12 @@ class TestCompile:
         assert store.snapshot().paths("indall", [2019]) == stopped.paths("indall")
         assert store.snapshot().paths("gearindex") == stopped.paths("gearindex")
 
+    def test_level_tables_can_be_imported(self, spark, tmp_path):
+        store = Store(spark, tmp_path)
+        import_levels(store, landing(missions=[keyed(1, mission_seq=9)], fishstations=[keyed(1, 4)]))
+        assert status_of(store.snapshot()) == "compatible"
+        assert rows_of(store.read("stnall"), "missionid", "serialnumber") == [("2020_1", 4)]
+
     def test_without_documents_the_database_is_empty_but_valid(self, spark, tmp_path):
         store = Store(spark, tmp_path)
         compile_database(store, landing(reference_documents=[]))
@@ -134,6 +148,8 @@ class TestUpdate:
         with pytest.raises(MissingYearsError, match="2020"):
             update_database(tracked, self.changed_source([document(1, 2020, None), SECOND[3]]))
         assert fish_per_year(tracked) == {2019: 1, 2020: 1, 2022: 2}
+        assert tracked.read("metadata").first().update_mode == "compile"
+        assert tracked.read("facet_figures").first().nmeasured == 4
         assert update_database(tracked, self.changed_source()).changed_years == [2020]
         assert fish_per_year(tracked) == {2019: 1, 2020: 2, 2022: 2}
 

@@ -94,6 +94,21 @@ def test_compacting_keeps_rows_and_frees_folders(store):
     assert store.unused_folders() == sorted(scattered.paths("a", [2020]))
 
 
+def test_only_abandoned_writes_are_listed_as_unused(store):
+    (Path(store.root) / "my notes").mkdir()
+    with pytest.raises(KeyboardInterrupt), store.transaction() as change:
+        change.overwrite("c", values((2020, "never committed")))
+        abandoned = change.stage().paths("c")
+        raise KeyboardInterrupt
+    assert store.unused_folders() == abandoned
+
+
+def test_a_refused_replacement_removes_nothing(store):
+    with store.transaction() as change, pytest.raises(NewColumnsError):
+        change.replace_years("a", frame("year int, other int", (2020, 1)), [2020], "year")
+    assert store.snapshot().years("a") == {2020, 2021}
+
+
 def test_views_prune_years_and_are_read_only(spark, store):
     assert store.snapshot().register_views() == ["a", "b"]
     query = spark.sql("SELECT value FROM a WHERE year = 2021")

@@ -56,7 +56,8 @@ _ARGUMENTS = {
 
 def _compile(options: argparse.Namespace) -> None:
     """Build a database from survey XML, or continue a stopped build."""
-    report = compile_database(_store(options), _landing(options), options.years, overwrite=options.overwrite)
+    landing = _landing(options, options.years)
+    report = compile_database(_store(options), landing, options.years, overwrite=options.overwrite)
     print(f"Loaded {sorted(report.loaded)}, skipped {sorted(report.skipped)}.")
 
 
@@ -81,7 +82,7 @@ def _update(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Save each year's XML and fact tables, without making a database."""
     choices = {"method": options.method, "outputs": options.outputs}
-    report = export_years(_store(options), _landing(options), options.years, **choices)
+    report = export_years(_store(options), _landing(options, options.years), options.years, **choices)
     print(f"Wrote {sorted(report.written)}, kept {sorted(report.kept)}.")
 
 
@@ -150,10 +151,10 @@ def _store(options: argparse.Namespace) -> Store:
     return Store(start_session(), options.store)
 
 
-def _landing(options: argparse.Namespace) -> Landing:
+def _landing(options: argparse.Namespace, xml_years: list[int] | None = None) -> Landing:
     spark = start_session()
     if folder := getattr(options, "xml_folder", None):
-        return Landing(spark, options.landing, survey_documents=read_annual_files(spark, folder))
+        return Landing(spark, options.landing, survey_documents=read_annual_files(spark, folder, xml_years))
     return Landing(spark, options.landing)
 
 

@@ -17,10 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlhouse.analysis.fish import measured_fish, with_species
+from trawlhouse.analysis.fish import plausible_lengths, with_species
 from trawlhouse.operators.groups import fit_per_group
 from trawlhouse.schemas import CATCH_KEY
 from trawlhouse.sources.landing import Levels
+from trawlhouse.store.scratch import materialize
 
 MIN_FISH = 30
 
@@ -51,11 +52,12 @@ def split_cohorts(levels: Levels) -> DataFrame:
     """
     read = levels.agedeterminations.where("age IS NOT NULL").select(*CATCH_KEY).distinct()
     aged_species = with_species(read, levels.catchsamples).select("commonname").distinct()
+    unaged = levels.catchsamples.join(materialize(aged_species, "species"), "commonname", "anti")
     histogram = (
-        measured_fish(levels)
+        with_species(plausible_lengths(levels.individuals), unaged)
+        .distinct()
         .groupBy("commonname", "startyear", F.expr("greatest(int(length * 1000 + 0.5), 1) AS millimetres"))
         .count()
-        .join(aged_species, "commonname", "anti")
     )
     return fit_per_group(histogram, ["commonname"], _fit_species, _SCHEMA)
 
@@ -101,7 +103,8 @@ def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
     mean, spread, smooth = _fit_curve(lengths)
     densities = lengths.densities(mean, spread)
     shares = _yearly_shares(lengths, densities, smooth)
-    ages = _AGES[: _last_distinct_age(mean, spread, lengths.members(shares, densities, lengths.yearly).sum(axis=0)) + 1]
+    fish_at_age = lengths.members(shares, densities, lengths.yearly).sum(axis=0)
+    ages = _AGES[: _last_distinct_age(mean, spread, fish_at_age) + 1]
 
     def per_cohort(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, ages, axis=1).ravel()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ _CLOSES_ROOT = r"value RLIKE r'</(\w+:)?missions\s*>|<(\w+:)?missions(\s[^>]*)?/
 _IDS_PER_YEAR = 2**48
 
 
-def read_annual_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_annual_files(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
     """A folder of annual UTF-8 files as survey documents of one mission each, for use in a ``Landing``.
 
     Spark's XML source would give each file to a single task. Read as text that breaks after every
     mission, a large year is split over many. All documents of a file that was cut short are unusable.
+    If ``years`` is given, the other years' files are not opened.
     """
-    pieces = spark.read.text(folder, lineSep=_MISSION_END, pathGlobFilter="[0-9][0-9][0-9][0-9].xml").selectExpr(
+    names = "[0-9][0-9][0-9][0-9]" if years is None else "{" + ",".join(map(str, years)) + "}"
+    pieces = spark.read.text(folder, lineSep=_MISSION_END, pathGlobFilter=f"{names}.xml").selectExpr(
         "value",
         "int(left(_metadata.file_name, 4)) AS data_year",
         "_metadata.file_modification_time AS fetched_at",

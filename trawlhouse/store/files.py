@@ -17,11 +17,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names directly inside this folder; none if it does not exist."""
+    def folder_names(self) -> list[str]:
+        """The folders directly inside this one; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

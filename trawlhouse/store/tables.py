@@ -113,7 +113,7 @@ class Transaction:
         """Replace a whole table, columns included. ``by_year`` names the column to store it by."""
         self._pending.pop(name, None)
         self._tables.pop(name, None)
-        self._add(name, rows, by_year)
+        self._pending[name] = _Write(self._fitted(name, rows, by_year))
 
     def append(self, name: str, rows: DataFrame, by_year: str | None = None) -> None:
         """Add rows by column name: missing columns become null and unknown ones are refused.
@@ -121,7 +121,7 @@ class Transaction:
         The first batch with rows creates the table and fixes its columns; an empty one does nothing.
         """
         if name in self._tables or not rows.isEmpty():
-            self._add(name, rows, by_year)
+            self._pending[name] = _Write(self._fitted(name, rows, by_year))
 
     def create(self, name: str, like: DataFrame, by_year: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""
@@ -130,9 +130,9 @@ class Transaction:
 
     def replace_years(self, name: str, rows: DataFrame, years: Iterable[int], by_year: str) -> None:
         """Swap the stored rows of ``years`` for ``rows``, which are aligned as in ``append``."""
-        years = frozenset(years)
-        self.remove_years(name, years)
-        self._add(name, rows, by_year, years)
+        write = _Write(self._fitted(name, rows, by_year), frozenset(years))
+        self.remove_years(name, write.allowed_years)
+        self._pending[name] = write
 
     def remove_years(self, name: str, years: Iterable[int]) -> None:
         """Drop years from a table without touching a file. Absent years and tables are ignored."""
@@ -176,7 +176,8 @@ class Transaction:
             stream_batches=dict(self._stream_batches),
         )
 
-    def _add(self, name: str, rows: DataFrame, by_year: str | None, years: frozenset | None = None) -> None:
+    def _fitted(self, name: str, rows: DataFrame, by_year: str | None) -> DataFrame:
+        """The rows with the columns of the table, which is made ready to take them."""
         if name in self._pending:
             self.stage()
         self.create(name, rows, by_year)
@@ -184,7 +185,7 @@ class Transaction:
         unknown = [column for column in rows.columns if column not in stored.fieldNames()]
         if unknown and not rows.isEmpty():
             raise NewColumnsError(name, unknown)
-        self._pending[name] = _Write(_aligned(rows, stored), years)
+        return _aligned(rows, stored)
 
     def _write(self, name: str) -> list[str]:
         table, write = self._tables[name], self._pending[name]
@@ -194,7 +195,7 @@ class Transaction:
             write.rows.write.parquet(path)
             return [part]
         gather_for_writing(write.rows, table.year_column).write.parquet(path, partitionBy=table.year_column)
-        folders = Location(self.base.spark, path).child_names()
+        folders = Location(self.base.spark, path).folder_names()
         parts = [f"{part}/{folder}" for folder in folders if folder.startswith(f"{table.year_column}=")]
         if write.allowed_years is not None and (stray := set(map(_year_of, parts)) - write.allowed_years):
             raise TrawlhouseError(f"Rows for {name} lie outside the years being replaced: {stray}.")
@@ -270,15 +271,17 @@ class Store:
         """
         current = self.snapshot()
         used = {path for name in current.tables for path in current.paths(name)}
-        unused, open_folders = [], [self.root]
-        while open_folders:
-            folder = open_folders.pop()
-            for name in Location(self.spark, folder).child_names():
-                path = f"{folder}/{name}"
-                if name.startswith(("_", ".")) or path in used:
-                    continue
-                holds_used = any(other.startswith(f"{path}/") for other in used)
-                (open_folders if holds_used else unused).append(path)
+
+        def folders(parent: str, prefix: str = "") -> list[str]:
+            names = Location(self.spark, parent).folder_names()
+            return [f"{parent}/{name}" for name in names if name.startswith(prefix)]
+
+        stores = [self.root, *folders(f"{self.root}/rebuilds")]
+        writes = [write for root in stores for table in folders(root) for write in folders(table, "write_id=")]
+        unused = []
+        for write in set(writes) - used:
+            years = folders(write)
+            unused += [write] if used.isdisjoint(years) else set(years) - used
         return sorted(unused)
 
     def _commit_file(self, version: int) -> Location:
