@@ -125,7 +125,8 @@ def test_options(source):
 
 
 def test_facets_sort_numbers_as_numbers(source, tables):
-    values = facets.facet_values(tables["mission"], tables["stnall"], Lookups.from_landing(source).csindex)
+    yearly = facets.year_facets(tables["mission"], tables["stnall"])
+    values = facets.facet_values(yearly, Lookups.from_landing(source).csindex)
     assert rows_of(values.where("facet IN ('fdirarea', 'cruiseseries', 'cruise')")) == [
         ("cruiseseries", 1, "5", "Winter survey"),
         ("fdirarea", 1, "9", None),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -50,7 +51,7 @@ def store(spark, compiled, tmp_path):
 class TestCompile:
     def test_a_new_database_is_complete(self, store):
         snapshot = store.snapshot()
-        extras = {"filesize", "metadata", "quarantine", "facet_values", "facet_figures"}
+        extras = {"filesize", "metadata", "quarantine", "facet_values", "facet_figures", "year_facets", "year_figures"}
         assert set(snapshot.tables) == {*FACT_TABLES, *LOOKUP_TABLES, *extras}
         assert rows_of(snapshot.read("ageall"), "missionid", "cruiseseriescode", "icesarea", "gearname") == [
             ("2019_1", "NA", "North", "Trawl"),
@@ -204,6 +205,17 @@ def test_removing_years_and_indexing_the_rest(store):
     assert rows_of(store.read("facet_values").where("facet = 'year'"), "value") == [("2019",), ("2021",)]
 
 
+def test_indexing_reads_only_rewritten_years(store):
+    unchanged = store.snapshot().paths("stnall", [2019])[0]
+    with store.transaction() as change:
+        change.replace_years("stnall", store.read("stnall", [2020]).replace("cod", "ling"), [2020], "startyear")
+    for file in Path(unchanged).glob("*.parquet"):
+        file.write_text("spoilt on purpose, so that reading it would fail")
+    index = index_database(store)
+    assert rows_of(index["facet_values"].where("facet = 'commonname'"), "value") == [("cod",), ("ling",)]
+    assert index["facet_figures"].first().nstations == 3
+
+
 def test_export_keeps_or_replaces_whole_years(spark, tmp_path):
     destination = Store(spark, tmp_path / "new" / "folder")
     export_years(destination, landing(survey_documents=FIRST), [2019, 2020, 2022])

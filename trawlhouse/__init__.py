@@ -9,6 +9,7 @@ from trawlhouse.jobs.years import remove_years
 from trawlhouse.plans.facts import Facts, Lookups, parse_facts
 from trawlhouse.session import start_session
 from trawlhouse.sources.annual_files import read_annual_files
+from trawlhouse.sources.areas import read_area_polygons
 from trawlhouse.sources.landing import Landing
 from trawlhouse.store import Store
 from trawlhouse.version import __version__
@@ -26,6 +27,7 @@ __all__ = [
     "parse_facts",
     "plan_update",
     "read_annual_files",
+    "read_area_polygons",
     "rebuild_database",
     "refresh_lookups",
     "remove_years",

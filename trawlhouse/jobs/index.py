@@ -1,4 +1,8 @@
-"""The build metadata and the facet index of a database."""
+"""The build metadata and the facet index of a database.
+
+The index is merged from per-year summaries that are stored with it. Indexing reads the facts of only those
+years that were rewritten since it last ran, so a small update does not cost a scan of the whole database.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trawlhouse.functions.times import BUILD_TIME_FORMAT, utc_now, utc_text
+from trawlhouse.jobs.reports import year_labels
+from trawlhouse.jobs.years import in_years
 from trawlhouse.operators.joins import side_by_side
-from trawlhouse.plans.facets import facet_values, headline_figures
+from trawlhouse.plans import facets
 from trawlhouse.schemas import SCHEMA_VERSION
 from trawlhouse.store import Snapshot, Store
+from trawlhouse.store.scratch import scratch_scope
 from trawlhouse.version import __version__
 
 INDEX_TABLES = ("facet_values", "facet_figures")
 
+_INDEXED_FACTS = ("mission", "stnall", "indall")
+
 
 def build_metadata(spark: SparkSession, started: datetime | str, ended: datetime | str, mode: str) -> DataFrame:
     """The one row that says when, how and with which versions a database was last built."""
@@ -35,26 +44,55 @@ def dated_figures(figures: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def index_database(store: Store, write: bool = True) -> dict[str, DataFrame]:
     """Compute the two tables of the facet index and, unless ``write`` is false, replace the stored ones."""
-    snapshot = store.snapshot()
-    index = _facet_index(snapshot, snapshot.read("metadata"))
     if not write:
-        return index
-    with store.transaction() as change:
-        for name, rows in index.items():
-            change.overwrite(name, rows)
+        snapshot = store.snapshot()
+        return _merged(snapshot, **_year_summaries(snapshot))
+    _write_index(store)
     return {name: store.read(name) for name in INDEX_TABLES}
 
 
 def finish_build(store: Store, started: datetime, mode: str) -> None:
     """Record a finished build and index what it stored, in one commit."""
-    metadata = build_metadata(store.spark, started, utc_now(), mode)
-    with store.transaction() as change:
-        for name, rows in {"metadata": metadata, **_facet_index(change.base, metadata)}.items():
+    _write_index(store, metadata=build_metadata(store.spark, started, utc_now(), mode))
+
+
+def _write_index(store: Store, **other_tables: DataFrame) -> None:
+    with scratch_scope(), store.transaction() as change:
+        summaries = _year_summaries(change.base)
+        for name, rows in (summaries | other_tables).items():
+            change.overwrite(name, rows)
+        staged = change.stage()
+        for name, rows in _merged(staged, **{name: staged.read(name) for name in summaries}).items():
             change.overwrite(name, rows)
 
 
-def _facet_index(snapshot: Snapshot, metadata: DataFrame) -> dict[str, DataFrame]:
-    stnall = snapshot.read("stnall")
-    values = facet_values(snapshot.read("mission"), stnall, snapshot.read("csindex"))
-    figures = headline_figures(stnall, snapshot.read("indall"), snapshot.read("filesize"))
-    return dict(zip(INDEX_TABLES, (values, dated_figures(figures, metadata))))
+def _year_summaries(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """Every year's facets and figures: the stored ones where they stem from the year's present files."""
+    sources = _source_folders(snapshot)
+    current: set[int] = set()
+    if "year_figures" in snapshot:
+        summarised = snapshot.read("year_figures").select("startyear", "source").collect()
+        current = {year for year, source in summarised if sources.get(year) == source}
+    stale = {year: source for year, source in sources.items() if year not in current}
+    mission, stnall, indall = (snapshot.read(name, stale) for name in _INDEXED_FACTS)
+    figures = [facets.year_figures(stnall, indall), year_labels(snapshot.spark, "source", stale)]
+    fresh = {"year_facets": facets.year_facets(mission, stnall), "year_figures": side_by_side(figures, ["startyear"])}
+    if not current:
+        return fresh
+    return {name: rows.unionByName(in_years(snapshot.read(name), "startyear", current)) for name, rows in fresh.items()}
+
+
+def _source_folders(snapshot: Snapshot) -> dict[int, str]:
+    """The folders of each year's facts, whose names change whenever the year is rewritten."""
+
+    def folders(year: int) -> str:
+        paths = [path for name in _INDEXED_FACTS for path in snapshot.paths(name, [year])]
+        return " ".join(path[path.rindex("write_id=") :] for path in paths)
+
+    return {year: folders(year) for name in _INDEXED_FACTS for year in snapshot.years(name)}
+
+
+def _merged(snapshot: Snapshot, year_facets: DataFrame, year_figures: DataFrame) -> dict[str, DataFrame]:
+    values = facets.facet_values(year_facets, snapshot.read("csindex"))
+    figures = facets.headline_figures(year_figures, snapshot.read("filesize"))
+    return dict(zip(INDEX_TABLES, (values, dated_figures(figures, snapshot.read("metadata")))))

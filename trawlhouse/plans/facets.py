@@ -28,25 +28,41 @@ def facet_rows(table: DataFrame, facets: Mapping[str, str], *keep: str) -> DataF
     return table.selectExpr(f"stack({len(facets)}, {pairs}) AS (facet, value)", *keep).where("value IS NOT NULL")
 
 
-def facet_values(mission: DataFrame, stnall: DataFrame, csindex: DataFrame) -> DataFrame:
-    """The distinct values of every facet, numbered in ascending order. Cruise series have a ``label``."""
+def year_facets(mission: DataFrame, stnall: DataFrame) -> DataFrame:
+    """The distinct values that each facet has in each year."""
+    rows = [facet_rows(mission, MISSION_FACETS, "startyear"), facet_rows(stnall, STNALL_FACETS, "startyear")]
+    return stack(rows).distinct()
+
+
+def facet_values(yearly: DataFrame, csindex: DataFrame) -> DataFrame:
+    """The ``year_facets`` of all years and the labelled cruise series, numbered in ascending order."""
     series = facet_rows(csindex, {"cruiseseries": "cruiseseriescode"}, "name AS label")
-    values = stack([facet_rows(mission, MISSION_FACETS), facet_rows(stnall, STNALL_FACETS), series]).distinct()
+    values = stack([yearly.drop("startyear"), series]).distinct()
     number = F.when(F.col("facet").isin(*NUMERIC_FACETS), F.col("value").try_cast("bigint")).alias("number")
     sort_key = F.struct(number, "value", F.isnull("label").alias("unlabelled"), "label")
     numbered = running_total(values.withColumn("sort_key", sort_key), ["facet"], ["sort_key"], "position")
     return numbered.select("facet", "position", "value", "label")
 
 
-def headline_figures(stnall: DataFrame, indall: DataFrame, filesize: DataFrame) -> DataFrame:
-    """One row: the number of stations, their date range, the rows of ``indall`` and the source's GB."""
-    stations = stnall.selectExpr(
-        "count(DISTINCT struct(missionid, startyear, serialnumber)) AS nstations",
-        "min(stationstartdate) AS date_min",
-        "max(stationstartdate) AS date_max",
+def year_figures(stnall: DataFrame, indall: DataFrame) -> DataFrame:
+    """Per year: the number of stations, their date range and the rows of ``indall``."""
+    stations = stnall.groupBy("startyear").agg(
+        F.expr("count(DISTINCT struct(missionid, serialnumber)) AS nstations"),
+        F.expr("min(stationstartdate) AS date_min"),
+        F.expr("max(stationstartdate) AS date_max"),
+    )
+    return side_by_side([stations, indall.groupBy("startyear").agg(F.expr("count(*) AS nmeasured"))], ["startyear"])
+
+
+def headline_figures(yearly: DataFrame, filesize: DataFrame) -> DataFrame:
+    """One row with the ``year_figures`` of all years together and the source's size in GB."""
+    totals = yearly.selectExpr(
+        "coalesce(sum(nstations), 0) AS nstations",
+        "min(date_min) AS date_min",
+        "max(date_max) AS date_max",
+        "coalesce(sum(nmeasured), 0) AS nmeasured",
     )
-    fish = indall.selectExpr("count(*) AS nmeasured")
-    return side_by_side([stations, fish, filesize.selectExpr("sum(filesize) / 1e9 AS filesize_gb")])
+    return side_by_side([totals, filesize.selectExpr("sum(filesize) / 1e9 AS filesize_gb")])
 
 
 def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -121,7 +121,7 @@ def index_database(spark: SparkSession, folder: str, write: bool = True) -> Data
     landing = Landing(spark, folder)
     lookups = Lookups.from_landing(landing)
     tables = Facts(landing.levels(), lookups)
-    values = facets.facet_values(tables.mission, tables.stnall, lookups.csindex)
+    values = facets.facet_values(facets.year_facets(tables.mission, tables.stnall), lookups.csindex)
     return Store.temporary(spark).save("facet_values", values) if write else values
 
 
@@ -130,7 +130,7 @@ def index_stats(spark: SparkSession, folder: str) -> DataFrame:
     started = utc_now()
     tables = _facts(spark, folder)
     sizes = documents.year_sizes(documents.check_documents(Landing(spark, folder)["survey_documents"]))
-    figures = facets.headline_figures(tables.stnall, tables.indall, sizes)
+    figures = facets.headline_figures(facets.year_figures(tables.stnall, tables.indall), sizes)
     dated = dated_figures(figures, build_metadata(spark, started, utc_now(), "compile"))
     return Store.temporary(spark).save("facet_figures", dated).select(*figures.columns)
 
