@@ -72,6 +72,14 @@ def test_length_class_takes_halves_up():
     check(numbers.length_class("metres"), "metres double", cases | {0.29: 29, 0.57: 57, 0.5794: 57, 0.0001: 0})
 
 
+def test_repeatable_sum_is_exact_in_any_order():
+    weights = [0.1 * number for number in range(1, 2000)]
+    table = frame("kg double", *[(weight,) for weight in [*weights, None]])
+    for rows in (table, table.orderBy(-table.kg), table.repartition(7)):
+        assert rows_of(rows.select(numbers.repeatable_sum("kg"))) == [(math.fsum(weights),)]
+    assert rows_of(frame("kg double", (1e300,), (1.0,)).select(numbers.repeatable_sum("kg"))) == [(1e300,)]
+
+
 def test_key_hash_tells_where_the_nulls_are():
     assert len(set(evaluate(numbers.key_hash(["a", "b"]), "a int, b int", [(1, None), (None, 1)]))) == 2
 

@@ -170,7 +170,7 @@ def test_bootstrap_errors_match_theory_and_repeat(draw, hauls_per_block):
         assert error == pytest.approx(rates[year].std() / np.sqrt(count), rel=0.12)
         assert 0 <= low < mean < high
     again = rows_of(bootstrap.bootstrap_rates(hauls.repartition(3), caught.repartition(5), hauls_per_block))
-    assert [row[3:] for row in again] == [pytest.approx(row[3:], rel=1e-12) for row in result]
+    assert again == result
 
 
 def test_cohorts_are_recovered_with_their_yearly_shares(draw):

@@ -31,9 +31,19 @@ def typed(text: str, kind: str) -> Column:
     return decimal_number(text) if kind == "double" else F.expr(f"try_cast({text} AS {kind})")
 
 
+def repeatable_sum(value: str) -> Column:
+    """A sum whose last digits do not depend on the order of the rows, as those of a plain sum do.
+
+    The values' leading and trailing digits are summed apart, which leaves both sums room to be exact for
+    millions of values of like size.
+    """
+    leading = f"double(float({value}))"
+    return F.expr(f"nanvl(sum({leading}) + sum({value} - {leading}), sum({value}))")
+
+
 def positive_sum(value: str) -> Column:
     """The sum of the values above zero; null if there are none."""
-    return F.expr(f"sum(CASE WHEN {value} > 0 THEN {value} END)")
+    return repeatable_sum(f"CASE WHEN {value} > 0 THEN {value} END")
 
 
 def length_class(metres: str) -> Column:

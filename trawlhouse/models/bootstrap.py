@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.analysis.effort import positive_rates
-from trawlhouse.functions.numbers import key_hash
+from trawlhouse.functions.numbers import key_hash, repeatable_sum
 from trawlhouse.operators.joins import stack
 from trawlhouse.schemas import STATION_KEY
 from trawlhouse.session import runs_on_executors
@@ -39,21 +39,23 @@ def bootstrap_rates(hauls: DataFrame, catches: DataFrame, hauls_per_block: int =
     return (
         blocks.selectExpr("* EXCEPT (resampled)", "posexplode(resampled) AS (resample, drawn)")
         .groupBy("startyear", "commonname", "resample")
-        .agg(*[F.sum(name).alias(name) for name in ("positive", "total", "drawn")])
+        .agg(F.sum("positive").alias("positive"), *[repeatable_sum(name).alias(name) for name in ("total", "drawn")])
         .where(F.col("positive") >= MIN_POSITIVE_HAULS)
         .groupBy("startyear", "commonname")
         .agg(
             F.expr("max(total) AS total"),
-            F.expr("stddev_samp(drawn) AS spread"),
+            F.expr("sort_array(collect_list(drawn)) AS draws"),
             F.expr("percentile(drawn, array(0.025, 0.975)) AS ends"),
         )
+        .withColumn("centre", F.expr("draws[0] + aggregate(draws, 0D, (s, x) -> s + (x - draws[0])) / size(draws)"))
+        .withColumn("squares", F.expr("aggregate(draws, 0D, (s, x) -> s + (x - centre) * (x - centre))"))
         .join(years, "startyear")
         .selectExpr(
             "startyear",
             "commonname",
             "hauls",
             "total / hauls AS mean_rate",
-            "spread / hauls AS std_error",
+            f"sqrt(squares / {RESAMPLES - 1}) / hauls AS std_error",
             "least(ends[0], total) / hauls AS low",
             "greatest(ends[1], total) / hauls AS high",
         )
