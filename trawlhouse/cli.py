@@ -127,8 +127,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _queries(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in ready_made_queries().items():
-        print(f"{name:30} {query.__doc__}")
+    print("\n".join(f"{name:30} {query.__doc__}" for name, query in ready_made_queries().items()))
 
 
 _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], list[str]]] = {
