@@ -140,14 +140,13 @@ def test_locate_agrees_with_exact_arithmetic():
     assert len(located) == len(points)
 
 
-@pytest.mark.parametrize("edges_per_task", [10**6, 40])
-def test_connected_components_of_chains_stars_and_loners(edges_per_task):
+def test_connected_components_of_chains_stars_and_loners():
     chain = random.Random(3).sample(range(200), 200)
     edges = [(0, a, b) for a, b in pairwise(chain)] + [(0, 300, leaf) for leaf in range(301, 400)]
     edges += [(0, 500, 500), (0, 301, 300), (1, 0, 300)]
     nodes = [(0, node) for node in (*chain, *range(300, 400), 500, 501)] + [(1, 0), (1, 1), (1, 300)]
     labelled = connected_components(
-        frame("g int, node int", *nodes), frame("g int, a int, b int", *edges), ["g"], edges_per_task
+        frame("g int, node int", *nodes), frame("g int, a int, b int", *edges), ["g"]
     )
     members = defaultdict(list)
     for group, node, component in rows_of(labelled, "g", "node", "component"):

@@ -1,48 +1,43 @@
 """Connected components of a graph of any size and diameter.
 
-While the graph is large, it is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020): every node merges into the neighbour with the lowest hash. That
-removes a constant share of the nodes per pass and needs only aggregates and joins, so nodes with very
-many edges do no harm. What remains once it has been counted to be small is finished by union-find.
+The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020) until no edge is left: every node merges into the one with the lowest hash within two steps.
+That ends a star in one pass and leaves about a third of a path. It needs only aggregates and joins, so nodes
+with very many edges do no harm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.operators.joins import join_on
-from trawlhouse.session import runs_on_executors
-from trawlhouse.store.scratch import materialize
+from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
-EDGES_PER_TASK = 200_000
 
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``component`` to ``nodes``: the id of some ``node`` that all nodes of a component share.
 
     ``edges`` links the ids ``a`` and ``b``. Each value of the ``group`` columns is a graph of its own.
     """
-    merges = _merges(edges, list(group), edges_per_task, attempt=0)
+    merges = keeps_only_its_result(_merges)(edges, list(group), attempt=0)
     return _follow(nodes.withColumn("component", F.col("node")), "component", merges, group)
 
 
-def _merges(edges: DataFrame, group: list[str], edges_per_task: int, attempt: int) -> DataFrame:
+def _merges(edges: DataFrame, group: list[str], attempt: int) -> DataFrame:
     """Map each linked node ``a`` to the id ``b`` of its component."""
     links = edges.where("a != b").selectExpr(*group, "least(a, b) AS a", "greatest(a, b) AS b")
     links = materialize(links.distinct(), "edges")
-    if links.groupBy(*group).count().where(F.col("count") > edges_per_task).isEmpty():
-        return links.groupBy(*group).applyInPandas(_union_find, links.schema)
+    if links.isEmpty():
+        return links
     neighbours = links.selectExpr(*group, "stack(4, a, a, a, b, b, a, b, b) AS (a, b)")
     lowest = F.expr(f"min_by(b, xxhash64({attempt}, b)) AS b")
-    hubs = materialize(neighbours.groupBy(*group, "a").agg(lowest), "hubs")
+    nearest = materialize(neighbours.groupBy(*group, "a").agg(lowest), "nearest")
+    hubs = materialize(_follow(neighbours, "b", nearest, group).groupBy(*group, "a").agg(lowest), "hubs")
     contracted = _follow(_follow(links, "a", hubs, group), "b", hubs, group)
-    return materialize(_follow(hubs, "b", _merges(contracted, group, edges_per_task, attempt + 1), group), "merges")
+    return _follow(hubs, "b", _merges(contracted, group, attempt + 1), group)
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -50,18 +45,3 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame, group: Sequence[str
     targets = merges.selectExpr(*group, f"a AS {column}", "b AS _target")
     joined = join_on(rows, targets, [*group, column], "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-@runs_on_executors
-def _union_find(links: pd.DataFrame) -> pd.DataFrame:
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for a, b in zip(links["a"], links["b"]):
-        parent[root(b)] = root(a)
-    nodes = pd.concat([links, links.assign(a=links["b"])]).drop_duplicates("a")
-    return nodes.assign(b=[root(node) for node in nodes["a"]])
