@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,9 @@ from trawlhouse.store.scratch import materialize
 
 _MAX_QUANTILES = 2000
 
+# monotonically_increasing_id() counts a partition's rows in so many bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def with_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add a column that numbers the blocks between approximate quantiles of a numeric column."""
@@ -37,6 +41,21 @@ def with_range_block(rows: DataFrame, order: Sequence[Column | str], name: str)
     return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
+def with_ascending_id(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ids that ascend, with gaps, in an ``order`` without ties. Materialize the result to use it twice."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's 0-based position in an ``order`` without ties."""
+    numbered = materialize(with_ascending_id(rows, order, name), "positions")
+    sizes = dict(numbered.groupBy(F.shiftright(name, _ROW_BITS)).count().collect())
+    before = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
+    gaps = ", ".join(f"{(partition << _ROW_BITS) - count}L" for partition, count in enumerate(before))
+    return numbered.withColumn(name, F.expr(f"{name} - array({gaps})[int(shiftright({name}, {_ROW_BITS}))]"))
+
+
 def running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, weight: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def folder_names(self) -> list[str]:
         """The folders directly inside this one; none if it does not exist."""
         if not self.exists():

@@ -7,15 +7,18 @@ known size, so Spark broadcasts it only if it really is below the broadcast thre
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trawlhouse.errors import TrawlhouseError
 from trawlhouse.store.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,3 +61,28 @@ def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -
     path = f"{scratch_folder(spark, label)}/rows"
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps return a scratch table and leave nothing else on disk.
+
+    Spark drops each step's shuffle files as soon as the step ends, and the operator's other scratch tables
+    are discarded when it returns. Its first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = f"{scratch_folder(spark, operator.__name__.strip('_'))}/rows"
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            with scratch_scope():
+                result = operator(rows, *arguments, **options)
+                result.write.parquet(path)
+        finally:
+            if before != "true":
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
