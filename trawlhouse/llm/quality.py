@@ -8,23 +8,19 @@ are the labels for a linear scorer on hashed features, which also judges what th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from trawlhouse.llm.batches import keyed_texts, map_slices, owners_of, slices, sums_of
+from trawlhouse.llm.batches import DOCUMENT_KEY, keyed_texts, map_slices, owners_of, slices, sums_of
 from trawlhouse.llm.text_profile import Profile
 from trawlhouse.operators.partitioning import one_task_per_core
-from trawlhouse.store.scratch import materialize, scratch_scope
 
 SAMPLE_SIZE = 20_000
 BUCKETS = 2**16
@@ -32,6 +28,13 @@ BUCKETS = 2**16
 _MOST_LABELLERS = 12
 _IMAGINED_VOTES = 4
 
+_SHARD_TEXTS = 2500
+_BATCH_TEXTS = 100
+_STEPS = 600
+_FIRST_STEP_SIZE = 3.0
+_MOMENTUM = 0.9
+_WEIGHT_DECAY = 2e-5
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -74,23 +77,27 @@ class LabelModel:
     accuracy_on_good: np.ndarray
     accuracy_on_bad: np.ndarray
 
+    @property
+    def prior_log_odds(self) -> float:
+        return math.log(self.good_share / (1 - self.good_share))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that each document is good. Abstentions say nothing."""
         support = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
         objection = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        prior = math.log(self.good_share / (1 - self.good_share))
-        return _logistic(prior + (votes > 0) @ support - (votes < 0) @ objection)
+        return _logistic(self.prior_log_odds + (votes > 0) @ support - (votes < 0) @ objection)
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The scorer's ``weights`` add to the prior odds of the label model."""
+
     labels: LabelModel
     weights: np.ndarray
-    intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good; 0 if it is null or has no word."""
-        weights, intercept = self.weights, self.intercept
+        weights, intercept = self.weights, self.labels.prior_log_odds
 
         def score_slice(texts: pa.Array) -> np.ndarray:
             profile = Profile(texts)
@@ -120,11 +127,11 @@ def fit_quality_model(
     """Estimate the labellers from their votes on all rows, and train the scorer on about ``sample_size``.
 
     The votes are counted by pattern, so at most 3 ** len(labellers) rows leave the executors. The sample is
-    drawn by a hash of id and text, and holds a repeated row once. Without any word to learn from, the scorer
-    gives every text the prior probability of being good.
+    drawn by a hash of id and text, and holds a repeated row once. Its shards are learnt side by side and their
+    weights averaged. Without any word to learn from, the scorer gives every text the prior probability.
     """
-    if not 0 < len(labellers) <= _MOST_LABELLERS:
-        raise ValueError(f"Give 1 to {_MOST_LABELLERS} labellers.")
+    if not 0 < len(labellers) <= _MOST_LABELLERS or sample_size < 1:
+        raise ValueError(f"Give 1 to {_MOST_LABELLERS} labellers and a sample of at least one document.")
 
     def votes_on(profile: Profile) -> np.ndarray:
         measures = profile.measures()
@@ -136,24 +143,22 @@ def fit_quality_model(
     counts = np.array([count for _, count in patterns])
     labels = fit_label_model(np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)), counts)
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            profile = Profile(part["text"])
-            columns = {"good": labels.posterior(votes_on(profile)), "features": _sparse_vectors(profile, buckets)}
-            yield pa.record_batch(columns).filter(profile.counts > 0)
-
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id", "variant"), F.lit(max(int(counts.sum()), 1))) < sample_size)
-    drawn = one_task_per_core(drawn, "doc_id", "variant").dropDuplicates(["doc_id", "variant"])
-    with scratch_scope():
-        schema = StructType().add("good", "double").add("features", VectorUDT())
-        sample = materialize(drawn.mapInArrow(examples, schema), "examples")
-        if sample.isEmpty():
-            return QualityModel(labels, np.zeros(buckets), math.log(labels.good_share / (1 - labels.good_share)))
-        both_ways = sample.selectExpr("features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
-        smoothed = both_ways.withColumn("weight", F.col("weight") + 1e-3)
-        trainer = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
-        scorer = trainer.fit(smoothed.coalesce(docs.sparkSession.sparkContext.defaultParallelism))
-    return QualityModel(labels, scorer.coefficients.toArray(), scorer.intercept)
+    def learn(shard: pa.Table) -> pa.Table:
+        ordered = shard.sort_by("lot")["text"].combine_chunks()
+        profiles = (Profile(ordered[start : start + _BATCH_TEXTS]) for start in range(0, len(shard), _BATCH_TEXTS))
+        batches = [(*_feature_cells(profile, buckets), labels.posterior(votes_on(profile))) for profile in profiles]
+        weights = _fit_weights(batches, buckets, labels.prior_log_odds)
+        return pa.table({"bucket": np.arange(buckets), "weight": weights})
+
+    rows = max(int(counts.sum()), 1)
+    shards = math.ceil(min(rows, sample_size) / _SHARD_TEXTS)
+    drawn = texts.select(F.xxhash64(*DOCUMENT_KEY).alias("lot"), "text").where(f"pmod(lot, {rows}) < {sample_size}")
+    drawn = drawn.distinct().withColumn("shard", F.expr(f"pmod(xxhash64(lot), {shards})"))
+    learnt = one_task_per_core(drawn, "shard").groupBy("shard").applyInArrow(learn, "bucket long, weight double")
+    averaged = learnt.groupBy("bucket").agg(F.avg("weight").alias("weight")).toArrow()
+    weights = np.zeros(buckets)
+    weights[averaged["bucket"].to_numpy()] = averaged["weight"].to_numpy()
+    return QualityModel(labels, weights)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
@@ -183,17 +188,20 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _sparse_vectors(profile: Profile, buckets: int) -> pa.Array:
-    """Each text's features as a sparse vector, in the layout in which Spark stores one."""
-    texts = len(profile.counts)
+def _feature_cells(profile: Profile, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' features as a sparse matrix: the row, bucket and value of each cell."""
     cells = np.concatenate([owners_of(profile.counts) * buckets + found for found in profile.features(buckets)])
     cells, hits = np.unique(cells, return_counts=True)
     row, bucket = np.divmod(cells, buckets)
-    offsets = np.searchsorted(row, np.arange(texts + 1)).astype(np.int32)
-    fields = [
-        pa.array(np.zeros(texts, np.int8)),
-        pa.array(np.full(texts, buckets, np.int32)),
-        pa.ListArray.from_arrays(offsets, bucket.astype(np.int32)),
-        pa.ListArray.from_arrays(offsets, hits / profile.damped_counts[row]),
-    ]
-    return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT.sqlType()))
+    return row, bucket, hits / profile.damped_counts[row]
+
+
+def _fit_weights(batches: list[tuple], buckets: int, intercept: float) -> np.ndarray:
+    """Logistic regression on probabilities as labels, by gradient descent with momentum and shrinking steps."""
+    weights, velocity = np.zeros(buckets), np.zeros(buckets)
+    for step_size, (row, bucket, value, good) in zip(np.linspace(_FIRST_STEP_SIZE, 0, _STEPS), cycle(batches)):
+        error = _logistic(intercept + np.bincount(row, weights[bucket] * value, len(good))) - good
+        gradient = np.bincount(bucket, error[row] * value, buckets) / _BATCH_TEXTS + _WEIGHT_DECAY * weights
+        velocity = _MOMENTUM * velocity - step_size * gradient
+        weights += velocity
+    return weights
