@@ -156,7 +156,7 @@ class TestAssemblages:
         assert rows_of(clustered, "count(DISTINCT cluster)", "max(distance_to_centre)") == [(rare + 1, 0)]
 
 
-@pytest.mark.parametrize("hauls_per_block", [4000, 100])
+@pytest.mark.parametrize("hauls_per_block", [4000, 100, 2])
 def test_bootstrap_errors_match_theory_and_repeat(draw, hauls_per_block):
     rates = {2019: np.array([1.0, 2, 3, 4, 10]), 2020: draw.exponential(5, 600) * (draw.random(600) < 0.3)}
     numbered = [(year, serial or None, rate) for year in rates for serial, rate in enumerate(rates[year])]
@@ -180,14 +180,17 @@ def test_cohorts_are_recovered_with_their_yearly_shares(draw):
         for year, share in shares.items()
         for number, length in enumerate([*draw.normal(draw.choice(means, 2000, p=share), 0.015).round(2), 2.9])
     ]
+    measured += [keyed(1, 1, 1, 0, startyear=2021, length=0.21), keyed(1, 1, 4, 0, length=0.7)]
     source = landing(
-        catchsamples=[keyed(1, 1, 1, startyear=year, commonname="sprat") for year in shares]
-        + [keyed(1, 1, 2, commonname="aged"), keyed(1, 1, 3, commonname="uniform")],
+        catchsamples=[keyed(1, 1, 1, startyear=year, commonname="sprat") for year in (*shares, 2021)]
+        + [keyed(1, 1, 2, commonname="aged"), keyed(1, 1, 3, commonname="uniform"), keyed(1, 1, 4, commonname="one")],
         individuals=measured + [keyed(1, 1, sample, n, length=0.5) for sample in (2, 3) for n in range(50)],
         agedeterminations=[keyed(1, 1, 2, 1, 1, age=3), keyed(1, 1, 1, 1, 1)],
     )
     found = cohorts.split_cohorts(source.levels()).toArrow().to_pandas()
-    assert found.groupby("commonname").size().to_dict() == {"sprat": 6, "uniform": 1}
+    assert found.groupby("commonname").size().to_dict() == {"one": 1, "sprat": 7, "uniform": 1}
+    single = found[found.fish == 1].sort_values("commonname")
+    assert single[["cohort", "share", "status"]].round(9).values.tolist() == [[0, 1, "one group"], [1, 1, "fitted"]]
     for year, share in shares.items():
         own = found[(found.commonname == "sprat") & (found.startyear == year)].sort_values("cohort")
         assert own.year_class.tolist() == [year, year - 1, year - 2]
@@ -199,8 +202,13 @@ def test_cohorts_are_recovered_with_their_yearly_shares(draw):
 def test_cohorts_match_age_readings_that_were_hidden_from_the_model(spark):
     folder = data_folder("sf0.01")
     unread = Landing(spark, folder, agedeterminations=frame("agedeterminations")).levels()
-    found = cohorts.split_cohorts(unread).toArrow().to_pandas().groupby(["commonname", "cohort"]).mean_length.median()
-    fish = duckdb_over(folder).sql(load_definitions()["named_fish"]).filter("plausible AND age BETWEEN 1 AND 3")
+    rows = cohorts.split_cohorts(unread).toArrow().to_pandas()
+    measured = duckdb_over(folder).sql(load_definitions()["named_fish"]).filter("plausible")
+    stocks = rows.groupby(["commonname", "startyear"]).cohort_fish.sum().round(6)
+    expected = measured.aggregate("commonname, startyear, count(*)").fetchall()
+    assert stocks.to_dict() == {(name, year): count for name, year, count in expected}
+    assert rows.cohort_fish.min() > 1 - 1e-9
+    found, fish = rows.groupby(["commonname", "cohort"]).mean_length.median(), measured.filter("age BETWEEN 1 AND 3")
     read = fish.aggregate("commonname, age, median(length), count(*) AS fish").filter("fish >= 20").fetchall()
     close = [found.get((name, years)) == pytest.approx(length, rel=0.1) for name, years, length, _ in read]
     assert len(close) > 30
@@ -220,11 +228,12 @@ def test_the_density_index_is_not_fooled_by_where_the_hauls_were(draw):
     caught = table(
         "catchsamples",
         {**key, "commonname": "cod", "catchweight": 4.0 * draw.poisson(expected / 4)},
-        {"startyear": year[:5], "serialnumber": np.arange(5), "commonname": "rare", "catchweight": 1.0},
+        {"startyear": year[:1], "serialnumber": 0, "commonname": "rare", "catchweight": 1.0},
     )
-    found = density.fit_density(hauls, caught).toArrow().to_pandas()
+    every = density.fit_density(hauls, caught).toArrow().to_pandas().sort_values(["startyear", "depth_from"])
+    found, rare = every[every.commonname == "cod"], every[every.commonname == "rare"]
     index, cells, depths = (found[found.component == name] for name in ("year", "cell", "depth"))
-    assert set(found.commonname) == {"cod"}
+    assert set(every.commonname) == {"cod", "rare"} and every.settled.all()
     assert (index.density / index.density.iloc[0]).tolist() == pytest.approx([1, 1, 2], rel=0.08)
     assert depths.density.iloc[1] / depths.density.iloc[0] == pytest.approx(3, rel=0.08)
     assert cells[cells.cell_lon >= 20].density.min() > 4 * cells[cells.cell_lon < 20].density.max()
@@ -232,3 +241,6 @@ def test_the_density_index_is_not_fooled_by_where_the_hauls_were(draw):
     assert ((0 < found.low) & (found.low < found.density) & (found.density < found.high)).all()
     theory = [np.sqrt(4 / expected[year == each].sum()) for each in (2019, 2020, 2021)]
     assert (index.std_error / index.density).tolist() == pytest.approx(theory, rel=0.15)
+    assert rare.groupby(rare.component.replace("elsewhere", "cell")).hauls.sum().tolist() == [count] * 3
+    assert "elsewhere" in set(rare.component) and (rare.high > 4 * rare.low).all()
+    assert rare[rare.component == "year"].density.mean() == pytest.approx(1 / distance.sum(), rel=0.5)

@@ -14,16 +14,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlhouse.analysis.fish import MAX_LENGTH_M, plausible_lengths, with_age, with_species
+from trawlhouse.analysis.fish import (
+    IMMATURE_STAGES,
+    MATURE_STAGES,
+    MAX_LENGTH_M,
+    plausible_lengths,
+    with_age,
+    with_species,
+)
 from trawlhouse.models.holdout import is_training_year
-from trawlhouse.models.maturity import IMMATURE_STAGES, MATURE_STAGES
 from trawlhouse.operators.groups import fit_per_group
 from trawlhouse.schemas import FISH_KEY
 from trawlhouse.sources.landing import Levels
 from trawlhouse.store.scratch import materialize
 
 MIN_TRAINING_FISH = 30
-OLDEST_PREDICTION = 250
 
 # Size classes are 2% wide and start at one millimetre.
 _CLASS_WIDTH = 0.02
@@ -34,9 +39,9 @@ _OTHER_MATURITY_WEIGHT = 0.5
 
 def train_age_model(aged: DataFrame) -> DataFrame:
     """Per species with enough aged fish, the ``predictions`` for every size and maturity class."""
-    age = F.greatest(F.least("age", F.lit(OLDEST_PREDICTION)), F.lit(0)).alias("age")
+    age = F.greatest("age", F.lit(0)).alias("age")
     histogram = _with_classes(aged).groupBy("commonname", "size", "maturity", age).count()
-    return fit_per_group(histogram, ["commonname"], _fit_species, "commonname string, predictions array<smallint>")
+    return fit_per_group(histogram, ["commonname"], _fit_species, "commonname string, predictions array<int>")
 
 
 def apply_age_model(fish: DataFrame, model: DataFrame) -> DataFrame:
@@ -68,14 +73,15 @@ def _with_classes(fish: DataFrame) -> DataFrame:
 def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
     if histogram["count"].sum() < MIN_TRAINING_FISH:
         return pd.DataFrame()
-    counts = np.zeros((_MATURITY_CLASSES, _SIZE_CLASSES, histogram["age"].max() + 1))
-    counts[histogram["maturity"], histogram["size"], histogram["age"]] = histogram["count"]
+    ages, age_rank = np.unique(histogram["age"], return_inverse=True)
+    counts = np.zeros((_MATURITY_CLASSES, _SIZE_CLASSES, len(ages)))
+    counts[histogram["maturity"], histogram["size"], age_rank] = histogram["count"]
     seen = np.unique(histogram["size"])
     counts = counts[:, seen]
     alike = (1 - _OTHER_MATURITY_WEIGHT) * counts + _OTHER_MATURITY_WEIGHT * counts.sum(axis=0)
     up_to_age = (_size_kernel(seen, counts.sum(axis=(0, 2))) @ alike).cumsum(axis=2)
     medians = (up_to_age < up_to_age[..., -1:] / 2).sum(axis=2)
-    return histogram[["commonname"]].head(1).assign(predictions=[medians.ravel().astype("int16")])
+    return histogram[["commonname"]].head(1).assign(predictions=[ages[medians.ravel()]])
 
 
 def _size_kernel(seen: np.ndarray, fish: np.ndarray) -> np.ndarray:

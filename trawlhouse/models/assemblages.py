@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from trawlhouse.analysis.catches import station_catches
 from trawlhouse.schemas import STATION_KEY
 from trawlhouse.store.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 _MAX_PASSES = 100
@@ -45,6 +48,8 @@ def cluster_stations(catches: DataFrame, clusters: int = 8, seed: int = 1) -> Da
         return profiles.selectExpr(*STATION_KEY, "catch_kg", "0 AS cluster", "0D AS distance_to_centre")
     kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, tol=_SETTLED)
     model = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features")))
+    if model.summary.numIter >= _MAX_PASSES:
+        log.warning("The first centres had not settled after %d passes.", _MAX_PASSES)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     centres, means = _fill_empty_clusters(profiles, centres, clusters)
     return _assign(profiles, centres).select(*STATION_KEY, "catch_kg", "cluster", _distance(means))
@@ -65,7 +70,10 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
         outlier = max(row.farthest for row in found.values())
         lacking = len(found) < clusters and outlier.distance_to_centre > _SAME_PROFILE
         settled = attempt == 0 or max(map(math.dist, centres, means)) < _SETTLED
-        if (settled and not lacking) or attempt == _MAX_PASSES:
+        if settled and not lacking:
+            break
+        if attempt == _MAX_PASSES:
+            log.warning("The clusters had not settled after %d passes.", _MAX_PASSES)
             break
         centres = [found[index].mean for index in sorted(found)] + [outlier.profile] if lacking else means
     return centres, means

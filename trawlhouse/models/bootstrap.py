@@ -1,8 +1,8 @@
 """Bootstrap error bars for yearly catch rates.
 
-A year's hauls are dealt at random into blocks of a few thousand, and each block is resampled in a task of
-its own. For a year of one block this is the ordinary bootstrap. For larger years it is one stratified by
-random blocks, whose variance differs from the ordinary one by less than a part in a thousand.
+A year's hauls are dealt into blocks of a few thousand. For each resample, one multinomial draw says how many
+of its picks fall to each block, and each block then makes its picks in a task of its own. Together that is
+exactly the ordinary bootstrap, whatever the number of blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ RESAMPLES = 500
 MIN_POSITIVE_HAULS = 5
 HAULS_PER_BLOCK = 4000
 
+# Where all rates are equal, so is every resample's sum, but for this much rounding.
+_ROUNDING = 1e-12
+
 
 def bootstrap_rates(hauls: DataFrame, catches: DataFrame, hauls_per_block: int = HAULS_PER_BLOCK) -> DataFrame:
     """Per year and species, the mean rate over all hauls, its standard error and a 95% interval.
@@ -33,9 +36,11 @@ def bootstrap_rates(hauls: DataFrame, catches: DataFrame, hauls_per_block: int =
     dealt = hauls.join(years, "startyear").withColumn("haul", key_hash(STATION_KEY))
     dealt = dealt.withColumn("block", F.expr(f"pmod(haul, ceil(hauls / {hauls_per_block}))"))
     place = ["startyear", "block", "haul"]
-    rows = stack([dealt.select(*place), positive_rates(dealt, catches).select(*place, "commonname", "rate")])
+    sizes = dealt.groupBy("startyear", "block").count()
+    quotas = sizes.groupBy("startyear").applyInPandas(_share_picks, "startyear int, block bigint, picks array<int>")
+    rows = stack([quotas, dealt.select(*place), positive_rates(dealt, catches).select(*place, "commonname", "rate")])
     schema = "startyear int, commonname string, positive bigint, total double, resampled array<double>"
-    blocks = rows.groupBy("startyear", "block").applyInPandas(_resample_block, schema)
+    blocks = rows.fillna(0, ["haul"]).groupBy("startyear", "block").applyInPandas(_resample_block, schema)
     return (
         blocks.selectExpr("* EXCEPT (resampled)", "posexplode(resampled) AS (resample, drawn)")
         .groupBy("startyear", "commonname", "resample")
@@ -56,20 +61,30 @@ def bootstrap_rates(hauls: DataFrame, catches: DataFrame, hauls_per_block: int =
             "hauls",
             "total / hauls AS mean_rate",
             f"sqrt(squares / {RESAMPLES - 1}) / hauls AS std_error",
-            "least(ends[0], total) / hauls AS low",
-            "greatest(ends[1], total) / hauls AS high",
+            f"if(abs(ends[0] - total) < {_ROUNDING} * total, total, ends[0]) / hauls AS low",
+            f"if(abs(ends[1] - total) < {_ROUNDING} * total, total, ends[1]) / hauls AS high",
         )
     )
 
 
+@runs_on_executors
+def _share_picks(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+    """For each block of a year, how many ``picks`` of each resample fall to it."""
+    blocks = blocks.sort_values("block")
+    sizes = blocks.pop("count").to_numpy()
+    picks = np.random.default_rng([0, abs(int(key[0]))]).multinomial(sizes.sum(), sizes / sizes.sum(), RESAMPLES)
+    return blocks.assign(picks=list(picks.T.astype("int32", order="C")))
+
+
 @runs_on_executors
 def _resample_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Per species of a block, the sum of its rates as they are and in each resample."""
     year, block = (int(part) for part in key)
-    hauls = np.unique(rows["haul"])
-    generator = np.random.default_rng([abs(year), block])
-    picks = generator.integers(len(hauls), size=(len(hauls), RESAMPLES)) * RESAMPLES + np.arange(RESAMPLES)
-    times_drawn = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape).astype(float)
+    hauls = np.unique(rows["haul"][rows["picks"].isna()])
+    resample = np.repeat(np.arange(RESAMPLES), rows["picks"].dropna().item())
+    picked = np.random.default_rng([1, abs(year), block]).integers(len(hauls), size=len(resample))
+    times_drawn = np.bincount(picked * RESAMPLES + resample, minlength=len(hauls) * RESAMPLES)
+    times_drawn = times_drawn.reshape(len(hauls), RESAMPLES).astype(float)
     caught = rows.dropna(subset="commonname").sort_values("haul")
     places, rates = np.searchsorted(hauls, caught["haul"]), caught["rate"].to_numpy()
     sums = [

@@ -4,6 +4,7 @@ A species' lengths are a mixture of normal cohorts (Schnute and Fournier, 1980).
 Bertalanffy curve and their spreads grow as a power of the means, so the clear modes of the young fish
 also place the older cohorts, whose lengths overlap. The curve is fitted to all years together, which lets
 years with few fish borrow strength from the others; the cohorts' shares are then fitted year by year.
+A species whose lengths do not support a curve is reported as one group.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from trawlhouse.schemas import CATCH_KEY
 from trawlhouse.sources.landing import Levels
 from trawlhouse.store.scratch import materialize
 
-MIN_FISH = 30
-
-_AGES = np.arange(14)
+# The ages of a first attempt. They are doubled for as long as the oldest is still distinct.
+_FIRST_AGES = 14
 
 # The share of lengths that are taken to be mistakes, which then need no cohort of their own.
 _STRAY_SHARE = 0.005
@@ -35,12 +35,12 @@ _PROPORTION_BONUS = 20
 
 _IMAGINED_FISH = 5
 _CANDIDATES = 40
-_GENERATIONS = 80
-_MAX_STEPS = 200
+_GENERATIONS = 200
+_MAX_STEPS = 2000
 
 _SCHEMA = (
     "commonname string, startyear int, cohort int, year_class int, fish bigint, share double, "
-    "mean_length double, sd_length double"
+    "mean_length double, sd_length double, cohort_fish double, status string"
 )
 
 
@@ -48,7 +48,11 @@ def split_cohorts(levels: Levels) -> DataFrame:
     """Per species without any age reading, year and cohort: its ``share`` of the year's ``fish``.
 
     ``cohort`` is the age, taking the shortest mode to be the young of the year. A species' last cohort
-    also holds all older fish, which lengths cannot tell apart. Lengths are in metres.
+    also holds all older fish, which lengths cannot tell apart. ``cohort_fish`` is the number of measured fish
+    that support a cohort; one of less than a fish is merged into a neighbour. Lengths are in metres.
+
+    ``status`` is 'fitted', 'unsettled' if a search ran out of steps, or 'one group' if the species has too few
+    fish or no modes to tell cohorts apart. Each year's fish are then cohort 0, of no known year class.
     """
     read = levels.agedeterminations.where("age IS NOT NULL").select(*CATCH_KEY).distinct()
     aged_species = with_species(read, levels.catchsamples).select("commonname").distinct()
@@ -96,34 +100,76 @@ class _Lengths:
         return members / members.sum(axis=-1, keepdims=True)
 
 
+class _Fit(NamedTuple):
+    """Each age's mean, spread and long-run share, and how the search for them ended."""
+
+    mean: np.ndarray
+    spread: np.ndarray
+    smooth: np.ndarray
+    settled: bool
+
+
 def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
-    if histogram["count"].sum() < MIN_FISH:
-        return pd.DataFrame()
-    lengths = _Lengths(histogram)
-    mean, spread, smooth = _fit_curve(lengths)
-    densities = lengths.densities(mean, spread)
-    shares = _yearly_shares(lengths, densities, smooth)
-    fish_at_age = lengths.members(shares, densities, lengths.yearly).sum(axis=0)
-    ages = _AGES[: _last_distinct_age(mean, spread, fish_at_age) + 1]
-
-    def per_cohort(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, ages, axis=1).ravel()
-
-    share = per_cohort(shares)
-    average = per_cohort(shares * mean) / share
-    years, cohort = (axis.ravel() for axis in np.meshgrid(lengths.years, ages, indexing="ij"))
-    return pd.DataFrame(
-        {
-            "commonname": histogram["commonname"].iloc[0],
-            "startyear": years,
-            "cohort": cohort,
-            "year_class": years - cohort,
-            "fish": lengths.yearly.sum(axis=1).astype("int64").repeat(len(ages)),
-            "share": share,
-            "mean_length": average / 1000,
-            "sd_length": np.sqrt(per_cohort(shares * (spread**2 + mean**2)) / share - average**2) / 1000,
-        }
-    )
+    lengths, ages = _Lengths(histogram), _FIRST_AGES
+    # A curve cannot be told from fewer distinct lengths than it has parameters.
+    if len(lengths.centres) <= len(_Curves._fields):
+        return _one_group(histogram, lengths)
+    while True:
+        fit = _fit_curve(lengths, np.arange(ages))
+        densities = lengths.densities(fit.mean, fit.spread)
+        shares, settled = _yearly_shares(lengths, densities, fit.smooth)
+        members = lengths.members(shares, densities, lengths.yearly)
+        if (last := _last_distinct_age(fit.mean, fit.spread, members.sum(axis=0))) < ages - 1:
+            break
+        ages *= 2
+    if last == 0 or not _beats_one_group(lengths, members.sum(axis=0) @ densities / members.sum()):
+        return _one_group(histogram, lengths)
+    rows = []
+    for year, fish, of_age in zip(lengths.years, lengths.yearly.sum(axis=1), members):
+        of_age = of_age * fish / of_age.sum()
+        for cohort, group in _supported_cohorts(of_age, last):
+            moments = _moments(of_age[group], fit.mean[group], fit.spread[group])
+            rows.append((year, cohort, year - cohort, fish, *moments))
+    return _report(histogram, rows, "fitted" if settled and fit.settled else "unsettled")
+
+
+def _beats_one_group(lengths: _Lengths, mixture: np.ndarray) -> bool:
+    """Akaike's criterion: the mixture must gain a unit of log-likelihood for each parameter of its curve."""
+    _, mean, spread = _moments(lengths.counts, lengths.centres, lengths.narrowest)
+    single = lengths.densities(np.array(mean), np.array(spread))
+    return np.log((mixture + lengths.stray) / (single + lengths.stray)) @ lengths.counts > len(_Curves._fields)
+
+
+def _one_group(histogram: pd.DataFrame, lengths: _Lengths) -> pd.DataFrame:
+    rows = []
+    for year, own in histogram.groupby("startyear"):
+        moments = _moments(own["count"].to_numpy(), own["millimetres"].to_numpy(), lengths.narrowest)
+        rows.append((year, 0, None, moments[0], *moments))
+    return _report(histogram, rows, "one group")
+
+
+def _supported_cohorts(fish: np.ndarray, last: int) -> list[tuple[int, slice]]:
+    """Cohorts and the ages that they hold. The weakest joins its stronger neighbour until each has a fish."""
+    cohorts, starts = list(range(last + 1)), list(range(last + 1))
+    while len(cohorts) > 1 and (sizes := np.add.reduceat(fish, starts)).min() < 1:
+        weakest = sizes.argmin()
+        younger, _, older = np.pad(sizes, 1, constant_values=-1)[weakest : weakest + 3]
+        del cohorts[weakest], starts[weakest if younger >= older else weakest + 1]
+    return list(zip(cohorts, map(slice, starts, [*starts[1:], None])))
+
+
+def _moments(fish: np.ndarray, mean: np.ndarray, spread: np.ndarray | float) -> tuple[float, float, float]:
+    """The number, mean and spread of several groups of fish taken together."""
+    average = np.average(mean, weights=fish)
+    return fish.sum(), average, np.sqrt(np.average(spread**2 + (mean - average) ** 2, weights=fish))
+
+
+def _report(histogram: pd.DataFrame, rows: list[tuple], status: str) -> pd.DataFrame:
+    columns = ["startyear", "cohort", "year_class", "fish", "cohort_fish", "mean_length", "sd_length"]
+    report = pd.DataFrame(rows, columns=columns).astype({"year_class": "Int32", "fish": "int64", "cohort_fish": float})
+    report[["mean_length", "sd_length"]] /= 1000
+    report["share"] = report["cohort_fish"] / report["fish"]
+    return report.assign(commonname=histogram["commonname"].iloc[0], status=status)
 
 
 def _last_distinct_age(mean: np.ndarray, spread: np.ndarray, fish: np.ndarray) -> int:
@@ -148,20 +194,20 @@ class _Curves(NamedTuple):
         """The search runs on square roots, which gives small values the finer steps that they need."""
         return cls(*np.square(rows.T)[..., None])
 
-    def cohorts(self, narrowest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cohorts(self, ages: np.ndarray, narrowest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each age's mean, spread and long-run share, which rises with catchability and falls with mortality."""
-        mean = self.limit_length - (self.limit_length - self.first_length) * np.exp(-self.growth_rate * _AGES)
+        mean = self.limit_length - (self.limit_length - self.first_length) * np.exp(-self.growth_rate * ages)
         spread = self.variation * self.limit_length * (mean / self.limit_length) ** self.spread_power
-        share = (_AGES + 1) ** self.catchability * np.exp(-self.mortality * _AGES)
+        share = (ages + 1) ** self.catchability * np.exp(-self.mortality * ages)
         return mean, spread.clip(narrowest), share / share.sum(axis=-1, keepdims=True)
 
 
-def _fit_curve(lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fit_curve(lengths: _Lengths, ages: np.ndarray) -> _Fit:
     """Find the curve with smooth shares, which few curves can fit, and then refine it with free ones."""
 
     def score(candidates: np.ndarray, freeing_steps: int = 0) -> np.ndarray:
         curves = _Curves.from_roots(candidates)
-        mean, spread, smooth = curves.cohorts(lengths.narrowest)
+        mean, spread, smooth = curves.cohorts(ages, lengths.narrowest)
         densities, shares = lengths.densities(mean, spread), smooth[:, None]
         for _ in range(freeing_steps):
             shares = lengths.improve_shares(shares, densities, lengths.counts, smooth[:, None])
@@ -180,13 +226,13 @@ def _fit_curve(lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
     # The youngest cohort is often so small that a wide search steps over it, so a narrow one looks for it.
     narrow = ranges._replace(first_length=(0.9 * shortest, 1.3 * shortest))
-    found = np.array([_maximise(score, *np.sqrt(limits).T) for limits in (narrow, ranges)])
+    found = np.array([_maximise(score, *np.sqrt(limits).T)[0] for limits in (narrow, ranges)])
     best = found[score(found).argmax()]
-    refined = _maximise(partial(score, freeing_steps=6), 0.95 * best, 1.05 * best)
-    return _Curves.from_roots(refined).cohorts(lengths.narrowest)
+    refined, settled = _maximise(partial(score, freeing_steps=6), 0.95 * best, 1.05 * best)
+    return _Fit(*_Curves.from_roots(refined).cohorts(ages, lengths.narrowest), settled)
 
 
-def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, bool]:
     """Differential evolution, since the likelihood has a peak for every way of counting the modes."""
     draw = np.random.default_rng(0)
     candidates = draw.uniform(low, high, (_CANDIDATES, len(low)))
@@ -198,15 +244,15 @@ def _maximise(score: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high:
         trial_scores = score(trials)
         better = trial_scores > scores
         candidates[better], scores[better] = trials[better], trial_scores[better]
-        if np.ptp(scores) < 0.5:
+        if settled := np.ptp(scores) < 0.5:
             break
-    return candidates[scores.argmax()]
+    return candidates[scores.argmax()], settled
 
 
-def _yearly_shares(lengths: _Lengths, densities: np.ndarray, smooth: np.ndarray) -> np.ndarray:
+def _yearly_shares(lengths: _Lengths, densities: np.ndarray, smooth: np.ndarray) -> tuple[np.ndarray, bool]:
     shares = np.tile(smooth, (len(lengths.years), 1))
     for _ in range(_MAX_STEPS):
         shares, previous = lengths.improve_shares(shares, densities, lengths.yearly, smooth), shares
-        if np.abs(shares - previous).max() < 1e-5:
+        if settled := np.abs(shares - previous).max() < 1e-5:
             break
-    return shares
+    return shares, settled

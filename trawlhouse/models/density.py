@@ -5,151 +5,261 @@ one-degree cells, smoothed across neighbouring cells. The model is a quasi-Poiss
 each factor in turn until it reproduces its catch totals. Separating the factors is what standardises the
 index: a year does not look rich because its hauls happened to lie on rich ground.
 
-Hauls are first summed per year, cell and depth band, so a species' fit is bounded by the grid and not by
-the number of hauls. Hauls without the species count through the distance that they towed.
+Every haul counts for every species, but species and hauls are never paired. A species has a row for each
+cell in or next to which it was caught, and one for all other cells together, whose effort is what remains of
+the total. A sweep sums over these rows in Spark; only a species' table of years by depths meets in one task.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.analysis.effort import positive_rates
 from trawlhouse.functions.geo import valid_position
-from trawlhouse.operators.groups import fit_per_group
-from trawlhouse.store.scratch import materialize
+from trawlhouse.operators.joins import stack
+from trawlhouse.session import runs_on_executors
+from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
-MIN_POSITIVE_HAULS = 20
+# The upper edges, in metres below the surface, at which depth bands begin. Band 0 is for unrecorded depths.
+DEPTH_BANDS = (None, 0, 50, 100, 150, 200, 300, 400, 600, 1000)
 
-# The upper edges, in metres below the surface, at which depth bands begin.
-DEPTH_BANDS = (0, 50, 100, 150, 200, 300, 400, 600, 1000)
-UNKNOWN_DEPTH = -1
+MAX_SWEEPS = 100
 
 _CELL = ["cell_lon", "cell_lat"]
-_STRATUM = ["startyear", *_CELL, "depth_from"]
-_NEIGHBOURS = [(east, north) for east in (-1, 0, 1) for north in (-1, 0, 1)]
-_MAX_SWEEPS = 100
+_SLOT = ["year", "band"]
+_EFFORT = ["hauls", "distance", "area"]
+_SETTLED = 0.01
+_STEPS_PER_SWEEP = 10
 _Z_95 = 1.96
 
-_SCHEMA = (
-    "commonname string, component string, startyear int, cell_lon int, cell_lat int, depth_from int, "
-    "hauls bigint, density double, std_error double, low double, high double"
-)
+# A cell's effect, given its species' effects of years and depths.
+_EFFECT = "(kg + prior) / aggregate(strata, prior, (total, s) -> total + s.pooled * years[s.year] * depths[s.band])"
 
 
-def fit_density(hauls: DataFrame, catches: DataFrame) -> DataFrame:
-    """Per species, standardised densities in kg per nautical mile with standard errors and 95% intervals.
+@keeps_only_its_result
+def fit_density(hauls: DataFrame, catches: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
+    """For every species caught, standardised densities in kg per nautical mile, with errors and 95% intervals.
 
-    The ``component`` 'year' is the abundance index: the year's mean density over the species' range, which
-    is the sampled cells in or next to which it was ever caught. 'cell' is the map for an average year, and
-    'depth' is the density that the range would have in one depth band (null: depth not recorded).
+    The ``component`` 'year' is the abundance index: the year's mean density over all sampled cells, so that
+    species can be compared. 'cell' is the map for an average year, and 'elsewhere' stands for all cells that
+    are not on it. 'depth' is the density that all cells would have in one depth band (null: not recorded).
+    ``hauls`` counts those of the row and ``positive_hauls`` all that caught the species; where these are few,
+    errors are wide. ``settled`` is false if the species' fit still moved in the last of ``max_sweeps``.
     """
-    bands = " ".join(f"WHEN bottomdepthstart >= {depth} THEN {depth}" for depth in reversed(DEPTH_BANDS))
-    placed = hauls.where(valid_position()).selectExpr(
+    hauls = hauls.where(valid_position())
+    years = sorted(year for (year,) in hauls.select("startyear").distinct().collect())
+    year_list = F.lit(years).cast("array<int>")
+    bands = " + ".join(f"int(bottomdepthstart >= {depth})" for depth in DEPTH_BANDS[1:])
+    placed = hauls.withColumn("year", F.array_position(year_list, F.col("startyear")).cast("int") - 1).selectExpr(
         "*",
         "int(floor(longitudestart)) AS cell_lon",
         "int(floor(latitudestart)) AS cell_lat",
-        f"CASE {bands} ELSE {UNKNOWN_DEPTH} END AS depth_from",
+        f"coalesce({bands}, 0) AS band",
     )
-    effort = placed.groupBy(*_STRATUM).agg(F.count("*").alias("hauls"), F.sum("distance").alias("distance"))
     caught = materialize(
         positive_rates(placed, catches)
-        .groupBy("commonname", *_STRATUM)
+        .groupBy("commonname", *_CELL, *_SLOT)
         .agg(F.expr("count(*) AS positive"), F.expr("sum(catch_kg) AS kg"), F.expr("sum(catch_kg * rate) AS squares")),
         "strata",
     )
-    common = caught.groupBy("commonname").agg(F.sum("positive").alias("n")).where(f"n >= {MIN_POSITIVE_HAULS}")
-    ranges = (
-        caught.join(common, "commonname", "semi")
-        .withColumn("cell_lon", F.expr("explode(sequence(cell_lon - 1, cell_lon + 1))"))
-        .withColumn("cell_lat", F.expr("explode(sequence(cell_lat - 1, cell_lat + 1))"))
-        .select("commonname", *_CELL)
-        .distinct()
+    grid = materialize(_effort_grid(placed), "grid")
+    totals = [row.asDict() for row in grid.select(F.inline("strata")).groupBy(*_SLOT).agg(*_sums(*_EFFORT)).collect()]
+    cells = _species_cells(caught, grid, totals)
+    fits = _fit(cells, caught, _table(totals, "distance", len(years)), max_sweeps)
+    return _densities(cells.join(fits, "commonname"), caught, fits).select(
+        "commonname",
+        "component",
+        year_list[F.col("year")].alias("startyear"),
+        *_CELL,
+        F.lit(list(DEPTH_BANDS))[F.col("band")].alias("depth_from"),
+        *["hauls", "density", "std_error", "low", "high", "positive_hauls", "settled"],
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _spread_to_neighbours(rows: DataFrame) -> DataFrame:
+    """Every row once for its own cell and for each of the eight around it, with its ``weight`` there."""
+    steps = ", ".join(f"{east}, {north}, {0.5 ** (east**2 + north**2)}D" for east in (-1, 0, 1) for north in (-1, 0, 1))
+    around = rows.selectExpr("*", f"stack(9, {steps}) AS (east, north, weight)")
+    return around.withColumns({"cell_lon": F.expr("cell_lon + east"), "cell_lat": F.expr("cell_lat + north")})
+
+
+def _strata() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_SLOT, *_EFFORT, "pooled"))).alias("strata")
+
+
+def _effort_grid(placed: DataFrame) -> DataFrame:
+    """The ``strata`` of each sampled cell: by year and band, its hauls, distance and share of the cell's area,
+    and the distance ``pooled`` with that of its neighbours.
+    """
+    own = placed.groupBy(*_CELL, *_SLOT).agg(F.count("*").alias("hauls"), *_sums("distance"))
+    share = "try_divide(distance, sum(distance) OVER (PARTITION BY cell_lon, cell_lat))"
+    return (
+        _spread_to_neighbours(own)
+        .groupBy(*_CELL, *_SLOT)
+        .agg(
+            F.expr("sum(if(weight = 1, hauls, 0)) AS hauls"),
+            F.expr("sum(if(weight = 1, distance, 0)) AS distance"),
+            F.expr("sum(weight * distance) AS pooled"),
+        )
+        .withColumn("area", F.expr(f"cos(radians(least(cell_lat, 89) + 0.5)) * {share}"))
+        .where("area IS NOT NULL")
+        .groupBy(*_CELL)
+        .agg(_strata())
+    )
+
+
+def _species_cells(caught: DataFrame, grid: DataFrame, totals: list[dict]) -> DataFrame:
+    """Each species' cells with their strata and pooled ``kg``, and one row without a cell for all the others."""
+    pooled = [F.expr("sum(weight * kg) AS kg"), F.expr("sum(weight * weight * kg) AS kg_variance")]
+    ranges = _spread_to_neighbours(caught).groupBy("commonname", *_CELL).agg(*pooled)
+    ranges = materialize(ranges.join(grid, _CELL), "ranges")
+    kind = "array<struct<year: int, band: int, hauls: bigint, distance: double, area: double>>"
+    everywhere = F.inline(F.from_json(F.lit(json.dumps(totals)), kind))
+    inside = ranges.select("commonname", F.inline("strata")).withColumns({name: -F.col(name) for name in _EFFORT})
+    elsewhere = (
+        stack([caught.select("commonname").distinct().select("*", everywhere), inside])
+        .groupBy("commonname", *_SLOT)
+        .agg(*_sums(*_EFFORT), F.sum("distance").alias("pooled"))
+        .where("hauls > 0")
+        .groupBy("commonname")
+        .agg(_strata(), F.lit(0.0).alias("kg"), F.lit(0.0).alias("kg_variance"))
+    )
+    return stack([ranges, materialize(elsewhere, "elsewhere")])
+
+
+def _fit(cells: DataFrame, caught: DataFrame, distance: np.ndarray, max_sweeps: int) -> DataFrame:
+    """Per species, the effects of ``years`` and ``depths``. One that has settled leaves the sweeps.
+
+    Every level of a factor is given one imagined catch of the species' usual size, the ``prior``, which
+    keeps thinly sampled levels from being extreme.
+    """
+    start = (
+        caught.groupBy("commonname", *_SLOT)
+        .agg(*_sums("kg", "positive"))
+        .groupBy("commonname")
+        .agg(*_sums("kg", "positive"), F.collect_list(F.struct(*_SLOT, F.col("kg").alias("sum"))).alias("catch"))
+        .selectExpr(
+            "commonname",
+            "positive AS positive_hauls",
+            "kg / positive AS prior",
+            "catch",
+            f"array_repeat(kg / {distance.sum()}D, {len(distance)}) AS years",
+            f"array_repeat(1D, {len(DEPTH_BANDS)}) AS depths",
+            "false AS settled",
+        )
     )
-    strata = ranges.join(effort, _CELL).join(caught.drop("positive"), ["commonname", *_STRATUM], "left")
-    return fit_per_group(strata.fillna(0.0, ["kg", "squares"]), ["commonname"], _fit_species, _SCHEMA)
-
-
-class _Factor:
-    """One of the model's three factors: its levels, each stratum's level and each level's effect."""
-
-    def __init__(self, strata: pd.DataFrame, columns: list[str]):
-        groups = strata.groupby(columns)
-        self.levels = groups["hauls"].sum().reset_index()
-        self.level_of = groups.ngroup().to_numpy()
-        self.effect = np.ones(len(self.levels))
-
-    def total(self, per_stratum: np.ndarray) -> np.ndarray:
-        return np.bincount(self.level_of, per_stratum)
-
-    def per_stratum(self) -> np.ndarray:
-        return self.effect[self.level_of]
-
-    def pool(self, totals: np.ndarray, power: int = 1) -> np.ndarray:
-        return totals
-
-
-class _Surface(_Factor):
-    """The factor over cells, whose totals are pooled with those of the neighbouring cells."""
-
-    def __init__(self, strata: pd.DataFrame):
-        super().__init__(strata, _CELL)
-        cells = pd.Index(self.levels["cell_lon"] * 1000 + self.levels["cell_lat"])
-        self._around = np.array([cells.get_indexer(cells + east * 1000 + north) for east, north in _NEIGHBOURS])
-        closeness = np.array([0.5 ** (east**2 + north**2) for east, north in _NEIGHBOURS])
-        self._weights = closeness[:, None] * (self._around >= 0)
-
-    def pool(self, totals: np.ndarray, power: int = 1) -> np.ndarray:
-        return (self._weights**power * totals[self._around]).sum(axis=0)
-
-
-def _fit_species(strata: pd.DataFrame) -> pd.DataFrame:
-    strata = strata.sort_values(_STRATUM)
-    kg, distance = strata["kg"].to_numpy(), strata["distance"].to_numpy()
-    year, depth, cell = _Factor(strata, ["startyear"]), _Factor(strata, ["depth_from"]), _Surface(strata)
-    base = kg.sum() / distance.sum()
-    # Every level is given one imagined average haul, which keeps thinly sampled ones from being extreme.
-    prior = kg.sum() / strata["hauls"].sum()
-    expected = _scale_in_turn([year, depth, cell], kg, base * distance, prior)
-
-    pearson = (strata["squares"].to_numpy() * distance / expected - 2 * kg + expected).sum()
-    parameters = len(year.effect) + len(depth.effect) + (1 / cell.pool(np.ones_like(cell.effect))).sum()
-    dispersion = max(pearson, 0) / max(strata["hauls"].sum() - parameters, 1)
-
-    area = np.cos(np.radians(cell.levels["cell_lat"].to_numpy().clip(max=89) + 0.5))
-    at_own_depths = cell.effect * cell.total(distance * depth.per_stratum()) / cell.total(distance)
-    densities = {
-        "year": (year, year.effect * np.average(at_own_depths, weights=area)),
-        "cell": (cell, year.effect.mean() * at_own_depths),
-        "depth": (depth, year.effect.mean() * depth.effect * np.average(cell.effect, weights=area)),
-    }
-    parts = []
-    for component, (factor, relative) in densities.items():
-        caught = factor.total(kg)
-        error = np.sqrt(dispersion * (factor.pool(caught, 2) + prior)) / (factor.pool(caught) + prior)
-        parts.append(_with_interval(factor.levels.assign(component=component), base * relative, error))
-    result = pd.concat(parts).assign(commonname=strata["commonname"].iloc[0])
-    return result.replace({"depth_from": {UNKNOWN_DEPTH: np.nan}}).astype(dict.fromkeys(_STRATUM, "Int32"))
-
-
-def _scale_in_turn(factors: list[_Factor], kg: np.ndarray, expected: np.ndarray, prior: float) -> np.ndarray:
-    """Set the factors' effects and return the catch that they expect in each stratum."""
-    caught = [factor.pool(factor.total(kg)) + prior for factor in factors]
-    for _ in range(_MAX_SWEEPS):
-        previous = expected
-        for factor, observed in zip(factors, caught):
-            without = expected / factor.per_stratum()
-            factor.effect = observed / (factor.pool(factor.total(without)) + prior)
-            expected = without * factor.per_stratum()
-        if np.abs(expected / previous - 1).max() < 1e-4:
+    moving, done, rescale = materialize(start, "fits"), [], partial(_rescale, distance=distance)
+    for _ in range(max_sweeps):
+        if moving.isEmpty():
             break
-    return expected
+        exposure = (
+            cells.join(moving, "commonname")
+            .selectExpr("commonname", f"explode(array({_EFFECT})) AS effect", "strata")
+            .select("commonname", "effect", F.inline("strata"))
+            .groupBy("commonname", *_SLOT)
+            .agg(F.expr("sum(effect * distance) AS sum"))
+            .groupBy("commonname")
+            .agg(F.collect_list(F.struct(*_SLOT, "sum")).alias("exposure"))
+        )
+        fits = materialize(exposure.join(moving, "commonname").mapInPandas(rescale, moving.schema), "fits")
+        moving, done = fits.where("NOT settled"), [*done, fits.where("settled")]
+    return materialize(stack([*done, moving]).drop("catch"), "fits")
+
+
+def _table(entries: Iterable[Mapping], name: str, years: int) -> np.ndarray:
+    table = np.zeros((years, len(DEPTH_BANDS)))
+    for entry in entries:
+        table[entry["year"], entry["band"]] = entry[name]
+    return table
+
+
+@runs_on_executors
+def _rescale(batches: Iterator[pd.DataFrame], distance: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Scale each species' effects of years and depths to its catch, given its exposure by year and band."""
+
+    def effects(kg: np.ndarray, exposure: np.ndarray, prior: float) -> np.ndarray:
+        return (kg + prior) / (exposure * kg.sum() / exposure.sum() + prior)
 
+    def rescale(fit: tuple) -> tuple:
+        before, depths = np.outer(fit.years, fit.depths), fit.depths
+        kg, exposure = _table(fit.catch, "sum", len(distance)), _table(fit.exposure, "sum", len(distance))
+        for _ in range(_STEPS_PER_SWEEP):
+            years = effects(kg.sum(axis=1), exposure @ depths, fit.prior)
+            depths = effects(kg.sum(axis=0), years @ exposure, fit.prior)
+        years *= kg.sum() / (years @ distance @ depths)
+        return years, depths, np.abs(np.outer(years, depths) / before - 1).max() < _SETTLED
 
-def _with_interval(levels: pd.DataFrame, density: np.ndarray, relative_error: np.ndarray) -> pd.DataFrame:
-    """Add the score interval of a quasi-Poisson mean, which stays above 0 and finite for tiny catches."""
-    half = _Z_95 * relative_error / 2
-    ratio = (half + np.sqrt(1 + half**2)) ** 2
-    return levels.assign(density=density, std_error=density * relative_error, low=density / ratio, high=density * ratio)
+    for fits in filter(len, batches):
+        years, depths, settled = zip(*map(rescale, fits.itertuples()))
+        yield fits.drop(columns="exposure").assign(years=years, depths=depths, settled=settled)
+
+
+def _densities(cells: DataFrame, caught: DataFrame, fits: DataFrame) -> DataFrame:
+    cells = materialize(cells.withColumn("effect", F.expr(_EFFECT)), "surface")
+    strata = cells.selectExpr("commonname", *_CELL, "effect", "years", "depths", "inline(strata)").where("hauls > 0")
+    strata = strata.selectExpr(
+        "* EXCEPT (years, depths)",
+        "effect * area AS level",
+        "effect * area * depths[band] AS at_depth",
+        "effect * years[year] * depths[band] AS rate",
+    )
+    strata = strata.join(caught, ["commonname", *_CELL, *_SLOT], "left").fillna(0.0, ["kg", "squares"])
+    pearson = F.expr("sum(squares / rate - 2 * kg + distance * rate) AS pearson")
+    slots = strata.groupBy("commonname", *_SLOT).agg(*_sums("hauls", "area", "level", "at_depth", "kg"), pearson)
+    slots = materialize(slots, "slots")
+
+    # A cell is worth as much of a parameter as its own distance is of the distance that it is fitted to.
+    freedom = "aggregate(strata, 0D, (t, s) -> t + s.distance) / aggregate(strata, 0D, (t, s) -> t + s.pooled)"
+    species = (
+        stack([slots, cells.selectExpr("commonname", f"{freedom} AS freedom")])
+        .groupBy("commonname")
+        .agg(
+            F.expr("sum(level) / sum(area) AS mean_level"),
+            F.expr("sum(at_depth) / sum(area) AS mean_at_depth"),
+            F.expr("sum(pearson) AS pearson"),
+            F.expr("sum(hauls) - sum(freedom) - size(collect_set(year)) - size(collect_set(band)) AS spare"),
+        )
+        .join(fits, "commonname")
+        .withColumn("mean_year", F.expr("aggregate(years, 0D, (total, x) -> total + x) / size(years)"))
+        # A catch or two fit any model well, so their size itself bounds the dispersion from below.
+        .withColumn("dispersion", F.expr("greatest(pearson / greatest(spare, 1), prior / positive_hauls)"))
+    )
+    margins = slots.groupingSets([["commonname", "year"], ["commonname", "band"]], "commonname", *_SLOT).agg(
+        *_sums("hauls", "kg"), F.sum("kg").alias("kg_variance")
+    )
+    surface = cells.selectExpr(
+        "commonname",
+        *_CELL,
+        "kg",
+        "kg_variance",
+        "aggregate(strata, 0L, (total, s) -> total + s.hauls) AS hauls",
+        """effect * aggregate(strata, 0D, (total, s) -> total + s.area * depths[s.band])
+                  / aggregate(strata, 0D, (total, s) -> total + s.area) AS at_depth""",
+    )
+    density = "coalesce(years[year] * mean_at_depth, mean_year * depths[band] * mean_level, mean_year * at_depth)"
+    component = "nvl2(year, 'year', nvl2(band, 'depth', nvl2(cell_lon, 'cell', 'elsewhere')))"
+    # The score interval of a quasi-Poisson mean stays above 0 and finite for tiny catches.
+    ratio = f"pow({_Z_95} * error / 2 + hypot(1, {_Z_95} * error / 2), 2)"
+    return (
+        stack([margins, surface])
+        .join(materialize(species, "species"), "commonname")
+        .selectExpr("*", f"{density} AS density", "sqrt(dispersion * (kg_variance + prior)) / (kg + prior) AS error")
+        .selectExpr(
+            "*",
+            f"{component} AS component",
+            "density * error AS std_error",
+            f"density / {ratio} AS low",
+            f"density * {ratio} AS high",
+        )
+    )

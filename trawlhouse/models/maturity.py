@@ -7,16 +7,19 @@ longest, and the fit is then refined by Newton steps that Spark sums over all th
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trawlhouse.analysis.fish import IMMATURE_STAGES, MATURE_STAGES
 from trawlhouse.operators.groups import fit_per_group
 from trawlhouse.store.scratch import materialize
 
-IMMATURE_STAGES = ("1",)
-MATURE_STAGES = ("2", "3", "4")
+log = logging.getLogger(__name__)
+
 MIN_FISH_OF_EACH_KIND = 10
 
 _BINS_PER_METRE = 10_000
@@ -53,6 +56,8 @@ def fit_maturity(fish: DataFrame) -> DataFrame:
             break
         refined = _newton_step(lengths, fits.where("NOT settled"))
         fits = materialize(fits.where("settled").unionByName(refined), "ogives")
+    else:
+        log.warning("%d maturity curves had not settled after %d steps.", fits.where("NOT settled").count(), _MAX_STEPS)
     return fits.selectExpr(
         "commonname",
         "fish",
