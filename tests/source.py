@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from tests.support import frame, utc
+from trawlhouse.schemas import Field
 from trawlhouse.sources.landing import TABLE_SCHEMAS, Landing
 
 NOW = utc(2026, 9, 1, 12)
@@ -109,8 +112,9 @@ def keyed(*numbers: int | None, **columns) -> dict:
     return {"missiontype": "4", "startyear": 2020, "platform": "007", **dict(zip(names, numbers)), **columns}
 
 
-def landing(**tables: list) -> Landing:
+def landing(fields: Sequence[Field] = (), **tables: list) -> Landing:
     """A landing with the given rows, the usual registers, one fishing area and otherwise empty tables."""
     usual = {"reference_documents": registers(), "area_polygons": [(1, "North", [box(0, 60, 10, 70)])]}
     rows = usual | tables
-    return Landing(SparkSession.active(), **{name: frame(name, *rows.get(name, [])) for name in TABLE_SCHEMAS})
+    frames = {name: frame(name, *rows.get(name, [])) for name in TABLE_SCHEMAS}
+    return Landing(SparkSession.active(), fields=fields, **frames)

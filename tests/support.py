@@ -65,6 +65,24 @@ def many_partitions() -> AbstractContextManager:
     )
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan by which a frame was last collected, or else would be."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(collected: DataFrame) -> int:
+    """What all exchanges were given while a frame was collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.source import catch, document, fish, mission, simple_document, station, survey_xml
-from tests.support import frame, rows_of, session_settings
+from tests.support import frame, land, many_partitions, rows_of, session_settings, shuffled_bytes
+from trawlhouse import Landing
+from trawlhouse.operators import partitioning
 from trawlhouse.schemas import LEVELS
-from trawlhouse.sources.annual_files import read_annual_files
-from trawlhouse.sources.documents import check_documents, read_level, scan_documents, year_sizes
+from trawlhouse.sources.annual_files import check_annual_files, read_annual_files
+from trawlhouse.sources.documents import check_documents, distinct_documents, read_level, scan_documents, year_sizes
 from trawlhouse.sources.fields import field_inventory
 
 WHOLE = survey_xml(mission(2020, 1, station(1)))
@@ -24,6 +28,35 @@ def test_only_well_formed_bodies_are_usable():
     assert rows_of(scan.tables()["fishstations"], "doc_id") == [(0,), (1,)]
 
 
+def test_the_whole_prolog_is_allowed_but_not_entities_of_its_own():
+    root = WHOLE.partition("\n")[2]
+    subset = '<!DOCTYPE missions SYSTEM "a>b" [<!ELEMENT a ANY><!-- it\'s ] --><!ENTITY e "]>">]>'
+    usable = [f'<?xml version="1.0"?>\n<!-- a -->\n<?style x?><!DOCTYPE missions><!-- b -->{root}', subset + root]
+    broken = [f"<!-- a -- b -->{root}", subset * 2 + root, root + subset, subset + root.replace("Tern", "&e;")]
+    landed = frame("survey_documents", *[document(n, 2020, body) for n, body in enumerate(usable + broken)])
+    assert rows_of(check_documents(landed).where("usable"), "doc_id") == [(0,), (1,)]
+
+
+def test_names_in_another_case_are_other_names():
+    strays = "<Length>50</Length><x:LENGTH unit='cm'/><fat><![CDATA[<Length SpecimenID='1'>]]> Platform = 'x' ></fat>"
+    stray_attributes = 'SpecimenID="8" a=">" specimenid="1" SPECIMENID = \'9\''
+    measured = [f"<individual {stray_attributes}><length>0.5</length>{strays}</individual>", "<Individual/>"]
+    landed = frame("survey_documents", document(1, 2020, survey_xml(mission(2020, 1, station(1, catch(1, *measured))))))
+    found = rows_of(read_level(landed, LEVELS[3]), "specimenid", "length", "fat")
+    assert found == [(1, 0.5, "<Length SpecimenID='1'> Platform = 'x' >")]
+
+
+def test_only_repeated_bodies_of_a_large_input_are_shuffled(spark, tmp_path, monkeypatch):
+    rows = [document(n, 2020, random.Random(n).randbytes(5000).hex()) for n in range(300)]
+    land(tmp_path, "survey_documents", *rows)
+    land(tmp_path, "survey_documents", *rows[:3], rows[0])
+    monkeypatch.setattr(partitioning, "_BYTES_PER_TASK", 1)
+    with many_partitions():
+        distinct = distinct_documents(Landing(spark, str(tmp_path))["survey_documents"])
+        assert sorted(row.doc_id for row in distinct.collect()) == list(range(300))
+    assert 0 < shuffled_bytes(distinct) < 0.05 * 300 * 10_000
+
+
 @pytest.fixture(scope="module")
 def untidy():
     measured = [
@@ -100,3 +133,29 @@ def test_annual_files_are_split_and_keep_their_order(spark, tmp_path):
         scan = scan_documents(landed)
     assert rows_of(scan.levels().missions, "mission_seq", "missionnumber") == list(enumerate(numbers, start=1))
     assert rows_of(year_sizes(scan.documents), "dbyear", "filesize") == [(2020, len(whole.encode())), (2022, 11)]
+
+
+def test_an_annual_file_is_taken_whole_or_not_at_all(spark, tmp_path):
+    def file(year: int, *middle: str) -> str:
+        return survey_xml(mission(year, 1), *middle, mission(year, 3))
+
+    hidden = "".join(mission(2000, number, purpose="<![CDATA[") for number in range(50, 90))
+    texts = {
+        2000: "\N{BYTE ORDER MARK}" + file(2000, f"<!-- {hidden} -->", "<!--</mission>-->") + "<!-- </mission> -->",
+        2001: file(2001, mission(2001, 2, purpose="<![CDATA[<!-- </mission> ]]>"), "<?note </mission> ?>"),
+        2002: file(2002, mission(2002, 2).replace("</cruise>", "</cruse>")),
+        2003: file(2003, "</missions><missions>"),
+        2004: file(2004, "<!-- never closed"),
+        2005: file(2005) + "</mission>",
+        2006: "",
+    }
+    for year, text in texts.items():
+        (tmp_path / f"{year}.xml").write_text(text, encoding="utf-8")
+    (tmp_path / "2007.xml").write_text(file(2007, mission(2007, 2, purpose="ål")), encoding="latin-1")
+    with session_settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        files = check_annual_files(spark, str(tmp_path))
+        missions = rows_of(scan_documents(files.documents).levels().missions, "startyear", "missionnumber", "purpose")
+    assert files.unusable_names == [f"{year}.xml" for year in range(2002, 2008)]
+    assert [row[:2] for row in missions] == [(2000, 1), (2000, 3), (2001, 1), (2001, 2), (2001, 3)]
+    assert missions[3][2] == "<!-- </mission> "
+    assert read_annual_files(spark, str(tmp_path), [1999]).collect() == []

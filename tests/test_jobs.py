@@ -6,12 +6,32 @@ import shutil
 from pathlib import Path
 
 import pytest
-
-from tests.source import LATER, answer, document, keyed, landing, listing, manifest_row, registers, simple_document
-from tests.support import frame, rows_of
+from pyspark.sql import functions as F
+
+from tests.source import (
+    LATER,
+    answer,
+    catch,
+    document,
+    fish,
+    keyed,
+    landing,
+    listing,
+    manifest_row,
+    mission,
+    register,
+    registers,
+    simple_document,
+    station,
+    survey_xml,
+)
+from tests.support import frame, rows_of, utc
 from trawlhouse import (
+    Field,
     Store,
+    compile_annual_files,
     compile_database,
+    compile_export,
     export_years,
     import_levels,
     index_database,
@@ -19,7 +39,8 @@ from trawlhouse import (
     remove_years,
     update_database,
 )
-from trawlhouse.errors import DeliveryCheckError, EmptyLookupError, MissingYearsError, RebuildError
+from trawlhouse.analysis.explore import decode
+from trawlhouse.errors import ChangedFieldsError, DeliveryCheckError, EmptyLookupError, MissingYearsError, RebuildError
 from trawlhouse.jobs import update, years
 from trawlhouse.jobs.export import export_overview
 from trawlhouse.jobs.levels import store_levels, upsert_missions
@@ -52,7 +73,7 @@ class TestCompile:
     def test_a_new_database_is_complete(self, store):
         snapshot = store.snapshot()
         extras = {"filesize", "metadata", "quarantine", "facet_values", "facet_figures", "year_facets", "year_figures"}
-        assert set(snapshot.tables) == {*FACT_TABLES, *LOOKUP_TABLES, *extras}
+        assert set(snapshot.tables) == {*FACT_TABLES, *LOOKUP_TABLES, *extras, "downloads"}
         assert rows_of(snapshot.read("ageall"), "missionid", "cruiseseriescode", "icesarea", "gearname") == [
             ("2019_1", "NA", "North", "Trawl"),
             ("2020_1", "5", "North", "Trawl"),
@@ -146,14 +167,26 @@ class TestUpdate:
         assert fish_per_year(tracked) == {2019: 1, 2020: 1, 2021: 1}
 
     def test_a_year_without_documents_fails_the_job_and_a_rerun_does_only_that(self, tracked):
-        with pytest.raises(MissingYearsError, match="2020"):
+        with pytest.raises(MissingYearsError, match="2020") as failure:
             update_database(tracked, self.changed_source([document(1, 2020, None), SECOND[3]]))
+        assert failure.value.actions == {2019: "keep", 2020: "failed", 2021: "remove", 2022: "replace"}
         assert fish_per_year(tracked) == {2019: 1, 2020: 1, 2022: 2}
         assert tracked.read("metadata").first().update_mode == "compile"
         assert tracked.read("facet_figures").first().nmeasured == 4
         assert update_database(tracked, self.changed_source()).changed_years == [2020]
         assert fish_per_year(tracked) == {2019: 1, 2020: 2, 2022: 2}
 
+    def test_a_change_between_download_and_compilation_is_not_lost(self, store):
+        assert rows_of(store.read("downloads", [2020])) == [(2020, utc(2026, 9, 1, 12))]
+        store.save("metadata", store.read("metadata").withColumn("timeend", F.lit("2026-12-01 00:00:00")))
+        answers = [answer(1, 2019), answer(2, 2020, "Thu, 01 Oct 2026 00:00:00 GMT"), answer(3, 2021)]
+        fetched_again = [(doc_id, year, utc(2026, 11, 1), body) for doc_id, year, _, body in SECOND]
+        pages = listing(2019, 2020, 2021)
+        source = landing(survey_documents=fetched_again, listing_documents=pages, delivery_responses=answers)
+        assert update_database(store, source).actions == {2019: "keep", 2020: "replace", 2021: "keep"}
+        assert fish_per_year(store) == {2019: 1, 2020: 2, 2021: 1}
+        assert set(update.plan_update(store.snapshot(), source).actions.values()) == {"keep"}
+
     def test_a_database_without_version_and_manifest_is_stamped_and_judged_by_time(self, store):
         times = ("2026-01-01 00:00:00", "2026-01-01 01:00:00")
         store.save("metadata", frame("timestart string, timeend string", times))
@@ -187,6 +220,59 @@ class TestRebuild:
         assert outdated.snapshot() == before
 
 
+class TestFurtherFields:
+    FIELDS = (
+        Field("mission", "legCount", "int"),
+        Field("fishstation", "soaktime", "double"),
+        Field("individual", "liver"),
+        Field("agedetermination", "zones", "int"),
+        Field("gear", "area"),
+        Field("cruise", "description"),
+    )
+
+    def test_a_changed_declaration_rebuilds_and_its_fields_can_be_decoded(self, store):
+        sample = catch(1, fish(1, 3, liver="2", Liver="9", other="1"))
+        body = survey_xml(mission(2020, 1, station(1, sample, soaktime="1.5"), legCount="4"))
+        gear = register("dataset/equipment", {"code": "3100", "name": "Trawl", "area": "North"})
+        lists = [gear, *registers()[1:], register("dataset/liver", {"code": "2", "shortname": "large"}, lang="en")]
+        source = landing(self.FIELDS, survey_documents=[document(1, 2020, body)], reference_documents=lists)
+        with pytest.raises(ChangedFieldsError):
+            compile_database(store, source)
+        assert update_database(store, source).mode == "rebuild"
+        rebuilt = store.snapshot()
+        decoded = decode(rebuilt.read("ageall"), rebuilt.read("codeindex"), ["liver"])
+        assert rows_of(decoded, "legCount", "soaktime", "liver_label", "zones", "age") == [(4, 1.5, "large", None, 3)]
+        names = {field.name for field in self.FIELDS[:4]}
+        assert [len(names.intersection(rebuilt.fields(table))) for table in FACT_TABLES] == [1, 2, 4, 4]
+        assert rows_of(rebuilt.read("gearindex"), "area") == [("North",)] and "description" in rebuilt.fields("csindex")
+        assert [status_of(rebuilt, fields) for fields in (self.FIELDS[::-1], ())] == ["compatible", "incompatible"]
+
+    @pytest.mark.parametrize("field", [("fish", "a"), ("mission", "a b"), ("mission", "a", "map"), ("mission", "Age")])
+    def test_impossible_declarations_are_refused(self, field):
+        with pytest.raises(ValueError):
+            landing([Field(*field)])
+
+
+def test_an_annual_file_that_is_broken_in_the_middle_leaves_its_year(store, tmp_path):
+    before = store.snapshot()
+    broken = survey_xml(mission(2020, 1), mission(2020, 2).replace("</cruise>", ""), mission(2020, 3))
+    for name, text in {"2019.xml": SECOND[0][3], "2020.xml": broken}.items():
+        (tmp_path / name).write_text(text)
+    assert compile_annual_files(store, landing(), str(tmp_path), overwrite=True).loaded == {2019}
+    assert fish_per_year(store) == {2019: 2, 2020: 1, 2021: 1}
+    assert store.snapshot().paths("mission", [2020]) == before.paths("mission", [2020])
+
+
+def test_a_database_is_restored_from_an_export(spark, compiled, tmp_path):
+    export, restored = Store(spark, tmp_path / "export"), Store(spark, tmp_path / "restored")
+    export_years(export, landing(survey_documents=FIRST), outputs=["xml"])
+    before = export.snapshot()
+    compile_export(restored, landing(), export)
+    assert export.snapshot() == before
+    for name in (*FACT_TABLES, "filesize", "downloads"):
+        assert rows_of(restored.read(name)) == rows_of(compiled.read(name))
+
+
 def test_a_refresh_with_an_empty_table_changes_no_lookup(store):
     before = store.snapshot()
     with pytest.raises(EmptyLookupError, match="empty: gearindex[.]"):

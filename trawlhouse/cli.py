@@ -18,8 +18,9 @@ from trawlhouse.jobs.index import index_database
 from trawlhouse.jobs.reports import year_overview
 from trawlhouse.jobs.update import plan_update, update_database
 from trawlhouse.jobs.years import remove_years
-from trawlhouse.plans.compatibility import INCOMPATIBLE, status_of
+from trawlhouse.plans.compatibility import INCOMPATIBLE, declared_fields, status_of
 from trawlhouse.plans.facts import Lookups
+from trawlhouse.schemas import Field
 from trawlhouse.session import start_session
 from trawlhouse.sources.annual_files import read_annual_files
 from trawlhouse.sources.landing import Landing
@@ -37,6 +38,13 @@ def parse_years(text: str) -> list[int]:
     return [year for span in spans for year in range(int(span[0]), int(span[-1]) + 1)]
 
 
+def parse_field(text: str) -> Field:
+    """A further field written like ``individual.gonadweight:double``. Without a type it is text."""
+    path, _, kind = text.partition(":")
+    element, _, name = path.partition(".")
+    return Field(element, name, kind or "string")
+
+
 _ARGUMENTS = {
     "landing": {"help": "folder of the landed tables"},
     "store": {"help": "folder of the database"},
@@ -45,6 +53,12 @@ _ARGUMENTS = {
     "--years": {"type": parse_years, "help": "such as 1990-1995,2020 (default: all)"},
     "years": {"type": parse_years, "help": "such as 1990-1995,2020"},
     "--xml-folder": {"help": "read the survey XML from files named like 2020.xml in this folder"},
+    "--from-export": {"help": "read the survey XML from this folder of an earlier export"},
+    "--fields": {
+        "type": parse_field,
+        "nargs": "*",
+        "help": "further fields to keep, such as individual.gonadweight:double (default: those of the store)",
+    },
     "--overwrite": {"action": "store_true", "help": "also replace years and lookups that are stored already"},
     "--checked-at": {"type": datetime.fromisoformat, "help": "time of the source check in UTC (default: last answer)"},
     "--method": {"choices": METHODS, "default": "compare", "help": "replace or keep years exported before"},
@@ -131,11 +145,11 @@ def _queries(options: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], list[str]]] = {
-    "compile": (_compile, ["landing", "store", "--years", "--xml-folder", "--overwrite"]),
-    "import": (_import, ["landing", "store"]),
+    "compile": (_compile, ["landing", "store", "--years", "--xml-folder", "--from-export", "--fields", "--overwrite"]),
+    "import": (_import, ["landing", "store", "--fields"]),
     "plan": (_plan, ["landing", "store", "--years", "--checked-at"]),
-    "update": (_update, ["landing", "store", "--years", "--xml-folder", "--checked-at"]),
-    "export": (_export, ["landing", "store", "--years", "--xml-folder", "--method", "--outputs"]),
+    "update": (_update, ["landing", "store", "--years", "--xml-folder", "--fields", "--checked-at"]),
+    "export": (_export, ["landing", "store", "--years", "--xml-folder", "--fields", "--method", "--outputs"]),
     "follow": (_follow, ["landing", "store", "--years", "--interval"]),
     "remove": (_remove, ["store", "years"]),
     "index": (_index, ["store"]),
@@ -152,9 +166,13 @@ def _store(options: argparse.Namespace) -> Store:
 
 def _landing(options: argparse.Namespace, xml_years: list[int] | None = None) -> Landing:
     spark = start_session()
+    fields = getattr(options, "fields", None)
+    landing = Landing(spark, options.landing, declared_fields(_store(options).snapshot()) if fields is None else fields)
     if folder := getattr(options, "xml_folder", None):
-        return Landing(spark, options.landing, survey_documents=read_annual_files(spark, folder, xml_years))
-    return Landing(spark, options.landing)
+        return landing.with_documents(read_annual_files(spark, folder, xml_years))
+    if folder := getattr(options, "from_export", None):
+        return landing.with_documents(Store(spark, folder).read("xml"))
+    return landing
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -33,7 +33,7 @@ class EmptyLookupError(TrawlhouseError):
 class MissingYearsError(TrawlhouseError):
     """Years are due for replacement, but no usable document has landed for them.
 
-    If an update raised it, ``actions`` is that update's whole plan; the other years' actions were done.
+    If an update raised it, ``actions`` has 'failed' for these years and what was done for the others.
     """
 
     def __init__(self, years: Iterable[int], actions: Mapping[int, str] | None = None):
@@ -42,6 +42,10 @@ class MissingYearsError(TrawlhouseError):
         super().__init__(f"No usable document for the years {self.years}; they keep their old rows.")
 
 
+class ChangedFieldsError(TrawlhouseError):
+    """A database holds facts that were compiled with other further fields than are declared now."""
+
+
 class DeliveryCheckError(TrawlhouseError):
     """The source's answers do not tell whether some listed deliveries have changed."""
 

@@ -1,17 +1,21 @@
-"""Building a database from landed survey documents, or from level tables that were parsed earlier."""
+"""Building a database from landed documents, annual files, an export or level tables."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+from trawlhouse.errors import ChangedFieldsError
 from trawlhouse.functions.times import utc_now
 from trawlhouse.jobs.index import finish_build
 from trawlhouse.jobs.lookups import stored_lookups, write_lookups
 from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, load_years
+from trawlhouse.operators.literals import literal_rows
+from trawlhouse.plans.compatibility import FIELDS_TABLE, declared_fields
 from trawlhouse.plans.facts import Facts
 from trawlhouse.schemas import FIRST_YEAR
+from trawlhouse.sources.annual_files import read_annual_files
 from trawlhouse.sources.landing import Landing, Levels
 from trawlhouse.store import Store
 from trawlhouse.store.scratch import scratch_scope
@@ -43,29 +47,50 @@ def compile_database(
     """Compile the landed documents of some years, by default of all, into a database.
 
     Stored lookup tables and years with stored missions are left alone unless ``overwrite`` is set, so
-    running the job again after a stop continues where it ended.
+    running the job again after a stop continues where it ended. If the store's facts have other further
+    fields than the landing declares, ``ChangedFieldsError`` is raised; an update rebuilds such a store.
     """
     started = utc_now()
     wanted = set(all_years() if years is None else years)
     with scratch_scope():
-        write_lookups(store, landing, overwrite)
+        write_lookups(store, landing, _declare_fields(store, landing) or overwrite)
         stored = store.snapshot()
         lookups = stored_lookups(stored, landing)
         skipped = set() if overwrite else wanted & stored.years("mission")
-        landed = landing["survey_documents"]
-        loaded = load_years(store, landed, lookups, wanted - skipped, documents_per_commit=documents_per_commit)
+        options = {"layout": landing.layout, "documents_per_commit": documents_per_commit}
+        loaded = load_years(store, landing["survey_documents"], lookups, wanted - skipped, **options)
         if "mission" not in store.snapshot():
-            store_facts(store, Facts(Levels.empty(store.spark), lookups))
+            store_facts(store, Facts(Levels.empty(store.spark, landing.fields), lookups))
         finish_build(store, started, "compile")
     log.info("Compiled %d years in %s.", len(loaded), utc_now() - started)
     return CompileReport(frozenset(loaded), frozenset(skipped))
 
 
+def compile_annual_files(
+    store: Store, landing: Landing, folder: str, years: Iterable[int] | None = None, **options
+) -> CompileReport:
+    """Compile from files named like ``2020.xml``. The stored year of one that is not well-formed stays as it is.
+
+    The landing supplies the registers, the areas and any further fields. ``options`` are as in ``compile_database``.
+    """
+    wanted = set(all_years() if years is None else years)
+    with scratch_scope():
+        documents = read_annual_files(store.spark, folder, wanted)
+        return compile_database(store, landing.with_documents(documents), wanted, **options)
+
+
+def compile_export(
+    store: Store, landing: Landing, export: Store, years: Iterable[int] | None = None, **options
+) -> CompileReport:
+    """Compile from the XML that ``export_years`` saved, which is only read. The rest is as for annual files."""
+    return compile_database(store, landing.with_documents(export.read("xml")), years, **options)
+
+
 def import_levels(store: Store, landing: Landing) -> None:
     """Build a database from the five landed level tables instead of from XML. It has no file sizes."""
     started = utc_now()
     with scratch_scope():
-        write_lookups(store, landing)
+        write_lookups(store, landing, _declare_fields(store, landing))
         store_facts(store, Facts(landing.levels(), stored_lookups(store.snapshot(), landing)))
         finish_build(store, started, "compile")
 
@@ -77,3 +102,16 @@ def store_facts(store: Store, facts: Facts) -> None:
         for name, rows in facts.tables().items():
             change.overwrite(name, rows, "startyear")
         change.overwrite("filesize", no_sizes, "dbyear")
+        change.remove_years("downloads", change.base.years("downloads"))
+
+
+def _declare_fields(store: Store, landing: Landing) -> bool:
+    """Record the landing's further fields in a store that has no facts yet; return whether they are new to it."""
+    stored = store.snapshot()
+    if set(landing.fields) == declared_fields(stored):
+        return False
+    if "mission" in stored:
+        raise ChangedFieldsError(f"{store.root} was compiled with other further fields; rebuild or update it.")
+    rows = literal_rows(store.spark, "element string, name string, type string", map(astuple, landing.fields))
+    store.save(FIELDS_TABLE, rows)
+    return True

@@ -57,7 +57,7 @@ def export_years(
     written: set[int] = set()
     for _, documents in year_batches(landing["survey_documents"], wanted - kept, documents_per_commit):
         with scratch_scope(), destination.transaction() as change:
-            scan = scan_documents(documents, keep_bodies=True)
+            scan = scan_documents(documents, landing.layout, keep_bodies=True)
             usable = years_in(scan.documents.where("usable"), "data_year")
             change.replace_years("xml", scan.bodies(usable=True), usable, "data_year")
             for name in FACT_TABLES:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.jobs.years import years_in
-from trawlhouse.operators.joins import join_on, side_by_side, stack, tally
-from trawlhouse.schemas import LEVELS, MISSION_KEY
-from trawlhouse.sources.documents import scan_documents
+from trawlhouse.operators.joins import join_on, left_join, side_by_side, stack, tally
+from trawlhouse.operators.literals import literal_rows
+from trawlhouse.plans.enrich import mission_id
+from trawlhouse.schemas import LEVELS, MISSION_KEY, MISSIONS
+from trawlhouse.sources.annual_files import check_annual_files
+from trawlhouse.sources.documents import number_missions, scan_documents
 from trawlhouse.sources.landing import Levels
 from trawlhouse.store import Snapshot, Store
 from trawlhouse.store.scratch import materialize, scratch_scope
@@ -42,6 +45,37 @@ def document_accounts(snapshot: Snapshot) -> DataFrame:
     return side_by_side([ledger, counts], ["doc_id"]).fillna(0, list(LEVEL_COUNTS))
 
 
+def split_annual_files(store: Store, folder: str, years: Iterable[int] | None = None) -> list[str]:
+    """Store the five levels of a folder of annual files, and return the names of the files that were unusable.
+
+    The ledger ``files`` lists all files and ``filesize`` the usable ones. Each mission has its place in its
+    file as ``mission_seq``, and the numbers of elements within it.
+    """
+    with scratch_scope(), store.transaction() as change:
+        files = check_annual_files(store.spark, folder, years)
+        scan = scan_documents(files.documents)
+        tables = scan.tables()
+        missions = number_missions(tables["missions"]).join(scan.mission_contents(), ["doc_id", "doc_position"])
+        for name, rows in (tables | {"missions": missions}).items():
+            change.overwrite(name, rows, "startyear")
+        listed = [(year, year in files.usable, size) for year, size in files.sizes.items()]
+        ledger = literal_rows(store.spark, "dbyear int, usable boolean, filesize double", listed)
+        change.overwrite("files", ledger)
+        change.overwrite("filesize", ledger.where("usable").drop("usable"), "dbyear")
+    return files.unusable_names
+
+
+def file_accounts(snapshot: Snapshot) -> DataFrame:
+    """Each mission of stored annual files at its ``position``; a file that gave none has one row at position 0."""
+    missions = snapshot.read("missions").withColumn("missionid", mission_id(F.col("mission_seq")))
+    counts = [f"coalesce({table}, 0) AS {name}" for name, table in LEVEL_COUNTS.items() if table != "missions"]
+    file = ["dbyear", "coalesce(mission_seq, 0) AS position", "usable", "filesize"]
+    files = snapshot.read("files").withColumn("startyear", F.col("dbyear"))
+    rows = left_join(files, missions, ["startyear"], hot_right=True)
+    rows = rows.withColumn("startyear", F.expr("nvl2(missionid, startyear, NULL)"))
+    return rows.selectExpr(*file, "missionid", *MISSIONS.columns, *counts)
+
+
 def store_levels(store: Store, levels: Levels) -> None:
     """Replace the five level tables together."""
     with store.transaction() as change:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawlhouse.operators.joins import side_by_side, stack, tally
-from trawlhouse.schemas import FACT_TABLES
+from trawlhouse.operators.literals import literal_rows
+from trawlhouse.schemas import FACT_TABLES, MISSION_KEY
 from trawlhouse.store import Snapshot
 
 FACT_ROWS = tuple(f"{name}_rows" for name in FACT_TABLES)
@@ -47,8 +47,13 @@ def year_overview(snapshot: Snapshot, *more: DataFrame) -> DataFrame:
     return side_by_side([rows_per_year(snapshot, tables), sizes, *more], ["startyear"]).fillna(0, list(tables))
 
 
+def mission_overview(snapshot: Snapshot, *columns: str) -> DataFrame:
+    """Per stored mission: its id, its key, some of its ``columns`` and its rows in the other fact tables."""
+    tables = {f"{name}_rows": snapshot.read(name) for name in FACT_TABLES[1:]}
+    missions = snapshot.read("mission").select("missionid", *MISSION_KEY, *columns)
+    return missions.join(tally(["missionid"], **tables), "missionid", "left").fillna(0, list(tables))
+
+
 def year_labels(spark: SparkSession, name: str, labels: Mapping[int, str]) -> DataFrame:
     """A job's verdict on each year as a frame of ``startyear`` and ``name``, for ``year_overview``."""
-    rows = json.dumps([{"startyear": year, name: label} for year, label in labels.items()])
-    parsed = F.from_json(F.lit(rows), f"array<struct<startyear: int, {name}: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return literal_rows(spark, f"startyear int, {name} string", labels.items())

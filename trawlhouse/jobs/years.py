@@ -7,15 +7,16 @@ committed one after the other, so that a stop costs only the batch that was unde
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trawlhouse.errors import MissingYearsError
 from trawlhouse.operators.partitioning import gather_for_writing
 from trawlhouse.plans.facts import Facts, Lookups
-from trawlhouse.schemas import YEAR_COLUMNS
+from trawlhouse.schemas import LEVELS, YEAR_COLUMNS, Level
 from trawlhouse.sources.documents import scan_documents, year_sizes
 from trawlhouse.sources.landing import Levels
 from trawlhouse.store import Store, Transaction
@@ -29,7 +30,7 @@ DOCUMENTS_PER_COMMIT = 50_000_000
 
 @dataclass(frozen=True)
 class CompiledYears:
-    """The four fact tables and ``filesize`` for the ``years`` that have a usable document."""
+    """The four fact tables, ``filesize`` and ``downloads`` for the ``years`` that have a usable document."""
 
     years: frozenset[int]
     tables: Mapping[str, DataFrame]
@@ -59,10 +60,16 @@ def years_in(rows: DataFrame, column: str) -> set[int]:
 
 
 def compile_years(documents: DataFrame, levels: Levels, lookups: Lookups) -> CompiledYears:
-    """Compile the ``levels`` that were read from some checked ``documents``."""
-    sizes = year_sizes(documents).select("dbyear", "filesize")
-    years = years_in(documents.where("usable"), "data_year")
-    return CompiledYears(frozenset(years), {**Facts(levels, lookups).tables(), "filesize": sizes})
+    """Compile the ``levels`` that were read from some checked ``documents``.
+
+    ``downloads`` tells when each year's first document was fetched. Any later change at the source may be missing.
+    """
+    usable = documents.where("usable")
+    origin = {
+        "filesize": year_sizes(documents).select("dbyear", "filesize"),
+        "downloads": usable.groupBy(F.col("data_year").alias("dbyear")).agg(F.min("fetched_at").alias("fetched_at")),
+    }
+    return CompiledYears(frozenset(years_in(usable, "data_year")), Facts(levels, lookups).tables() | origin)
 
 
 def year_batches(
@@ -90,6 +97,7 @@ def load_years(
     lookups: Lookups,
     years: Iterable[int],
     *,
+    layout: Sequence[Level] = LEVELS,
     documents_per_commit: int = DOCUMENTS_PER_COMMIT,
     in_same_commit: Callable[[Transaction, frozenset[int]], None] | None = None,
 ) -> set[int]:
@@ -101,7 +109,7 @@ def load_years(
     loaded: set[int] = set()
     for batch, documents in year_batches(landed, years, documents_per_commit):
         with scratch_scope(), store.transaction() as change:
-            scan = scan_documents(documents)
+            scan = scan_documents(documents, layout)
             compiled = compile_years(scan.documents, scan.levels(), lookups)
             compiled.replace_in(change)
             change.replace_years("quarantine", scan.bodies(usable=False), batch, "data_year")

@@ -1,7 +1,7 @@
 """Joins in which a null key matches a null key, as it does everywhere in survey data.
 
-No side is forced to be broadcast. Spark does so when a side's size is below its threshold; otherwise it
-shuffles, and adaptive execution splits the partitions of hot keys.
+No side that can grow is forced to be broadcast. Spark does so when a side's size is below its threshold;
+otherwise it shuffles, and adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.operators.partitioning import estimated_bytes
+from trawlhouse.store.scratch import materialize
 
 # No key of a smaller Parquet table fills a partition that Spark would by default think worth splitting.
 _HARMLESS_BYTES = 32 * 1024 * 1024
 
+_ID_BUCKETS = 2**23
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equally named keys, which come out once.
@@ -45,7 +48,7 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_right:
     With ``hot_right`` it is an inner join, which can be split on both sides, plus the unmatched rows.
     """
     if hot_right:
-        return stack([join_on(left, right, keys), _unmatched(left, right, keys)])
+        return stack([join_on(left, right, keys), unmatched(left, right, keys)])
     return join_on(left, right, keys, "left")
 
 
@@ -55,7 +58,7 @@ def full_join(parents: DataFrame, children: DataFrame, keys: Sequence[str], hot_
     Spark can neither broadcast a full outer join nor split its hot keys. It can do both for a left join
     from the children, to which the childless parents are added.
     """
-    return stack([_unmatched(parents, children, keys), left_join(children, parents, keys, hot_parents)])
+    return stack([unmatched(parents, children, keys), left_join(children, parents, keys, hot_parents)])
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -66,7 +69,28 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(buckets.selectExpr("max(count) > 2 * avg(count) + 100").first()[0])
 
 
-def _unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over each row's group, of which one may be very large.
+
+    A window would send a group to one task, and so would a join to an aggregate that is not stored first.
+    """
+    return join_on(rows, materialize(rows.groupBy(*keys).agg(*totals), "totals"), keys)
+
+
+def distinct_by_id(rows: DataFrame, column: str) -> DataFrame:
+    """Drop the copies among wide rows of which few repeat, and which are equal if their ids are.
+
+    Repeated ids are found from that column alone. Their hash buckets, whose number is fixed, are broadcast,
+    and only the rows in those buckets are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(_ID_BUCKETS))
+    repeated = rows.groupBy(column).count().where("count > 1").select(bucket.alias("_bucket")).distinct()
+    single, suspect = (rows.join(F.broadcast(repeated), bucket == F.col("_bucket"), how) for how in ("anti", "semi"))
+    return single.union(suspect.distinct())
+
+
+def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The left rows whose key the right side lacks, however often that repeats its own."""
     return join_on(left, right.select(*keys).distinct(), keys, "anti")
 
 

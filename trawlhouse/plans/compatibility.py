@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlhouse.schemas import SCHEMA_VERSION
+from trawlhouse.schemas import SCHEMA_VERSION, Field
 from trawlhouse.store import Snapshot
 
 COMPATIBLE = "compatible"
@@ -25,6 +26,7 @@ REQUIRED_FIELDS = {
     "csindex": (),
 }
 VERSION_FIELD = "database_schema_version"
+FIELDS_TABLE = "declared_fields"
 
 
 def _has_table(table: str) -> str:
@@ -65,6 +67,13 @@ def catalog_of(snapshot: Snapshot) -> DataFrame:
     return version.withColumn("stored_tables", F.from_json(F.lit(tables), kind))
 
 
-def status_of(snapshot: Snapshot) -> str:
-    """The schema status of one store."""
+def status_of(snapshot: Snapshot, fields: Iterable[Field] | None = None) -> str:
+    """The schema status of one store. It is also incompatible with other further ``fields`` than its own."""
+    if fields is not None and set(fields) != declared_fields(snapshot):
+        return INCOMPATIBLE
     return schema_status(catalog_of(snapshot)).select("status").first().status
+
+
+def declared_fields(snapshot: Snapshot) -> set[Field]:
+    """The further fields that a database was compiled with."""
+    return {Field(*row) for row in snapshot.read(FIELDS_TABLE).collect()} if FIELDS_TABLE in snapshot else set()

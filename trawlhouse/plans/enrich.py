@@ -10,7 +10,7 @@ from trawlhouse.functions.times import station_time
 from trawlhouse.operators.joins import join_on
 from trawlhouse.operators.ordered import running_total
 from trawlhouse.operators.polygons import locate
-from trawlhouse.schemas import MISSION_KEY, MISSIONS
+from trawlhouse.schemas import MISSION_KEY
 
 # The text that stands for a missing value inside a joined text, such as a list of cruise series.
 MISSING_TEXT = "NA"
@@ -36,7 +36,7 @@ def rank_missions(missions: DataFrame) -> DataFrame:
 
 def first_missions(missions: DataFrame, *aggregates: Column) -> DataFrame:
     """The earliest row of each mission key, with any further ``aggregates`` over all the key's rows."""
-    earliest = F.min_by(F.struct("mission_seq", *MISSIONS.fields), "mission_seq").alias("_first")
+    earliest = F.min_by(F.struct(*missions.drop(*MISSION_KEY).columns), "mission_seq").alias("_first")
     return missions.groupBy(*MISSION_KEY).agg(earliest, *aggregates).select("*", "_first.*").drop("_first")
 
 
@@ -47,12 +47,13 @@ def mission_table(ranked: DataFrame, csindex: DataFrame, id_prefix: str | None =
     text, or 'NA' if it is in none.
     """
     codes = F.sort_array(F.collect_list(F.col("cruiseseriescode").cast("string")))
-    series = csindex.groupBy(*_CRUISE).agg(F.array_join(codes, ",").alias("codes"))
+    series = csindex.groupBy(*_CRUISE).agg(F.array_join(codes, ",").alias("_codes"))
     rows = join_on(ranked, series, _CRUISE, "left")
-    in_source_order = F.sort_array(F.collect_list(F.struct("mission_seq", "codes")))["codes"]
+    in_source_order = F.sort_array(F.collect_list(F.struct("mission_seq", "_codes")))["_codes"]
     all_codes = F.array_join(in_source_order, ",", MISSING_TEXT).alias("cruiseseriescode")
+    fields = ranked.drop(*MISSION_KEY, "mission_seq").columns
     return first_missions(rows, all_codes).select(
-        *MISSIONS.columns, mission_id(F.col("mission_seq"), id_prefix).alias("missionid"), "cruiseseriescode"
+        *MISSION_KEY, *fields, mission_id(F.col("mission_seq"), id_prefix).alias("missionid"), "cruiseseriescode"
     )
 
 

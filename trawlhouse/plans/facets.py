@@ -34,6 +34,19 @@ def year_facets(mission: DataFrame, stnall: DataFrame) -> DataFrame:
     return stack(rows).distinct()
 
 
+def level_facets(missions: DataFrame, stations: DataFrame, catches: DataFrame) -> DataFrame:
+    """The same values, with repeats, from first missions, enriched stations and catch samples.
+
+    The joins of ``stnall`` lose no row, so each facet can be taken from its own level without them.
+    """
+    tables = [missions, stations, catches]
+    facets = MISSION_FACETS | STNALL_FACETS
+    return stack(
+        facet_rows(table, {facet: column for facet, column in chosen.items() if column in table.columns})
+        for table, chosen in zip(tables, [facets, STNALL_FACETS, STNALL_FACETS])
+    )
+
+
 def facet_values(yearly: DataFrame, csindex: DataFrame) -> DataFrame:
     """The ``year_facets`` of all years and the labelled cruise series, numbered in ascending order."""
     series = facet_rows(csindex, {"cruiseseries": "cruiseseriescode"}, "name AS label")

@@ -7,6 +7,7 @@ station columns last, so that these are not carried through the largest shuffles
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,19 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.operators import columns
-from trawlhouse.operators.joins import full_join, has_hot_key, join_on, left_join
+from trawlhouse.operators.joins import full_join, has_hot_key, join_on, left_join, stack, unmatched
 from trawlhouse.operators.polygons import polygon_index
 from trawlhouse.plans import enrich
 from trawlhouse.schemas import (
     CATCH_KEY,
     CATCHES,
+    FACT_TABLES,
     FISH_KEY,
     INDIVIDUALS,
+    LEVELS,
     MISSION_KEY,
-    MISSIONS,
     READINGS,
     STATION_KEY,
     STATIONS,
+    Level,
 )
 from trawlhouse.session import run_together
 from trawlhouse.sources import registers
@@ -34,32 +37,23 @@ from trawlhouse.sources.documents import scan_documents
 from trawlhouse.sources.landing import Landing, Levels
 from trawlhouse.store.scratch import materialize
 
-STNALL_COLUMNS = (
-    *CATCH_KEY,
-    *(name for name in MISSIONS.fields if name != "purpose"),
-    "missionid",
-    "cruiseseriescode",
-    *(name for name in STATIONS.fields if not name.endswith("time")),
-    "icesarea",
-    "gearname",
-    "gearcategory",
-    *CATCHES.fields,
-)
-_SAMPLE_COLUMNS = tuple(name for name in STNALL_COLUMNS if not name.endswith("comment"))
-INDALL_COLUMNS = (*_SAMPLE_COLUMNS, "specimenid", *INDIVIDUALS.fields, *READINGS.fields)
-AGEALL_COLUMNS = (
-    *_SAMPLE_COLUMNS,
-    "specimenid",
-    *INDIVIDUALS.fields,
-    "agedeterminationid",
-    *READINGS.fields,
-    "numberofreads",
-)
-
 # The columns by which age readers know a specimen; its readings are counted by these, not by the fish key.
 SPECIMEN_LABEL = ("startyear", "platform", "serialnumber", "catchpartnumber", "specimenid")
 
 
+def fact_columns(layout: Sequence[Level] = LEVELS) -> dict[str, tuple[str, ...]]:
+    """The columns of the three joined fact tables."""
+    missions, stations, catches, fish, readings = (level.fields for level in layout)
+    joined = (*missions, "missionid", "cruiseseriescode", *stations, "icesarea", "gearname", "gearcategory", *catches)
+    stnall = (*CATCH_KEY, *(name for name in joined if name not in ("purpose", "stationstarttime", "stationstoptime")))
+    specimen = (*(name for name in stnall if name not in ("stationcomment", "catchcomment")), "specimenid", *fish)
+    return {
+        "stnall": stnall,
+        "indall": (*specimen, *readings),
+        "ageall": (*specimen, "agedeterminationid", *readings, "numberofreads"),
+    }
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The tables that missions and stations are enriched from."""
@@ -79,6 +73,9 @@ class Lookups:
 class Facts:
     """The fact tables of some levels. Only what is asked for is built; shared steps go to scratch space.
 
+    Take whole tables from ``tables``. The properties leave the stations unstored, so that a report on a few
+    columns does not pay for the others.
+
     ``id_prefix`` is what every ``missionid`` starts with (see ``enrich.mission_id``). ``convert_dates``
     turns the date texts of missions and age readings into dates.
     """
@@ -95,6 +92,7 @@ class Facts:
         self._lookups = lookups
         self._id_prefix = id_prefix
         self._convert_dates = convert_dates
+        self._columns = fact_columns(levels.layout)
         self._hot_levels: dict[str, bool] = {}
 
     @classmethod
@@ -102,26 +100,20 @@ class Facts:
         """The facts of the landed level tables."""
         return cls(landing.levels(), Lookups.from_landing(landing))
 
-    def tables(self, *, include_levels: bool = False, drop_empty: bool = False) -> dict[str, DataFrame]:
-        """The four fact tables by name. They share the enriched stations, which are computed only once.
+    def tables(
+        self, names: Sequence[str] = FACT_TABLES, *, include_levels: bool = False, drop_empty: bool = False
+    ) -> dict[str, DataFrame]:
+        """Fact tables by name, by default all four. The enriched stations are computed once for all of them.
 
         ``include_levels`` adds the four lower levels as they entered the joins. ``drop_empty`` removes
         the columns that hold no value at all, at the price of one more pass over every table.
         """
-        shared = run_together(
-            self._levels.missions.sparkSession,
-            {
-                "stations": lambda: materialize(self.mission_stations, "stations"),
-                "readings": lambda: self._fish_readings,
-            },
-        )
-        stations = shared["stations"]
-        tables = {
-            "mission": self.mission,
-            "stnall": self._stnall(stations),
-            "indall": self._indall(stations),
-            "ageall": self._ageall(stations),
-        }
+        steps = {"stations": lambda: materialize(self.mission_stations, "stations")}
+        if "ageall" in names:
+            steps["readings"] = lambda: self._fish_readings
+        stations = run_together(self._levels.missions.sparkSession, steps)["stations"]
+        joined = {"stnall": self._stnall, "indall": self._indall, "ageall": self._ageall}
+        tables = {name: self.mission if name == "mission" else joined[name](stations) for name in names}
         if include_levels:
             tables |= {
                 "fishstation": self.stations,
@@ -148,7 +140,10 @@ class Facts:
     @cached_property
     def mission_stations(self) -> DataFrame:
         """Stations with their missions, plus the missions without stations."""
-        return full_join(self.mission.drop("purpose"), self.stations, MISSION_KEY)
+        missions = self.mission.drop("purpose")
+        # Enrichment loses no station, so the plain ones tell which missions have none.
+        unsampled = unmatched(missions, self._levels.fishstations, MISSION_KEY)
+        return stack([unsampled, left_join(self.stations, missions, MISSION_KEY)])
 
     @cached_property
     def stnall(self) -> DataFrame:
@@ -167,25 +162,25 @@ class Facts:
 
     def _stnall(self, stations: DataFrame) -> DataFrame:
         rows = full_join(stations, self._levels.catchsamples, STATION_KEY, self._has_many_copies(STATIONS))
-        return rows.selectExpr(*STNALL_COLUMNS)
+        return rows.select(*self._columns["stnall"])
 
     def _indall(self, stations: DataFrame) -> DataFrame:
         fish = self._levels.individuals.fillna({"preferredagereading": 1})
         readings = self._readings.withColumnRenamed("agedeterminationid", "preferredagereading")
         aged = left_join(fish, readings, [*FISH_KEY, "preferredagereading"], self._has_many_copies(READINGS))
         samples = left_join(self._named_catches, stations, STATION_KEY, self._has_many_copies(STATIONS))
-        return join_on(aged, samples, CATCH_KEY).selectExpr(*INDALL_COLUMNS)
+        return join_on(aged, samples, CATCH_KEY).select(*self._columns["indall"])
 
     def _ageall(self, stations: DataFrame) -> DataFrame:
-        def with_station(readings: DataFrame) -> DataFrame:
-            left = readings.withColumn("_has_fish", F.isnotnull("commonname"))
-            right = stations.withColumn("_has_fish", F.lit(True))
-            return left_join(left, right, [*STATION_KEY, "_has_fish"], self._has_many_copies(STATIONS))
-
+        readings = self._fish_readings.withColumn("_has_fish", F.isnotnull("commonname"))
+        stations, key = stations.withColumn("_has_fish", F.lit(True)), [*STATION_KEY, "_has_fish"]
+        # A reading counts once for each row of its station, which only the few repeated keys make more than one.
+        repeats = stations.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        reads = F.expr("sum(coalesce(_rows, 1)) AS numberofreads")
         # Counting and joining back, unlike a window, never gathers one label's rows in a single task.
-        counts = with_station(self._fish_readings).groupBy(*SPECIMEN_LABEL).count()
-        counted = join_on(self._fish_readings, counts, SPECIMEN_LABEL, "left")
-        return with_station(counted.withColumnRenamed("count", "numberofreads")).selectExpr(*AGEALL_COLUMNS)
+        counts = join_on(readings, repeats, key, "left").groupBy(*SPECIMEN_LABEL).agg(reads)
+        counted = join_on(readings, counts, SPECIMEN_LABEL, "left")
+        return left_join(counted, stations, key, self._has_many_copies(STATIONS)).select(*self._columns["ageall"])
 
     @cached_property
     def _fish_readings(self) -> DataFrame:
@@ -211,9 +206,9 @@ class Facts:
         return columns.convert_dates(table) if self._convert_dates else table
 
 
-def parse_facts(documents: DataFrame, lookups: Lookups, **options) -> Facts:
+def parse_facts(documents: DataFrame, lookups: Lookups, layout: Sequence[Level] = LEVELS, **options) -> Facts:
     """The facts of raw survey documents, without a store. ``options`` are those of ``Facts``."""
-    return Facts(scan_documents(documents).levels(), lookups, **options)
+    return Facts(scan_documents(documents, layout).levels(), lookups, **options)
 
 
 def excluded_individuals(catches: DataFrame, individuals: DataFrame) -> DataFrame:

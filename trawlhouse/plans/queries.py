@@ -53,7 +53,7 @@ def mission_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def stnall(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of stations and their catch samples."""
-    return Store.temporary(spark).save("stnall", _facts(spark, folder).stnall, "startyear")
+    return _stored_fact(spark, folder, "stnall")
 
 
 def indall(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def indall(spark: SparkSession, folder: str) -> DataFrame:
 
 def ageall(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of age readings."""
-    return Store.temporary(spark).save("ageall", _facts(spark, folder).ageall, "startyear")
+    return _stored_fact(spark, folder, "ageall")
 
 
 def parse_survey_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,22 +106,22 @@ def unlisted_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in the level tables that no register explains."""
     landing = Landing(spark, folder)
     names = ("codeindex", "gearindex", "taxaindex")
-    lookups = {name: registers.LOOKUP_BUILDERS[name](landing["reference_documents"]) for name in names}
+    lookups = {name: registers.lookup_table(name, landing["reference_documents"]) for name in names}
     return audit.unexplained_codes(landing.levels(), **lookups)
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that merging the survey XML into the level tables would keep, remove and add."""
+    """The rows that merging the redelivered XML into the level tables would keep, remove and add."""
     landing = Landing(spark, folder)
-    return audit.delivery_impact(landing.levels(), documents.scan_documents(landing["survey_documents"]).levels())
+    return audit.delivery_impact(landing.levels(), documents.scan_documents(landing["redelivered_documents"]).levels())
 
 
 def index_database(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
     """The values that each filter of an explorer application offers."""
     landing = Landing(spark, folder)
     lookups = Lookups.from_landing(landing)
-    tables = Facts(landing.levels(), lookups)
-    values = facets.facet_values(facets.year_facets(tables.mission, tables.stnall), lookups.csindex)
+    missions, stations = enrich.first_missions(landing["missions"]), Facts(landing.levels(), lookups).stations
+    values = facets.facet_values(facets.level_facets(missions, stations, landing["catchsamples"]), lookups.csindex)
     return Store.temporary(spark).save("facet_values", values) if write else values
 
 
@@ -196,5 +196,9 @@ def _facts(spark: SparkSession, folder: str) -> Facts:
     return Facts.from_landing(Landing(spark, folder))
 
 
+def _stored_fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return Store.temporary(spark).save(name, _facts(spark, folder).tables([name])[name], "startyear")
+
+
 def _held(landing: Landing) -> DataFrame:
     return manifest.held_deliveries(enrich.first_missions(landing["missions"]))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 MISSION_KEY = ("missiontype", "startyear", "platform", "missionnumber")
 STATION_KEY = (*MISSION_KEY, "serialnumber")
@@ -33,6 +34,7 @@ LOOKUP_TABLES = ("csindex", "gearindex", "taxaindex", "codeindex")
 YEAR_COLUMNS = {
     **dict.fromkeys(FACT_TABLES, "startyear"),
     "filesize": "dbyear",
+    "downloads": "dbyear",
     "source_manifest": "data_year",
     "quarantine": "data_year",
 }
@@ -139,3 +141,44 @@ READINGS = Level(
 )
 
 LEVELS = (MISSIONS, STATIONS, CATCHES, INDIVIDUALS, READINGS)
+
+# Besides the levels' elements, the rows of these two registers can have further fields.
+REGISTER_ELEMENTS = ("gear", "cruise")
+FIELD_TYPES = ("string", "int", "bigint", "double")
+
+# Columns that scanning and compiling add, whose names a further field cannot have.
+_DERIVED_COLUMNS = (
+    *("doc_id", "doc_position", "data_year", "fetched_at", "usable", "xml_bytes", "body", "mission_seq"),
+    *("missionid", "cruiseseriescode", "icesarea", "gearname", "gearcategory", "numberofreads"),
+)
+
+
+@dataclass(frozen=True)
+class Field:
+    """A further child element to keep, such as ``Field("individual", "gonadweight", "double")``."""
+
+    element: str
+    name: str
+    type: str = "string"
+
+    def __post_init__(self):
+        elements = [*(level.element for level in LEVELS), *REGISTER_ELEMENTS]
+        if self.element not in elements or self.type not in FIELD_TYPES:
+            raise ValueError(f"A field belongs to one of {elements} and has one of the types {FIELD_TYPES}.")
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
+            raise ValueError(f"{self.name!r} cannot be the name of a column.")
+
+
+def fields_of(element: str, fields: Iterable[Field]) -> dict[str, str]:
+    return {field.name: field.type for field in fields if field.element == element}
+
+
+def layout_with(fields: Iterable[Field]) -> tuple[Level, ...]:
+    """The five levels with further fields. The fact tables join all levels, so no name may occur twice."""
+    surveyed = [field for field in fields if field.element not in REGISTER_ELEMENTS]
+    taken = {*_DERIVED_COLUMNS, *(name for level in LEVELS for name in (level.element, *level.columns))}
+    for field in surveyed:
+        if field.name.lower() in taken:
+            raise ValueError(f"The name of the field {field.name} is taken.")
+        taken.add(field.name.lower())
+    return tuple(replace(level, fields={**level.fields, **fields_of(level.element, surveyed)}) for level in LEVELS)

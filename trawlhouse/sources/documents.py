@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import typed
+from trawlhouse.operators.joins import distinct_by_id
 from trawlhouse.operators.ordered import running_total
 from trawlhouse.operators.partitioning import spread
-from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSIONS, Level
+from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSION_KEY, MISSIONS, Level
 from trawlhouse.sources.landing import Levels
 from trawlhouse.sources.xml import parse_bodies, repeated
 from trawlhouse.store.scratch import materialize
@@ -39,21 +40,29 @@ def _own_fields(level: Level) -> dict[str, Column]:
 
 
 def _origin(level: Level) -> list[str]:
-    return ["doc_id", "doc_position"] if level is MISSIONS else ["doc_id"]
+    return ["doc_id", "doc_position"] if level.key == MISSION_KEY else ["doc_id"]
+
+
+def _sized(landed: DataFrame) -> DataFrame:
+    size = "xml_bytes" if "xml_bytes" in landed.columns else "bigint(octet_length(body)) AS xml_bytes"
+    return spread(landed.selectExpr("doc_id", "data_year", "fetched_at", "body", size), "doc_id")
 
 
 def distinct_documents(landed: DataFrame) -> DataFrame:
-    """Each document once, with its size at the source as ``xml_bytes``.
+    """Each document once, with its size at the source as ``xml_bytes``. Only repeated bodies are shuffled.
 
-    Repeated landings are exact copies, so those that one task reads collapse before the shuffle.
+    Documents that bring their own ``xml_bytes`` were cut from files, and cannot have landed twice.
     """
-    size = "xml_bytes" if "xml_bytes" in landed.columns else "bigint(octet_length(body)) AS xml_bytes"
-    return spread(landed.selectExpr("doc_id", "data_year", "fetched_at", "body", size).distinct(), "doc_id")
+    return _sized(landed if "xml_bytes" in landed.columns else distinct_by_id(landed, "doc_id"))
 
 
 def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """One row per document, with its ``body`` and its missions nested down through ``levels``."""
-    return parse_bodies(distinct_documents(landed), "missions", _nested_schema(levels)).select(
+    return _parse(distinct_documents(landed), levels)
+
+
+def _parse(documents: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    return parse_bodies(documents, "missions", _nested_schema(levels)).select(
         "doc_id",
         "data_year",
         "fetched_at",
@@ -66,7 +75,7 @@ def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> Data
 
 def check_documents(landed: DataFrame) -> DataFrame:
     """One row per document that tells its size and whether it is usable."""
-    return parse_documents(landed, [MISSIONS]).select(*DOCUMENT_COLUMNS)
+    return _parse(_sized(landed), [MISSIONS]).select(*DOCUMENT_COLUMNS).distinct()
 
 
 def year_sizes(documents: DataFrame) -> DataFrame:
@@ -101,11 +110,11 @@ def number_missions(missions: DataFrame) -> DataFrame:
     return running_total(missions, ["startyear"], ["doc_id", "doc_position"], "mission_seq")
 
 
-def as_levels(tables: Mapping[str, DataFrame]) -> Levels:
+def as_levels(tables: Mapping[str, DataFrame], layout: Sequence[Level] = LEVELS) -> Levels:
     """Level tables from rows that still carry their place in the documents."""
-    missions = number_missions(tables["missions"]).select("mission_seq", *MISSIONS.columns)
-    lower = [tables[level.table].select(*level.columns) for level in LEVELS[1:]]
-    return Levels(missions, *lower, gapless=True)
+    missions = number_missions(tables["missions"]).select("mission_seq", *layout[0].columns)
+    lower = [tables[level.table].select(*level.columns) for level in layout[1:]]
+    return Levels(missions, *lower, gapless=True, layout=layout)
 
 
 @dataclass(frozen=True)
@@ -113,6 +122,7 @@ class Scan:
     """Documents that have been parsed once into flat rows of every level."""
 
     _records: DataFrame
+    _layout: Sequence[Level]
 
     @property
     def documents(self) -> DataFrame:
@@ -128,26 +138,32 @@ class Scan:
         """The rows of the five levels, each with the document that it came from."""
         return {
             level.table: self._at_depth(depth).select(*_origin(level), *level.columns)
-            for depth, level in enumerate(LEVELS, start=1)
+            for depth, level in enumerate(self._layout, start=1)
         }
 
     def levels(self) -> Levels:
-        return as_levels(self.tables())
+        return as_levels(self.tables(), self._layout)
+
+    def mission_contents(self) -> DataFrame:
+        """Per mission element, by ``doc_id`` and ``doc_position``, the rows that it gave to each lower table."""
+        lower = enumerate(self._layout[1:], start=2)
+        counts = [F.count_if(F.col("_depth") == depth).alias(level.table) for depth, level in lower]
+        return self._records.where("_depth > 0").groupBy("doc_id", "doc_position").agg(*counts)
 
     def _at_depth(self, depth: int) -> DataFrame:
-        return self._records.where(F.col("depth") == depth)
+        return self._records.where(F.col("_depth") == depth)
 
 
-def scan_documents(landed: DataFrame, keep_bodies: bool = False) -> Scan:
+def scan_documents(landed: DataFrame, layout: Sequence[Level] = LEVELS, keep_bodies: bool = False) -> Scan:
     """Parse every document once and write all its elements to scratch space in the same pass."""
-    rows = parse_documents(landed).withColumn("depth", F.lit(0))
+    rows = parse_documents(landed, layout).withColumn("_depth", F.lit(0))
     if not keep_bodies:
         rows = rows.withColumn("body", F.when(~F.col("usable"), F.col("body")))
     parent_fields: Sequence[str] = ["data_year", "fetched_at", "usable", "xml_bytes", "body"]
-    for level, below in zip(LEVELS, [*LEVELS[1:], None]):
+    for level, below in zip(layout, [*layout[1:], None]):
         rows = _unfold(rows, parent_fields, level, below)
         parent_fields = list(level.fields)
-    return Scan(materialize(rows.drop("_children"), "scan", partition_by="depth"))
+    return Scan(materialize(rows.drop("_children"), "scan", partition_by="_depth"), layout)
 
 
 def _unfold(rows: DataFrame, parent_fields: Sequence[str], level: Level, below: Level | None) -> DataFrame:
@@ -157,9 +173,9 @@ def _unfold(rows: DataFrame, parent_fields: Sequence[str], level: Level, below:
         **{name: F.when(is_parent, F.col(name)) for name in parent_fields},
         **_own_key(level),
         **_own_fields(level),
-        "depth": F.col("depth") + (~is_parent).cast("int"),
+        "_depth": F.col("_depth") + (~is_parent).cast("int"),
     }
-    if level is MISSIONS:
+    if level.key == MISSION_KEY:
         columns["doc_position"] = F.col("_place") - 1
     if below:
         columns["_children"] = F.col(f"_element.{below.element}")

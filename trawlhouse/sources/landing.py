@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawlhouse.schemas import LEVELS, MISSIONS, ddl
+from trawlhouse.schemas import LEVELS, MISSIONS, Field, Level, ddl, fields_of, layout_with
 
 BYTES_PER_BATCH = 100 * 1024**3
 
 _DELIVERY = "missiontype string, data_year int, platform string, delivery string"
+_DOCUMENT = "doc_id bigint, data_year int, fetched_at timestamp, body string"
 
 TABLE_SCHEMAS = {
     **{level.table: ddl(level.columns) for level in LEVELS},
     "missions": f"mission_seq bigint, {ddl(MISSIONS.columns)}",
-    "survey_documents": "doc_id bigint, data_year int, fetched_at timestamp, body string",
+    "survey_documents": _DOCUMENT,
+    "redelivered_documents": _DOCUMENT,
     "reference_documents": "ref_id bigint, path string, lang string, status int, body string",
     "area_polygons": "poly_id bigint, area_full string, rings array<array<struct<x: double, y: double>>>",
     "listing_documents": (
@@ -42,7 +45,7 @@ class Levels:
     """The five level tables.
 
     ``missions`` is ordered within each year by ``mission_seq``. ``gapless`` says that this column already
-    counts each year's missions from 1, which saves ranking them.
+    counts each year's missions from 1, which saves ranking them. ``layout`` names each level's fields.
     """
 
     missions: DataFrame
@@ -51,32 +54,45 @@ class Levels:
     individuals: DataFrame
     agedeterminations: DataFrame
     gapless: bool = False
+    layout: Sequence[Level] = LEVELS
 
     @classmethod
-    def empty(cls, spark: SparkSession) -> Levels:
-        return cls(*[spark.createDataFrame([], TABLE_SCHEMAS[level.table]).limit(0) for level in LEVELS])
+    def empty(cls, spark: SparkSession, fields: Sequence[Field] = ()) -> Levels:
+        tables = [spark.createDataFrame([], _schema(level.table, fields)).limit(0) for level in LEVELS]
+        return cls(*tables, layout=layout_with(fields))
 
     def tables(self) -> dict[str, DataFrame]:
         return {level.table: getattr(self, level.table) for level in LEVELS}
 
 
 class Landing:
-    """Reads landed tables with their declared schemas. Keyword arguments stand in for single tables."""
+    """Reads landed tables with their declared schemas. Keyword arguments stand in for single tables.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    ``fields`` declares further fields of the survey levels and registers, which every job then keeps.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, fields: Iterable[Field] = (), **tables: DataFrame
+    ):
         if unknown := tables.keys() - TABLE_SCHEMAS.keys():
             raise ValueError(f"Unknown landed tables: {sorted(unknown)}.")
         self.spark = spark
+        self.fields = tuple(fields)
+        self.layout = layout_with(self.fields)
         self._folder = folder
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
+        return self.spark.read.schema(_schema(name, self.fields)).parquet(self._path(f"{name}.parquet"))
+
+    def with_documents(self, documents: DataFrame) -> Landing:
+        """The same landing with other ``survey_documents``."""
+        return Landing(self.spark, self._folder, self.fields, **{**self._tables, "survey_documents": documents})
 
     def levels(self) -> Levels:
-        return Levels(*[self[level.table] for level in LEVELS])
+        return Levels(*[self[level.table] for level in LEVELS], layout=self.layout)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it. A backlog is worked off in limited batches."""
@@ -89,3 +105,8 @@ class Landing:
         if self._folder is None:
             raise ValueError(f"There is no folder to read {name} from.")
         return f"{self._folder}/{name}"
+
+
+def _schema(table: str, fields: Sequence[Field]) -> str:
+    further = [ddl(fields_of(level.element, fields)) for level in LEVELS if level.table == table]
+    return ", ".join(filter(None, [TABLE_SCHEMAS[table], *further]))

@@ -7,13 +7,14 @@ written: an absent field is null and an empty one is empty text.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.gear import gear_category
 from trawlhouse.functions.numbers import typed
+from trawlhouse.schemas import Field, fields_of
 from trawlhouse.sources.xml import parse_bodies, repeated
 
 log = logging.getLogger(__name__)
@@ -55,8 +56,13 @@ def _rows(documents: DataFrame, path_pattern: str, fields: Sequence[str], *neste
     return readable.selectExpr("path", "inline(rows)")
 
 
-def cruise_series_index(documents: DataFrame) -> DataFrame:
+def _further(columns: Mapping[str, str]) -> list[Column]:
+    return [typed(name, kind).alias(name) for name, kind in columns.items()]
+
+
+def cruise_series_index(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Which cruises belong to which series, following the links from series to years to cruises."""
+    more = fields_of("cruise", fields)
     series = _rows(documents, _SERIES_PATH, ["code", "name"]).selectExpr(
         "concat(path, '/', code, '/samples') AS path", "code", "name"
     )
@@ -65,23 +71,27 @@ def cruise_series_index(documents: DataFrame) -> DataFrame:
         .join(series, "path")
         .withColumn("path", F.expr("concat(path, '/', sampleTime, '/cruises')"))
     )
-    cruises = _rows(documents, f"{_SERIES_PATH}/%/cruises", ["cruisenr", "shipName"])
+    cruises = _rows(documents, f"{_SERIES_PATH}/%/cruises", ["cruisenr", "shipName", *more])
+    cruises = cruises.select("path", "cruisenr", "shipName", F.struct(*_further(more)).alias("further"))
     return cruises.join(years, "path").selectExpr(
         "try_cast(code AS bigint) AS cruiseseriescode",
         "name",
         "try_cast(sampleTime AS int) AS startyear",
         "cruisenr AS cruise",
         "shipName AS platformname",
+        "further.*",
     )
 
 
-def gear_index(documents: DataFrame) -> DataFrame:
+def gear_index(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """The gear list, with the category that each code implies."""
-    return _rows(documents, "dataset/equipment", ["code", "name", "description"]).select(
+    more = fields_of("gear", fields)
+    return _rows(documents, "dataset/equipment", ["code", "name", "description", *more]).select(
         "code",
         F.col("name").alias("gearname"),
         gear_category("code").alias("gearcategory"),
         "description",
+        *_further(more),
     )
 
 
@@ -125,9 +135,8 @@ def code_index(
     )
 
 
-LOOKUP_BUILDERS = {
-    "csindex": cruise_series_index,
-    "gearindex": gear_index,
-    "taxaindex": taxa_index,
-    "codeindex": code_index,
-}
+def lookup_table(name: str, documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """One of the four lookups by its table's name, with any further ``fields`` of gear and cruises."""
+    if name in ("csindex", "gearindex"):
+        return (cruise_series_index if name == "csindex" else gear_index)(documents, fields)
+    return {"taxaindex": taxa_index, "codeindex": code_index}[name](documents)

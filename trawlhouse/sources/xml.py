@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # In a declared schema, a field of this name receives the child elements that no other field takes.
@@ -17,7 +18,10 @@ _OPTIONS = {
     "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
 }
-_PROLOG = r"^\x{FEFF}?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|[^>\[])*+(?:\[(?:{_ASIDE}|{_QUOTED}|[^\]])*+\]\s*+)?>"
+_PROLOG = rf"(?s)^\x{{FEFF}}?(?:<\?xml\s[^>]*\?>)?((?:\s|{_ASIDE})*+)(?:{_DOCTYPE})?"
 
 
 def repeated(text_fields: Iterable[str], *nested: str) -> str:
@@ -29,11 +33,14 @@ def parse_bodies(documents: DataFrame, root: str, content: str) -> DataFrame:
     """Parse the column ``body`` once and add ``well_formed`` and ``content``.
 
     ``content`` declares the fields of the ``root`` element, with ``_`` before the names of attributes.
-    The column is null if the document is ill-formed or has another root. Text is kept as written.
+    The column is null if the document is ill-formed or has another root. Text is kept as written, and names
+    match exactly. A DOCTYPE is skipped, so a document that uses an entity of its own counts as ill-formed:
+    expanding those would let a download read local files or fill an executor's memory.
     """
+    body = _with_exact_names(F.regexp_replace("body", _PROLOG, "$1"), {root, *re.findall(r"(\w+):", content)})
     # Spark stops reading at the end of the first element. An envelope makes it read on, so that a second
     # root or stray text after the first is noticed.
-    enveloped = F.expr(f"concat('<_envelope>', regexp_replace(body, r'{_PROLOG}', ''), '</_envelope>')")
+    enveloped = F.concat(F.lit("<_envelope>"), body, F.lit("</_envelope>"))
     schema = f"{root} array<struct<{content}>>, {OTHER_ELEMENTS} array<string>, _VALUE array<string>"
     parse = F.from_xml(enveloped, f"{schema}, _broken string", _OPTIONS)
     well_formed = rf"""
@@ -45,3 +52,19 @@ def parse_bodies(documents: DataFrame, root: str, content: str) -> DataFrame:
     parsed = documents.withColumn("_parsed", F.explode(F.array(parse)))
     root_element = f"CASE WHEN {well_formed} THEN get(_parsed.{root}, 0) END"
     return parsed.selectExpr("* EXCEPT (_parsed)", f"{well_formed} AS well_formed", f"{root_element} AS content")
+
+
+def _with_exact_names(body: Column, declared: Collection[str]) -> Column:
+    """Spark would read ``<Length>`` as ``length``. Such names are written twice over, which makes them unknown."""
+
+    def look_alike(names: list[str]) -> str:
+        listed = "|".join(sorted(names)) or "(?!)"
+        has_capital = "(?=[a-z0-9_]*+[A-Z])" if listed.islower() else ""
+        return rf"(?:[\w.-]++:)?+{has_capital}(?!(?:{listed})[\s=/>])((?i:{listed}))(?=[\s=/>])"
+
+    element = look_alike([name for name in declared if not name.startswith("_")])
+    attribute = look_alike([name[1:] for name in declared if name.startswith("_")])
+    value = rf"\s*+=\s*+(?:{_QUOTED})"
+    # An attribute follows the name of its tag, or a name in the same tag that has just been matched.
+    in_tag = rf"(?:<[\w.:-]++|\G(?<=\w)(?:{value})?+)(?:\s++[\w.:-]++{value})*?\s++{attribute}"
+    return F.regexp_replace(body, rf"(?s)(?=<|\G)(?:</?{element}|{in_tag}|{_ASIDE}|<!\[CDATA\[.*?\]\]>)", "$0$1$2")

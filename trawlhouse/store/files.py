@@ -28,6 +28,11 @@ class Location:
         entries = self._system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file directly inside this folder, by name."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
