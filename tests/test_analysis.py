@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.source import keyed, landing
-from tests.support import frame, rows_of, utc
-from trawlhouse.analysis import catches, effort, explore, lengths, positions, sketches
+from tests.support import final_plan, frame, many_partitions, rows_of, session_settings, utc
+from trawlhouse.analysis import catches, effort, explore, lengths, positions, sketches, vessels
 
 
 def test_catch_rates_count_empty_hauls():
@@ -38,7 +38,46 @@ def test_classes_without_ages_borrow_from_the_nearest_and_then_the_shorter():
 def test_catch_curves_start_at_the_most_numerous_age():
     rows = [(2020, "cod", age, 1000 * math.exp(-0.4 * age) if age >= 2 else 5.0) for age in range(8)]
     numbers = frame("startyear int, commonname string, age int, number double", *rows, (2020, "cod", None, 9e9))
-    assert rows_of(lengths.catch_curves(numbers)) == [(2020, "cod", 2, 6, pytest.approx(0.4), pytest.approx(1))]
+    expected = (2020, "cod", 2, 6, pytest.approx(0.4), 0, pytest.approx(1), "estimated")
+    assert rows_of(lengths.catch_curves(numbers)) == [expected]
+
+
+def test_catch_curves_have_errors_or_say_why_there_is_no_estimate():
+    noisy = 1000 * np.exp(-0.5 * np.arange(10) + np.random.default_rng(1).normal(0, 0.15, 10))
+    curves = {"noisy": noisy, "flat": [5.0] * 6, "rising": [9.0, 1, 2, 4, 6, 8, 8.5], "short": [9.0, 3, 1]}
+    rows = [(2020, name, age, number) for name, curve in curves.items() for age, number in enumerate(curve)]
+    numbers = frame("startyear int, commonname string, age int, number double", *rows, (2020, "unread", None, 7.0))
+    (slope, _), covariance = np.polyfit(np.arange(10), np.log(noisy), 1, cov=True)
+    assert rows_of(lengths.catch_curves(numbers), "commonname", "status", "mortality", "std_error") == [
+        ("flat", "not falling", None, None),
+        ("noisy", "estimated", pytest.approx(-slope), pytest.approx(covariance[0, 0] ** 0.5)),
+        ("rising", "not falling", None, None),
+        ("short", "too few ages", None, None),
+        ("unread", "no ages", None, None),
+    ]
+
+
+def test_biomass_borrows_weight_and_maturity_from_other_years():
+    stock = "startyear int, commonname string, age int"
+    numbers = [(2019, "cod", 3, 10.0), (2020, "cod", 3, 20.0), (2020, "cod", 4, 5.0), (2020, "cod", None, 1.0)]
+    aged = [(2019, "cod", 3, weight, stage) for weight, stage in [(1.0, "1"), (2.0, "2"), (4.0, "4"), (9.0, "3")]]
+    aged += [(2020, "cod", 3, 0.0, "5"), (2020, "cod", 4, 6.0, None)]
+    fish = frame(f"{stock}, individualweight double, maturationstage string", *aged)
+    assert rows_of(lengths.biomass_by_age(frame(f"{stock}, number double", *numbers), fish)) == [
+        (2019, "cod", 3, 10, 4, 3, 4, 0.75, 30, 22.5),
+        (2020, "cod", 3, 20, 0, 3, 0, 0.75, 60, 45),
+        (2020, "cod", 4, 5, 1, 6, 0, None, 30, None),
+    ]
+
+
+def test_a_call_signal_that_most_platforms_use_is_split_among_tasks(spark):
+    columns = ["string(id) AS platform", "string(if(id % 4 = 0, id, 1)) AS callsignal"]
+    missions = spark.range(0, 40_000, 1, 8).selectExpr(*columns)
+    limits = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with many_partitions(), session_settings({f"spark.sql.adaptive.{name}": "10k" for name in limits}):
+        links = vessels.call_signal_links(missions)
+        assert sum(link.b == "1" for link in links.collect()) == 30_000
+    assert "skew=true" in final_plan(links)
 
 
 def test_length_quantiles_are_close_in_rank():

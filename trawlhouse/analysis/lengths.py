@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawlhouse.analysis.fish import plausible_lengths
+from trawlhouse.analysis.fish import IMMATURE_STAGES, MATURE_STAGES, plausible_lengths
 from trawlhouse.functions.numbers import length_class
 from trawlhouse.operators.joins import join_on, side_by_side
+from trawlhouse.operators.ordered import exact_median
 from trawlhouse.schemas import CATCH_KEY
 
 _STOCK = ("startyear", "commonname")
@@ -87,24 +88,63 @@ def numbers_by_age(raised: DataFrame, key: DataFrame) -> DataFrame:
     )
 
 
+def biomass_by_age(numbers: DataFrame, aged: DataFrame) -> DataFrame:
+    """Add to numbers at age the median weight and the mature share of the ``aged`` fish, and the biomass.
+
+    Where no fish of a year was ``weighed`` or ``staged``, those of that species and age in all years stand in.
+    """
+    weighed = aged.where("individualweight > 0")
+    stage = F.col("maturationstage")
+    staged = aged.where(stage.isin(*IMMATURE_STAGES, *MATURE_STAGES))
+
+    def traits(group: list[str], prefix: str = "") -> DataFrame:
+        weights = exact_median(weighed, group, "individualweight").toDF(*group, f"{prefix}weighed", f"{prefix}weight")
+        share = F.avg(stage.isin(*MATURE_STAGES).cast("int")).alias(f"{prefix}share")
+        return side_by_side([weights, staged.groupBy(*group).agg(F.count("*").alias(f"{prefix}staged"), share)], group)
+
+    yearly, pooled = [*_STOCK, "age"], ["commonname", "age"]
+    rows = join_on(numbers.where("age IS NOT NULL"), traits(yearly), yearly, "left")
+    return join_on(rows, traits(pooled, "pooled_"), pooled, "left").selectExpr(
+        *yearly,
+        "number",
+        "coalesce(weighed, 0) AS weighed",
+        "coalesce(weight, pooled_weight) AS weight_kg",
+        "coalesce(staged, 0) AS staged",
+        "coalesce(share, pooled_share) AS mature_share",
+        "number * weight_kg AS biomass_kg",
+        "biomass_kg * mature_share AS spawning_kg",
+    )
+
+
 def catch_curves(numbers: DataFrame, min_ages: int = 4) -> DataFrame:
     """Per year and species, total ``mortality`` per year: how fast the logarithm of numbers at age falls.
 
-    Ages below the most numerous one are left out, since the gear does not catch them fully yet.
+    Ages below the most numerous one are left out, since the gear does not catch them fully yet. Every stock
+    has a row. Its ``status`` is 'estimated', or says why it has no mortality and ``std_error``: 'no ages',
+    'too few ages' or 'not falling'.
     """
     # Numbers that differ only in the order in which they were summed count as tied.
-    by_number = Window.partitionBy(*_STOCK).orderBy(F.expr("round(ln(number), 9)").desc(), "age")
+    order = [F.isnull("age"), F.expr("round(ln(number), 9)").desc(), "age"]
+    status = f"""
+        CASE WHEN ages = 0 THEN 'no ages' WHEN ages < {max(min_ages, 3)} THEN 'too few ages'
+             WHEN slope > -1e-9 THEN 'not falling' ELSE 'estimated' END
+    """
+    estimates = {
+        "mortality": "-slope",
+        "std_error": "-slope * sqrt(round(1 - least(fit, 1), 12) / fit / (ages - 2))",
+        "r_squared": "fit",
+    }
     return (
-        numbers.where("age >= 0")
-        .withColumn("first_age", F.first("age").over(by_number))
-        .where("age >= first_age")
+        numbers.withColumn("age", F.expr("if(age >= 0, age, NULL)"))
+        .withColumn("first_age", F.first("age").over(Window.partitionBy(*_STOCK).orderBy(*order)))
+        .withColumn("age", F.expr("if(age >= first_age, age, NULL)"))
         .groupBy(*_STOCK, "first_age")
         .agg(
-            F.expr("count(*) AS ages"),
-            F.expr("-regr_slope(ln(number), age) AS mortality"),
-            F.expr("regr_r2(ln(number), age) AS r_squared"),
-            F.expr("max(number) > 1.000001 * min(number) AS falls"),
+            F.expr("count(age) AS ages"),
+            F.expr("regr_slope(ln(number), age) AS slope"),
+            F.expr("regr_r2(ln(number), age) AS fit"),
         )
-        .where(f"falls AND ages >= {min_ages}")
-        .drop("falls")
+        .withColumn("status", F.expr(status))
+        .withColumns({name: F.expr(f"if(status = 'estimated', {value}, NULL)") for name, value in estimates.items()})
+        .select(*_STOCK, "first_age", "ages", *estimates, "status")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.functions import geo
 from trawlhouse.operators.components import connected_components
+from trawlhouse.operators.joins import with_group_totals
 from trawlhouse.operators.nearest import nearest_earlier
 from trawlhouse.operators.ordered import with_range_block
 from trawlhouse.plans.enrich import with_timestamps
@@ -109,9 +110,11 @@ def survey_grounds(stations: DataFrame) -> DataFrame:
         cells.selectExpr("startyear", "node AS b"), ["startyear", "b"], "semi"
     )
     labelled = materialize(connected_components(cells, touching, ["startyear"]), "grounds")
-    grounds = labelled.groupBy("startyear", "component").agg(
+    grounds = with_group_totals(
+        labelled,
+        ["startyear", "component"],
         F.expr("min_by(cell_x, node) AS ground_x"),
         F.expr("min_by(cell_y, node) AS ground_y"),
         F.expr("count(*) AS ground_cells"),
     )
-    return labelled.join(grounds, ["startyear", "component"]).drop("component", "node")
+    return grounds.drop("component", "node")

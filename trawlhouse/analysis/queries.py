@@ -13,6 +13,7 @@ from trawlhouse.schemas import CATCH_KEY, FISH_KEY
 from trawlhouse.sources import registers
 from trawlhouse.sources.landing import Landing
 from trawlhouse.store import Store
+from trawlhouse.store.scratch import materialize
 
 RECENT_NORTHERN_FISHING = explore.FacetFilter(
     years=(2000, 2025),
@@ -115,6 +116,14 @@ def numbers_at_age(spark: SparkSession, folder: str) -> DataFrame:
     return lengths.numbers_by_age(raised_length_frequency(spark, folder), age_length_key(spark, folder))
 
 
+def biomass_at_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The input of a stock assessment: weight, maturity, biomass and spawning biomass of the catch at age."""
+    traits = ["startyear", "commonname", "age", "length", "individualweight", "maturationstage"]
+    aged = materialize(aged_fish(Landing(spark, folder).levels()).select(*traits), "aged")
+    numbers = lengths.numbers_by_age(raised_length_frequency(spark, folder), lengths.age_shares(aged))
+    return lengths.biomass_by_age(numbers, aged)
+
+
 def catch_curve_mortality(spark: SparkSession, folder: str) -> DataFrame:
     """Each species' total mortality per year, from how its numbers fall with age."""
     return lengths.catch_curves(numbers_at_age(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.operators.components import connected_components
+from trawlhouse.operators.joins import with_group_totals
 from trawlhouse.schemas import MISSION_KEY
 from trawlhouse.store.scratch import materialize
 
@@ -19,15 +20,20 @@ def identity_groups(missions: DataFrame) -> DataFrame:
         .groupBy(F.col("platform").alias("node"))
         .agg(F.expr("count(*) AS missions"), F.expr("min(startyear) AS first"), F.expr("max(startyear) AS last"))
     )
-    # Linking every user of a signal to just one of them connects them all without listing their pairs.
-    uses = known.where("callsignal IS NOT NULL").selectExpr("callsignal", "platform AS a").distinct()
-    links = uses.join(uses.groupBy("callsignal").agg(F.min("a").alias("b")), "callsignal")
-    labelled = materialize(connected_components(platforms, links), "vessels")
-    groups = labelled.groupBy("component").agg(
+    labelled = materialize(connected_components(platforms, call_signal_links(known)), "vessels")
+    groups = with_group_totals(
+        labelled,
+        ["component"],
         F.expr("min(node) AS vessel_group"),
         F.expr("count(*) AS group_platforms"),
         F.expr("sum(missions) AS group_missions"),
         F.expr("min(first) AS first_year"),
         F.expr("max(last) AS last_year"),
     )
-    return labelled.selectExpr("node AS platform", "component").join(groups, "component").drop("component")
+    return groups.withColumnRenamed("node", "platform").drop("missions", "first", "last", "component")
+
+
+def call_signal_links(missions: DataFrame) -> DataFrame:
+    """Link every platform ``a`` that uses a signal to just one of them, ``b``, which connects them all."""
+    uses = missions.where("callsignal IS NOT NULL").selectExpr("callsignal", "platform AS a").distinct()
+    return with_group_totals(uses, ["callsignal"], F.min("a").alias("b"))
