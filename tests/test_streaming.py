@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.source import LATER, answer, document, keyed, landing, manifest_row, simple_document
 from tests.support import frame, land, rows_of, utc
 from trawlhouse import Landing, Lookups, Store
+from trawlhouse.store import Snapshot
 from trawlhouse.store.files import Location
 from trawlhouse.streaming import deliveries, documents, sink, stations
 
@@ -57,6 +58,42 @@ def test_a_late_older_answer_does_not_overwrite(store, stream, tmp_path):
     assert rows_of(store.read("delivery_status"), "response_id", "outcome") == [(5, "available"), (7, "unavailable")]
 
 
+def rewritten_rows(store: Store, name: str, before: Snapshot) -> int:
+    paths = set(store.snapshot().paths(name)) - set(before.paths(name))
+    return store.spark.read.parquet(*paths).count()
+
+
+def test_a_late_answer_rewrites_only_its_bucket(store, stream, tmp_path):
+    land(tmp_path, "delivery_responses", *[answer(n, 2020, delivery=str(n)) for n in range(400)])
+    deliveries.track_deliveries(stream("delivery_responses"), store, buckets=16).awaitTermination()
+    before = store.snapshot()
+    land(tmp_path, "delivery_responses", answer(999, 2020, status=404, delivery="7"))
+    deliveries.track_deliveries(stream("delivery_responses"), store).awaitTermination()
+    assert rows_of(store.read("delivery_status"), "count(*)", "count_if(status = 404)") == [(400, 1)]
+    assert rewritten_rows(store, "delivery_status", before) < 45
+
+
+def test_a_late_station_rewrites_only_its_vessels_bucket_of_one_year(store, stream, tmp_path):
+    land(tmp_path, "fishstations", *[dated(1, f"{y}-06-01", platform=str(n)) for n in range(200) for y in (1990, 2020)])
+    stations.track_trips(stream("fishstations"), store, buckets=8).awaitTermination()
+    before = store.snapshot()
+    land(tmp_path, "fishstations", dated(2, "1990-06-02", platform="7"))
+    stations.track_trips(stream("fishstations"), store).awaitTermination()
+    assert rows_of(store.read("vessel_trips"), "count(*)", "sum(stations)") == [(400, 401)]
+    assert rewritten_rows(store, "vessel_trips", before) < 45
+
+
+def test_a_late_sample_changes_only_its_own_state(store, stream, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_YEAR", 1)
+    land(tmp_path, "fishstations", *[keyed(1, serial) for serial in range(100)])
+    for samples in (range(100), [7], [8]):
+        land(tmp_path, "catchsamples", *[keyed(1, serial, 1) for serial in samples])
+        query = stations.match_catches(stream("fishstations"), stream("catchsamples"), store)
+        query.awaitTermination()
+    assert [operator.numRowsUpdated for operator in query.lastProgress.stateOperators] == [1]
+    assert (store.read("station_catches").count(), len(store.snapshot().paths("station_catches"))) == (102, 2)
+
+
 def test_each_alert_is_raised_once(store, stream, tmp_path):
     rows = [manifest_row(2020, format_version=""), manifest_row(2020, "other"), manifest_row(2019, None)]
     quiet = [answer(1, 2020), answer(2, 2019, LATER), answer(3, 2021, status=404), answer(4, 2020, status=500)]
@@ -131,14 +168,13 @@ def test_a_late_station_joins_two_trips(store, stream, tmp_path):
     assert trips() == [(first, last, 3), (beyond, beyond, 1)]
 
 
-def test_trips_cross_new_year_and_earlier_years_stay_unwritten(store, stream, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_YEAR", 1)
+def test_trips_cross_new_year_and_earlier_years_stay_unwritten(store, stream, tmp_path):
     land(tmp_path, "fishstations", dated(1, "1990-06-01"), dated(2, "2019-12-31"), dated(3, "2021-01-01"))
     stations.track_trips(stream("fishstations"), store).awaitTermination()
-    long_ago = store.snapshot().paths("vessel_trips", [1990])
+    oldest = [min(store.snapshot().years("vessel_trips"))]
+    long_ago = store.snapshot().paths("vessel_trips", oldest)
     for late in (dated(4, "2020-01-01"), dated(5, "2020-12-31"), dated(5, "2020-12-31")):
         land(tmp_path, "fishstations", late)
     stations.track_trips(stream("fishstations"), store).awaitTermination()
-    assert rows_of(store.read("vessel_trips"), "end_year", "stations") == [(1990, 1), (2020, 2), (2021, 2)]
-    assert store.snapshot().paths("vessel_trips", [1990]) == long_ago
-    assert (len(store.snapshot().paths("trip_events")), store.read("trip_events").count()) == (1, 5)
+    assert rows_of(store.read("vessel_trips"), "part div 10000", "stations") == [(1990, 1), (2020, 2), (2021, 2)]
+    assert store.snapshot().paths("vessel_trips", oldest) == long_ago

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawlhouse.jobs.years import years_in
@@ -10,16 +11,23 @@ from trawlhouse.plans.changes import baseline_years
 from trawlhouse.schemas import DELIVERY_KEY, DELIVERY_VALUES
 from trawlhouse.sources.responses import latest_answers, read_answers
 from trawlhouse.store import Store, Transaction
-from trawlhouse.streaming.sink import commit_batches, extend, stored_so_far
+from trawlhouse.streaming.sink import BUCKETS_PER_YEAR, commit_batches, extend, part_number, stored_so_far
 
 
-def track_deliveries(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep each delivery's latest answer in ``delivery_status``. A late older answer changes nothing."""
+def track_deliveries(
+    responses: DataFrame, store: Store, interval: str | None = None, buckets: int = BUCKETS_PER_YEAR
+) -> StreamingQuery:
+    """Keep each delivery's latest answer in ``delivery_status``. A late older answer changes nothing.
 
-    def upsert(change: Transaction, answers: DataFrame) -> None:
-        years = years_in(answers, "data_year")
-        known = stored_so_far(change, "delivery_status", answers, years)
-        change.replace_years("delivery_status", latest_answers(known.unionByName(answers)), years, "data_year")
+    A batch reads and rewrites only the ``buckets`` of a year in which its own deliveries lie.
+    """
+
+    def upsert(change: Transaction, batch: DataFrame) -> None:
+        part = part_number(change, "delivery_status", F.col("data_year"), DELIVERY_KEY, buckets)
+        parts = years_in(batch.withColumn("part", part), "part")
+        known = stored_so_far(change, "delivery_status", batch, parts).drop("part")
+        latest = latest_answers(known.unionByName(batch)).withColumn("part", part)
+        change.replace_years("delivery_status", latest, parts, "part")
 
     return commit_batches(read_answers(responses), store, "track_deliveries", upsert, interval)
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from trawlhouse.jobs.compilation import all_years
 from trawlhouse.jobs.levels import LEVEL_COUNTS
-from trawlhouse.jobs.reports import rows_per_year
-from trawlhouse.operators.joins import side_by_side, tally
+from trawlhouse.jobs.reports import mission_overview, rows_per_year
+from trawlhouse.operators.joins import side_by_side
 from trawlhouse.plans.facts import Lookups
-from trawlhouse.schemas import MISSION_KEY
 from trawlhouse.sources import registers
 from trawlhouse.sources.landing import Landing
 from trawlhouse.sources.queries import CHECKED_AT
 from trawlhouse.store import Store
 from trawlhouse.streaming import deliveries, documents, stations
+from trawlhouse.streaming.sink import buckets_for
 
 
 def stream_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,17 +42,15 @@ def stream_year_refresh(spark: SparkSession, folder: str, last_year: int = CHECK
     landing, store = Landing(spark, folder), Store.temporary(spark)
     landed, lookups = landing.stream("survey_documents"), Lookups.from_landing(landing)
     documents.refresh_years(landed, lookups, store, all_years(last_year)).awaitTermination()
-    stored = store.snapshot()
-    tables = {f"{name}_rows": stored.read(name) for name in ("stnall", "indall", "ageall")}
-    missions = stored.read("mission").select("missionid", *MISSION_KEY, "cruiseseriescode")
-    return missions.join(tally(["missionid"], **tables), "missionid", "left").fillna(0, list(tables))
+    return mission_overview(store.snapshot(), "cruiseseriescode")
 
 
 def stream_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery's latest state, kept from the stream of metadata answers."""
-    store = Store.temporary(spark)
-    deliveries.track_deliveries(Landing(spark, folder).stream("delivery_responses"), store).awaitTermination()
-    return store.read("delivery_status")
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    buckets = buckets_for(landing["delivery_responses"])
+    deliveries.track_deliveries(landing.stream("delivery_responses"), store, buckets=buckets).awaitTermination()
+    return store.read("delivery_status").drop("part")
 
 
 def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +79,7 @@ def stream_station_catch_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_vessel_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's periods of continuous sampling, kept from a stream of stations."""
-    store = Store.temporary(spark)
-    stations.track_trips(Landing(spark, folder).stream("fishstations"), store).awaitTermination()
-    return store.read("vessel_trips").drop("end_year")
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    buckets = buckets_for(landing["fishstations"])
+    stations.track_trips(landing.stream("fishstations"), store, buckets=buckets).awaitTermination()
+    return store.read("vessel_trips").drop("part")

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawlhouse.operators.partitioning import estimated_bytes
 from trawlhouse.store import Store, Transaction
 from trawlhouse.store.scratch import scratch_scope
 
 # Every batch adds a folder to each year that it touches. Beyond this many, they are merged.
 MAX_FOLDERS_PER_YEAR = 100
 
+# A table whose rows are updated is stored in parts by year and hash bucket, so that a late row rewrites little.
+BUCKETS_PER_YEAR = 64
+PARTS_PER_YEAR = 10_000
+
+_BUCKET_BYTES = 256 * 1024 * 1024
+_BUCKET_CHOICES = [2**bits for bits in range(13)]
+
 
 def commit_batches(
     stream: DataFrame,
@@ -58,3 +67,21 @@ def extend(change: Transaction, name: str, rows: DataFrame, by_year: str) -> Non
     change.create(name, rows, by_year)
     change.compact(name, MAX_FOLDERS_PER_YEAR)
     change.append(name, rows)
+
+
+def part_number(change: Transaction, name: str, year: Column, key: Sequence[str], buckets: int) -> Column:
+    """The ``part`` of a table in which a row belongs, such as 20200069 for bucket 5 of 64 in 2020.
+
+    The number tells how many buckets there are, so a table keeps those that it was begun with.
+    """
+    if buckets not in _BUCKET_CHOICES:
+        raise ValueError(f"The number of buckets must be one of {_BUCKET_CHOICES}.")
+    if stored := change.base.years(name):
+        buckets = 1 << (min(stored) % PARTS_PER_YEAR).bit_length() - 1
+    return (year * PARTS_PER_YEAR + buckets + F.pmod(F.xxhash64(*key), F.lit(buckets))).cast("int")
+
+
+def buckets_for(landed: DataFrame) -> int:
+    """Enough buckets for the rows of a landed table, even if they are all of one year."""
+    needed = estimated_bytes(landed) / _BUCKET_BYTES
+    return next((buckets for buckets in _BUCKET_CHOICES if buckets >= needed), _BUCKET_CHOICES[-1])

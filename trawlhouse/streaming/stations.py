@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawlhouse.functions.times import utc_year
-from trawlhouse.jobs.years import years_in
-from trawlhouse.operators.joins import join_on, stack
+from trawlhouse.jobs.years import in_years, years_in
+from trawlhouse.operators.joins import join_on, stack, tally
 from trawlhouse.operators.polygons import polygon_index
 from trawlhouse.plans.enrich import station_table, with_timestamps
 from trawlhouse.plans.facets import STATION_FACETS, facet_rows
 from trawlhouse.schemas import CATCH_KEY, STATION_KEY
 from trawlhouse.store import Store, Transaction
 from trawlhouse.store.scratch import materialize
-from trawlhouse.streaming.sink import commit_batches, extend, stored_so_far
+from trawlhouse.streaming.sink import (
+    BUCKETS_PER_YEAR,
+    PARTS_PER_YEAR,
+    commit_batches,
+    extend,
+    part_number,
+    stored_so_far,
+)
 
 TRIP_GAP_HOURS = 48
 
@@ -49,59 +56,57 @@ def track_facets(
     return commit_batches(totals, store, "track_facets", publish, interval, output_mode="complete")
 
 
-def match_catches(stations: DataFrame, catches: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def match_catches(
+    stations: DataFrame, catches: DataFrame, store: Store, interval: str | None = None, salts: int = 4
+) -> StreamingQuery:
     """Append every pair of a station and one of its catch samples to ``station_catches`` once.
 
-    Either may come any time after the other, so all rows seen are kept in ``seen_stations`` and
-    ``seen_catches``. A pair is written by the batch that brings the later of its two rows.
+    Either may come any time after the other, so Spark keeps both in its keyed state without a watermark, and a
+    row costs one look-up there. A station's samples are spread over ``salts`` keys in case it has very many;
+    that number must stay the same across restarts.
     """
-    arrivals = stack(
-        [
-            with_timestamps(stations).selectExpr("true AS is_station", *STATION_KEY, *_STATION_VALUES),
-            catches.selectExpr("false AS is_station", *CATCH_KEY, *_CATCH_VALUES),
-        ]
+    hauls = with_timestamps(stations).select(
+        *STATION_KEY, *_STATION_VALUES, F.explode(F.lit(list(range(salts)))).alias("salt")
     )
+    samples = catches.select(*CATCH_KEY, *_CATCH_VALUES)
+    samples = samples.withColumn("salt", F.pmod(F.hash(*samples.columns), F.lit(salts)))
+    pairs = join_on(samples, hauls, [*STATION_KEY, "salt"]).select(*CATCH_KEY, *_STATION_VALUES, *_CATCH_VALUES)
 
-    def match(change: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch, "arrivals", partition_by="is_station")
-        years = years_in(batch, "startyear")
-        new_stations = batch.where("is_station").select(*STATION_KEY, *_STATION_VALUES)
-        new_catches = batch.where("NOT is_station").select(*CATCH_KEY, *_CATCH_VALUES)
-        old_stations = stored_so_far(change, "seen_stations", new_stations, years)
-        old_catches = stored_so_far(change, "seen_catches", new_catches, years)
-        pairs = stack(
-            [
-                join_on(new_catches, stack([old_stations, new_stations]), STATION_KEY),
-                join_on(old_catches, new_stations, STATION_KEY),
-            ]
-        )
-        extend(change, "station_catches", pairs.select(*CATCH_KEY, *_STATION_VALUES, *_CATCH_VALUES), "startyear")
-        extend(change, "seen_stations", new_stations, "startyear")
-        extend(change, "seen_catches", new_catches, "startyear")
+    def append(change: Transaction, batch: DataFrame) -> None:
+        extend(change, "station_catches", batch, "startyear")
 
-    return commit_batches(arrivals, store, "match_catches", match, interval)
+    return commit_batches(pairs, store, "match_catches", append, interval)
 
 
-def track_trips(stations: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def track_trips(
+    stations: DataFrame, store: Store, interval: str | None = None, buckets: int = BUCKETS_PER_YEAR
+) -> StreamingQuery:
     """Keep each vessel's periods of sampling without a pause of over 48 hours in ``vessel_trips``.
 
-    A late station can join two trips into one. ``trip_events`` remembers which stations were counted.
+    Spark's keyed state remembers which stations were counted. A late one can join two trips into one. Trips
+    are stored by the year of their end and by vessel in ``buckets``, and a batch rewrites only the parts
+    that hold a trip within reach of its own stations.
     """
     events = with_timestamps(stations).where("platform IS NOT NULL AND stationstartdate IS NOT NULL")
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        counted = stored_so_far(change, "trip_events", batch, years_in(batch, "startyear"))
-        fresh = materialize(join_on(batch.distinct(), counted, batch.columns, "anti"), "events")
-        spans = _spans(fresh).withColumn("end_year", utc_year("trip_end"))
-        new_years = years_in(spans, "end_year")
-        # A trip that ended before the year preceding the batch's earliest one cannot be continued by it.
-        open_years = {year for year in change.base.years("vessel_trips") if year >= min(new_years, default=inf) - 1}
-        trips = merge_trips(stack([stored_so_far(change, "vessel_trips", spans, open_years), spans]))
-        trips = trips.withColumn("end_year", utc_year("trip_end"))
-        change.replace_years("vessel_trips", trips, open_years | new_years, "end_year")
-        extend(change, "trip_events", fresh, "startyear")
-
-    return commit_batches(events.select(*STATION_KEY, "stationstartdate"), store, "track_trips", merge, interval)
+        def part_at(moment: str) -> Column:
+            return part_number(change, "vessel_trips", utc_year(moment), ["platform"], buckets).alias("part")
+
+        spans = materialize(_spans(batch), "spans")
+        # A trip within reach ends at most 48 hours before a new span, but may end any time after it.
+        reach = f"timestamp_seconds(unix_seconds(trip_start) - {TRIP_GAP_HOURS * 3600})"
+        earliest = years_in(spans.select(part_at(reach)), "part")
+        first = {part % PARTS_PER_YEAR: part for part in sorted(earliest, reverse=True)}
+        parts = {part for part in change.base.years("vessel_trips") if part >= first.get(part % PARTS_PER_YEAR, inf)}
+        before = stored_so_far(change, "vessel_trips", spans, parts).select(spans.columns)
+        trips = materialize(merge_trips(stack([before, spans])).select("*", part_at("trip_end")), "trips")
+        differing = tally(spans.columns, old=before, new=trips).where("old != new")
+        changed = years_in(differing.select(part_at("trip_end")), "part")
+        change.replace_years("vessel_trips", in_years(trips, "part", changed), changed, "part")
+
+    distinct_events = events.select(*STATION_KEY, "stationstartdate").dropDuplicates()
+    return commit_batches(distinct_events, store, "track_trips", merge, interval)
 
 
 def _spans(events: DataFrame) -> DataFrame:
