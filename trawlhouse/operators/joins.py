@@ -77,15 +77,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_on(rows, materialize(rows.groupBy(*keys).agg(*totals), "totals"), keys)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose ``column`` may be among ``ids``, and those whose surely is not.
+
+    Only the ids' hash buckets are broadcast, whose number is fixed. The more ids, the more rows may match.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(_ID_BUCKETS))
+    taken = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
+    return rows.join(taken, bucket == F.col("_bucket"), "semi"), rows.join(taken, bucket == F.col("_bucket"), "anti")
+
+
 def distinct_by_id(rows: DataFrame, column: str) -> DataFrame:
     """Drop the copies among wide rows of which few repeat, and which are equal if their ids are.
 
-    Repeated ids are found from that column alone. Their hash buckets, whose number is fixed, are broadcast,
-    and only the rows in those buckets are shuffled.
+    Repeated ids are found from that column alone, and hardly any rows but theirs are shuffled.
     """
-    bucket = F.pmod(F.xxhash64(column), F.lit(_ID_BUCKETS))
-    repeated = rows.groupBy(column).count().where("count > 1").select(bucket.alias("_bucket")).distinct()
-    single, suspect = (rows.join(F.broadcast(repeated), bucket == F.col("_bucket"), how) for how in ("anti", "semi"))
+    suspect, single = split_by_ids(rows, rows.groupBy(column).count().where("count > 1"), column)
     return single.union(suspect.distinct())
 
 
