@@ -84,7 +84,8 @@ def test_a_damaged_archive_fails(spark, tmp_path, fault):
 
 def test_histories_are_in_global_order_even_if_one_url_spans_many_ranges(spark, tmp_path):
     draw = random.Random(1)
-    urls = [None, *(f"http://site{index % 7}.example.com/{index}" for index in range(40)), *["http://www.busy.org/"] * 40]
+    urls = [None, *(f"http://site{index % 7}.example.com/{index}" for index in range(40))]
+    urls += ["http://www.busy.org/"] * 40
     rows = [(page_id, draw.choice(urls), "page", utc(2026, 1, draw.randint(1, 9))) for page_id in range(600)]
     with many_partitions():
         archive(tmp_path, rows)

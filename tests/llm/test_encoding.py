@@ -24,7 +24,8 @@ from trawlhouse.llm.queries import token_round_trip
 from trawlhouse.llm.vocabulary import Codec, Vocabulary
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [*" \n\t\r\x1c\x85\xa0 'sld.,!019aAzéÉİıßẞǅΣςЖя字😀́<|>", "'ll", "<|endoftext|>", "the", "  ", "ing"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0 'sld.,!019aAzéÉİıßẞǅΣςЖя字😀́<|>"]
+TRICKY += ["'ll", "<|endoftext|>", "the", "  ", "ing"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 
@@ -47,7 +48,8 @@ def test_batches_encode_and_decode_as_in_the_library(tokenizers, texts):
 def test_every_latin_and_cyrillic_character_encodes_as_in_the_library(tokenizers):
     codec, library = tokenizers
     texts = [f"{sign} a{sign}b {sign}{sign}. 1{sign}" for sign in map(chr, range(0x530))] + ["a" * 64, "ab" * 500]
-    assert [as_ids(ids) for ids in codec.encode(pa.array(texts)).to_pylist()] == [library_ids(library, t) for t in texts]
+    encoded = codec.encode(pa.array(texts)).to_pylist()
+    assert [as_ids(ids) for ids in encoded] == [library_ids(library, text) for text in texts]
 
 
 @settings(max_examples=300, deadline=None)

@@ -90,7 +90,8 @@ def test_word_scores_count_frequent_and_rare_words_alike():
     with many_partitions():
         scores = word_frequency_scores(documents(rows), F.col("doc_id") % 4 != 2, frequent_keys=40)
     expected = word_scores(rows, lambda doc_id: doc_id is not None and doc_id % 4 != 2)
-    assert Counter(rows_of(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "round(score, 4)")) == Counter(expected)
+    found = rows_of(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "round(score, 4)")
+    assert Counter(found) == Counter(expected)
 
 
 def test_no_documents_give_no_scores():
@@ -103,5 +104,6 @@ def test_the_report_holds_a_seventh_out(spark):
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 7 == 2}
     expected = word_scores([(doc["doc_id"], doc["text"]) for doc in docs], lambda doc_id: doc_id not in held_out)
     report = language_model_scores(spark, data_folder()).collect()
-    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in report) == sorted(expected)
+    found = [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 4)) for row in report]
+    assert sorted(found) == sorted(expected)
     assert {row.doc_id for row in report if row.held_out} == held_out and all(row.score < 0 for row in report)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -29,7 +30,8 @@ def test_suffixes_are_sorted_with_their_common_lengths_and_intervals():
     places, order, before, common = zip(*rows_of(array, "place", "at", "before", "common"))
     assert places == tuple(range(len(rows))) and before == (None, *order[:-1])
     assert [suffixes[at] for at in order] == sorted(suffixes.values())
-    assert list(common) == [len(os.path.commonprefix([suffixes[a], suffixes.get(b, ())])) for a, b in zip(order, before)]
+    prefixes = [os.path.commonprefix([suffixes[a], suffixes.get(b, ())]) for a, b in zip(order, before)]
+    assert common == tuple(map(len, prefixes))
     for depth in (1, 5):
         expected, found = defaultdict(list), defaultdict(list)
         for at, suffix in suffixes.items():
@@ -41,7 +43,7 @@ def test_suffixes_are_sorted_with_their_common_lengths_and_intervals():
 
 def brute_force(texts: list[str], min_lines: int, long_line: int) -> list[tuple]:
     split = [text.split("\n") for text in texts]
-    runs = [(doc, a, b) for doc, lines in enumerate(split) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+    runs = [(doc, a, b) for doc, lines in enumerate(split) for a, b in combinations(range(len(lines) + 1), 2)]
     runs = [(doc, a, b) for doc, a, b in runs if b - a >= min_lines or b - a == 1 and len(split[doc][a]) >= long_line]
     seen, removed = set(), defaultdict(set)
     for doc, start, stop in runs:
@@ -58,9 +60,8 @@ def brute_force(texts: list[str], min_lines: int, long_line: int) -> list[tuple]
 def test_later_copies_of_runs_are_deleted_as_by_brute_force(min_lines):
     draw = random.Random(min_lines)
     lines = ["hot", "a", "b", "c", "a long line", "another long one"]
-    texts = [
-        "\n".join(draw.choices([*lines, f"own {doc}"], [9, 3, 3, 3, 1, 1, 3], k=draw.randint(1, 8))) for doc in range(80)
-    ]
+    weights = [9, 3, 3, 3, 1, 1, 3]
+    texts = ["\n".join(draw.choices([*lines, f"own {doc}"], weights, k=draw.randint(1, 8))) for doc in range(80)]
     with many_partitions():
         cleaned = remove_repeated_lines(documents(list(enumerate(texts))), min_lines, long_line=10)
         assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(texts, min_lines, 10)
@@ -79,7 +80,7 @@ def test_maximal_runs_blank_lines_and_odd_rows():
     expected = [rows[0], (2, "\n\nstart\n\nend\n"), (3, "two\nown"), (None, ""), (4, "x"), *odd_rows()]
     assert Counter((row.doc_id, row.text) for row in found) == Counter(expected)
     runs = {row.doc_id: [tuple(run) for run in row.repeated_runs] for row in found}
-    assert [runs[doc_id] for doc_id in (1, 2, 3, 4, 9005)] == [[(0, 3), (3, 1)], [(2, 3)], [(2, 1)], [(0, 3), (1, 3)], []]
+    assert [runs[doc] for doc in (1, 2, 3, 4, 9005)] == [[(0, 3), (3, 1)], [(2, 3)], [(2, 1)], [(0, 3), (1, 3)], []]
     assert {row.variant for row in found} == {"extra"}
 
 

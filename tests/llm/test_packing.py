@@ -73,7 +73,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_order(spark):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two():
     pieces = [(0, 2, [9]), (0, 0, [7, 8]), (1, 0, [1, 2, 3, 4])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes(), 1.0) for sequence, offset, ids in pieces]
-    sequences = assemble_sequences(frame("sequence_id long, offset long, length long, ids binary, cost double", *rows), 6)
+    schema = "sequence_id long, offset long, length long, ids binary, cost double"
+    sequences = assemble_sequences(frame(schema, *rows), capacity=6)
     found = [(as_ids(ids), lengths) for _, ids, lengths, _ in rows_of(sequences)]
     assert found == [([7, 8, 9, 0, 0, 0], (2, 1)), ([1, 2, 3, 4], (4,))]
 

@@ -22,7 +22,7 @@ def with_metadata(rows: list[tuple]) -> list[tuple]:
 def test_what_is_packed_is_clean_unique_and_free_of_secrets(spark, tmp_path):
     expected = {index: prose(index, 40 + 9 * index) for index in range(60)}
     rows = list(expected.items())
-    rows += [(100 + index, " ".join(f"{word.upper()}###" for word in prose(100 + index, 90).split())) for index in range(9)]
+    rows += [(index, prose(index, 90).upper().replace(" ", "### ")) for index in range(100, 109)]
     rows += [(200, expected[5]), (201, f"{expected[50]} More."), (202, f"{prose(202, 80)}\n{expected[7]}"), (203, None)]
     rows += [(204, f'{prose(204, 80)} token = "made-up-value"')] * 2
     expected |= {202: prose(202, 80), 204: f'{prose(204, 80)} token = "[SECRET]"'}
@@ -38,7 +38,8 @@ def test_what_is_packed_is_clean_unique_and_free_of_secrets(spark, tmp_path):
     ("name", "rows_lost"), [("quality_classifier", 3), ("line_dedup", 1), ("jaccard_join", 5), ("secret_scan", 0)]
 )
 def test_stages_take_odd_rows_and_return_the_columns_of_documents(spark, name, rows_lost):
-    rows = [*odd_rows(3000), (1, prose(1, 90)), (2, prose(1, 90)), (3, f"secret=made-up-value {prose(3, 90)}\n{prose(1, 90)}")]
+    rows = [*odd_rows(3000), (1, prose(1, 90)), (2, prose(1, 90))]
+    rows += [(3, f"secret=made-up-value {prose(3, 90)}\n{prose(1, 90)}")]
     docs = frame(SCHEMA, *with_metadata(rows))
     result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), "")
     kept = result.collect()

@@ -23,7 +23,8 @@ from trawlhouse.llm.trigrams import Query, trigram_postings, trigram_query
 
 HEX = "0123456789abcdef" * 2
 PLAIN_RULES = [RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 16), Rule("hex", "[0-9a-f]+", 0, 32), *RULES[3:]]
-OTHER_PATTERNS = ["abc(de|fg)+h", "x?yz{2,3}w", "(foo|ba)r.*end", "[Kk]ey[0-3]=(?!no)\\w+", "(abc)*d", "né(ab|cd)ef", "[^a]bcd"]
+OTHER_PATTERNS = ["abc(de|fg)+h", "x?yz{2,3}w", "(foo|ba)r.*end", "[Kk]ey[0-3]=(?!no)\\w+"]
+OTHER_PATTERNS += ["(abc)*d", "né(ab|cd)ef", "[^a]bcd"]
 
 
 def holds(query: Query | str | None, text: str) -> bool:
@@ -67,7 +68,8 @@ def test_the_index_has_every_trigram_of_long_and_short_texts():
 
 def test_secrets_are_those_of_a_full_scan_and_no_python_runs():
     draw = random.Random(1)
-    bits = ["token", "PassWd", "api_key", "APIKEY", "=", ": ", " ", '"', "\n", "😀", "İ", "AKIA", "Z9" * 6, HEX, "ab1", "-"]
+    bits = ["token", "PassWd", "api_key", "APIKEY", "=", ": ", " ", '"', "\n", "😀", "İ"]
+    bits += ["AKIA", "Z9" * 6, HEX, "ab1", "-"]
     rows = [(index, "".join(draw.choices(bits, k=25))) for index in range(400)]
     rows += [
         (500, "token=token = abcdefghij"),
@@ -87,7 +89,8 @@ def test_secrets_are_those_of_a_full_scan_and_no_python_runs():
 
 
 def test_overlapping_secrets_get_one_placeholder_and_other_texts_stay():
-    rows = [(1, f'😀 token = "{HEX}" é AKIA{"Z" * 16}'), (2, f"token=x{HEX}-{HEX}y."), (3, "a token of é"), (4, None)]
+    rows = [(1, f'😀 token = "{HEX}" é AKIA{"Z" * 16}'), (2, f"token=x{HEX}-{HEX}y.")]
+    rows += [(3, "a token of é"), (4, None)]
     redacted = find_secrets(documents(rows)).select("doc_id", redacted_text("#"))
     assert rows_of(redacted) == [(1, '😀 token = "#" é #'), (2, "token=#"), (3, "a token of é"), (4, None)]
 

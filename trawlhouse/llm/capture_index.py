@@ -26,7 +26,7 @@ RUN_CAPTURES = 50_000
 
 _ORDER = ("url_key", "captured_at", "tie", "file", "offset")
 _RUN_SCHEMA = f"{RECORD_SCHEMA}, url_key string, tie long, run long, rank long"
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(:\d+)?(/[^?]*)?(?:\?(.*))?", re.DOTALL)
+_URL = re.compile(r"(?s)(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(:\d+)?(/[^?]*)?(?:\?(.*))?")
 _EXHAUSTED = (True,)
 
 

@@ -137,14 +137,13 @@ class Codec:
 
 
 def _has_word_ends(steps: dict) -> bool:
-    model = steps["model"]
+    model, added = steps["model"], steps["added_tokens"]
     return (
         (steps["normalizer"] or {}).get("normalizers") == _WORD_END_NORMALIZERS
         and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_END_SPLITTERS
         and bool(model.get("end_of_word_suffix"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and not any(added["normalized"] or re.search(rf"\s|{_PLAIN_WORD}", added["content"])
-                    for added in steps["added_tokens"])
+        and not any(token["normalized"] or re.search(rf"\s|{_PLAIN_WORD}", token["content"]) for token in added)
     )
 
 
