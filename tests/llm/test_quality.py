@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import data_folder, rows_of
-from trawlhouse.llm.quality import classify_quality, fit_label_model, fit_quality_model
+from trawlhouse.llm.quality import LABELLERS, classify_quality, fit_label_model, fit_quality_model
 from trawlhouse.llm.text_profile import Profile
 
 
@@ -26,11 +26,29 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.mean((model.posterior(votes) > 0.5) == good[:, 0]) > np.mean((votes.sum(axis=1) >= 0) == good[:, 0])
 
 
+@pytest.mark.parametrize("shares", [(300, 10, 10), (10, 300, 10), (10, 10, 300), (100, 100, 100)])
+def test_a_common_kind_of_junk_does_not_hide_the_others(shares):
+    # Made-up junk: a phrase over and over, a trail of symbols, and a menu.
+    spoilers = [
+        lambda text: text + " Buy now." * 200,
+        lambda text: text.replace(" ", "%%% "),
+        lambda text: " | ".join(word for word in text.split() if len(word) > 3),
+    ]
+    texts = [prose(seed, 100) for seed in range(1000)]
+    texts += [spoil(prose(seed, 100)) for spoil, count in zip(spoilers, shares) for seed in range(count)]
+    measures = Profile(pa.array(texts)).measures()
+    votes = np.column_stack([labeller.votes(measures) for labeller in LABELLERS])
+    good = fit_label_model(*np.unique(votes, axis=0, return_counts=True)).posterior(votes) > 0.5
+    assert good[:1000].all() and not good[1000:].any()
+
+
 def test_measures_of_a_text_do_not_depend_on_its_neighbours():
     measures = Profile(pa.array(["a b a b", "", "a b a b b SÅ 1# end.", "end. a"])).measures()
     assert {name: values[2] * (1 if name == "words" else 8) for name, values in measures.items()} == {
         "words": 8,
         "word_length": 13,
+        "signs": 1.25,
+        "only_letters": 6,
         "with_letters": 7,
         "with_symbols": 1,
         "upper_case": 1,

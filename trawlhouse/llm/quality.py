@@ -25,7 +25,7 @@ from trawlhouse.operators.partitioning import one_task_per_core
 SAMPLE_SIZE = 20_000
 BUCKETS = 2**16
 
-_MOST_LABELLERS = 12
+_MOST_LABELLERS = 14
 _IMAGINED_VOTES = 4
 
 _SHARD_TEXTS = 2500
@@ -57,6 +57,8 @@ class Labeller:
 # What running prose looks like in languages that put spaces between words.
 LABELLERS = (
     Labeller("word_length", good=(3, 8), bearable=(2.5, 10), min_words=20),
+    Labeller("signs", good=(0, 0.1), bearable=(0, 0.2), min_words=12),
+    Labeller("only_letters", good=(0.65, 1), bearable=(0.5, 1), min_words=20),
     Labeller("with_letters", good=(0.9, 1), bearable=(0.7, 1), min_words=20),
     Labeller("with_symbols", good=(0, 0.08), bearable=(0, 0.25), min_words=12),
     Labeller("upper_case", good=(0, 0.1), bearable=(0, 0.4), min_words=12),

@@ -36,14 +36,17 @@ class Profile:
         self._distance, self._commonest = self._repetition()
 
     def measures(self) -> dict[str, np.ndarray]:
-        """Per text, its number of ``words``, their mean ``word_length``, and the shares of words that are ...
+        """Per text, its number of ``words``, their mean ``word_length`` and their mean share of ``signs``.
 
-        ``with_letters``, ``with_symbols``, ``upper_case``, ``function_words`` (up to three letters and nothing
-        else), ``sentence_ends``, a ``stutter`` of the word before, the ``commonest_word``, ``recently_used``,
-        or the second of ``echoed_pairs``: two words that also stood together a little earlier.
+        The others are the shares of words that are ``only_letters``, ``with_letters``, ``with_symbols``,
+        ``upper_case``, ``function_words`` (up to three letters and nothing else), ``sentence_ends``, a ``stutter``
+        of the word before, the ``commonest_word``, ``recently_used``, or the second of ``echoed_pairs``: two
+        words that also stood together a little earlier.
         """
         traits = {
             "word_length": self._length,
+            "signs": self._signs / self._length,
+            "only_letters": self._signs == 0,
             "with_letters": self._signs < self._length,
             "with_symbols": self._symbolic,
             "upper_case": self._upper,
