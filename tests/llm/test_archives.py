@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import data_folder, frame, many_partitions, rows_of, utc
+from trawlhouse.llm.__main__ import main
 from trawlhouse.llm.capture_index import index_captures, merge_sorted, url_key
-from trawlhouse.llm.queries import archived_captures
 from trawlhouse.llm.warc import read_archives, write_archives
 
 
@@ -102,8 +102,9 @@ def test_no_pages_give_no_files_and_an_empty_index(spark, tmp_path):
     assert index_captures(spark, str(tmp_path)).collect() == []
 
 
-def test_the_report_accounts_for_every_page(spark):
+def test_the_report_accounts_for_every_page(spark, tmp_path):
     pages = pq.read_table(f"{data_folder()}/pages.parquet").to_pylist()
     expected = [(p["page_id"], len(p["html"].encode()), hashlib.sha1(p["html"].encode()).hexdigest()) for p in pages]
-    report = archived_captures(spark, data_folder())
+    main(["archived_captures", data_folder(), str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report, "page_id", "payload_bytes", "payload_digest") == sorted(expected)

@@ -47,7 +47,7 @@ def index_captures(spark: SparkSession, folder: str, run_captures: int = RUN_CAP
         (F.sum("captures").over(in_order) - F.col("captures")).alias("before"),
         F.lag(F.struct("last.url_key", "history")).over(in_order).alias("open"),
     )
-    return merged.join(F.broadcast(carried), "range").select(
+    return merged.join(materialize(carried, "range-ends"), "range").select(
         *[name for name in StructType.fromDDL(RECORD_SCHEMA).names if name != "payload"],
         "url_key",
         F.expr("before + rank AS position"),
