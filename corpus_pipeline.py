@@ -7,6 +7,8 @@ Every stage takes the documents that the one before kept. All but the last retur
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from trawlhouse.llm.packing import pack_documents
 from trawlhouse.llm.quality import classify_quality
 from trawlhouse.llm.secret_scan import find_secrets, redacted_text
 from trawlhouse.llm.vocabulary import Vocabulary
+from trawlhouse.session import start_session
 from trawlhouse.store.scratch import keeps_only_its_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -73,3 +76,15 @@ def _apply_stages(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("folder", help="folder of documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
