@@ -9,14 +9,16 @@ their whole sets of n-grams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlhouse.llm.batches import (
@@ -32,7 +34,7 @@ from trawlhouse.llm.batches import (
     whole_text,
 )
 from trawlhouse.llm.links import compare_blocks, smallest_connected, with_block
-from trawlhouse.operators.joins import stack
+from trawlhouse.operators.joins import split_by_ids, stack
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
 _DIGIT = np.dtype(np.uint16)
@@ -42,6 +44,9 @@ _BLOCK_SHINGLES = 250_000
 _MATRIX_CELLS = 4_000_000
 _CACHED_SHINGLES = 65_536
 
+# The share of the allowed misses that is spent on setting documents aside for having too few short matches.
+_PRUNING_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -61,7 +66,13 @@ class Forest:
         return (1 - self.threshold**depth) ** self.trees
 
     def suffices(self, depth: int, partners: int | Column) -> bool | Column:
-        return partners * self.miss(depth) <= 1 - self.recall
+        return partners * self.miss(depth) <= (1 - self.recall) * (1 - _PRUNING_SHARE)
+
+    def fewest_matches(self, depth: int) -> int:
+        """In how many trees, at least, a document with a link all but surely has a match of this depth."""
+        hit, trees = self.threshold**depth, self.trees
+        chances = (math.comb(trees, hits) * hit**hits * (1 - hit) ** (trees - hits) for hits in range(trees))
+        return sum(so_few <= (1 - self.recall) * _PRUNING_SHARE for so_few in accumulate(chances))
 
     def depth_for(self, partners: int) -> int:
         return max((depth for depth in range(1, _DEEPEST + 1) if self.suffices(depth, partners)), default=1)
@@ -85,14 +96,14 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: i
     originals = documents.groupBy("digest", "shingles").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     originals = materialize(originals, "originals")
 
-    labels = signed.withColumnRenamed("doc_id", "node").join(originals, ["node", "digest"], "semi")
+    labels = signed.withColumnRenamed("doc_id", "node").join(originals.hint("merge"), ["node", "digest"], "semi")
     meetings = _meetings(labels.select("node", F.explode("labels").alias("label")), forest, originals.count())
     homes = meetings.groupBy("node").agg(F.min("lowest").alias("home"))
     share = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_texts))
     blocks = with_block(materialize(homes.join(originals, "node"), "homes"), ["home"], share)
     present = materialize(meetings.join(blocks, "node").select("prefix", "block").distinct(), "prefix-blocks")
     tiles = present.toDF("prefix", "first").join(present.toDF("prefix", "second"), "prefix").where("first <= second")
-    items = texts.selectExpr("doc_id AS node", "digest", "text AS item")
+    items, _ = split_by_ids(texts.selectExpr("doc_id AS node", "digest", "text AS item"), blocks, "node")
     links = compare_blocks(items, blocks, tiles, partial(_linked, forest=forest))
 
     found = links.groupBy("node").agg(F.sum("links").alias("links")).join(smallest_connected(links), "node")
@@ -115,11 +126,17 @@ def _digest() -> Column:
 
 
 def _meetings(labels: DataFrame, forest: Forest, documents: int) -> DataFrame:
-    """Each ``node`` under each ``prefix`` at which it meets another, with the ``lowest`` node there."""
+    """Each ``node`` under each ``prefix`` at which it meets another, with the ``lowest`` node there.
+
+    A passage that very many documents share can fill a whole label by chance, and would gather a crowd of
+    unrelated documents. Unlike a link, it gives few short matches in the other trees, which rules those out.
+    """
     deepest, shallowest = forest.depth_for(1), forest.depth_for(max(documents, 1))
     tries = labels.repartitionByRange("label", "node").sortWithinPartitions("label")
     descend = partial(_descend, shallowest=shallowest)
-    climbing = materialize(tries.mapInArrow(descend, "node long, label binary, matched long"), "forest")
+    matches = tries.mapInArrow(descend, "node long, label binary, matched long")
+    enough = F.count("*").over(Window.partitionBy("node")) >= forest.fewest_matches(shallowest)
+    climbing = materialize(matches.withColumn("enough", enough).where("enough").drop("enough"), "forest")
     levels = []
     for depth in range(deepest, shallowest - 1, -1):
         prefix = F.xxhash64(F.substring("label", 1, (depth + 1) * _DIGIT.itemsize)).alias("prefix")
@@ -128,7 +145,7 @@ def _meetings(labels: DataFrame, forest: Forest, documents: int) -> DataFrame:
             crowded = levels[-1].where(~forest.suffices(depth + 1, F.col("others")))
             if crowded.isEmpty():
                 break
-            arrivals = arrivals.join(crowded.select("node").distinct(), "node")
+            arrivals = arrivals.join(crowded, "node", "semi")
         crowds = arrivals.groupBy("prefix").agg((F.count("*") - 1).alias("others"), F.min("node").alias("lowest"))
         crowds = materialize(crowds.where("others > 0"), "crowds")
         levels.append(materialize(arrivals.join(crowds, "prefix"), "meetings"))
