@@ -122,7 +122,7 @@ def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
         if (last := _last_distinct_age(fit.mean, fit.spread, members.sum(axis=0))) < ages - 1:
             break
         ages *= 2
-    if last == 0 or not _beats_one_group(lengths, members.sum(axis=0) @ densities / members.sum()):
+    if last == 0 or not _beats_one_group(lengths, members.sum(axis=0) @ densities / members.sum(), last):
         return _one_group(histogram, lengths)
     rows = []
     for year, fish, of_age in zip(lengths.years, lengths.yearly.sum(axis=1), members):
@@ -133,11 +133,13 @@ def _fit_species(histogram: pd.DataFrame) -> pd.DataFrame:
     return _report(histogram, rows, "fitted" if settled and fit.settled else "unsettled")
 
 
-def _beats_one_group(lengths: _Lengths, mixture: np.ndarray) -> bool:
-    """Akaike's criterion: the mixture must gain a unit of log-likelihood for each parameter of its curve."""
-    _, mean, spread = _moments(lengths.counts, lengths.centres, lengths.narrowest)
+def _beats_one_group(lengths: _Lengths, mixture: np.ndarray, free_shares: int) -> bool:
+    """Whether the mixture gains more log-likelihood than Akaike's criterion for small samples charges for it."""
+    fish, mean, spread = _moments(lengths.counts, lengths.centres, lengths.narrowest)
     single = lengths.densities(np.array(mean), np.array(spread))
-    return np.log((mixture + lengths.stray) / (single + lengths.stray)) @ lengths.counts > len(_Curves._fields)
+    gain = np.log((mixture + lengths.stray) / (single + lengths.stray)) @ lengths.counts
+    added = len(_Curves._fields) + free_shares - 2
+    return fish > added + 1 and gain > added * fish / (fish - added - 1)
 
 
 def _one_group(histogram: pd.DataFrame, lengths: _Lengths) -> pd.DataFrame:
