@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.llm.batches import DOCUMENT_KEY, bytes_of, keyed_texts, map_slices, scramble, slices
 from trawlhouse.llm.vocabulary import ID, Vocabulary
-from trawlhouse.operators.joins import join_on
+from trawlhouse.operators.joins import join_on, split_by_ids
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
 CHUNK_BYTES = 512
@@ -31,19 +31,27 @@ _HASH_WINDOW = 32
 _FIRST_REACH = 2
 
 # White space that follows a visible character. No tokenizer's splitting looks back across such a place.
-_WORD_END = re.compile(r"[ \n](?<=\S.)")
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, its ``ids``, and the ``reused_bytes`` that it did not encode itself.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other, and
-    the ids do not depend on ``chunk_bytes``, the mean size of a chunk.
+    the ids do not depend on ``chunk_bytes``, the mean size of a chunk. ``round_trip`` also adds what
+    ``decode_documents`` would, without a second Python worker for every task.
     """
     texts = keyed_texts(docs)
-    joined = join_on(_compressed(texts), _reusable_chunks(texts, vocabulary, chunk_bytes), DOCUMENT_KEY, "left")
-    assemble = partial(_assemble, vocabulary=vocabulary)
-    return map_slices(joined, assemble, "doc_id long, ids binary, reused_bytes long", "size")
+    joined = _with_chunks(texts, _reusable_chunks(texts, vocabulary, chunk_bytes), "left")
+
+    def encode(part: pa.RecordBatch) -> dict:
+        encoded = _assemble(part, vocabulary)
+        return encoded | {"decoded": vocabulary.codec().decode(encoded["ids"])} if round_trip else encoded
+
+    schema = "doc_id long, ids binary, reused_bytes long"
+    return map_slices(joined, encode, f"{schema}, decoded string" if round_trip else schema, "size")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -69,7 +77,7 @@ def _reusable_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int)
         .select("chunk", "first.*")
     )
     wanted = materialize(firsts.groupBy(*DOCUMENT_KEY).agg(_chunk_list("chunk")), "shared-chunks")
-    sources = join_on(_compressed(texts), wanted, DOCUMENT_KEY)
+    sources = _with_chunks(split_by_ids(texts, wanted, "doc_id")[0], wanted, "inner")
     encoded = map_slices(sources, partial(_encode_chunks, vocabulary=vocabulary), "chunk binary, ids binary", "size")
     known = materialize(encoded.distinct(), "chunk-ids")
     return chunks.join(known, "chunk").groupBy(*DOCUMENT_KEY).agg(_chunk_list("ids"))
@@ -79,15 +87,20 @@ def _chunk_list(value: str) -> Column:
     return F.sort_array(F.collect_set(F.struct("start", "stop", value))).alias("chunks")
 
 
-def _compressed(texts: DataFrame) -> DataFrame:
-    """Texts in a form that crosses a shuffle in about two thirds of the bytes of Spark's own codec."""
+def _with_chunks(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join texts to their lists of chunks, ``packed`` into about two thirds of the bytes of Spark's own codec.
+
+    The lists grow with the corpus, so the join always shuffles. That also keeps packing and encoding in
+    different tasks, each of which then needs one Python worker instead of two.
+    """
 
     def compress(part: pa.RecordBatch) -> dict:
         raw = part["text"].cast(pa.binary()).to_pylist()
         packed = list(map(zstandard.ZstdCompressor(level=1).compress, raw))
         return {"doc_id": part["doc_id"], "variant": part["variant"], "size": list(map(len, raw)), "packed": packed}
 
-    return map_slices(texts, compress, "doc_id long, variant long, size long, packed binary")
+    packed = map_slices(texts, compress, "doc_id long, variant long, size long, packed binary")
+    return join_on(packed, lists.hint("merge"), DOCUMENT_KEY, how)
 
 
 def _unpacked(part: pa.RecordBatch) -> Iterator[tuple[bytes, list[dict]]]:
@@ -145,7 +158,7 @@ def _assemble(documents: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
     def encode(text: str) -> bytes:
         return known[text] if text in known else codec.encode_one(text)
 
-    ids = [join_encodings(parts, encode) for parts in texts]
+    ids = pa.array([join_encodings(parts, encode) for parts in texts], pa.binary())
     return {"doc_id": documents["doc_id"], "ids": ids, "reused_bytes": reused}
 
 

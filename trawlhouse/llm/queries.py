@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trawlhouse.llm.batches import DOCUMENT_KEY
 from trawlhouse.llm.capture_index import index_captures
 from trawlhouse.llm.embeddings import similar_vectors
-from trawlhouse.llm.encoding import decode_documents, encode_documents
+from trawlhouse.llm.encoding import encode_documents
 from trawlhouse.llm.jaccard import similar_documents
 from trawlhouse.llm.language_model import context_tree_scores, word_frequency_scores
 from trawlhouse.llm.line_dedup import remove_repeated_lines
@@ -45,8 +45,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = Vocabulary.load(spark, tokenizer_file)
-    decoded = decode_documents(encode_documents(_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return encode_documents(_table(spark, folder, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.expr(f"length(ids) div {ID.itemsize} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
