@@ -128,6 +128,11 @@ class Words:
         return np.diff(self.offsets)
 
 
+def split_at_any_space(texts: pa.Array) -> pa.Array:
+    """Split at Unicode white space. Arrow misreads white space at the very end of its buffer, so that is cut first."""
+    return pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
+
+
 def split_words(texts: pa.Array, split: Callable = pc.ascii_split_whitespace) -> tuple[pa.Array, np.ndarray]:
     """What stands between white space in all texts, and the offsets of each text's words."""
     lists = split(texts)

@@ -31,6 +31,7 @@ from trawlhouse.llm.batches import (
     offsets_of,
     owners_of,
     scramble,
+    split_at_any_space,
     whole_text,
 )
 from trawlhouse.llm.links import compare_blocks, smallest_connected, with_block
@@ -167,7 +168,7 @@ def _descend(sorted_labels: Iterator[pa.RecordBatch], shallowest: int) -> Iterat
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all texts' n-grams, repeats included, and how many each text has: at least one."""
-    words = Words.of(pc.utf8_lower(texts), pc.utf8_split_whitespace)
+    words = Words.of(pc.utf8_lower(texts), split_at_any_space)
     gaps = np.repeat(words.offsets[1:], np.maximum(length - words.counts, 0))
     padded = np.insert(hashes_of(words.distinct.to_numpy(zero_copy_only=False))[words.codes], gaps, 0)
     hashes = padded[: len(padded) - length + 1].copy()
