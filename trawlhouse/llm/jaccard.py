@@ -3,8 +3,8 @@
 Each tree of the forest labels a document with a string of minimum hashes, and is a trie of these labels kept
 as a sorted table (Bawa, Condie and Ganesan, "LSH forest", 2005). Documents under one node are candidates.
 All start at their full labels. One that meets many others there has many links to lose, so it shortens its
-prefixes level by level until it finds them all with the target probability. Candidates are then compared on
-their whole sets of n-grams.
+prefixes, again and again if it then meets more, until it finds all its links with the target probability.
+Candidates are then compared on their whole sets of n-grams.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from trawlhouse.llm.batches import (
     whole_text,
 )
 from trawlhouse.llm.links import compare_blocks, smallest_connected, with_block
-from trawlhouse.operators.joins import split_by_ids, stack
+from trawlhouse.operators.joins import split_by_ids, stack, with_group_totals
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
 _DIGIT = np.dtype(np.uint16)
@@ -99,9 +99,8 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: i
 
     labels = signed.withColumnRenamed("doc_id", "node").join(originals.hint("merge"), ["node", "digest"], "semi")
     meetings = _meetings(labels.select("node", F.explode("labels").alias("label")), forest, originals.count())
-    homes = meetings.groupBy("node").agg(F.min("lowest").alias("home"))
     share = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_texts))
-    blocks = with_block(materialize(homes.join(originals, "node"), "homes"), ["home"], share)
+    blocks = with_block(materialize(_homes(meetings).join(originals, "node"), "homes"), ["home"], share)
     present = materialize(meetings.join(blocks, "node").select("prefix", "block").distinct(), "prefix-blocks")
     tiles = present.toDF("prefix", "first").join(present.toDF("prefix", "second"), "prefix").where("first <= second")
     items, _ = split_by_ids(texts.selectExpr("doc_id AS node", "digest", "text AS item"), blocks, "node")
@@ -138,19 +137,30 @@ def _meetings(labels: DataFrame, forest: Forest, documents: int) -> DataFrame:
     matches = tries.mapInArrow(descend, "node long, label binary, matched long")
     enough = F.count("*").over(Window.partitionBy("node")) >= forest.fewest_matches(shallowest)
     climbing = materialize(matches.withColumn("enough", enough).where("enough").drop("enough"), "forest")
-    levels = []
-    for depth in range(deepest, shallowest - 1, -1):
+    depths = range(deepest, shallowest - 1, -1)
+    needed = F.coalesce(*[F.when(forest.suffices(d, F.col("others")), d) for d in depths], F.lit(shallowest))
+    levels = {}
+    for depth in depths:
         prefix = F.xxhash64(F.substring("label", 1, (depth + 1) * _DIGIT.itemsize)).alias("prefix")
         arrivals = climbing.where(F.col("matched") >= depth).select("node", prefix)
         if levels:
-            crowded = levels[-1].where(~forest.suffices(depth + 1, F.col("others")))
+            crowded = stack(levels.values()).where(needed == depth)
             if crowded.isEmpty():
-                break
+                continue
             arrivals = arrivals.join(crowded, "node", "semi")
         crowds = arrivals.groupBy("prefix").agg((F.count("*") - 1).alias("others"), F.min("node").alias("lowest"))
         crowds = materialize(crowds.where("others > 0"), "crowds")
-        levels.append(materialize(arrivals.join(crowds, "prefix"), "meetings"))
-    return stack(levels)
+        levels[depth] = materialize(arrivals.join(crowds, "prefix"), "meetings")
+    # A crowd moves up as a whole and meets again there.
+    return stack(level.where(needed >= depth) for depth, level in levels.items())
+
+
+def _homes(meetings: DataFrame) -> DataFrame:
+    """Each ``node``'s ``home``: the lowest node within two steps, so that a group fills few blocks."""
+    contacts = meetings.groupBy("node").agg(F.min("lowest").alias("near"), F.collect_set("lowest").alias("all"))
+    contacts = materialize(contacts.select("node", "near", F.explode("all").alias("lowest")), "contacts")
+    further = with_group_totals(contacts, ["lowest"], F.min("near").alias("far"))
+    return further.groupBy("node").agg(F.min("far").alias("home"))
 
 
 def _descend(sorted_labels: Iterator[pa.RecordBatch], shallowest: int) -> Iterator[pa.RecordBatch]:
