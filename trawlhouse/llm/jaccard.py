@@ -147,7 +147,7 @@ def _meetings(labels: DataFrame, forest: Forest, documents: int) -> DataFrame:
             crowded = stack(levels.values()).where(needed == depth)
             if crowded.isEmpty():
                 continue
-            arrivals = arrivals.join(crowded, "node", "semi")
+            arrivals = materialize(arrivals.join(crowded, "node", "semi"), "arrivals")
         crowds = arrivals.groupBy("prefix").agg((F.count("*") - 1).alias("others"), F.min("node").alias("lowest"))
         crowds = materialize(crowds.where("others > 0"), "crowds")
         levels[depth] = materialize(arrivals.join(crowds, "prefix"), "meetings")
