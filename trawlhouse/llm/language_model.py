@@ -41,7 +41,7 @@ def context_tree_scores(
     """
     if not 0 <= depth <= 6:
         raise ValueError("A context has 0 to 6 bytes.")
-    grams = Keys("long", partial(_byte_grams, depth=depth), SLICE_BYTES)
+    grams = Keys("long", partial(_byte_grams, depth=depth), SLICE_BYTES // 2)
     learnt = train.eqNullSafe(True)
     counts = partial_counts(keyed_texts(docs.where(learnt)), grams).withColumn("trained", F.col("count"))
     counts = counts.union(partial_counts(keyed_texts(docs.where(~learnt)), grams).withColumn("trained", F.lit(0)))
@@ -59,7 +59,7 @@ def word_frequency_scores(docs: DataFrame, train: Column, frequent_keys: int = F
     ``n_tokens`` counts its words and end mark, ``n_known`` those seen in training, and ``train_tokens`` all
     that were trained on. All unknown words share one more entry of the vocabulary.
     """
-    words = Keys("string", lambda texts: split_words(pc.ascii_lower(texts)), 2 * SLICE_BYTES)
+    words = Keys("string", lambda texts: split_words(pc.ascii_lower(texts)), SLICE_BYTES)
     counts = partial_counts(keyed_texts(docs.where(train)), words).groupBy("key").agg(F.sum("count").alias("count"))
     table = materialize(counts, "words").selectExpr("*", "log10(count + 1) AS weight", "1D AS known")
     ends = docs.where(train).count()
