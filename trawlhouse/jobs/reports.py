@@ -55,5 +55,5 @@ def mission_overview(snapshot: Snapshot, *columns: str) -> DataFrame:
 
 
 def year_labels(spark: SparkSession, name: str, labels: Mapping[int, str]) -> DataFrame:
-    """A job's verdict on each year as a frame of ``startyear`` and ``name``, for ``year_overview``."""
+    """What a job did with each year, as a frame of ``startyear`` and ``name``, for ``year_overview``."""
     return literal_rows(spark, f"startyear int, {name} string", labels.items())
