@@ -4,7 +4,8 @@ Each tree of the forest labels a document with a string of minimum hashes, and i
 as a sorted table (Bawa, Condie and Ganesan, "LSH forest", 2005). Documents under one node are candidates.
 All start at their full labels. One that meets many others there has many links to lose, so it shortens its
 prefixes, again and again if it then meets more, until it finds all its links with the target probability.
-Candidates are then compared on their whole sets of n-grams.
+Candidates are then compared on their whole sets of n-grams. In a large group, one comparison with the group's
+centre proves most near copies linked to each other, so that their pairs need not be compared.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ _BLOCK_SHINGLES = 250_000
 _MATRIX_CELLS = 4_000_000
 _CACHED_SHINGLES = 65_536
 
+# Comparing all pairs of so many blocks costs no more than looking for their centre.
+_FEW_BLOCKS = 3
+
 # The share of the allowed misses that is spent on setting documents aside for having too few short matches.
 _PRUNING_SHARE = 0.1
 
@@ -100,11 +104,14 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: i
     labels = signed.withColumnRenamed("doc_id", "node").join(originals.hint("merge"), ["node", "digest"], "semi")
     meetings = _meetings(labels.select("node", F.explode("labels").alias("label")), forest, originals.count())
     share = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_texts))
-    blocks = with_block(materialize(_homes(meetings).join(originals, "node"), "homes"), ["home"], share)
-    present = materialize(meetings.join(blocks, "node").select("prefix", "block").distinct(), "prefix-blocks")
-    tiles = present.toDF("prefix", "first").join(present.toDF("prefix", "second"), "prefix").where("first <= second")
-    items, _ = split_by_ids(texts.selectExpr("doc_id AS node", "digest", "text AS item"), blocks, "node")
-    links = compare_blocks(items, blocks, tiles, partial(_linked, forest=forest))
+    members = materialize(_homes(meetings).join(originals, "node").withColumn("share", share), "homes")
+    items = texts.selectExpr("doc_id AS node", "digest", "text AS item")
+    proven = _core_links(members, items, forest)
+    marked = members.join(proven, "node", "left").select(*members.columns, F.isnotnull("root").alias("core"))
+    blocks = with_block(marked, ["home", "core"], F.col("share"))
+    candidates, _ = split_by_ids(items, blocks, "node")
+    compared = compare_blocks(candidates, blocks, _tiles(meetings, blocks), partial(_linked, forest=forest))
+    links = stack([compared, proven])
 
     found = links.groupBy("node").agg(F.sum("links").alias("links")).join(smallest_connected(links), "node")
     classes = originals.join(found, "node", "left").selectExpr(
@@ -163,6 +170,56 @@ def _homes(meetings: DataFrame) -> DataFrame:
     return further.groupBy("node").agg(F.min("far").alias("home"))
 
 
+@keeps_only_its_result
+def _core_links(members: DataFrame, items: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``node`` in the core of a large group: its ``links`` within the core, and the core's ``root``.
+
+    The centre is the c n-grams that most texts of one block have. Two texts that lack m and m' of these and add
+    e and e' others are at least (c - m - m') / (c + e + e') alike. The core is the texts that pass the threshold
+    when paired with one as far off as themselves, so any two of them do. A poor centre only makes a core small.
+    """
+    sized = with_group_totals(members, ["home"], F.sum("share").alias("size"))
+    blocks = with_block(sized.where(F.col("size") > _FEW_BLOCKS), ["home"], F.col("share"))
+    key = ["node", "digest"]
+    texts = materialize(split_by_ids(items, blocks, "node")[0].join(blocks, key).dropDuplicates(key), "crowded-texts")
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        hashes, shingle, _ = _shingle_sets(block["item"].combine_chunks(), forest.words)
+        usual = hashes[2 * np.bincount(shingle) > len(block)]
+        return pa.table({"home": block["home"][:1], "centre": [usual.tobytes()]})
+
+    def near_centre(rows: pa.Table) -> pa.Table:
+        centre = np.frombuffer(rows["centre"].drop_null()[0].as_py(), np.uint64)
+        block = rows.filter(rows["centre"].is_null())
+        hashes, shingle, text = _shingle_sets(block["item"].combine_chunks(), forest.words)
+        common = np.bincount(text, np.isin(hashes, centre)[shingle])
+        lacking, added = len(centre) - common, np.bincount(text) - common
+        near = len(centre) - 2 * lacking > forest.threshold * (len(centre) + 2 * added)
+        return block.select(["node", "home", "copies"]).filter(near)
+
+    first_blocks = materialize(blocks.groupBy("home").agg(F.min("block").alias("block")), "first-blocks")
+    centres = texts.join(first_blocks, "block", "semi").groupBy("home")
+    centres = materialize(centres.applyInArrow(centre_of, "home long, centre binary"), "centres")
+    with_centre = stack([texts, blocks.select("home", "block").distinct().join(centres, "home")]).groupBy("block")
+    cores = materialize(with_centre.applyInArrow(near_centre, "node long, home long, copies long"), "cores")
+    totals = with_group_totals(cores, ["home"], F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return totals.selectExpr("node", "root", "total - copies AS links")
+
+
+def _tiles(meetings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks ``first`` and ``second`` that meet under a prefix, unless both belong to one core.
+
+    A core takes part as one party, so the pairs of its blocks are never formed.
+    """
+    parties = blocks.withColumn("party", F.when(F.col("core"), F.xxhash64("home")).otherwise(F.col("block")))
+    present = meetings.join(parties, "node").select("prefix", "party", "core", "block").distinct()
+    present = materialize(present, "prefix-blocks")
+    firsts = present.selectExpr("prefix", "party AS own", "core", "block AS first")
+    opposed = firsts.join(present.select("prefix", "party").distinct(), "prefix")
+    opposed = opposed.where("own < party OR own = party AND NOT core")
+    return opposed.join(present.selectExpr("prefix", "party", "block AS second"), ["prefix", "party"])
+
+
 def _descend(sorted_labels: Iterator[pa.RecordBatch], shallowest: int) -> Iterator[pa.RecordBatch]:
     """Find each label's longest match, which is with a neighbour, and drop those that no level will need.
 
@@ -190,6 +247,14 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(np.delete(hashes, across_texts)), counts - length + 1
 
 
+def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams' hashes, and in order the distinct pairs of an n-gram's number and a text's."""
+    shingles, counts = _shingles(texts, length)
+    encoded = pa.array(shingles).dictionary_encode()
+    cells = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(counts) + owners_of(counts))
+    return encoded.dictionary.to_numpy(), *np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(counts))
+
+
 def _sign(texts: pa.RecordBatch, forest: Forest) -> dict:
     """A label is its tree's number and then 16 bits of each of the tree's minimum hashes."""
     shingles, counts = _shingles(texts["text"], forest.words)
@@ -213,17 +278,14 @@ def _sign(texts: pa.RecordBatch, forest: Forest) -> dict:
 
 def _linked(texts: pa.Array, rows: slice, columns: slice, forest: Forest) -> np.ndarray:
     """Exact similarities: the overlaps are a product of matrices of texts by n-grams that two or more have."""
-    shingles, counts = _shingles(texts, forest.words)
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
-    cells = np.sort(codes * len(counts) + owners_of(counts))
-    shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(counts))
+    _, shingle, text = _shingle_sets(texts, forest.words)
     sizes, shared = np.bincount(text), np.bincount(shingle) > 1
     text, shingle = text[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
     overlap = np.zeros((len(sizes[rows]), len(sizes[columns])))
-    step = _MATRIX_CELLS // len(counts)
+    step = _MATRIX_CELLS // len(texts)
     for start in range(0, shared.sum(), step):
         part = slice(*np.searchsorted(shingle, [start, start + step]))
-        incidence = np.zeros((len(counts), shingle[part][-1] - start + 1), np.float32)
+        incidence = np.zeros((len(texts), shingle[part][-1] - start + 1), np.float32)
         incidence[text[part], shingle[part] - start] = 1
         overlap += incidence[rows] @ incidence[columns].T
     return overlap / (sizes[rows, None] + sizes[columns] - overlap) >= forest.threshold
