@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, rows_of
-from trawlhouse.llm.fingerprints import likeness, phrases, with_fingerprints
+from trawlhouse.llm.fingerprints import likeness, phrases, signatures, with_fingerprints
 
 
 def test_each_phrase_is_the_shortest_new_one():
@@ -15,6 +17,15 @@ def test_each_phrase_is_the_shortest_new_one():
     assert phrases("😀😀😀é") == {"😀", "😀😀", "é"}
 
 
+@given(st.lists(st.tuples(st.integers(0, 60), st.text("ab😀", max_size=40)), max_size=8))
+def test_a_signature_does_not_depend_on_the_versions_before_it(edits):
+    versions = [""]
+    for cut, ending in edits:
+        versions.append(versions[-1][:cut] + ending)
+    alone = [next(signatures([text], 128)).tolist() for text in versions]
+    assert [signature.tolist() for signature in signatures(versions, 128)] == alone
+
+
 def test_likeness_is_exact_for_short_texts_and_close_for_long_ones():
     text = prose(1, 3000)
     pairs = [("abcabd", "abcabe"), *((text, text[:cut] + prose(2, 3000)[cut:]) for cut in (0, 5000, 15000))]

@@ -7,6 +7,10 @@ hashes of their phrases (Raff and Nicholas, "Lempel-Ziv Jaccard distance", 2017)
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, KeysView, Sequence
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,19 +26,14 @@ def with_fingerprints(rows: DataFrame, size: int = SIGNATURE_SIZE, **texts: str)
     """For each ``name="text column"``, add that column's fingerprint: its ``size`` smallest phrase hashes.
 
     A fingerprint depends on the text alone, and that of a null or empty text is empty. All rows and other
-    columns stay. A text that a batch holds several times, in any of the columns, is parsed once.
+    columns stay. A text that a batch holds several times, in any of the columns, is parsed once, and so is
+    the beginning that the versions of a text in neighbouring columns share.
     """
 
     def fingerprint(*columns: pa.Array) -> pa.Array:
-        known: dict[bytes, np.ndarray] = {}
-
-        def signature(text: str) -> np.ndarray:
-            if (key := xxhash.xxh3_128_digest(text.encode())) not in known:
-                known[key] = smallest_hashes(phrases(text), size)
-            return known[key]
-
-        signatures = [[signature(text.as_py() or "") for text in column] for column in columns]
-        return pa.StructArray.from_arrays(list(map(_list_array, signatures)), list(texts))
+        found = list(signatures((text.as_py() or "" for row in zip(*columns) for text in row), size))
+        by_column = [_list_array(found[first :: len(columns)]) for first in range(len(columns))]
+        return pa.StructArray.from_arrays(by_column, list(texts))
 
     fields = ", ".join(f"`{name}` array<int>" for name in texts)
     together = F.arrow_udf(fingerprint, fields)(*texts.values())
@@ -49,20 +48,39 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     return F.coalesce(F.try_divide(F.size(common), sampled), F.lit(1.0))
 
 
-def phrases(text: str) -> set[str]:
-    dictionary: set[str] = set()
+def signatures(texts: Iterable[str], size: int) -> Iterator[np.ndarray]:
+    """The ``size`` smallest phrase hashes of each text.
+
+    A phrase depends only on what precedes it, so each parse resumes where its text departs from the last one.
+    """
+    known: dict[bytes, np.ndarray] = {}
+    last, parsed, hashes = "", [], np.empty(0, np.int32)
+    for text in texts:
+        if (key := xxhash.xxh3_128_digest(text.encode())) not in known:
+            alike = _common_length(last, text)
+            kept = bisect_right(list(accumulate(map(len, parsed[:alike]))), alike)
+            last, parsed = text, list(phrases(text, parsed[:kept]))
+            hashes = np.append(hashes[:kept], (hashes_of(parsed[kept:]) >> 33).astype(np.int32))
+            ascending = np.sort(hashes)
+            known[key] = ascending[np.diff(ascending, prepend=-1) > 0][:size].copy()
+        yield known[key]
+
+
+def phrases(text: str, first: Sequence[str] = ()) -> KeysView[str]:
+    """A text's phrases in order. ``first`` may give those that it is known to begin with."""
+    dictionary = dict.fromkeys(first)
     phrase = ""
-    for character in text:
+    for character in text[sum(map(len, first)) :]:
         phrase += character
         if phrase not in dictionary:
-            dictionary.add(phrase)
+            dictionary[phrase] = None
             phrase = ""
-    return dictionary
+    return dictionary.keys()
 
 
-def smallest_hashes(values: set[str], size: int) -> np.ndarray:
-    hashes = np.sort((hashes_of(values) >> 33).astype(np.int32))
-    return hashes[np.diff(hashes, prepend=-1) > 0][:size].copy()
+def _common_length(first: str, second: str) -> int:
+    """For how many characters two texts begin alike."""
+    return bisect_left(range(len(first)), True, key=lambda at: not second.startswith(first[: at + 1]))
 
 
 def _list_array(signatures: list[np.ndarray]) -> pa.Array:
