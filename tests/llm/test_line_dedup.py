@@ -77,12 +77,22 @@ def test_maximal_runs_blank_lines_and_odd_rows():
         (4, "x\nx\nx\nx"),
     ]
     found = remove_repeated_lines(documents(rows + odd_rows())).collect()
-    expected = [rows[0], (2, "\n\nstart\n\nend\n"), (3, "two\nown"), (None, ""), (4, "x"), *odd_rows()]
+    expected = [rows[0], (2, "\n\nstart\n\nend\n"), (3, "own"), (None, ""), (4, "x"), *odd_rows()]
     assert Counter((row.doc_id, row.text) for row in found) == Counter(expected)
     runs = {row.doc_id: [tuple(run) for run in row.repeated_runs] for row in found}
-    assert [runs[doc] for doc in (1, 2, 3, 4, 9005)] == [[(0, 3), (3, 1)], [(2, 3)], [(2, 1)], [(0, 3), (1, 3)], []]
+    expected_runs = [[(0, 3), (3, 1)], [(2, 3)], [(0, 1), (2, 1)], [(0, 3), (1, 3)], []]
+    assert [runs[doc] for doc in (1, 2, 3, 4, 9005)] == expected_runs
     assert {row.variant for row in found} == {"extra"}
 
 
+def test_short_lines_between_unique_ones_keep_only_their_first_copy():
+    shared = ["All rights reserved."] * 30 + ["x"] * 2
+    rows = [(doc, f"above {doc}\n{line}\nbelow {doc}") for doc, line in enumerate(shared)]
+    found = sorted(remove_repeated_lines(documents(rows)).collect(), key=lambda row: row.doc_id)
+    expected = [(text, []) if doc in (0, 30) else (f"above {doc}\nbelow {doc}", [1]) for doc, text in rows]
+    assert [(row.text, row.removed_lines) for row in found] == expected
+    assert all(row.repeated_runs == [(1, 1)] for row in found)
+
+
 def test_no_documents_give_no_rows():
     assert remove_repeated_lines(documents([])).collect() == []

@@ -15,7 +15,7 @@ from trawlhouse.llm.suffix_array import prefix_intervals, suffix_array
 from trawlhouse.operators.joins import stack
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
-MIN_LINES = 2
+MIN_LINES = 1
 LONG_LINE = 40
 
 # A line break before a line that is not blank. Blank lines thus stay with the line above them.
@@ -26,7 +26,8 @@ _CONTENT = ["hash", "checksum", "length"]
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """Delete from ``text`` every run of lines that occurs earlier in the corpus, in order of id and line.
 
-    A run has at least ``min_lines`` lines, or is one line of at least ``long_line`` characters. Lines are
+    By default a single line of any length is a run, so no later copy of a line stays. A higher ``min_lines``
+    spares shorter runs, except for their lines of at least ``long_line`` characters. Lines are
     compared exactly, by 96-bit hashes and their length. Blank lines are not compared or numbered, except at
     the very start, and go with the line above. The first copy of every line always stays.
 
