@@ -31,7 +31,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if how in ("inner", "left") and (shared := (left_types.keys() & right_types.keys()) - set(keys)):
         raise ValueError(f"Both sides of the join have the columns {sorted(shared)}.")
-    renamed = {key: f"_right_{key}" for key in keys}
+    taken = [*left_types, *right_types]
+    renamed = {key: unused_name(f"_right_{key}", taken) for key in keys}
     matches = [f"{key} <=> {other}" for key, other in renamed.items()]
     if len(keys) > 1 and all(left_types[key] == right_types[key] for key in keys):
         # Spark shuffles and sorts by one hash several times faster than by a dozen null-safe key parts.
@@ -42,6 +43,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def unused_name(wanted: str, columns: Iterable[str]) -> str:
+    """A name for a helper column that Spark cannot mistake for any of ``columns``."""
+    taken = {column.lower() for column in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_right: bool = False) -> DataFrame:
     """A left join, of which Spark can split only the left side's hot keys.
 
