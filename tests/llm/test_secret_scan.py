@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -115,3 +116,15 @@ def test_the_report_counts_and_lists_the_spans(spark):
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[1] for row in expected)
     assert rows_of(secret_findings(spark, data_folder("sf0.01"))) == sorted(expected)
+
+
+def test_no_rule_stalls_on_a_megabyte_of_its_own_beginning():
+    beginnings = ["token ", "token=", "AKIA-", f"{HEX[:31]} ", "-----BEGIN PRIVATE KEY-----AAAA", "eyJ-", "eyJ12345678."]
+    beginnings += ["ghp_", "xoxa-", "authorization: bearer ", "://a:", "://a"]
+    rows = [(doc_id, beginning * (1_000_000 // len(beginning))) for doc_id, beginning in enumerate(beginnings)]
+    # With one whole secret of every kind at its end, the index sends each text to every rule.
+    samples = f" {' '.join(beginnings)} eyJ12345678.eyJ12345678.12345678 -----END PRIVATE KEY-----"
+    started = time.monotonic()
+    found = find_secrets(documents([(doc_id, text + samples) for doc_id, text in rows]))
+    assert len(rows_of(found, "size(secrets)")) == len(rows)
+    assert time.monotonic() - started < 120

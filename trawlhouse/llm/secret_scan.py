@@ -38,11 +38,18 @@ BASIC_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
-# Those, and the published formats of other common credentials.
+_KEY_BEGINS, _KEY_ENDS = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", "-----END [A-Z ]{1,40}-----"
+
+# A private key is the one secret of several lines. A step that deletes lines before the scan must spare those
+# that match this pattern, or the key's body can no longer be told from other text.
+KEY_MARKERS = f"{_KEY_BEGINS}|{_KEY_ENDS}"
+
+# The basic rules, and the published formats of other common credentials. No rule can start again inside a
+# stretch that it has given up on, so each takes time in proportion to the text.
 RULES = (
     *BASIC_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{1,40}-----"),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("private_key", rf"{_KEY_BEGINS}[A-Za-z0-9+/=\s]+{_KEY_ENDS}"),
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("bearer", r"(?i)authorization: *bearer +([A-Za-z0-9._~+/=-]+)", 1, 16),
