@@ -12,43 +12,63 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlhouse.llm.jaccard import drop_near_duplicates
-from trawlhouse.llm.line_dedup import remove_repeated_lines
+from trawlhouse.llm.jaccard import drop_near_duplicates, similar_documents
+from trawlhouse.llm.line_dedup import remove_repeated_lines, uncut_texts
 from trawlhouse.llm.packing import pack_documents
 from trawlhouse.llm.quality import classify_quality
-from trawlhouse.llm.secret_scan import find_secrets, redacted_text
+from trawlhouse.llm.secret_scan import KEY_MARKERS, find_secrets, redacted_text
 from trawlhouse.llm.vocabulary import Vocabulary
 from trawlhouse.session import start_session
+from trawlhouse.store.files import Location
 from trawlhouse.store.scratch import keeps_only_its_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier fitted to these documents rejects, null and blank texts among them."""
+    """Drop what a quality classifier fitted to these documents rejects, null and blank texts among them.
+
+    A very long text is scored whole, and repeated rows stay or go together.
+    """
     return classify_quality(docs.select(DOCUMENT_COLUMNS)).where("keep").select(DOCUMENT_COLUMNS)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document goes if that leaves it blank, not if it came so."""
+    """Delete later copies of runs of lines. A document goes if that leaves it blank, not if it came blank or null.
+
+    The lines that mark a private key stay, since the secret scan finds the key by them. All lines of a very long
+    text are compared, and repeated rows are one document.
+    """
     changed = F.size("removed_lines") > 0
-    cleaned = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
+    cleaned = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS), spared=KEY_MARKERS)
     return _recounted(cleaned.where(~changed | F.col("text").rlike(r"\S")), changed)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep the smallest id, and of repeated rows one. Rows without an id stay."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    """Of exact and near copies keep the smallest id, and of repeated rows one. Rows without an id stay.
+
+    Line deletion takes from a near copy just the lines that show it to be one. So the documents are compared both
+    as they are and, where the folder's ``documents`` have their uncut texts, as they were; a later copy in either
+    form goes. Very long texts are compared whole. Null and blank texts are copies of each other.
+    """
+    docs = docs.select(DOCUMENT_COLUMNS)
+    kept = drop_near_duplicates(docs)
+    if not Location(spark, _documents_in(sf_dir)).exists():
+        return kept
+    return kept.join(_later_uncut_copies(docs, spark.read.parquet(_documents_in(sf_dir))), "doc_id", "anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All rows stay."""
+    """Replace every secret by a placeholder, however long the text. All rows stay, and a null text stays null."""
     redacted = find_secrets(docs.select(DOCUMENT_COLUMNS)).withColumn("text", redacted_text())
     return _recounted(redacted, F.size("secrets") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and pack every row. Return the pieces with their ids, a checksum of these, and their places."""
+    """Encode and pack every row. Return the pieces with their ids, a checksum of these, and their places.
+
+    A null or empty text gives the end token alone, a very long one many pieces, and a repeated row is packed again.
+    """
     return pack_documents(docs, Vocabulary.load(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -63,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``. Each result is written to the shared folder and read again."""
-    return _apply_stages(spark.read.parquet(f"{sf_dir}/documents.parquet"), STAGES, sf_dir)
+    return _apply_stages(spark.read.parquet(_documents_in(sf_dir)), STAGES, sf_dir)
 
 
 @keeps_only_its_result
@@ -73,6 +93,16 @@ def _apply_stages(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, _apply_stages(docs, earlier, sf_dir) if earlier else docs, sf_dir)
 
 
+@keeps_only_its_result
+def _later_uncut_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    classes = similar_documents(keeps_only_its_result(uncut_texts)(docs, originals))
+    return classes.where("doc_id != class_id").select("doc_id")
+
+
+def _documents_in(folder: str) -> str:
+    return f"{folder}/documents.parquet"
+
+
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)

@@ -1,8 +1,10 @@
-"""Every stage's decisions reach the packed sequences. All texts and the secret are made up."""
+"""Every stage's decisions reach the packed sequences. All texts, keys and secrets are made up."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import base64
+import random
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +21,25 @@ def with_metadata(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, text, None, "test", None if text is None else len(text)) for doc_id, text in rows]
 
 
+def packed_ids(spark, folder, rows: list[tuple]) -> dict[int, list[int]]:
+    pq.write_table(arrow_table(SCHEMA, with_metadata(rows)), folder / "documents.parquet")
+    packed = defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(spark, str(folder)).collect(), key=lambda piece: piece.start):
+        packed[piece.doc_id] += as_ids(piece.ids)
+    return packed
+
+
+def near_copies(seed: int) -> tuple[str, str]:
+    """A text of twelve lines, and a copy in which two lines of three have one more word."""
+    lines = [prose(100 * seed + line, 60) for line in range(12)]
+    return "\n".join(lines), "\n".join(f"{line} Again." if place % 3 else line for place, line in enumerate(lines))
+
+
+def private_key(seed: int) -> str:
+    body = base64.encodebytes(random.Random(seed).randbytes(150)).decode()
+    return f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----"
+
+
 def test_what_is_packed_is_clean_unique_and_free_of_secrets(spark, tmp_path):
     expected = {index: prose(index, 40 + 9 * index) for index in range(60)}
     rows = list(expected.items())
@@ -26,10 +47,13 @@ def test_what_is_packed_is_clean_unique_and_free_of_secrets(spark, tmp_path):
     rows += [(200, expected[5]), (201, f"{expected[50]} More."), (202, f"{prose(202, 80)}\n{expected[7]}"), (203, None)]
     rows += [(204, f'{prose(204, 80)} token = "made-up-value"')] * 2
     expected |= {202: prose(202, 80), 204: f'{prose(204, 80)} token = "[SECRET]"'}
-    pq.write_table(arrow_table(SCHEMA, with_metadata(rows)), tmp_path / "documents.parquet")
-    packed = defaultdict(list)
-    for piece in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda piece: piece.start):
-        packed[piece.doc_id] += as_ids(piece.ids)
+    for doc_id in (300, 301, 302):
+        rows.append((doc_id, f"{prose(doc_id, 400)}\n{private_key(doc_id)}"))
+        expected[doc_id] = f"{prose(doc_id, 400)}\n[SECRET]"
+    for doc_id in (400, 402, 404):
+        rows += enumerate(near_copies(doc_id), start=doc_id)
+        expected[doc_id] = near_copies(doc_id)[0]
+    packed = packed_ids(spark, tmp_path, rows)
     library = Tokenizer.from_file(tokenizer_file())
     assert packed == {doc_id: [*library_ids(library, text), 2] for doc_id, text in expected.items()}
 
@@ -47,6 +71,20 @@ def test_stages_take_odd_rows_and_return_the_columns_of_documents(spark, name, r
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept)
 
 
+def test_packing_takes_odd_rows(spark):
+    rows, library = odd_rows(3000), Tokenizer.from_file(tokenizer_file())
+    docs = with_clashing_columns(frame(SCHEMA, *with_metadata(rows)))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    packed = Counter((piece.doc_id, token) for piece in pieces for token in as_ids(piece.ids))
+    assert packed == Counter((doc_id, token) for doc_id, text in rows for token in [*library_ids(library, text), 2])
+
+
+def test_copies_in_the_folder_do_not_condemn_other_texts_with_their_ids(spark, tmp_path):
+    pq.write_table(arrow_table(SCHEMA, with_metadata([*enumerate(near_copies(1))])), tmp_path / "documents.parquet")
+    docs = frame(SCHEMA, *with_metadata([(0, prose(0, 50)), (1, prose(1, 50))]))
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

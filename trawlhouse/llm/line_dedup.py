@@ -23,13 +23,16 @@ _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 _CONTENT = ["hash", "checksum", "length"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE, spared: str | None = None
+) -> DataFrame:
     """Delete from ``text`` every run of lines that occurs earlier in the corpus, in order of id and line.
 
     By default a single line of any length is a run, so no later copy of a line stays. A higher ``min_lines``
     spares shorter runs, except for their lines of at least ``long_line`` characters. Lines are
     compared exactly, by 96-bit hashes and their length. Blank lines are not compared or numbered, except at
-    the very start, and go with the line above. The first copy of every line always stays.
+    the very start, and go with the line above. The first copy of every line always stays, and so does every line
+    in which the regular expression ``spared`` finds a match.
 
     All rows and columns are returned, with ``removed_lines``, the deleted lines' numbers from 0, and
     ``repeated_runs``, the first ``line`` and number of ``lines`` of every maximal run that also occurs
@@ -39,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
-    findings = _find_repeats(docs, min_lines, long_line)
+    findings = _find_repeats(docs, min_lines, long_line, spared)
     rows = docs.drop("removed_lines", "repeated_runs")
     # Until they are unpacked, the findings travel under a name of the result, so that no other name is taken.
     found = F.col("repeated_runs")
@@ -49,6 +52,17 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
     return joined.select(rows["*"], *lists).withColumn("text", _without_lines(F.col("removed_lines")))
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the ``originals`` from which ``docs`` were made by deleting lines, if any.
+
+    An original has the id of a document and all its lines. Rows without an id or a text have none.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    remains = docs.groupBy(F.col("doc_id").alias("cut_id")).agg(F.max(hashes).alias("lines"))
+    fits = (F.col("doc_id") == F.col("cut_id")) & (F.size(F.array_except("lines", hashes)) == 0)
+    return originals.select("doc_id", "text").join(materialize(remains, "remains"), fits, "semi")
+
+
 def _without_lines(removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -60,8 +74,8 @@ def _without_lines(removed: Column) -> Column:
 
 
 @keeps_only_its_result
-def _find_repeats(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    symbols = _repeated_lines(docs)
+def _find_repeats(docs: DataFrame, min_lines: int, long_line: int, spared: str | None) -> DataFrame:
+    symbols = _repeated_lines(docs, spared)
     suffixes = suffix_array(symbols)
     members = materialize(prefix_intervals(suffixes, [1, min_lines]), "intervals")
     originals = members.groupBy("depth", "interval").agg(F.min("at").alias("at"))
@@ -83,13 +97,15 @@ def _find_repeats(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
 
 
 @keeps_only_its_result
-def _repeated_lines(docs: DataFrame) -> DataFrame:
+def _repeated_lines(docs: DataFrame, spared: str | None) -> DataFrame:
     """The lines that occur more than once, as input to ``suffix_array``. ``at`` ascends through the corpus."""
     split = docs.select("doc_id", variant(), "text")
     split = split.select(*DOCUMENT_KEY, F.posexplode(F.split("text", _LINE_BREAK)).alias("line", "text"))
     content = F.substring_index("text", "\n", 1)
     identity = [F.xxhash64(content), F.crc32(content.cast("binary")), F.length(content)]
     lines = split.where((F.col("line") > 0) | F.col("text").rlike(r"\S"))
+    if spared:
+        lines = lines.where(~F.col("text").rlike(spared))
     lines = materialize(lines.withColumns(dict(zip(_CONTENT, identity))).drop("text"), "lines")
     repeated = lines.groupBy(*_CONTENT).count().where("count > 1")
     ids = materialize(repeated.select(*_CONTENT, F.monotonically_increasing_id().alias("symbol")), "line-ids")
