@@ -64,7 +64,14 @@ def running_total(
         rows = with_quantile_block(rows, order[0], "_block")
     else:
         rows = materialize(with_range_block(rows, [*group, *order], "_block"), "blocks")
-    rows = rows.withColumn("_block", F.struct(*group, "_block"))
+    return running_total_in_blocks(rows, group, F.col("_block"), order, name, weight)
+
+
+def running_total_in_blocks(
+    rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[str], name: str, weight: str | None = None
+) -> DataFrame:
+    """A ``running_total`` in order of ``block`` and then ``order``, for callers who can name even blocks themselves."""
+    rows = rows.withColumn("_block", F.struct(*group, block.alias("_block")))
     amount = F.sum(F.col(weight) if weight else F.lit(1))
     blocks_so_far = Window.partitionBy(*[f"_block.{column}" for column in group]).orderBy("_block")
     offsets = (
