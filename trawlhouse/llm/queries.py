@@ -5,6 +5,7 @@ Token ids and secrets are reported by digest, so that two runs can be compared w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,12 @@ from trawlhouse.llm.encoding import encode_documents
 from trawlhouse.llm.jaccard import similar_documents
 from trawlhouse.llm.language_model import context_tree_scores, word_frequency_scores
 from trawlhouse.llm.line_dedup import remove_repeated_lines
+from trawlhouse.llm.merkle import build_manifest
+from trawlhouse.llm.mixing import Recipe, mix_sources, weights_in_turn
 from trawlhouse.llm.packing import pack_documents
 from trawlhouse.llm.quality import classify_quality
 from trawlhouse.llm.secret_scan import BASIC_RULES, find_secrets
+from trawlhouse.llm.spelling import count_words, group_spellings, letter_runs
 from trawlhouse.llm.vocabulary import ID, Vocabulary
 from trawlhouse.llm.warc import write_archives
 from trawlhouse.operators.joins import join_on
@@ -108,5 +112,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(_table(spark, folder, "documents")).select("doc_id", "quality_score", "keep")
 
 
+def mixed_sources(
+    spark: SparkSession, folder: str, weights: Sequence[float] = (5, 2, 1), recipe: Recipe = Recipe(ratio=1.5)
+) -> DataFrame:
+    """How many words a mix takes from each document when the sources, in order, get the weights in turn."""
+    return mix_sources(_table(spark, folder, "documents"), weights_in_turn(weights), recipe).usage()
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's number of near spellings, and the more frequent form that it is probably a variant of."""
+    return group_spellings(count_words(letter_runs(_table(spark, folder, "documents"))))
+
+
+def inclusion_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, and the proof that it belongs to the corpus with the given root."""
+    return build_manifest(_table(spark, folder, "documents")).proofs()
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
