@@ -119,8 +119,8 @@ def test_the_report_counts_and_lists_the_spans(spark):
 
 
 def test_no_rule_stalls_on_a_megabyte_of_its_own_beginning():
-    beginnings = ["token ", "token=", "AKIA-", f"{HEX[:31]} ", "-----BEGIN PRIVATE KEY-----AAAA", "eyJ-", "eyJ12345678."]
-    beginnings += ["ghp_", "xoxa-", "authorization: bearer ", "://a:", "://a"]
+    beginnings = ["token ", "token=", "AKIA-", f"{HEX[:31]} ", "-----BEGIN PRIVATE KEY-----AAAA"]
+    beginnings += ["eyJ-", "eyJ12345678.", "ghp_", "xoxa-", "authorization: bearer ", "://a:", "://a"]
     rows = [(doc_id, beginning * (1_000_000 // len(beginning))) for doc_id, beginning in enumerate(beginnings)]
     # With one whole secret of every kind at its end, the index sends each text to every rule.
     samples = f" {' '.join(beginnings)} eyJ12345678.eyJ12345678.12345678 -----END PRIVATE KEY-----"

@@ -72,8 +72,9 @@ def test_forms_ties_and_long_chains_match_brute_force():
 
 def test_texts_with_odd_rows_and_very_long_words_match_brute_force():
     long = "".join(random.Random(4).choices("abc", k=50_000))
-    texts = ["ÉCOLE École école×x école1 écoles " * 3, "école " * 6, f"{long} {long[:900]}{long[901:]} x{long[1:]} " * 3]
-    rows = [*odd_rows(3000), *enumerate([*texts, f"{long[:-2]}xx {long} " * 3])]
+    texts = ["ÉCOLE École école×x école1 écoles " * 3, "école " * 6]
+    texts += [f"{long} {long[:900]}{long[901:]} x{long[1:]} " * 3, f"{long[:-2]}xx {long} " * 3]
+    rows = [*odd_rows(3000), *enumerate(texts)]
     expected = brute_force(frequent([word for _, text in rows for word in runs_in(text)]))
     assert rows_of(group_spellings(count_words(letter_runs(documents(rows))))) == expected
 

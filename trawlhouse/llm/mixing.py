@@ -92,7 +92,7 @@ class Mix:
         return rows.selectExpr("doc_id", "size", "source_size", "target", own, "source")
 
     def blocks(self, docs: DataFrame) -> DataFrame:
-        """Each ``shard`` and ``slot`` with its ``source``, ``epoch`` and ``tokens``, from the documents it was planned on."""
+        """Each ``shard`` and ``slot`` with its ``source``, ``epoch`` and ``tokens``, from the same documents."""
         step = self.recipe.block_tokens
         texts = docs.withColumn("variant", variant()).select(*DOCUMENT_KEY, self.tokens.alias("tokens"))
         placed = join_on(self.documents.where("size > 0"), texts.dropDuplicates(DOCUMENT_KEY), DOCUMENT_KEY)
@@ -199,7 +199,8 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     # Tickets meet their holders on a coarse ticket number, which hardly any two sources share.
     width = math.ceil(max(slots, 1) / max(4 * holders, _ROWS_PER_STRETCH))
     held = wanted.selectExpr("*", f"explode(sequence((`end` - quota) div {width}, (`end` - 1) div {width})) AS coarse")
-    tickets = sources.sparkSession.range(slots).selectExpr("id", f"pmod(xxhash64({recipe.seed}, id), {slots}) AS ticket")
+    ticket = f"pmod(xxhash64({recipe.seed}, id), {slots}) AS ticket"
+    tickets = sources.sparkSession.range(slots).selectExpr("id", ticket)
     drawn = tickets.join(held, F.expr(f"coarse = ticket div {width} AND ticket BETWEEN `end` - quota AND `end` - 1"))
     # One more draw for every source makes sure that even the smallest has a count to stretch.
     granted = wanted.selectExpr(f"pmod(xxhash64({recipe.seed}, source_id, quota), {max(slots, 1)}) AS id", "source_id")
@@ -218,14 +219,15 @@ def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per draw. A short block ends its epoch, so the tokens before any draw are known from its number."""
     step, seed = recipe.block_tokens, F.lit(recipe.seed)
     draws = counts.repartition("shard").withColumn("draw", F.expr("explode(sequence(first_draw, end_draw - 1))"))
-    draws = draws.selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS turn", f"source_size div {step} AS whole")
-    shuffled = permuted(F.col("turn"), F.col("whole"), seed, F.col("source_id"), F.col("epoch"))
+    draws = draws.selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS turn")
+    full_blocks = F.expr(f"source_size div {step}")
+    shuffled = permuted(F.col("turn"), full_blocks, seed, F.col("source_id"), F.col("epoch"))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_id", "draw"), "source_id", "draw")
     return draws.select(
         "shard",
         (F.row_number().over(in_shard) - 1).alias("slot"),
         "source_id",
         "epoch",
-        F.when(F.col("turn") < F.col("whole"), shuffled).otherwise(F.col("turn")).alias("block"),
+        F.when(F.col("turn") < full_blocks, shuffled).otherwise(F.col("turn")).alias("block"),
         F.expr(f"least({step}, least(source_size, tokens - epoch * source_size) - turn * {step}) AS length"),
     )

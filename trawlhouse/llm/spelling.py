@@ -114,7 +114,7 @@ def group_spellings(counts: DataFrame, dominance: float = 2, scheme: PartEnum =
 
 @keeps_only_its_result
 def near_pairs(words: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """Once each, the ids ``a`` and ``b`` of the pairs one edit apart among distinct, non-empty words (``id``, ``word``).
+    """The ids ``a`` and ``b`` of each pair one edit apart among distinct, non-empty words (``id``, ``word``).
 
     No word is compared with more than ``crowd`` others under one signature. The words of a fuller signature meet
     on what is left of them without one letter instead, which only near words share.
@@ -142,7 +142,7 @@ def _signatures(projected: DataFrame, shortened: bool) -> DataFrame:
     length = f"(length(word) - {int(shortened)})"
     halves = f"xxhash64({length}, 0, left(word, int({length} div 2)))"
     halves += f", xxhash64({length}, 1, right(word, int(({length} + 1) div 2)))"
-    rows = projected.selectExpr("*", f"stack(2, {halves}) AS half").selectExpr("*", "explode(projections) AS projection")
+    rows = projected.selectExpr("*", f"stack(2, {halves}) AS half").withColumn("projection", F.explode("projections"))
     return rows.selectExpr("xxhash64(projection, half) AS signature", "id", "word")
 
 
