@@ -55,7 +55,10 @@ def session_settings(settings: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def many_partitions() -> AbstractContextManager:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tests.source import catch, document, fish, mission, simple_document, station, survey_xml
-from tests.support import frame, land, many_partitions, rows_of, session_settings, shuffled_bytes
+from tests.support import final_plan, frame, land, many_partitions, rows_of, session_settings, shuffled_bytes
 from trawlhouse import Landing
 from trawlhouse.operators import partitioning
 from trawlhouse.schemas import LEVELS
@@ -46,15 +47,16 @@ def test_names_in_another_case_are_other_names():
     assert found == [(1, 0.5, "<Length SpecimenID='1'> Platform = 'x' >")]
 
 
-def test_only_repeated_bodies_of_a_large_input_are_shuffled(spark, tmp_path, monkeypatch):
+def test_the_bodies_of_a_large_input_are_read_once_and_never_shuffled(spark, tmp_path, monkeypatch):
     rows = [document(n, 2020, random.Random(n).randbytes(5000).hex()) for n in range(300)]
     land(tmp_path, "survey_documents", *rows)
-    land(tmp_path, "survey_documents", *rows[:3], rows[0])
+    land(tmp_path, "survey_documents", *rows[:290], rows[0])
     monkeypatch.setattr(partitioning, "_BYTES_PER_TASK", 1)
     with many_partitions():
-        distinct = distinct_documents(Landing(spark, str(tmp_path))["survey_documents"])
+        distinct = distinct_documents(Landing(spark, str(tmp_path))["survey_documents"].where("data_year = 2020"))
         assert sorted(row.doc_id for row in distinct.collect()) == list(range(300))
-    assert 0 < shuffled_bytes(distinct) < 0.05 * 300 * 10_000
+    assert shuffled_bytes(distinct) == 0
+    assert len(re.findall(r"FileScan parquet \[[^]]*body", final_plan(distinct))) == 1
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +123,8 @@ def test_fields_are_discovered_whatever_their_names():
     ]
 
 
-def test_annual_files_are_split_and_keep_their_order(spark, tmp_path):
+def test_annual_files_are_split_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_BYTES_PER_TASK", 1)
     numbers = list(range(300, 0, -1))
     whole = survey_xml(*[mission(2020, number, station(1), purpose="blåkveite") for number in numbers])
     cut = survey_xml(mission(2021, 1), mission(2021, 2)).removesuffix("</mission>\n</missions>\n")

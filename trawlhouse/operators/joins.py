@@ -21,11 +21,14 @@ _HARMLESS_BYTES = 32 * 1024 * 1024
 _ID_BUCKETS = 2**23
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", within: str = "") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equally named keys, which come out once.
 
     Any other column name that both sides would bring is refused, as it would make the result ambiguous.
+    ``within`` names a column that matching rows share and that is never null. Spark then brings rows together by that
+    column alone, and so need not move a side that is stored in buckets by it.
     """
+    keys = [*keys, within] if within else keys
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type {how!r}; swap the sides or use full_join.")
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
@@ -34,7 +37,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     taken = [*left_types, *right_types]
     renamed = {key: unused_name(f"_right_{key}", taken) for key in keys}
     matches = [f"{key} <=> {other}" for key, other in renamed.items()]
-    if len(keys) > 1 and all(left_types[key] == right_types[key] for key in keys):
+    if within:
+        matches = [f"{within} = {renamed[within]}", f"least({', '.join(matches)})"]
+    elif len(keys) > 1 and all(left_types[key] == right_types[key] for key in keys):
         # Spark shuffles and sorts by one hash several times faster than by a dozen null-safe key parts.
         # The keys themselves still decide; least() is an AND that Spark does not turn into sort keys.
         hashes = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"
@@ -96,15 +101,6 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFram
     return rows.join(taken, bucket == F.col("_bucket"), "semi"), rows.join(taken, bucket == F.col("_bucket"), "anti")
 
 
-def distinct_by_id(rows: DataFrame, column: str) -> DataFrame:
-    """Drop the copies among wide rows of which few repeat, and which are equal if their ids are.
-
-    Repeated ids are found from that column alone, and hardly any rows but theirs are shuffled.
-    """
-    suspect, single = split_by_ids(rows, rows.groupBy(column).count().where("count > 1"), column)
-    return single.union(suspect.distinct())
-
-
 def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left rows whose key the right side lacks, however often that repeats its own."""
     return join_on(left, right.select(*keys).distinct(), keys, "anti")

@@ -20,9 +20,14 @@ def one_task_per_core(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_cores(rows), *keys)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether reading the rows would leave some cores without a task."""
+    return estimated_bytes(rows) < _cores(rows) * _BYTES_PER_TASK
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input over all cores ahead of costly work. A large one is not shuffled."""
-    return one_task_per_core(rows, *keys) if estimated_bytes(rows) < _cores(rows) * _BYTES_PER_TASK else rows
+    return one_task_per_core(rows, *keys) if is_small(rows) else rows
 
 
 def gather_for_writing(rows: DataFrame, column: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 MISSION_KEY = ("missiontype", "startyear", "platform", "missionnumber")
 STATION_KEY = (*MISSION_KEY, "serialnumber")
@@ -39,6 +40,8 @@ YEAR_COLUMNS = {
     "quarantine": "data_year",
 }
 
+POSITION = ("longitudestart", "latitudestart")
+
 FIRST_YEAR = 1900
 
 # Raise this when fact columns or their meaning change: older databases are then rebuilt, not updated.
@@ -52,12 +55,13 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Level:
-    """One of the five nested levels of survey data."""
+    """One of the five nested levels of survey data. ``found_as`` has the names in the XML of its inferred fields."""
 
     table: str
     element: str
     key: tuple[str, ...]
     fields: Mapping[str, str]
+    found_as: Mapping[str, str] = MappingProxyType({})
 
     @property
     def columns(self) -> dict[str, str]:
@@ -141,6 +145,7 @@ READINGS = Level(
 )
 
 LEVELS = (MISSIONS, STATIONS, CATCHES, INDIVIDUALS, READINGS)
+ROOT_ELEMENT = "missions"
 
 # Besides the levels' elements, the rows of these two registers can have further fields.
 REGISTER_ELEMENTS = ("gear", "cruise")
@@ -153,13 +158,17 @@ _DERIVED_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Field:
-    """A further child element to keep, such as ``Field("individual", "gonadweight", "double")``."""
+    """A further child element to keep, such as ``Field("individual", "gonadweight", "double")``.
+
+    An inferred field was ``found_as`` an attribute or child element of any name, and ``name`` is only its column's.
+    """
 
     element: str
     name: str
     type: str = "string"
+    found_as: str | None = None
 
     def __post_init__(self):
         elements = [*(level.element for level in LEVELS), *REGISTER_ELEMENTS]
@@ -173,12 +182,23 @@ def fields_of(element: str, fields: Iterable[Field]) -> dict[str, str]:
     return {field.name: field.type for field in fields if field.element == element}
 
 
+def reserved_names() -> set[str]:
+    """The names that no further field of a level can have, in whatever case."""
+    return {*_DERIVED_COLUMNS, *(name for level in LEVELS for name in (level.element, *level.columns))}
+
+
 def layout_with(fields: Iterable[Field]) -> tuple[Level, ...]:
     """The five levels with further fields. The fact tables join all levels, so no name may occur twice."""
     surveyed = [field for field in fields if field.element not in REGISTER_ELEMENTS]
-    taken = {*_DERIVED_COLUMNS, *(name for level in LEVELS for name in (level.element, *level.columns))}
+    taken = reserved_names()
     for field in surveyed:
         if field.name.lower() in taken:
             raise ValueError(f"The name of the field {field.name} is taken.")
         taken.add(field.name.lower())
-    return tuple(replace(level, fields={**level.fields, **fields_of(level.element, surveyed)}) for level in LEVELS)
+
+    def extended(level: Level) -> Level:
+        own = [field for field in surveyed if field.element == level.element]
+        found_as = {field.name: field.found_as for field in own if field.found_as}
+        return replace(level, fields={**level.fields, **fields_of(level.element, own)}, found_as=found_as)
+
+    return tuple(map(extended, LEVELS))

@@ -1,43 +1,35 @@
 """Survey XML that lies in one file per year, named like ``2020.xml``.
 
-Spark's XML source would give each file to a single task. Read as text that breaks after every mission, a large
-year is split over many, and each piece is made a document of its own. A file is well-formed if all these are.
+Spark's XML source would give each file to a single task. Here a file is read in splits and cut into documents of
+bounded size, inside a mission or a station if need be, so that even one huge mission is shared among many tasks.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.times import utc_now
-from trawlhouse.schemas import FIRST_YEAR
-from trawlhouse.session import runs_on_executors
+from trawlhouse.operators.literals import literal_rows
+from trawlhouse.schemas import FIRST_YEAR, LEVELS, ROOT_ELEMENT
+from trawlhouse.sources.brackets import DOCUMENT_BYTES, IDS_PER_FILE, cut_into_documents
 from trawlhouse.sources.documents import check_documents
 from trawlhouse.store.files import Location
-from trawlhouse.store.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_MISSION_END = "</mission>"
-_BYTE_ORDER_MARK_BYTES = 3
-_IDS_PER_YEAR = 2**48
-_IDS_PER_BUCKET = 2**24
-
-# Ordinary markup, and the sections in which the end of a mission is mere text. A state is a place in this list.
-_SECTIONS = [("", ""), ("<!--", "-->"), ("<![CDATA[", "]]>"), ("<?", "?>")]
-_LEFT_OPEN = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|\?.*?\?>|(!--|!\[CDATA\[|\?).*)"
+_CONTAINERS = (ROOT_ELEMENT, *(level.element for level in LEVELS))
 
 
 @dataclass(frozen=True)
 class AnnualFiles:
     """The ``sizes`` of a folder's files by year, the ``usable`` years, and their content as ``documents``.
 
-    An unusable file that is not empty is one document without a body.
+    An unusable file is one document without a body.
     """
 
     sizes: Mapping[int, int]
@@ -50,102 +42,43 @@ class AnnualFiles:
 
 
 def read_annual_files(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
-    """A folder of annual UTF-8 files as survey documents of about one mission each, for use in a ``Landing``."""
+    """A folder of annual UTF-8 files as survey documents, for use in a ``Landing``."""
     return check_annual_files(spark, folder, years).documents
 
 
-def check_annual_files(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> AnnualFiles:
+def check_annual_files(
+    spark: SparkSession, folder: str, years: Iterable[int] | None = None, document_bytes: int = DOCUMENT_BYTES
+) -> AnnualFiles:
     """Find out which files are well-formed throughout; nothing is taken from any other.
 
-    Only the files of ``years`` are opened, by default those from 1900 to now.
+    Only the files of ``years`` are opened, by default those from 1900 to now. Each is read once, into scratch space.
+    The rows that the documents give do not depend on ``document_bytes`` or on how Spark splits the files.
     """
-    listed = Location(spark, folder).file_sizes()
+    listed = Location(spark, folder).files()
     wanted = range(FIRST_YEAR, utc_now().year + 1) if years is None else years
-    sizes = {year: listed[f"{year}.xml"] for year in wanted if f"{year}.xml" in listed}
-    pieces = _pieces(spark, folder, sizes)
-    outline = pieces.select("doc_id", "data_year", F.octet_length("value").alias("bytes"), _exit_states())
-    outline = materialize(outline, "outline")
-    totals = outline.groupBy("data_year").agg(
-        F.expr("min(doc_id) AS first_id"),
-        F.expr("max(doc_id) AS last_id"),
-        F.expr(f"sum(bytes + {len(_MISSION_END)}) - {len(_MISSION_END)} AS bytes"),
-        F.expr("bool_or(exits[0] > 0) AS cut_in_section"),
-    )
-    files = totals.collect()
-    pieces = pieces.withColumn("is_last", F.col("doc_id").isin([file.last_id for file in files]))
-    if miscut := [file.data_year for file in files if file.cut_in_section]:
-        pieces = _rejoined(pieces, outline.where(F.col("data_year").isin(miscut)), miscut)
-
-    is_first = F.col("doc_id").isin([file.first_id for file in files])
-    body = f"concat(if(is_first, '', '<missions>'), value, if(is_last, '', '{_MISSION_END}</missions>'))"
-    documents = pieces.withColumn("is_first", is_first).selectExpr(
-        "doc_id", "data_year", "fetched_at", f"try_validate_utf8({body}) AS body", "if(is_first, size, 0) AS xml_bytes"
-    )
-    broken = check_documents(documents).where("NOT usable").select("data_year").distinct().collect()
-    # A file that ends with the end of a mission is longer than its pieces and the breaks between them.
-    whole = {file.data_year for file in files if sizes[file.data_year] - file.bytes <= _BYTE_ORDER_MARK_BYTES}
-    usable = frozenset(whole - {year for (year,) in broken})
+    files = {year: listed[f"{year}.xml"] for year in wanted if f"{year}.xml" in listed}
+    sizes = {year: file.size for year, file in files.items()}
+    split = f"int(left(_metadata.file_name, 4)) * {IDS_PER_FILE} + _metadata.file_block_start AS split"
+    tags = spark.read.text([f"{folder}/{year}.xml" for year in files], lineSep="<").selectExpr(split, "value")
+    bodies = cut_into_documents(tags, sizes, _CONTAINERS, document_bytes)
+    ledger = literal_rows(spark, "data_year int, size long, modified long", [(y, *file) for y, file in files.items()])
+
+    checked = check_documents(_as_landed(bodies, ledger)).groupBy("data_year").agg(F.bool_and("usable"))
+    usable = frozenset(year for year, well_formed in checked.collect() if well_formed)
     is_usable = F.col("data_year").isin(sorted(usable))
-    documents = documents.where(is_usable | is_first).withColumn("body", F.when(is_usable, F.col("body")))
-    checked = AnnualFiles(sizes, usable, documents)
-    if checked.unusable_names:
-        log.warning("These files are not well-formed and were left out: %s.", ", ".join(checked.unusable_names))
-    return checked
-
-
-def _pieces(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
-    paths = [f"{folder}/{year}.xml" for year in years]
-    year = "int(left(_metadata.file_name, 4))"
-    # A task numbers its rows in file order, and never reads more rows than a split has bytes.
-    place = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}"
-    return spark.read.text(paths, lineSep=_MISSION_END).selectExpr(
-        f"{year} * {_IDS_PER_YEAR} + {place} AS doc_id",
-        f"{year} AS data_year",
-        "_metadata.file_modification_time AS fetched_at",
-        "_metadata.file_size AS size",
-        "value",
-    )
-
-
-def _exit_states() -> Column:
-    """For each state in which a piece may begin, the one in which it then ends."""
-    openers = F.lit([opener[1:] for opener, _ in _SECTIONS])
-
-    def exit_state(state: int, opener: str, closer: str) -> Column:
-        found = F.regexp_extract_all(F.concat(F.lit(opener), "value"), F.lit(_LEFT_OPEN), 1)
-        left_open = F.array_position(openers, F.array_join(found, "")) - 1
-        return F.when(F.col("value").contains(closer), left_open).otherwise(state).cast("int")
-
-    return F.array(*[exit_state(state, *section) for state, section in enumerate(_SECTIONS)]).alias("exits")
-
-
-def _rejoined(pieces: DataFrame, outline: DataFrame, years: list[int]) -> DataFrame:
-    """Put pieces together again that were cut inside a section, as where a mission is commented out."""
-    in_order = outline.where("exits != array(0, 1, 2, 3)").repartition("data_year").sortWithinPartitions("doc_id")
-    runs = in_order.select("doc_id", "exits").mapInArrow(_open_runs, "first bigint, last bigint")
-    buckets = f"explode(sequence(first div {_IDS_PER_BUCKET}, last div {_IDS_PER_BUCKET})) AS bucket"
-    runs = materialize(runs.selectExpr("*", buckets), "runs")
-    within = F.expr(f"bucket = doc_id div {_IDS_PER_BUCKET} AND doc_id BETWEEN first AND last")
-    texts = F.sort_array(F.collect_list(F.struct("doc_id", "value")))["value"]
-    joined = (
-        pieces.where(F.col("data_year").isin(years))
-        .join(runs, within)
-        .groupBy(F.col("first").alias("doc_id"), "data_year", "fetched_at", "size")
-        .agg(F.array_join(texts, _MISSION_END).alias("value"), F.bool_or("is_last").alias("is_last"))
+    refused = ledger.where(~is_usable).selectExpr(f"data_year * {IDS_PER_FILE} AS doc_id", "string(NULL) AS body")
+    result = AnnualFiles(sizes, usable, _as_landed(bodies, ledger).where(is_usable).union(_as_landed(refused, ledger)))
+    if result.unusable_names:
+        log.warning("These files are not well-formed and were left out: %s.", ", ".join(result.unusable_names))
+    return result
+
+
+def _as_landed(bodies: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Date the documents by their files, of which there is one a year. A file's size goes with its first document."""
+    return bodies.join(F.broadcast(ledger), F.expr(f"data_year = int(doc_id div {IDS_PER_FILE})")).selectExpr(
+        "doc_id",
+        "data_year",
+        "timestamp_millis(modified) AS fetched_at",
+        "body",
+        f"if(doc_id % {IDS_PER_FILE} = 0, size, 0) AS xml_bytes",
     )
-    return pieces.join(runs, within, "anti").unionByName(joined)
-
-
-@runs_on_executors
-def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the state through the few pieces of a file that can change it; yield where each open run lies."""
-    state = first = 0
-    for batch in batches:
-        runs = []
-        for doc_id, exits in zip(*batch.to_pydict().values()):
-            if not state or doc_id // _IDS_PER_YEAR != first // _IDS_PER_YEAR:
-                state, first = 0, doc_id
-            if not (state := exits[state]) and first < doc_id:
-                runs.append({"first": first, "last": doc_id})
-        if runs:
-            yield pa.RecordBatch.from_pylist(runs)

@@ -2,23 +2,27 @@
 
 A document is usable if its body is well-formed; nothing is taken from any other. Values are read as
 text and typed afterwards, so a number that does not parse costs neither its row nor its neighbours.
+Documents that were cut from one file may each hold a part of an element; its parts give one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.functions.numbers import typed
-from trawlhouse.operators.joins import distinct_by_id
+from trawlhouse.operators.copies import distinct_by_id
+from trawlhouse.operators.joins import tally
 from trawlhouse.operators.ordered import running_total
 from trawlhouse.operators.partitioning import spread
-from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSION_KEY, MISSIONS, Level
+from trawlhouse.schemas import KEY_TYPES, LEVELS, MISSION_KEY, MISSIONS, ROOT_ELEMENT, Level
+from trawlhouse.sources.elements import read_nested
 from trawlhouse.sources.landing import Levels
-from trawlhouse.sources.xml import parse_bodies, repeated
+from trawlhouse.sources.xml import PART_MARK, parse_bodies, repeated
 from trawlhouse.store.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "data_year", "fetched_at", "usable", "xml_bytes")
@@ -26,7 +30,7 @@ DOCUMENT_COLUMNS = ("doc_id", "data_year", "fetched_at", "usable", "xml_bytes")
 
 def _nested_schema(levels: Sequence[Level]) -> str:
     level, *below = levels
-    texts = [*(f"_{name}" for name in level.attributes), *level.fields]
+    texts = [*(f"_{name}" for name in level.attributes), *level.fields, PART_MARK]
     children = [_nested_schema(below)] if below else []
     return f"{level.element}: {repeated(texts, *children)}"
 
@@ -44,16 +48,18 @@ def _origin(level: Level) -> list[str]:
 
 
 def _sized(landed: DataFrame) -> DataFrame:
-    size = "xml_bytes" if "xml_bytes" in landed.columns else "bigint(octet_length(body)) AS xml_bytes"
-    return spread(landed.selectExpr("doc_id", "data_year", "fetched_at", "body", size), "doc_id")
+    size = "xml_bytes" if _is_cut(landed) else "bigint(octet_length(body)) AS xml_bytes"
+    return landed.selectExpr("doc_id", "data_year", "fetched_at", "body", size)
 
 
-def distinct_documents(landed: DataFrame) -> DataFrame:
-    """Each document once, with its size at the source as ``xml_bytes``. Only repeated bodies are shuffled.
+def _is_cut(landed: DataFrame) -> bool:
+    """Documents that bring their own ``xml_bytes`` were cut from files, and cannot have landed twice."""
+    return "xml_bytes" in landed.columns
 
-    Documents that bring their own ``xml_bytes`` were cut from files, and cannot have landed twice.
-    """
-    return _sized(landed if "xml_bytes" in landed.columns else distinct_by_id(landed, "doc_id"))
+
+def distinct_documents(landed: DataFrame) -> DataFrame:
+    """Each document once, with its size at the source as ``xml_bytes``. A large table's bodies are not shuffled."""
+    return _sized(landed if _is_cut(landed) else distinct_by_id(landed, "doc_id"))
 
 
 def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
@@ -62,7 +68,11 @@ def parse_documents(landed: DataFrame, levels: Sequence[Level] = LEVELS) -> Data
 
 
 def _parse(documents: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    return parse_bodies(documents, "missions", _nested_schema(levels)).select(
+    if any(level.found_as for level in levels):
+        parsed = read_nested(documents, levels, _nested_schema(levels))
+    else:
+        parsed = parse_bodies(documents, ROOT_ELEMENT, _nested_schema(levels))
+    return parsed.select(
         "doc_id",
         "data_year",
         "fetched_at",
@@ -75,7 +85,7 @@ def _parse(documents: DataFrame, levels: Sequence[Level]) -> DataFrame:
 
 def check_documents(landed: DataFrame) -> DataFrame:
     """One row per document that tells its size and whether it is usable."""
-    return _parse(_sized(landed), [MISSIONS]).select(*DOCUMENT_COLUMNS).distinct()
+    return _parse(spread(_sized(landed), "doc_id"), [MISSIONS]).select(*DOCUMENT_COLUMNS).distinct()
 
 
 def year_sizes(documents: DataFrame) -> DataFrame:
@@ -90,8 +100,10 @@ def year_sizes(documents: DataFrame) -> DataFrame:
 def read_level(landed: DataFrame, level: Level) -> DataFrame:
     """The typed rows of one level, lazily, each with its number of ``children`` on the next level.
 
-    To get several levels, ``scan_documents`` is cheaper: it parses only once.
+    To get several levels, ``scan_documents`` is cheaper: it parses only once. It alone joins the parts of elements.
     """
+    if _is_cut(landed):
+        raise ValueError("Documents that were cut from files must be read with scan_documents.")
     depth = LEVELS.index(level)
     rows = parse_documents(landed, LEVELS[: depth + 2]).select("doc_id", "_children")
     for step, below in zip(LEVELS[: depth + 1], [*LEVELS[1:], None]):
@@ -119,7 +131,7 @@ def as_levels(tables: Mapping[str, DataFrame], layout: Sequence[Level] = LEVELS)
 
 @dataclass(frozen=True)
 class Scan:
-    """Documents that have been parsed once into flat rows of every level."""
+    """Documents that have been parsed once into flat rows of every level. Parts of elements have negative depths."""
 
     _records: DataFrame
     _layout: Sequence[Level]
@@ -135,20 +147,31 @@ class Scan:
         return documents.select("doc_id", "data_year", "fetched_at", "body")
 
     def tables(self) -> dict[str, DataFrame]:
-        """The rows of the five levels, each with the document that it came from."""
-        return {
-            level.table: self._at_depth(depth).select(*_origin(level), *level.columns)
-            for depth, level in enumerate(self._layout, start=1)
-        }
+        """The rows of the five levels, each with the document that it came from, or began in."""
+        return {level.table: self._level(depth, level) for depth, level in enumerate(self._layout, start=1)}
 
     def levels(self) -> Levels:
         return as_levels(self.tables(), self._layout)
 
     def mission_contents(self) -> DataFrame:
         """Per mission element, by ``doc_id`` and ``doc_position``, the rows that it gave to each lower table."""
-        lower = enumerate(self._layout[1:], start=2)
-        counts = [F.count_if(F.col("_depth") == depth).alias(level.table) for depth, level in lower]
-        return self._records.where("_depth > 0").groupBy("doc_id", "doc_position").agg(*counts)
+        place = _origin(MISSIONS)
+        lower = {level.table: self._level(depth, level, place) for depth, level in enumerate(self._layout[1:], start=2)}
+        counts = tally(place, **lower, missions=self._level(1, self._layout[0]))
+        parts = self._at_depth(-1).select("_part", *place)
+        firsts = parts.groupBy("_part").agg(F.min(F.struct(*place)).alias("first"))
+        counts = counts.join(parts.join(firsts, "_part"), place, "left")
+        totals = counts.groupBy(F.coalesce("first", F.struct(*place)).alias("first"))
+        return totals.agg(*[F.sum(name).alias(name) for name in lower]).select("first.*", *lower)
+
+    def _level(self, depth: int, level: Level, origin: Sequence[str] = ()) -> DataFrame:
+        columns = [*(origin or _origin(level)), *level.columns]
+        whole = self._at_depth(depth).select(*columns)
+        return whole.union(_joined(self._at_depth(-depth), level).select(*columns)) if self._has_parts else whole
+
+    @cached_property
+    def _has_parts(self) -> bool:
+        return not self._records.where("_depth < 0").isEmpty()
 
     def _at_depth(self, depth: int) -> DataFrame:
         return self._records.where(F.col("_depth") == depth)
@@ -156,24 +179,40 @@ class Scan:
 
 def scan_documents(landed: DataFrame, layout: Sequence[Level] = LEVELS, keep_bodies: bool = False) -> Scan:
     """Parse every document once and write all its elements to scratch space in the same pass."""
-    rows = parse_documents(landed, layout).withColumn("_depth", F.lit(0))
+    rows = parse_documents(landed, layout).selectExpr("*", "0 AS _depth", "NULL AS _part", "NULL AS _texts")
     if not keep_bodies:
         rows = rows.withColumn("body", F.when(~F.col("usable"), F.col("body")))
     parent_fields: Sequence[str] = ["data_year", "fetched_at", "usable", "xml_bytes", "body"]
     for level, below in zip(layout, [*layout[1:], None]):
         rows = _unfold(rows, parent_fields, level, below)
         parent_fields = list(level.fields)
-    return Scan(materialize(rows.drop("_children"), "scan", partition_by="_depth"), layout)
+    rows = rows.drop("_children").withColumn("_depth", F.expr("nvl2(_part, -_depth, _depth)"))
+    return Scan(materialize(rows, "scan", partition_by="_depth"), layout)
+
+
+def _joined(parts: DataFrame, level: Level) -> DataFrame:
+    """One row per divided element. As in a whole one, an inferred field's first text counts and any other's last."""
+
+    def text(place: int, name: str) -> Column:
+        choose = "min_by" if name in level.found_as else "max_by"
+        return F.expr(f"{choose}(_texts[{place}], doc_id) FILTER (WHERE _texts[{place}] IS NOT NULL)").alias(name)
+
+    first = F.min_by(F.struct("doc_id", "doc_position", *level.key), "doc_id").alias("first")
+    texts = F.struct(*[text(place, name) for place, name in enumerate(level.fields)]).alias("_element")
+    return parts.groupBy("_part").agg(first, texts).select("first.*", "_element").withColumns(_own_fields(level))
 
 
 def _unfold(rows: DataFrame, parent_fields: Sequence[str], level: Level, below: Level | None) -> DataFrame:
     """Keep every row and add one for each of its children, which inherits nothing but the keys."""
-    is_parent = F.col("_place") == 0
+    is_parent, part = F.col("_place") == 0, F.col(f"_element.{PART_MARK}")
+    texts = F.when(part.isNotNull(), F.array(*[f"_element.{name}" for name in level.fields]))
     columns = {
         **{name: F.when(is_parent, F.col(name)) for name in parent_fields},
         **_own_key(level),
         **_own_fields(level),
         "_depth": F.col("_depth") + (~is_parent).cast("int"),
+        "_part": F.when(is_parent, F.col("_part")).otherwise(part),
+        "_texts": F.when(is_parent, F.col("_texts")).otherwise(texts),
     }
     if level.key == MISSION_KEY:
         columns["doc_position"] = F.col("_place") - 1

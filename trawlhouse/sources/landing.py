@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trawlhouse.schemas import LEVELS, MISSIONS, Field, Level, ddl, fields_of, layout_with
 
 BYTES_PER_BATCH = 100 * 1024**3
+CELL = "_cell"
 
 _DELIVERY = "missiontype string, data_year int, platform string, delivery string"
 _DOCUMENT = "doc_id bigint, data_year int, fetched_at timestamp, body string"
@@ -19,6 +20,7 @@ TABLE_SCHEMAS = {
     "missions": f"mission_seq bigint, {ddl(MISSIONS.columns)}",
     "survey_documents": _DOCUMENT,
     "redelivered_documents": _DOCUMENT,
+    "archived_documents": _DOCUMENT,
     "reference_documents": "ref_id bigint, path string, lang string, status int, body string",
     "area_polygons": "poly_id bigint, area_full string, rings array<array<struct<x: double, y: double>>>",
     "listing_documents": (
@@ -40,12 +42,22 @@ TABLE_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Fish and readings with the ``CELL`` they are stored by. ``in_all_cells`` repeats samples for each cell."""
+
+    individuals: DataFrame
+    agedeterminations: DataFrame
+    in_all_cells: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Levels:
     """The five level tables.
 
     ``missions`` is ordered within each year by ``mission_seq``. ``gapless`` says that this column already
-    counts each year's missions from 1, which saves ranking them. ``layout`` names each level's fields.
+    counts each year's missions from 1, which saves ranking them. ``layout`` names each level's fields. Levels that
+    are stored in buckets have ``cells``, from which the facts take their fish and readings.
     """
 
     missions: DataFrame
@@ -55,6 +67,7 @@ class Levels:
     agedeterminations: DataFrame
     gapless: bool = False
     layout: Sequence[Level] = LEVELS
+    cells: Cells | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession, fields: Sequence[Field] = ()) -> Levels:
@@ -91,6 +104,10 @@ class Landing:
         """The same landing with other ``survey_documents``."""
         return Landing(self.spark, self._folder, self.fields, **{**self._tables, "survey_documents": documents})
 
+    def with_fields(self, fields: Iterable[Field]) -> Landing:
+        """The same landing with other further fields."""
+        return Landing(self.spark, self._folder, fields, **self._tables)
+
     def levels(self) -> Levels:
         return Levels(*[self[level.table] for level in LEVELS], layout=self.layout)
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # In a declared schema, a field of this name receives the child elements that no other field takes.
 OTHER_ELEMENTS = "_other_elements"
 
+# Where a file was cut into documents, every part of a divided element has this child, with the same number in it.
+PART_MARK = "trawlhouse_part"
+
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_broken",
@@ -21,7 +24,10 @@ _OPTIONS = {
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"
 _DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|[^>\[])*+(?:\[(?:{_ASIDE}|{_QUOTED}|[^\]])*+\]\s*+)?>"
-_PROLOG = rf"(?s)^\x{{FEFF}}?(?:<\?xml\s[^>]*\?>)?((?:\s|{_ASIDE})*+)(?:{_DOCTYPE})?"
+PROLOG = rf"(?s)^\uFEFF?(?:<\?xml\s[^>]*\?>)?((?:\s|{_ASIDE})*+)(?:{_DOCTYPE})?"
+
+# A capital in what ends like the name of an element or an attribute. Plain text seldom matches, and the search is fast.
+_NAME_WITH_CAPITAL = r"[A-Z](?=[a-z0-9_]*+(?:\s*+(?:[=>]|/>)|\s++[^\s=<>]++\s*+=))"
 
 
 def repeated(text_fields: Iterable[str], *nested: str) -> str:
@@ -37,7 +43,10 @@ def parse_bodies(documents: DataFrame, root: str, content: str) -> DataFrame:
     match exactly. A DOCTYPE is skipped, so a document that uses an entity of its own counts as ill-formed:
     expanding those would let a download read local files or fill an executor's memory.
     """
-    body = _with_exact_names(F.regexp_replace("body", _PROLOG, "$1"), {root, *re.findall(r"(\w+):", content)})
+    declared, bare = {root, *re.findall(r"(\w+):", content)}, F.regexp_replace("body", PROLOG, "$1")
+    body = _with_exact_names(bare, declared)
+    if "".join(declared).islower():
+        body = F.when(F.col("body").rlike(_NAME_WITH_CAPITAL), body).otherwise(bare)
     # Spark stops reading at the end of the first element. An envelope makes it read on, so that a second
     # root or stray text after the first is noticed.
     enveloped = F.concat(F.lit("<_envelope>"), body, F.lit("</_envelope>"))

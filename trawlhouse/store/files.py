@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class FileState(NamedTuple):
+    """A file's bytes, and when it was last written, in milliseconds since 1970."""
+
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +32,10 @@ class Location:
         """The full address, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The same without escapes, as Spark's readers and writers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def folder_names(self) -> list[str]:
         """The folders directly inside this one; none if it does not exist."""
         if not self.exists():
@@ -28,10 +43,21 @@ class Location:
         entries = self._system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of each file directly inside this folder, by name."""
-        entries = self._system.listStatus(self._path)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+    def files(self) -> dict[str, FileState]:
+        """The files directly inside this folder, by name."""
+        entries = [entry for entry in self._system.listStatus(self._path) if entry.isFile()]
+        return {entry.getPath().getName(): FileState(entry.getLen(), entry.getModificationTime()) for entry in entries}
+
+    def row_counts(self) -> Iterator[int]:
+        """For each Parquet file in this folder, the rows that its writer noted in the footer."""
+        # An Observation on the write would tell the same, but in Spark 4.1 it leaves the session unserializable,
+        # and MLlib's models then fail.
+        parquet = self._jvm.org.apache.parquet.hadoop
+        for entry in self._system.listStatus(self._path):
+            if entry.getPath().getName().endswith(".parquet"):
+                file = parquet.util.HadoopInputFile.fromStatus(entry, self._system.getConf())
+                with closing(parquet.ParquetFileReader.open(file)) as reader:
+                    yield reader.getRecordCount()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -55,11 +55,17 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return that table."""
+def materialize(
+    frame: DataFrame, label: str, partition_by: str | None = None, row_group_bytes: int | None = None
+) -> DataFrame:
+    """Compute ``frame`` once into a scratch table and return that table.
+
+    A reader holds thousands of rows at a time, but no more than a row group; give very wide rows small ones.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    frame.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
