@@ -59,6 +59,7 @@ _ARGUMENTS = {
         "nargs": "*",
         "help": "further fields to keep, such as individual.gonadweight:double (default: those of the store)",
     },
+    "--all-fields": {"action": "store_true", "help": "keep every field that the XML carries, typed by its values"},
     "--overwrite": {"action": "store_true", "help": "also replace years and lookups that are stored already"},
     "--checked-at": {"type": datetime.fromisoformat, "help": "time of the source check in UTC (default: last answer)"},
     "--method": {"choices": METHODS, "default": "compare", "help": "replace or keep years exported before"},
@@ -70,8 +71,8 @@ _ARGUMENTS = {
 
 def _compile(options: argparse.Namespace) -> None:
     """Build a database from survey XML, or continue a stopped build."""
-    landing = _landing(options, options.years)
-    report = compile_database(_store(options), landing, options.years, overwrite=options.overwrite)
+    choices = {"overwrite": options.overwrite, "all_fields": options.all_fields}
+    report = compile_database(_store(options), _landing(options, options.years), options.years, **choices)
     print(f"Loaded {sorted(report.loaded)}, skipped {sorted(report.skipped)}.")
 
 
@@ -89,7 +90,8 @@ def _plan(options: argparse.Namespace) -> None:
 
 def _update(options: argparse.Namespace) -> None:
     """Replace or remove the years that changed at the source."""
-    report = update_database(_store(options), _landing(options), options.years, checked_at=options.checked_at)
+    choices = {"checked_at": options.checked_at, "all_fields": options.all_fields}
+    report = update_database(_store(options), _landing(options), options.years, **choices)
     print(f"Mode {report.mode}, changed {report.changed_years}.")
 
 
@@ -127,6 +129,12 @@ def _status(options: argparse.Namespace) -> None:
         year_overview(snapshot).orderBy("startyear").show(_SHOWN_ROWS)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that a database no longer needs, one a line, for a retention job to delete."""
+    for folder in _store(options).unused_folders():
+        print(folder)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query a database with Spark SQL."""
     store = _store(options)
@@ -144,16 +152,19 @@ def _queries(options: argparse.Namespace) -> None:
     print("\n".join(f"{name:30} {query.__doc__}" for name, query in ready_made_queries().items()))
 
 
+_XML_OPTIONS = ["--years", "--xml-folder", "--fields"]
+
 _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], list[str]]] = {
-    "compile": (_compile, ["landing", "store", "--years", "--xml-folder", "--from-export", "--fields", "--overwrite"]),
+    "compile": (_compile, ["landing", "store", *_XML_OPTIONS, "--all-fields", "--from-export", "--overwrite"]),
     "import": (_import, ["landing", "store", "--fields"]),
     "plan": (_plan, ["landing", "store", "--years", "--checked-at"]),
-    "update": (_update, ["landing", "store", "--years", "--xml-folder", "--fields", "--checked-at"]),
-    "export": (_export, ["landing", "store", "--years", "--xml-folder", "--fields", "--method", "--outputs"]),
+    "update": (_update, ["landing", "store", *_XML_OPTIONS, "--all-fields", "--checked-at"]),
+    "export": (_export, ["landing", "store", *_XML_OPTIONS, "--method", "--outputs"]),
     "follow": (_follow, ["landing", "store", "--years", "--interval"]),
     "remove": (_remove, ["store", "years"]),
     "index": (_index, ["store"]),
     "status": (_status, ["store"]),
+    "unused": (_unused, ["store"]),
     "sql": (_sql, ["store", "statement", "--output"]),
     "query": (_query, ["name", "landing", "--output"]),
     "queries": (_queries, []),

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
 
+# Every byte with a zero bit put between its bits, which is what reading its binary digits in base 4 does.
+_SPREAD_BYTES = f"array({', '.join(str(int(f'{byte:b}', 4)) for byte in range(256))})"
+
 
 def valid_position(lon: str = "longitudestart", lat: str = "latitudestart") -> Column:
     """Whether a position is known, on the globe and not the (0, 0) that stands for 'not recorded'."""
@@ -40,3 +43,17 @@ def earth_centred(lon: str, lat: str) -> dict[str, Column]:
         "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))"),
         "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians({lat}))"),
     }
+
+
+def curve_position(lon: str = "longitudestart", lat: str = "latitudestart") -> Column:
+    """A position's place on a Z-shaped curve through cells of some 500 m; null if a coordinate is.
+
+    Rows that are close on the curve are close on the map, so sorting by it keeps both coordinates in narrow ranges.
+    """
+
+    def spread_bits(degrees: str, limit: int) -> str:
+        cell = f"int((least(greatest({degrees}, -{limit}), {limit}) + {limit}) / {2 * limit} * 65535)"
+        return f"(65536L * {_SPREAD_BYTES}[shiftright({cell}, 8)] + {_SPREAD_BYTES}[{cell} % 256])"
+
+    known = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    return F.when(known, F.expr(f"2 * {spread_bits(lon, 180)} + {spread_bits(lat, 90)}"))

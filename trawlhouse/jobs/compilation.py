@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import astuple, dataclass
 
 from trawlhouse.errors import ChangedFieldsError
 from trawlhouse.functions.times import utc_now
 from trawlhouse.jobs.index import finish_build
 from trawlhouse.jobs.lookups import stored_lookups, write_lookups
-from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, load_years
+from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, in_years, load_years
 from trawlhouse.operators.literals import literal_rows
 from trawlhouse.plans.compatibility import FIELDS_TABLE, declared_fields
 from trawlhouse.plans.facts import Facts
 from trawlhouse.schemas import FIRST_YEAR
 from trawlhouse.sources.annual_files import read_annual_files
+from trawlhouse.sources.fields import infer_fields
 from trawlhouse.sources.landing import Landing, Levels
-from trawlhouse.store import Store
+from trawlhouse.store import Snapshot, Store
 from trawlhouse.store.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -42,21 +43,25 @@ def compile_database(
     years: Iterable[int] | None = None,
     *,
     overwrite: bool = False,
+    all_fields: bool = False,
     documents_per_commit: int = DOCUMENTS_PER_COMMIT,
 ) -> CompileReport:
     """Compile the landed documents of some years, by default of all, into a database.
 
     Stored lookup tables and years with stored missions are left alone unless ``overwrite`` is set, so
-    running the job again after a stop continues where it ended. If the store's facts have other further
-    fields than the landing declares, ``ChangedFieldsError`` is raised; an update rebuilds such a store.
+    running the job again after a stop continues where it ended. With ``all_fields``, every field that the documents
+    carry reaches the facts, typed by its values. If the store's facts have other further fields than the landing
+    declares or the documents need, ``ChangedFieldsError`` is raised; an update rebuilds such a store.
     """
     started = utc_now()
     wanted = set(all_years() if years is None else years)
     with scratch_scope():
-        write_lookups(store, landing, _declare_fields(store, landing) or overwrite)
         stored = store.snapshot()
-        lookups = stored_lookups(stored, landing)
         skipped = set() if overwrite else wanted & stored.years("mission")
+        if all_fields:
+            landing = with_all_fields(landing, stored, wanted - skipped)
+        write_lookups(store, landing, _declare_fields(store, landing) or overwrite)
+        lookups = stored_lookups(store.snapshot(), landing)
         options = {"layout": landing.layout, "documents_per_commit": documents_per_commit}
         loaded = load_years(store, landing["survey_documents"], lookups, wanted - skipped, **options)
         if "mission" not in store.snapshot():
@@ -66,6 +71,19 @@ def compile_database(
     return CompileReport(frozenset(loaded), frozenset(skipped))
 
 
+def with_all_fields(landing: Landing, stored: Snapshot, years: Collection[int] = ()) -> Landing:
+    """The landing with the fields that were inferred for a store, and all that its documents of some years need.
+
+    Documents that lack a stored field, or have only narrower values for it, thus still fit the store.
+    """
+    named = {(field.element, field.found_as or field.name) for field in landing.fields}
+    inferred = [field for field in declared_fields(stored) if field.found_as]
+    fields = [*landing.fields, *sorted(field for field in inferred if (field.element, field.found_as) not in named)]
+    if years:
+        fields = infer_fields(in_years(landing["survey_documents"], "data_year", years), fields)
+    return landing.with_fields(fields)
+
+
 def compile_annual_files(
     store: Store, landing: Landing, folder: str, years: Iterable[int] | None = None, **options
 ) -> CompileReport:
@@ -97,12 +115,12 @@ def import_levels(store: Store, landing: Landing) -> None:
 
 def store_facts(store: Store, facts: Facts) -> None:
     """Replace the four fact tables as a whole by facts that do not stem from counted documents."""
-    no_sizes = store.spark.range(0).selectExpr("int(id) AS dbyear", "double(id) AS filesize")
+    no_years = store.spark.range(0).selectExpr("int(id) AS dbyear")
     with store.transaction() as change:
         for name, rows in facts.tables().items():
             change.overwrite(name, rows, "startyear")
-        change.overwrite("filesize", no_sizes, "dbyear")
-        change.remove_years("downloads", change.base.years("downloads"))
+        change.overwrite("filesize", no_years.selectExpr("*", "double(NULL) AS filesize"), "dbyear")
+        change.overwrite("downloads", no_years.selectExpr("*", "timestamp(NULL) AS fetched_at"), "dbyear")
 
 
 def _declare_fields(store: Store, landing: Landing) -> bool:
@@ -112,6 +130,6 @@ def _declare_fields(store: Store, landing: Landing) -> bool:
         return False
     if "mission" in stored:
         raise ChangedFieldsError(f"{store.root} was compiled with other further fields; rebuild or update it.")
-    rows = literal_rows(store.spark, "element string, name string, type string", map(astuple, landing.fields))
-    store.save(FIELDS_TABLE, rows)
+    schema = "element string, name string, type string, found_as string"
+    store.save(FIELDS_TABLE, literal_rows(store.spark, schema, map(astuple, landing.fields)))
     return True

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlhouse.errors import EmptyLookupError
+from trawlhouse.errors import EmptyLookupError, MissingYearsError
 from trawlhouse.jobs import compilation
 from trawlhouse.jobs.export import export_overview, export_years
 from trawlhouse.jobs.levels import store_levels, upsert_missions
 from trawlhouse.jobs.lookups import refresh_lookups
-from trawlhouse.jobs.reports import FACT_ROWS, table_sizes, year_overview
+from trawlhouse.jobs.reports import FACT_ROWS, table_sizes, year_labels, year_overview
+from trawlhouse.jobs.update import update_database
+from trawlhouse.plans.changes import latest_signals
+from trawlhouse.plans.manifest import check_source
 from trawlhouse.schemas import LOOKUP_TABLES
 from trawlhouse.sources.documents import scan_documents
 from trawlhouse.sources.landing import Landing
@@ -37,6 +41,23 @@ def compile_database(spark: SparkSession, folder: str, last_year: int = CHECKED_
     return overview.fillna(0, enriched).select("startyear", *FACT_ROWS, *enriched, "filesize")
 
 
+def update_after_compile(spark: SparkSession, folder: str, checked_at: datetime = CHECKED_AT) -> DataFrame:
+    """Compile the archived download, update it from the latest, and tell why each year was kept or changed."""
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    archive = landing.with_documents(landing["archived_documents"])
+    compilation.compile_database(store, archive, compilation.all_years(checked_at.year))
+    downloads = store.read("downloads").selectExpr("dbyear AS startyear", "fetched_at AS downloaded_at")
+    try:
+        actions = update_database(store, landing, checked_at=checked_at).actions
+    except MissingYearsError as failure:
+        log.error("The update failed: %s", failure)
+        actions = failure.actions
+    signals = latest_signals(check_source(landing, checked_at).manifest).withColumnRenamed("data_year", "startyear")
+    overview = year_overview(store.snapshot(), year_labels(spark, "action", actions), downloads, signals)
+    reasons = ["action", "downloaded_at", "latest_signal"]
+    return overview.dropna(subset="action").select("startyear", *reasons, *FACT_ROWS, "manifest_rows", "filesize")
+
+
 def export_year_files(spark: SparkSession, folder: str, last_year: int = CHECKED_AT.year) -> DataFrame:
     """Export every year's XML and fact tables and tell what was saved."""
     destination = Store.temporary(spark)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from trawlhouse.operators.joins import side_by_side, stack, tally
 from trawlhouse.operators.literals import literal_rows
-from trawlhouse.schemas import FACT_TABLES, MISSION_KEY
-from trawlhouse.store import Snapshot
+from trawlhouse.plans.compatibility import declared_fields
+from trawlhouse.schemas import FACT_TABLES, MISSION_KEY, REGISTER_ELEMENTS
+from trawlhouse.store import Snapshot, Store
 
 FACT_ROWS = tuple(f"{name}_rows" for name in FACT_TABLES)
 
@@ -57,3 +58,40 @@ def mission_overview(snapshot: Snapshot, *columns: str) -> DataFrame:
 def year_labels(spark: SparkSession, name: str, labels: Mapping[int, str]) -> DataFrame:
     """What a job did with each year, as a frame of ``startyear`` and ``name``, for ``year_overview``."""
     return literal_rows(spark, f"startyear int, {name} string", labels.items())
+
+
+def rows_in_files(store: Store, name: str) -> DataFrame:
+    """A ``startyear`` for every row in a yearly table's data files, whether the store still refers to them or not."""
+    reader = store.spark.read.schema("nothing int").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    year = r"try_cast(regexp_extract(_metadata.file_path, r'=(-?\d+)/[^/]+$') AS int) AS startyear"
+    return reader.parquet(*store.table_folders(name)).selectExpr(year)
+
+
+def field_profile(snapshot: Snapshot) -> DataFrame:
+    """How full each further field is in every fact table and year that has rows.
+
+    ``total`` is the sum of a field's numbers, or of its texts' UTF-8 bytes.
+    """
+    fields = sorted(field for field in declared_fields(snapshot) if field.element not in REGISTER_ELEMENTS)
+
+    def cells(table: str) -> DataFrame:
+        held = [field.name for field in fields if field.name in snapshot.fields(table)]
+        values = F.array(*[F.col(name).cast("string") for name in held]).cast("array<string>")
+        by_name = F.map_from_arrays(F.lit(held).cast("array<string>"), values)
+        return snapshot.read(table).select(F.lit(table).alias("table_name"), "startyear", F.explode(by_name))
+
+    listed = [(field.name, field.element, field.found_as or field.name, field.type) for field in fields]
+    described = literal_rows(snapshot.spark, "key string, level string, field string, field_type string", listed)
+    counts = stack(map(cells, FACT_TABLES)).groupBy("table_name", "startyear", "key", "value").count()
+    # Zero has two spellings as a double, but is one value.
+    value = "if(field_type = 'double' AND value = '-0.0', '0.0', value)"
+    return (
+        counts.join(described, "key")
+        .groupBy("table_name", "startyear", "level", "field", "field_type")
+        .agg(
+            F.expr("sum(count) AS table_rows"),
+            F.expr("sum(nvl2(value, count, 0)) AS filled_rows"),
+            F.expr(f"count(DISTINCT {value}) AS distinct_values"),
+            F.expr("sum(count * if(field_type = 'string', octet_length(value), double(value))) AS total"),
+        )
+    )

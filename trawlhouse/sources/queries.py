@@ -74,8 +74,10 @@ def taxa_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_index(spark: SparkSession, folder: str) -> DataFrame:
     """The standard code lists in English, in one table."""
-    index = registers.code_index(Landing(spark, folder)["reference_documents"])
-    return index if index.isEmpty() else Store.temporary(spark).save("codeindex", index)
+    index, store = registers.code_index(Landing(spark, folder)["reference_documents"]), Store.temporary(spark)
+    with store.transaction() as change:
+        change.overwrite("codeindex", index, unless_empty=True)
+    return store.read("codeindex") if "codeindex" in store.snapshot() else index.limit(0)
 
 
 def code_index_selected(

@@ -2,8 +2,8 @@
 
 Spark writes every change to new folders, ``<table>/write_id=<id>/<year column>=<year>``. One small
 commit file then names the folders that make up each table. Readers follow the newest commit, so they
-never see unfinished work, and years that a change leaves alone are not rewritten. Nothing is deleted:
-``Store.unused_folders`` tells a retention job what it may clear away.
+never see unfinished work, and years that a change leaves alone are not rewritten. ``Store.purge`` deletes the
+superseded folders that this run has written, and ``Store.unused_folders`` names the others for a retention job.
 """
 
 from __future__ import annotations
@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trawlhouse.errors import ConcurrentWriteError, NewColumnsError, TrawlhouseError
+from trawlhouse.functions.geo import curve_position
 from trawlhouse.operators.partitioning import gather_for_writing
+from trawlhouse.schemas import POSITION
 from trawlhouse.session import run_together
 from trawlhouse.store.files import Location
+from trawlhouse.store.retention import OwnWrite, PurgeReport, finished_writes
 from trawlhouse.store.scratch import scratch_folder
 
+# Tables with positions are written in row groups of this many rows, which a filter on the position can skip.
+ROW_GROUP_ROWS = 131_072
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -87,6 +93,10 @@ class Snapshot:
         rows = _open(self.spark, f"{self.root}/{table.folder}", tuple(paths), table.struct)
         return rows.toDF(*self.fields(name))
 
+    def row_count(self, name: str) -> int:
+        """The rows of a small table as its writers counted them. No job runs, but every file's footer is opened."""
+        return sum(rows for path in self.paths(name) for rows in Location(self.spark, path).row_counts())
+
     def register_views(self) -> list[str]:
         """Offer every table by name to ``spark.sql``. The views cannot be written to."""
         for name in self.tables:
@@ -98,30 +108,38 @@ class Snapshot:
 class _Write:
     rows: DataFrame
     allowed_years: frozenset[int] | None = None
+    void_if_empty: bool = False
 
 
 class Transaction:
     """Changes to several tables that become visible together. Get one from ``Store.transaction``."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, row_group_rows: int = ROW_GROUP_ROWS):
         self.base = base
+        self._row_group_rows = row_group_rows
         self._tables = dict(base.tables)
         self._stream_batches = dict(base.stream_batches)
         self._pending: dict[str, _Write] = {}
+        self.writes: list[OwnWrite] = []
 
-    def overwrite(self, name: str, rows: DataFrame, by_year: str | None = None) -> None:
-        """Replace a whole table, columns included. ``by_year`` names the column to store it by."""
+    def overwrite(self, name: str, rows: DataFrame, by_year: str | None = None, *, unless_empty: bool = False) -> None:
+        """Replace a whole table, columns included. ``by_year`` names the column to store it by.
+
+        With ``unless_empty``, a table that would get no rows stays as it was before the transaction.
+        """
         self._pending.pop(name, None)
         self._tables.pop(name, None)
-        self._pending[name] = _Write(self._fitted(name, rows, by_year))
+        self._pending[name] = _Write(self._fitted(name, rows, by_year), void_if_empty=unless_empty)
 
     def append(self, name: str, rows: DataFrame, by_year: str | None = None) -> None:
         """Add rows by column name: missing columns become null and unknown ones are refused.
 
         The first batch with rows creates the table and fixes its columns; an empty one does nothing.
         """
-        if name in self._tables or not rows.isEmpty():
-            self._pending[name] = _Write(self._fitted(name, rows, by_year))
+        if name in self._pending:
+            self.stage()
+        is_new = name not in self._tables
+        self._pending[name] = _Write(self._fitted(name, rows, by_year), void_if_empty=is_new)
 
     def create(self, name: str, like: DataFrame, by_year: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""
@@ -167,7 +185,12 @@ class Transaction:
         """Write the pending rows and return the store as it would be, to check it before committing."""
         writes = {name: partial(self._write, name) for name in self._pending}
         for name, parts in run_together(self.base.spark, writes).items():
-            self._tables[name] = replace(self._tables[name], parts=self._tables[name].parts + parts)
+            if parts or not self._pending[name].void_if_empty:
+                self._tables[name] = replace(self._tables[name], parts=self._tables[name].parts + parts)
+            elif name in self.base:
+                self._tables[name] = self.base.tables[name]
+            else:
+                del self._tables[name]
         self._pending.clear()
         return replace(
             self.base,
@@ -189,14 +212,19 @@ class Transaction:
 
     def _write(self, name: str) -> list[str]:
         table, write = self._tables[name], self._pending[name]
-        part = f"write_id=w{uuid4().hex}"
-        path = f"{self.base.root}/{table.folder}/{part}"
+        folder = OwnWrite(self.base.spark, f"{self.base.root}/{table.folder}", table.year_column)
+        part, path = folder.name, folder.path
+        self.writes.append(folder)
         if table.year_column is None:
             write.rows.write.parquet(path)
-            return [part]
-        gather_for_writing(write.rows, table.year_column).write.parquet(path, partitionBy=table.year_column)
-        folders = Location(self.base.spark, path).folder_names()
-        parts = [f"{part}/{folder}" for folder in folders if folder.startswith(f"{table.year_column}=")]
+            return [] if write.void_if_empty and not any(folder.row_counts()) else [part]
+        rows, options = gather_for_writing(write.rows, table.year_column), {}
+        if set(POSITION) <= set(rows.columns):
+            # The writer would sort by year in any case, so the order within the year comes almost free.
+            rows = rows.sortWithinPartitions(table.year_column, curve_position(*POSITION))
+            options = {"parquet.block.row.count.limit": self._row_group_rows}
+        rows.write.options(**options).parquet(path, partitionBy=table.year_column)
+        parts = [f"{part}/{year}" for year in folder.year_folders()]
         if write.allowed_years is not None and (stray := set(map(_year_of, parts)) - write.allowed_years):
             raise TrawlhouseError(f"Rows for {name} lie outside the years being replaced: {stray}.")
         return parts
@@ -205,8 +233,9 @@ class Transaction:
 class Store:
     """A folder of tables with one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, row_group_rows: int = ROW_GROUP_ROWS):
         self.spark = spark
+        self.row_group_rows = row_group_rows
         self.root = str(root).rstrip("/")
 
     @classmethod
@@ -214,9 +243,15 @@ class Store:
         """An empty store in the shared scratch space."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def annex(self) -> Store:
-        """An empty store beside the live tables, for building their replacement."""
-        return Store(self.spark, f"{self.root}/rebuilds/{uuid4().hex}")
+    @contextmanager
+    def annex(self) -> Iterator[Store]:
+        """An empty store beside the live tables, for building their replacement. Purges spare it during the block."""
+        annex = Store(self.spark, f"{self.root}/rebuilds/{uuid4().hex}", self.row_group_rows)
+        try:
+            yield annex
+        finally:
+            self._finished_writes().update(annex._finished_writes())
+            annex._finished_writes().clear()
 
     def newest_version(self) -> int:
         """Commits are numbered without gaps, so the newest is found without listing them all."""
@@ -247,23 +282,45 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in the block, or none of them if it raises."""
-        change = Transaction(self.snapshot())
-        yield change
-        staged = change.stage()
-        commit = {
-            "tables": {name: asdict(table) for name, table in staged.tables.items()},
-            "stream_batches": staged.stream_batches,
-        }
+        change = Transaction(self.snapshot(), self.row_group_rows)
         try:
-            self._commit_file(staged.version).publish_text(json.dumps(commit))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} was changed by another writer; run again.") from error
+            yield change
+            self._commit(change.stage())
+        finally:
+            self._finished_writes().update(change.writes)
 
     def compact(self, name: str) -> None:
         """Rewrite the years of a table that appends have scattered over several folders."""
         with self.transaction() as change:
             change.compact(name)
 
+    def purge(self, keep_versions: int = 1) -> PurgeReport:
+        """Delete what this run has written to the store and none of its newest ``keep_versions`` states uses.
+
+        That covers replaced and removed years, overwritten tables, failed writes and the tables that a rebuild
+        replaced. Writes under way and files that the store did not write are never touched, and neither is anything
+        from an earlier run: the report names those folders. No commit is made, so the store is whole at every
+        moment, and a purge that was stopped can simply be repeated. Older snapshots may become unreadable.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest state must be kept.")
+        # A write that has finished by now is in the states read below if it was committed at all.
+        finished, newest = list(self._finished_writes()), self.newest_version()
+        states = [self.snapshot(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
+        used = {part for state in states for table in state.tables.values() for part in table.parts}
+        deleted = []
+        for write in finished:
+            deleted += (gone := write.delete_unless(used))
+            if write.path in gone:
+                self._finished_writes().discard(write)
+        return PurgeReport(sorted(deleted), self.unused_folders())
+
+    def table_folders(self, name: str | None = None) -> list[str]:
+        """The folders that hold writes of one table or of all, current or not, including those of rebuilds."""
+        stores = [self.root, *self._folders(f"{self.root}/rebuilds")]
+        folders = [folder for root in stores for folder in self._folders(root)]
+        return [folder for folder in folders if name is None or folder.endswith(f"/{name}")]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced years and failed writes, which the newest state does not need.
 
@@ -271,19 +328,29 @@ class Store:
         """
         current = self.snapshot()
         used = {path for name in current.tables for path in current.paths(name)}
-
-        def folders(parent: str, prefix: str = "") -> list[str]:
-            names = Location(self.spark, parent).folder_names()
-            return [f"{parent}/{name}" for name in names if name.startswith(prefix)]
-
-        stores = [self.root, *folders(f"{self.root}/rebuilds")]
-        writes = [write for root in stores for table in folders(root) for write in folders(table, "write_id=")]
+        writes = [write for table in self.table_folders() for write in self._folders(table, "write_id=")]
         unused = []
         for write in set(writes) - used:
-            years = folders(write)
+            years = self._folders(write)
             unused += [write] if used.isdisjoint(years) else set(years) - used
         return sorted(unused)
 
+    def _folders(self, parent: str, prefix: str = "") -> list[str]:
+        return [f"{parent}/{name}" for name in Location(self.spark, parent).folder_names() if name.startswith(prefix)]
+
+    def _finished_writes(self) -> set[OwnWrite]:
+        return finished_writes(Location(self.spark, self.root).qualified())
+
+    def _commit(self, staged: Snapshot) -> None:
+        commit = {
+            "tables": {name: asdict(table) for name, table in staged.tables.items()},
+            "stream_batches": staged.stream_batches,
+        }
+        try:
+            self._commit_file(staged.version).publish_text(json.dumps(commit))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.root} was changed by another writer; run again.") from error
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
