@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.operators.joins import side_by_side, stack
 from trawlhouse.operators.ordered import running_total
+from trawlhouse.schemas import FACT_TABLES
 
 # Each facet and the column that it lists.
 MISSION_FACETS = {"missiontypename": "missiontypename", "cruise": "cruise", "year": "startyear"}
@@ -67,6 +68,20 @@ def year_figures(stnall: DataFrame, indall: DataFrame) -> DataFrame:
     return side_by_side([stations, indall.groupBy("startyear").agg(F.expr("count(*) AS nmeasured"))], ["startyear"])
 
 
+def year_figures_from_sizes(sizes: DataFrame) -> DataFrame:
+    """The same figures from ``Facts.sizes``, for facts that have not been built."""
+    return (
+        sizes.where("stnall_rows > 0")
+        .groupBy("startyear")
+        .agg(
+            F.expr("count(DISTINCT struct(missionid, serialnumber)) AS nstations"),
+            F.expr("min(date_min) AS date_min"),
+            F.expr("max(date_max) AS date_max"),
+            F.expr("sum(indall_rows) AS nmeasured"),
+        )
+    )
+
+
 def headline_figures(yearly: DataFrame, filesize: DataFrame) -> DataFrame:
     """One row with the ``year_figures`` of all years together and the source's size in GB."""
     totals = yearly.selectExpr(
@@ -78,23 +93,21 @@ def headline_figures(yearly: DataFrame, filesize: DataFrame) -> DataFrame:
     return side_by_side([totals, filesize.selectExpr("sum(filesize) / 1e9 AS filesize_gb")])
 
 
-def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row that describes the four fact tables: sizes, years, cruises, stations, range and species."""
-    mission = tables["mission"].selectExpr(
+def summarise(mission: DataFrame, sizes: DataFrame, catches: DataFrame) -> DataFrame:
+    """One row that describes the four fact tables: sizes, years, cruises, stations, range and species.
+
+    Only ``mission`` is needed of them; the rest follows from ``Facts.sizes`` and the catch samples.
+    """
+    missions = mission.selectExpr(
         "count(*) AS mission_rows",
         "sort_array(collect_set(startyear)) AS years",
         "count(DISTINCT struct(cruise)) AS cruises",
     )
-    stations = tables["stnall"].selectExpr(
-        "count(*) AS stnall_rows",
-        "count(DISTINCT struct(startyear, serialnumber)) AS stations",
-        "bround(min(longitudestart), 1) AS lon_min",
-        "bround(max(longitudestart), 1) AS lon_max",
-        "bround(min(latitudestart), 1) AS lat_min",
-        "bround(max(latitudestart), 1) AS lat_max",
-        "count_if(longitudestart IS NULL OR latitudestart IS NULL) AS missing_coordinates",
+    stations = sizes.selectExpr(
+        *[f"coalesce(sum({name}_rows), 0) AS {name}_rows" for name in FACT_TABLES[1:]],
+        "count(DISTINCT if(stnall_rows > 0, struct(startyear, serialnumber), NULL)) AS stations",
+        *[f"bround({end}({axis}_{end}), 1) AS {axis}_{end}" for axis in ("lon", "lat") for end in ("min", "max")],
+        "coalesce(sum(missing_coordinates), 0) AS missing_coordinates",
     )
-    species = tables["stnall"].selectExpr("sort_array(collect_set(commonname)) AS species")
-    sizes = [tables[name].selectExpr(f"count(*) AS {name}_rows") for name in ("indall", "ageall")]
-    summary = side_by_side([mission, stations, *sizes, species])
+    summary = side_by_side([missions, stations, catches.selectExpr("sort_array(collect_set(commonname)) AS species")])
     return summary.select(sorted(summary.columns, key=lambda name: not name.endswith("_rows")))

@@ -18,6 +18,7 @@ from trawlhouse.operators import columns
 from trawlhouse.operators.joins import full_join, has_hot_key, join_on, left_join, stack, unmatched
 from trawlhouse.operators.polygons import polygon_index
 from trawlhouse.plans import enrich
+from trawlhouse.plans.sizes import station_sizes
 from trawlhouse.schemas import (
     CATCH_KEY,
     CATCHES,
@@ -34,7 +35,7 @@ from trawlhouse.schemas import (
 from trawlhouse.session import run_together
 from trawlhouse.sources import registers
 from trawlhouse.sources.documents import scan_documents
-from trawlhouse.sources.landing import Landing, Levels
+from trawlhouse.sources.landing import CELL, Landing, Levels
 from trawlhouse.store.scratch import materialize
 
 # The columns by which age readers know a specimen; its readings are counted by these, not by the fish key.
@@ -160,16 +161,26 @@ class Facts:
         """Every age reading, with its fish if that is in ``indall``, and its specimen's ``numberofreads``."""
         return self._ageall(self.mission_stations)
 
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Per station key, the rows that it has in each joined fact table, counted without building any."""
+        return station_sizes(self._levels, self.mission_stations)
+
     def _stnall(self, stations: DataFrame) -> DataFrame:
         rows = full_join(stations, self._levels.catchsamples, STATION_KEY, self._has_many_copies(STATIONS))
         return rows.select(*self._columns["stnall"])
 
     def _indall(self, stations: DataFrame) -> DataFrame:
-        fish = self._levels.individuals.fillna({"preferredagereading": 1})
-        readings = self._readings.withColumnRenamed("agedeterminationid", "preferredagereading")
-        aged = left_join(fish, readings, [*FISH_KEY, "preferredagereading"], self._has_many_copies(READINGS))
+        lower = self._levels.cells or self._levels
+        fish, key = lower.individuals.fillna({"preferredagereading": 1}), [*FISH_KEY, "preferredagereading"]
+        readings = self._dated(lower.agedeterminations).withColumnRenamed("agedeterminationid", "preferredagereading")
         samples = left_join(self._named_catches, stations, STATION_KEY, self._has_many_copies(STATIONS))
-        return join_on(aged, samples, CATCH_KEY).select(*self._columns["indall"])
+        if cells := self._levels.cells:
+            aged = join_on(fish, readings, key, "left", within=CELL)
+            rows = join_on(aged, cells.in_all_cells(samples), CATCH_KEY, within=CELL)
+        else:
+            rows = join_on(left_join(fish, readings, key, self._has_many_copies(READINGS)), samples, CATCH_KEY)
+        return rows.select(*self._columns["indall"])
 
     def _ageall(self, stations: DataFrame) -> DataFrame:
         readings = self._fish_readings.withColumn("_has_fish", F.isnotnull("commonname"))
@@ -184,6 +195,10 @@ class Facts:
 
     @cached_property
     def _fish_readings(self) -> DataFrame:
+        if cells := self._levels.cells:
+            fish = join_on(cells.individuals, cells.in_all_cells(self._named_catches), CATCH_KEY, within=CELL)
+            readings = join_on(self._dated(cells.agedeterminations), fish, FISH_KEY, "left", within=CELL)
+            return materialize(readings.drop(CELL), "readings")
         fish = join_on(self._levels.individuals, self._named_catches, CATCH_KEY)
         hot = self._has_many_copies(INDIVIDUALS) or self._has_many_copies(CATCHES)
         return materialize(left_join(self._readings, fish, FISH_KEY, hot), "readings")

@@ -14,11 +14,13 @@ from trawlhouse.operators.joins import stack
 from trawlhouse.operators.polygons import polygon_index
 from trawlhouse.plans import audit, changes, compatibility, enrich, facets, facts, manifest
 from trawlhouse.plans.facts import Facts, Lookups
-from trawlhouse.schemas import STATION_KEY
+from trawlhouse.schemas import FACT_TABLES, STATION_KEY
 from trawlhouse.sources import documents, registers
+from trawlhouse.sources.bucketed_levels import read_bucketed_levels, write_bucketed_levels
 from trawlhouse.sources.landing import Landing
 from trawlhouse.sources.queries import CHECKED_AT
 from trawlhouse.store import Store
+from trawlhouse.store.scratch import scratch_folder
 
 
 def mission_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +63,13 @@ def indall(spark: SparkSession, folder: str) -> DataFrame:
     return Store.temporary(spark).save("indall", _facts(spark, folder).indall, "startyear")
 
 
+def indall_from_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table of measured fish, from levels that are first stored so that joining them moves no fish."""
+    landing, bucketed = Landing(spark, folder), scratch_folder(spark, "levels")
+    write_bucketed_levels(landing.levels(), bucketed)
+    return Facts(read_bucketed_levels(spark, bucketed), Lookups.from_landing(landing)).indall
+
+
 def ageall(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of age readings."""
     return _stored_fact(spark, folder, "ageall")
@@ -128,16 +137,22 @@ def index_database(spark: SparkSession, folder: str, write: bool = True) -> Data
 def index_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The facet index's headline figures: stations, date range, measured fish and source size."""
     started = utc_now()
-    tables = _facts(spark, folder)
     sizes = documents.year_sizes(documents.check_documents(Landing(spark, folder)["survey_documents"]))
-    figures = facets.headline_figures(facets.year_figures(tables.stnall, tables.indall), sizes)
+    figures = facets.headline_figures(facets.year_figures_from_sizes(_facts(spark, folder).sizes), sizes)
     dated = dated_figures(figures, build_metadata(spark, started, utc_now(), "compile"))
     return Store.temporary(spark).save("facet_figures", dated).select(*figures.columns)
 
 
 def bundle_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The fact tables in one row: sizes, years, cruises, stations, geographic range and species."""
-    return facets.summarise(_facts(spark, folder).tables())
+    unbuilt = _facts(spark, folder)
+    return facets.summarise(unbuilt.mission, unbuilt.sizes, Landing(spark, folder)["catchsamples"])
+
+
+def fact_size_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact rows that each year would get in the joined fact tables, to see beforehand what repeats do."""
+    rows = [F.sum(f"{name}_rows").alias(f"{name}_rows") for name in FACT_TABLES[1:]]
+    return _facts(spark, folder).sizes.groupBy("startyear").agg(*rows).where("stnall_rows + ageall_rows > 0")
 
 
 def manifest_build(spark: SparkSession, folder: str, checked_at: datetime = CHECKED_AT) -> DataFrame:
