@@ -19,7 +19,10 @@ SENSITIVE_TO_KEYS = [
     "mission_table",
     "stnall",
     "indall",
+    "indall_from_buckets",
     "ageall",
+    "bundle_summary",
+    "fact_size_forecast",
     "excluded_individuals",
     "level_integrity_audit",
     "index_database",
@@ -31,6 +34,7 @@ SENSITIVE_TO_KEYS = [
     "cruise_series_effort",
     "catch_rollup",
     "catch_per_effort",
+    "stratified_survey_index",
     "species_cooccurrence",
     "species_distribution_grid",
     "raised_length_frequency",

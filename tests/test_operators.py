@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.source import box, ring
 from tests.support import frame, many_partitions, rows_of, session_settings
+from trawlhouse.operators import ordered
 from trawlhouse.operators.columns import drop_empty_columns
 from trawlhouse.operators.components import connected_components
 from trawlhouse.operators.joins import full_join, has_hot_key, join_on, side_by_side, tally
 from trawlhouse.operators.nearest import nearest_earlier
 from trawlhouse.operators.ordered import exact_median, running_total
-from trawlhouse.operators.polygons import locate, polygon_index
+from trawlhouse.operators.polygons import locate, polygon_index, surfaces
 
 
 class TestJoins:
@@ -178,3 +179,34 @@ def test_drop_empty_columns():
         ("once", 1, True, 1),
         ("startyear", 2, True, 0),
     ]
+
+
+def test_surfaces_match_a_fine_sum_over_latitudes():
+    shapes = {
+        "globe": [box(-180, -90, 180, 90)],
+        "hole and island": [box(0, 60, 10, 70), box(1, 61, 5, 65.01), box(2, 62, 3, 63), box(20, -5, 21, 5)],
+        "crossing rings": [ring((0, 50), (9, 50.3), (4, 71.77)), ring((1, 65), (3, 40), (12, 55))],
+        "bow tie": [ring((0, 70), (8, 80.01), (0, 80.01), (6, 70))],
+    }
+
+    def summed(rings: list[list[dict]], steps: int = 200_000) -> float:
+        edges = np.radians([(a["x"], a["y"], b["x"], b["y"]) for one in rings for a, b in pairwise(one)])
+        x1, y1, x2, y2 = edges[edges[:, 1] != edges[:, 3]].T
+        limits, step = np.linspace(y1.min(), y1.max(), steps + 1, retstep=True)
+        y = limits[:-1, None] + step / 2
+        crossings = np.sort(np.where((y1 > y) != (y2 > y), x1 + (x2 - x1) * (y - y1) / (y2 - y1), 9), axis=1)
+        widths = np.diff(crossings, axis=1)[:, ::2].sum(axis=1)
+        return 6371**2 * step * (widths * np.cos(y[:, 0])).sum()
+
+    polygons = [(number, name, rings) for number, (name, rings) in enumerate(shapes.items())]
+    found = dict(surfaces(polygon_index(frame("area_polygons", *polygons, (9, *polygons[-1][1:])))).collect())
+    expected = {name: summed(rings) * (2 if name == "bow tie" else 1) for name, rings in shapes.items()}
+    assert found == pytest.approx(expected, rel=1e-4)
+    assert found["globe"] == pytest.approx(4 * np.pi * 6371**2, rel=1e-12)
+
+
+def test_there_can_be_more_blocks_than_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_MAX_QUANTILES", 10)
+    values = spark.range(-2000, 8000).selectExpr("id * abs(id) AS value")
+    blocks = [block for _, block in rows_of(ordered.with_quantile_block(values, "value", "block", 200))]
+    assert blocks == sorted(blocks) and len(set(blocks)) >= 200 and max(map(blocks.count, set(blocks))) < 400

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trawlhouse.analysis.catches import station_catches
 from trawlhouse.operators.joins import join_on
-from trawlhouse.operators.polygons import polygon_index
+from trawlhouse.operators.polygons import polygon_index, surfaces
 from trawlhouse.plans.enrich import with_fishing_area, with_gear
 from trawlhouse.schemas import STATION_KEY
 from trawlhouse.sources.landing import Landing
@@ -64,3 +64,38 @@ def catch_rates(hauls: DataFrame, catches: DataFrame) -> DataFrame:
             f"sqrt(try_divide({squares}, hauls - 1)) AS sd_rate",
         )
     )
+
+
+def stratified_index(hauls: DataFrame, catches: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Per year and species, the mean rate over all the sea that was surveyed, its error, and the area occupied.
+
+    A year's strata are its fishing areas with hauls, weighted by their surfaces; those without the species count
+    as zeros. A stratum with one haul adds nothing to the error, which is null if the year has no other kind.
+    """
+    sizes = surfaces(polygon_index(polygons)).withColumnRenamed("area_full", "icesarea")
+    strata = hauls.groupBy("startyear", "icesarea").count().join(sizes, "icesarea", "left").fillna(0.0, ["km2"])
+    strata = materialize(strata, "strata")
+    surveys = strata.groupBy("startyear").agg(
+        F.expr("count(*) AS strata"), F.expr("sum(count) AS hauls"), F.expr("sum(km2) AS surveyed_km2")
+    )
+    return (
+        catch_rates(hauls, catches)
+        .join(strata, ["startyear", "icesarea"])
+        .groupBy("startyear", "commonname")
+        .agg(
+            F.expr("sum(km2 * mean_rate) AS total"),
+            F.expr("coalesce(sum(pow(km2 * sd_rate, 2) / hauls), 0) AS variance"),
+            F.expr("sum(km2 * positive_hauls / hauls) AS occupied_km2"),
+        )
+        .join(surveys, "startyear")
+        .selectExpr(
+            "startyear",
+            "commonname",
+            "strata",
+            "hauls",
+            "surveyed_km2",
+            "try_divide(total, surveyed_km2) AS mean_rate",
+            "if(hauls > strata, try_divide(sqrt(variance), surveyed_km2), NULL) AS std_error",
+            "occupied_km2",
+        )
+    )

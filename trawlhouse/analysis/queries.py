@@ -89,6 +89,12 @@ def catch_per_effort(spark: SparkSession, folder: str) -> DataFrame:
     return effort.catch_rates(effort.landed_hauls(landing), landing["catchsamples"])
 
 
+def stratified_survey_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each species' yearly bottom-trawl index over the whole surveyed sea, with areas weighted by their surface."""
+    landing = Landing(spark, folder)
+    return effort.stratified_index(effort.landed_hauls(landing), landing["catchsamples"], landing["area_polygons"])
+
+
 def species_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of species that are caught at the same stations."""
     return catches.cooccurrence(Landing(spark, folder)["catchsamples"])

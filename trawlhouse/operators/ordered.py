@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,22 @@ _MAX_QUANTILES = 2000
 _ROW_BITS = 33
 
 
-def with_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add a column that numbers the blocks between approximate quantiles of a numeric column."""
-    blocks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_QUANTILES)
-    limits = rows.approxQuantile(column, [step / blocks for step in range(blocks)], 0.25 / blocks)
+def with_quantile_block(rows: DataFrame, column: str, name: str, blocks: int | None = None) -> DataFrame:
+    """Add a column that numbers about so many ``blocks`` between approximate quantiles of a numeric column.
+
+    By default there are as many as partitions after a shuffle. Finer quantiles than a few thousand would be costly,
+    so beyond that the values between two of them are cut into ranges of equal width.
+    """
+    blocks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = min(blocks, _MAX_QUANTILES)
+    limits = rows.approxQuantile(column, [step / quantiles for step in range(quantiles + 1)], 0.25 / quantiles)
     splits = sorted({-math.inf, 0.0, *limits, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
+    coarse = Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
+    if (ranges := math.ceil(blocks / quantiles)) == 1:
+        return coarse
+    low, high = (F.get(F.lit(np.array(splits)), F.col(name).cast("int") + side) for side in (0, 1))
+    fine = F.coalesce(F.width_bucket(column, low, high, ranges), F.lit(0))
+    return coarse.withColumn(name, F.col(name) * (ranges + 2) + fine)
 
 
 def with_range_block(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

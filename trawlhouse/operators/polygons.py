@@ -1,4 +1,4 @@
-"""Point-in-polygon lookup as an equi-join on narrow bands of latitude.
+"""Point-in-polygon lookup as an equi-join on narrow bands of latitude, and surfaces from the same bands.
 
 Each polygon is cut into one slice per band, holding only the edges that reach into that band. A point
 joins the one index row of its band and tests a handful of edges. Points are never multiplied or
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trawlhouse.functions.geo import EARTH_RADIUS_KM
+
 BANDS_PER_DEGREE = 16
 
 _RING_EDGES = """
@@ -70,3 +72,37 @@ def locate(points: DataFrame, index: DataFrame, x: str, y: str, name: str) -> Da
         .withColumn(name, F.expr(_FIRST_HOLDER))
         .drop("_x", "_y", "_band", "_slices")
     )
+
+
+def surfaces(index: DataFrame) -> DataFrame:
+    """Per ``area_full`` of a ``polygon_index``, the ``km2`` that its polygons cover on the sphere, overlaps counted.
+
+    Each slice is cut into strips in which no edge ends or crosses another. There the edges lie side by side and every
+    second gap is inside, so holes, separate pieces and rings that cross need no special care. Edges are straight in
+    longitude and latitude, and the surface west of one has a closed form.
+    """
+    slanted = """
+        transform(filter(edges, e -> e.y1 != e.y2), e -> struct(
+            e.x1 AS x, e.y1 AS y, (e.x2 - e.x1) / (e.y2 - e.y1) AS slope,
+            least(e.y1, e.y2) AS south, greatest(e.y1, e.y2) AS north))
+    """
+    crossing = "try_divide(f.x - e.x + e.slope * e.y - f.slope * f.y, e.slope - f.slope)"
+    crosses = f"e.slope < f.slope AND {crossing} > greatest(e.south, f.south) AND {crossing} < least(e.north, f.north)"
+    crossings = f"flatten(transform(edges, e -> transform(filter(edges, f -> {crosses}), f -> {crossing})))"
+    in_band = f"least(greatest(y, _band / {BANDS_PER_DEGREE}), (_band + 1) / {BANDS_PER_DEGREE}, 90)"
+    cuts = f"sort_array(array_distinct(transform(concat(edges.south, edges.north, {crossings}), y -> {in_band})))"
+    sides = """
+        sort_array(transform(filter(edges, e -> e.south <= low AND high <= e.north),
+                             e -> struct(radians(e.x + e.slope * ((low + high) / 2 - e.y)) AS x, e.slope)))
+    """
+    west_of_side = "2 * (side.x * cos(middle) * sin(half) - side.slope * sin(middle) * (sin(half) - half * cos(half)))"
+    return (
+        index.selectExpr("_band", "inline(_slices)")
+        .selectExpr("_band", "area_full", f"{slanted} AS edges")
+        .selectExpr("area_full", "edges", f"{cuts} AS cuts")
+        .selectExpr("area_full", "edges", "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (low, high)")
+        .selectExpr("*", "radians(high + low) / 2 AS middle", "radians(high - low) / 2 AS half")
+        .selectExpr("area_full", "middle", "half", f"posexplode({sides}) AS (place, side)")
+        .groupBy("area_full")
+        .agg(F.expr(f"{EARTH_RADIUS_KM**2} * sum(if(place % 2 = 1, 1, -1) * {west_of_side}) AS km2"))
+    )
