@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import data_folder, frame, many_partitions, rows_of, utc
+from trawlhouse.errors import TrawlhouseError
 from trawlhouse.llm.__main__ import main
 from trawlhouse.llm.capture_index import index_captures, merge_sorted, url_key
-from trawlhouse.llm.warc import read_archives, write_archives
+from trawlhouse.llm.warc import arrow_address, read_archives, write_archives
 
 
 def archive(folder, rows: list[tuple]) -> list[tuple]:
@@ -108,3 +109,11 @@ def test_the_report_accounts_for_every_page(spark, tmp_path):
     main(["archived_captures", data_folder(), str(tmp_path / "report")])
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report, "page_id", "payload_bytes", "payload_digest") == sorted(expected)
+
+
+def test_a_folder_that_cannot_be_streamed_is_refused_at_once(spark):
+    assert arrow_address("s3a://made-up/crawl%201") == "s3://made-up/crawl%201"
+    with pytest.raises(TrawlhouseError, match="cannot be streamed"):
+        read_archives(spark, "wasbs://made-up/crawl")
+    with pytest.raises(TrawlhouseError, match="cannot be streamed"):
+        write_archives(frame("page_id long, url string, html string"), "ftp://made-up/crawl", F.lit(utc(2020, 1, 1)))

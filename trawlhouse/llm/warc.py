@@ -1,6 +1,7 @@
 """Writing and reading web archives in the format WARC 1.1, with each record a gzip member of its own.
 
-Executors stream the files through Arrow's file systems, so the folder must be one that all of them reach.
+Executors stream the files through Arrow's file systems, so the folder must be one that all of them reach, at an
+address that Arrow knows. Any other is refused before a job starts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from base64 import b32decode, b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trawlhouse.errors import TrawlhouseError
 from trawlhouse.llm.batches import slices, whole_text
 from trawlhouse.operators.partitioning import spread
 from trawlhouse.store.files import Location
@@ -42,6 +44,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:invalid"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Hadoop's schemes for the file systems that Arrow can open too, and what Arrow calls them.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
+
 
 @keeps_only_its_result
 def write_archives(
@@ -58,6 +63,7 @@ def write_archives(
     its own file and no reader sees half of one.
     """
     spark = pages.sparkSession
+    target = _checked_address(spark, folder)
     if Location(spark, folder).exists() and not archive_files(spark, folder).isEmpty():
         raise FileExistsError(f"{folder} holds archives already.")
     rows = pages.select(
@@ -69,7 +75,6 @@ def write_archives(
     originals = repeated.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     records = rows.join(materialize(originals, "originals"), "content", "left")
     records = records.selectExpr("page", "payload", "if(page.page_id < original.page_id, original, null) AS original")
-    target = Location(spark, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches, "payload")
@@ -106,13 +111,14 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each archive, dealt to tasks by the files' sizes. Their content is not read."""
+    _checked_address(spark, folder)
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path")
 
 
 def records_of(files: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[dict]:
     """Stream the records of a task's share of ``archive_files``."""
     for path in (path for batch in files for path in batch["path"].to_pylist()):
-        system, file = FileSystem.from_uri(quote(path, safe=":/@"))
+        system, file = FileSystem.from_uri(arrow_address(quote(path, safe=":/@")))
         with system.open_input_stream(file, compression=None, buffer_size=64 * _READ_BYTES) as stream:
             for offset, length, content in _members(stream, path):
                 if record := _parse(content, f"{path} at byte {offset}"):
@@ -120,6 +126,20 @@ def records_of(files: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[dict
                     yield record | place | ({} if payloads else {"payload": None})
 
 
+def arrow_address(uri: str) -> str:
+    """The address under which Arrow opens what Spark knows by ``uri``."""
+    scheme = urlsplit(uri).scheme
+    if scheme not in _ARROW_SCHEMES:
+        raise TrawlhouseError(f"Archives cannot be streamed at {uri}; use a folder on {', '.join(_ARROW_SCHEMES)}.")
+    return _ARROW_SCHEMES[scheme] + uri[len(scheme) :]
+
+
+def _checked_address(spark: SparkSession, folder: str) -> str:
+    if urlsplit(folder).scheme:
+        arrow_address(folder)
+    return arrow_address(Location(spark, folder).uri())
+
+
 def _record(page: dict, payload: bytes, original: dict | None) -> bytes:
     digest = f"sha1:{b32encode(hashlib.sha1(payload).digest()).decode()}"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode()
