@@ -12,6 +12,25 @@ from tests.support import frame, rows_of
 from trawlhouse.llm.fingerprints import likeness, phrases, signatures, with_fingerprints
 
 
+def phrases_by_trie(text: str) -> set[str]:
+    """The textbook parse: walk down a trie, and start over at its root after adding a node."""
+    root = node = {}
+    start, found = 0, set()
+    for end, character in enumerate(text, start=1):
+        if character in node:
+            node = node[character]
+        else:
+            node[character] = {}
+            found.add(text[start:end])
+            node, start = root, end
+    return found
+
+
+@given(st.text("ab😀\n", max_size=300))
+def test_phrases_are_those_of_a_trie(text):
+    assert phrases(text) == phrases_by_trie(text)
+
+
 def test_each_phrase_is_the_shortest_new_one():
     assert phrases("aababcabcda") == {"a", "ab", "abc", "abcd"}
     assert phrases("😀😀😀é") == {"😀", "😀😀", "é"}
@@ -32,7 +51,7 @@ def test_likeness_is_exact_for_short_texts_and_close_for_long_ones():
     pairs += [(text, text), (text, "0123456789" * 99), (text, "")]
     rows = with_fingerprints(frame("a string, b string", *pairs), first="a", second="b")
     for a, b, estimate in rows_of(rows.select("a", "b", likeness("first", "second"))):
-        exact = len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b))
+        exact = len(phrases_by_trie(a) & phrases_by_trie(b)) / len(phrases_by_trie(a) | phrases_by_trie(b))
         assert estimate == pytest.approx(exact, abs=0.12 if 0 < exact < 1 and len(a) > 99 else 1e-12)
 
 

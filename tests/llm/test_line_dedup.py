@@ -67,6 +67,21 @@ def test_later_copies_of_runs_are_deleted_as_by_brute_force(min_lines):
         assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(texts, min_lines, 10)
 
 
+def test_repeated_runs_are_those_that_no_longer_one_contains():
+    draw = random.Random(7)
+    split = [draw.choices(["hot", "a", "b", f"own {doc}"], [9, 3, 2, 1], k=draw.randint(1, 14)) for doc in range(60)]
+    split += [["b", *max(split, key=len)], ["hot"] * 19]
+    spans = [list(combinations(range(len(lines) + 1), 2)) for lines in split]
+    occurrences = Counter(tuple(lines[a:b]) for lines, own in zip(split, spans) for a, b in own)
+    expected = {}
+    for doc, lines in enumerate(split):
+        repeated = {(a, b) for a, b in spans[doc] if occurrences[tuple(lines[a:b])] > 1}
+        expected[doc] = sorted((a, b - a) for a, b in repeated if repeated.isdisjoint([(a - 1, b), (a, b + 1)]))
+    found = remove_repeated_lines(documents(list(enumerate(map("\n".join, split))))).collect()
+    assert {row.doc_id: row.repeated_runs for row in found} == expected
+    assert max(lines for runs in expected.values() for _, lines in runs) > 8
+
+
 def test_maximal_runs_blank_lines_and_odd_rows():
     passage = prose(1, 60)
     rows = [

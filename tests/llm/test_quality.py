@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import data_folder, rows_of
-from trawlhouse.llm.quality import LABELLERS, classify_quality, fit_label_model, fit_quality_model
+from trawlhouse.llm.quality import LABELLERS, QualityModel, classify_quality, fit_label_model, fit_quality_model
 from trawlhouse.llm.text_profile import Profile
 
 
@@ -26,6 +28,46 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.mean((model.posterior(votes) > 0.5) == good[:, 0]) > np.mean((votes.sum(axis=1) >= 0) == good[:, 0])
 
 
+def plain_posteriors(ballots: list[list[int]]) -> list[float]:
+    """Expectation-maximisation one document and one labeller at a time, with four imagined votes for each rate."""
+    labellers = range(len(ballots[0]))
+    share, on_good, on_bad = 0.8, [0.95 for _ in labellers], [0.5 for _ in labellers]
+
+    def chance(votes: list[int], accuracies: list[float], right: int) -> float:
+        return math.prod(rate if vote == right else 1 - rate for vote, rate in zip(votes, accuracies) if vote)
+
+    def accuracy(weights: list[float], labeller: int, right: int, believed: float) -> float:
+        cast = [(votes[labeller], weight) for votes, weight in zip(ballots, weights) if votes[labeller]]
+        return (sum(w for vote, w in cast if vote == right) + 4 * believed) / (sum(w for _, w in cast) + 4)
+
+    for _ in range(300):
+        odds = [share * chance(votes, on_good, 1) / ((1 - share) * chance(votes, on_bad, -1)) for votes in ballots]
+        good, bad = [each / (1 + each) for each in odds], [1 / (1 + each) for each in odds]
+        share = (sum(good) + 4 * 0.8) / (len(ballots) + 4)
+        on_good = [accuracy(good, labeller, 1, 0.95) for labeller in labellers]
+        on_bad = [accuracy(bad, labeller, -1, 0.5) for labeller in labellers]
+    return good
+
+
+def test_counting_votes_by_pattern_gives_the_posteriors_of_single_documents():
+    draw = np.random.default_rng(2)
+    votes = np.where((draw.random((300, 1)) < 0.7) == (draw.random((300, 4)) < 0.85), 1, -1)
+    votes *= draw.random((300, 4)) < 0.8
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(votes) == pytest.approx(plain_posteriors(votes.tolist()), abs=1e-5)
+
+
+def test_scores_of_a_batch_are_those_of_each_text_alone():
+    labels = fit_label_model(np.array([[1], [-1]]), np.array([3, 1]))
+    model = QualityModel(labels, np.random.default_rng(3).standard_normal(512))
+    rows = [(index, prose(index, 1 + 7 * index) + " #" * index) for index in range(30)] + odd_rows(500)
+    for row in classify_quality(documents(rows).coalesce(1), model).collect():
+        profile = Profile(pa.array([row.text or ""]))
+        evidence = math.fsum(model.weights[bucket] for buckets in profile.features(512) for bucket in buckets)
+        odds = labels.good_share / (1 - labels.good_share) * math.exp(evidence / profile.damped_counts[0])
+        assert row.quality_score == pytest.approx(odds / (1 + odds) if (row.text or "").split() else 0)
+
+
 @pytest.mark.parametrize("shares", [(300, 10, 10), (10, 300, 10), (10, 10, 300), (100, 100, 100)])
 def test_a_common_kind_of_junk_does_not_hide_the_others(shares):
     # Made-up junk: a phrase over and over, a trail of symbols, and a menu.

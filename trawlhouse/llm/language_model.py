@@ -6,8 +6,9 @@ estimate, and all depths are mixed by how well they coded the training texts. Th
 built and evaluated by aggregates and joins, so they may outgrow any one machine.
 
 Both models here read a text as its words, which stand between ASCII white space, with A to Z in lower case,
-and then an end mark. So their scores are probabilities of the same event, and a null, empty or blank text is
-the end mark alone. Every row for which ``train`` is true is learnt from, a repeated one as often as it occurs.
+and then an end mark, so a null, empty or blank text is the end mark alone. Their scores are not comparable where
+words are unknown: the word counts take all of these for one word, while the trees pay for spelling each.
+Every row for which ``train`` is true is learnt from, a repeated one as often as it occurs.
 The results have one row for each distinct ``doc_id`` and ``variant``, a hash of the text.
 """
 
