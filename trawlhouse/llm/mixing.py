@@ -23,6 +23,7 @@ from trawlhouse.store.scratch import materialize
 
 _BLOCK_KEY = ["source_id", "block"]
 _ROWS_PER_STRETCH = 1024
+_SLOTS_PER_TASK = 2**18
 
 # Each round moves an index with probability one half, so this many mix far more than 2^32 blocks.
 _SWAP_ROUNDS = 64
@@ -212,13 +213,16 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     totals = counts.groupBy("source_id").agg(F.sum("count").alias("total")).join(wanted, "source_id")
     stretched = "cast({} AS decimal(19, 0)) * quota div total".format
     draws = {"first_draw": F.expr(stretched("so_far - count")), "end_draw": F.expr(stretched("so_far"))}
-    return running.join(totals, "source_id").withColumns(draws).where("first_draw < end_draw")
+    # Spark goes by the counts' few bytes, and would leave all the slots that they stand for to one task.
+    tasks = max(slots // _SLOTS_PER_TASK, sources.sparkSession.sparkContext.defaultParallelism)
+    spans = running.join(totals, "source_id").withColumns(draws)
+    return spans.where("first_draw < end_draw").repartition(tasks, "shard")
 
 
 def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per draw. A short block ends its epoch, so the tokens before any draw are known from its number."""
     step, seed = recipe.block_tokens, F.lit(recipe.seed)
-    draws = counts.repartition("shard").withColumn("draw", F.expr("explode(sequence(first_draw, end_draw - 1))"))
+    draws = counts.withColumn("draw", F.expr("explode(sequence(first_draw, end_draw - 1))"))
     draws = draws.selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS turn")
     full_blocks = F.expr(f"source_size div {step}")
     shuffled = permuted(F.col("turn"), full_blocks, seed, F.col("source_id"), F.col("epoch"))
