@@ -11,7 +11,7 @@ centre proves most near copies linked to each other, so that their pairs need no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -35,10 +35,12 @@ from trawlhouse.llm.batches import (
     split_at_any_space,
     whole_text,
 )
-from trawlhouse.llm.links import compare_blocks, smallest_connected, with_block
+from trawlhouse.llm.links import compare_blocks, with_block
+from trawlhouse.operators.components import connected_components
 from trawlhouse.operators.joins import split_by_ids, stack, with_group_totals
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
+_TEXT_KEY = ["version", "doc_id", "digest"]
 _DIGIT = np.dtype(np.uint16)
 _DEEPEST = 16
 _BLOCK_TEXTS = 500
@@ -93,39 +95,63 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: i
     blank texts are copies of each other. Exact copies are searched once and counted in full. Of rows that
     share an id, the one with the highest digest counts, and rows without an id are left out.
     """
-    texts = keyed_texts(docs, _digest()).where("doc_id IS NOT NULL")
-    schema = "doc_id long, digest binary, shingles long, labels array<binary>"
-    signed = materialize(map_slices(texts, partial(_sign, forest=forest), schema), "signatures")
-    chosen = signed.groupBy("doc_id").agg(F.max(F.struct("digest", "shingles")).alias("text"))
-    documents = materialize(chosen.select("doc_id", "text.*"), "documents")
-    originals = documents.groupBy("digest", "shingles").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    originals = materialize(originals, "originals")
+    return _classes([docs], forest, block_texts).drop("version")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, forest: Forest = Forest(), other_versions: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Keep, with all columns, one row of each class: that with the smallest id. Rows without an id all stay.
+
+    Each of the ``other_versions`` has a ``text`` per ``doc_id`` too, such as the one before some cleaning. Texts are
+    compared within their version only, all versions in one join, and a document goes if it is a later copy in any.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
+    firsts = rows.join(_firsts(docs, other_versions, forest), "doc_id").where("digest >= chosen")
+    return firsts.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
 
-    labels = signed.withColumnRenamed("doc_id", "node").join(originals.hint("merge"), ["node", "digest"], "semi")
+
+@keeps_only_its_result
+def _firsts(docs: DataFrame, other_versions: Sequence[DataFrame], forest: Forest) -> DataFrame:
+    """Each ``doc_id`` that leads its class in every version, and the digest ``chosen`` for it among the ``docs``."""
+    others = [materialize(version.select("doc_id", "text"), "version") for version in other_versions]
+    by_document = _classes([docs, *others], forest, _BLOCK_TEXTS).groupBy("doc_id")
+    chosen, leads = F.expr("max(if(version = 0, digest, NULL)) AS chosen"), F.expr("every(doc_id = class_id) AS leads")
+    return by_document.agg(chosen, leads).where("leads").drop("leads")
+
+
+def _classes(versions: Sequence[DataFrame], forest: Forest, block_texts: int) -> DataFrame:
+    """``similar_documents`` within each ``version``. Each distinct text of a version is one ``node``."""
+    texts = stack(keyed_texts(docs, _digest()).withColumn("version", F.lit(v)) for v, docs in enumerate(versions))
+    texts = texts.where("doc_id IS NOT NULL")
+    schema = "version int, doc_id long, digest binary, shingles long, labels array<binary>"
+    signed = materialize(map_slices(texts, partial(_sign, forest=forest), schema), "signatures")
+    chosen = signed.groupBy("version", "doc_id").agg(F.max(F.struct("digest", "shingles")).alias("text"))
+    documents = materialize(chosen.select("version", "doc_id", "text.*"), "documents")
+    equal = documents.groupBy("version", "digest", "shingles")
+    originals = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    originals = materialize(originals.withColumn("node", F.monotonically_increasing_id()), "originals")
+
+    # A repeated row repeats its labels. It then meets itself, which costs a comparison and adds no link.
+    labels = signed.join(originals.select(*_TEXT_KEY, "node").hint("merge"), _TEXT_KEY)
     meetings = _meetings(labels.select("node", F.explode("labels").alias("label")), forest, originals.count())
     share = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_texts))
     members = materialize(_homes(meetings).join(originals, "node").withColumn("share", share), "homes")
-    items = texts.selectExpr("doc_id AS node", "digest", "text AS item")
+    items = texts.selectExpr(*_TEXT_KEY, "text AS item")
     proven = _core_links(members, items, forest)
     marked = members.join(proven, "node", "left").select(*members.columns, F.isnotnull("root").alias("core"))
     blocks = with_block(marked, ["home", "core"], F.col("share"))
-    candidates, _ = split_by_ids(items, blocks, "node")
+    candidates, _ = split_by_ids(items, blocks, "doc_id")
     compared = compare_blocks(candidates, blocks, _tiles(meetings, blocks), partial(_linked, forest=forest))
     links = stack([compared, proven])
 
-    found = links.groupBy("node").agg(F.sum("links").alias("links")).join(smallest_connected(links), "node")
+    found = links.groupBy("node").agg(F.sum("links").alias("links")).join(originals.select("node", "doc_id"), "node")
+    found = materialize(connected_components(found, links.selectExpr("node AS a", "root AS b")), "components")
+    found = with_group_totals(found, ["component"], F.min("doc_id").alias("smallest")).drop("doc_id")
     classes = originals.join(found, "node", "left").selectExpr(
-        "digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS class_id"
+        "version", "digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, doc_id) AS class_id"
     )
-    return documents.join(classes, "digest").select("doc_id", "digest", "n_links", "class_id")
-
-
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Keep, with all columns, one row of each class: that with the smallest id. Rows without an id all stay."""
-    kept = similar_documents(docs, forest).where("doc_id = class_id")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    firsts = rows.join(kept.selectExpr("doc_id", "digest AS chosen"), "doc_id").where("digest >= chosen")
-    return firsts.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    return documents.join(classes, ["version", "digest"]).select(*_TEXT_KEY, "n_links", "class_id")
 
 
 def _digest() -> Column:
@@ -180,8 +206,8 @@ def _core_links(members: DataFrame, items: DataFrame, forest: Forest) -> DataFra
     """
     sized = with_group_totals(members, ["home"], F.sum("share").alias("size"))
     blocks = with_block(sized.where(F.col("size") > _FEW_BLOCKS), ["home"], F.col("share"))
-    key = ["node", "digest"]
-    texts = materialize(split_by_ids(items, blocks, "node")[0].join(blocks, key).dropDuplicates(key), "crowded-texts")
+    texts = split_by_ids(items, blocks, "doc_id")[0].join(blocks, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    texts = materialize(texts, "crowded-texts")
 
     def centre_of(block: pa.Table) -> pa.Table:
         hashes, shingle, _ = _shingle_sets(block["item"].combine_chunks(), forest.words)
@@ -256,7 +282,7 @@ def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _sign(texts: pa.RecordBatch, forest: Forest) -> dict:
-    """A label is its tree's number and then 16 bits of each of the tree's minimum hashes."""
+    """A label is its tree's number and then 16 bits of each of the tree's minimum hashes. Versions share no tree."""
     shingles, counts = _shingles(texts["text"], forest.words)
     offsets, odd = offsets_of(counts), (shingles >> 32).astype(np.uint32) | 1
     depth = forest.depth_for(1)
@@ -269,11 +295,11 @@ def _sign(texts: pa.RecordBatch, forest: Forest) -> dict:
         for row, factor in enumerate(factors):
             minima[row, first:stop] = np.minimum.reduceat(values * factor, starts)
     labels = np.empty((len(counts), forest.trees, depth + 1), _DIGIT)
-    labels[:, :, 0] = np.arange(forest.trees)
+    labels[:, :, 0] = forest.trees * texts["version"].to_numpy()[:, None] + np.arange(forest.trees)
     labels[:, :, 1:] = scramble(minima.T.astype(np.uint64)).astype(_DIGIT).reshape(len(counts), forest.trees, depth)
     flat = binary_array(labels.ravel(), np.arange(0, labels.size + 1, depth + 1)).cast(pa.binary())
     per_text = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, forest.trees, dtype=np.int32), flat)
-    return {"doc_id": texts["doc_id"], "digest": texts["digest"], "shingles": counts, "labels": per_text}
+    return {name: texts[name] for name in _TEXT_KEY} | {"shingles": counts, "labels": per_text}
 
 
 def _linked(texts: pa.Array, rows: slice, columns: slice, forest: Forest) -> np.ndarray:
