@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlhouse.llm.jaccard import drop_near_duplicates, similar_documents
+from trawlhouse.llm.jaccard import drop_near_duplicates
 from trawlhouse.llm.line_dedup import remove_repeated_lines, uncut_texts
 from trawlhouse.llm.packing import pack_documents
 from trawlhouse.llm.quality import classify_quality
@@ -52,10 +52,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     form goes. Very long texts are compared whole. Null and blank texts are copies of each other.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    kept = drop_near_duplicates(docs)
     if not Location(spark, _documents_in(sf_dir)).exists():
-        return kept
-    return kept.join(_later_uncut_copies(docs, spark.read.parquet(_documents_in(sf_dir))), "doc_id", "anti")
+        return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, other_versions=[uncut_texts(docs, spark.read.parquet(_documents_in(sf_dir)))])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,12 +92,6 @@ def _apply_stages(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, _apply_stages(docs, earlier, sf_dir) if earlier else docs, sf_dir)
 
 
-@keeps_only_its_result
-def _later_uncut_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    classes = similar_documents(keeps_only_its_result(uncut_texts)(docs, originals))
-    return classes.where("doc_id != class_id").select("doc_id")
-
-
 def _documents_in(folder: str) -> str:
     return f"{folder}/documents.parquet"
 
