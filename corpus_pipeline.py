@@ -12,8 +12,8 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlhouse.llm.jaccard import drop_near_duplicates
-from trawlhouse.llm.line_dedup import remove_repeated_lines, uncut_texts
+from trawlhouse.llm.jaccard import Version, drop_near_duplicates
+from trawlhouse.llm.line_dedup import remove_repeated_lines, uncut_keys
 from trawlhouse.llm.packing import pack_documents
 from trawlhouse.llm.quality import classify_quality
 from trawlhouse.llm.secret_scan import KEY_MARKERS, find_secrets, redacted_text
@@ -54,7 +54,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = docs.select(DOCUMENT_COLUMNS)
     if not Location(spark, _documents_in(sf_dir)).exists():
         return drop_near_duplicates(docs)
-    return drop_near_duplicates(docs, other_versions=[uncut_texts(docs, spark.read.parquet(_documents_in(sf_dir)))])
+    originals = spark.read.parquet(_documents_in(sf_dir))
+    return drop_near_duplicates(docs, other_versions=[Version(originals, uncut_keys(docs, originals))])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

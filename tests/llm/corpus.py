@@ -20,7 +20,7 @@ _FUNCTION_WORDS = "the of and to in a is it on as by we".split()
 CLASHING_NAMES = (
     "variant digest ids start length pool chunk size line at rank node root label block item key count score bytes "
     "trigram candidate_for secrets removed_lines repeated_runs quality_score keep row chosen content page payload "
-    "_right_doc_id word leaf tree index slot shard weight target taken"
+    "_right_doc_id word leaf tree index slot shard weight target taken disputed_id leads repeated version"
 ).split()
 
 

@@ -11,8 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import as_ids, library_ids, odd_rows, prose, tokenizer_file, with_clashing_columns
-from tests.support import arrow_table, frame
+from tests.llm.corpus import as_ids, documents, library_ids, odd_rows, prose, tokenizer_file, with_clashing_columns
+from tests.support import arrow_table, frame, many_partitions, shuffled_bytes
+from trawlhouse.llm.batches import variant
+from trawlhouse.llm.line_dedup import uncut_keys
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -85,6 +87,18 @@ def test_copies_in_the_folder_do_not_condemn_other_texts_with_their_ids(spark, t
     assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).count() == 2
 
 
+def test_originals_are_found_without_shuffling_their_texts(spark, tmp_path):
+    first, second, third = (prose(seed, 5000) for seed in range(3))
+    uncut = [(1, f"{first}\n{second}\n{third}"), (2, second), (3, "")]
+    others = [(1, f"{first}\n{second}"), (4, first), (5, None), (6, first), (None, first)]
+    cut = [(1, f"{first}\n{third}"), (2, second), (2, second), (3, ""), (4, second), (5, None), (None, first)]
+    pq.write_table(arrow_table(SCHEMA, with_metadata(uncut + others)), tmp_path / "documents.parquet")
+    with many_partitions():
+        keys = uncut_keys(documents(cut), spark.read.parquet(str(tmp_path)))
+        assert sorted(keys.collect()) == documents(uncut).select("doc_id", variant()).collect()
+    assert 0 < shuffled_bytes(keys) < len(first) / 10
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

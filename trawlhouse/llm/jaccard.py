@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlhouse.llm.batches import (
+    DOCUMENT_KEY,
     Words,
     binary_array,
     bytes_of,
@@ -37,7 +38,7 @@ from trawlhouse.llm.batches import (
 )
 from trawlhouse.llm.links import compare_blocks, with_block
 from trawlhouse.operators.components import connected_components
-from trawlhouse.operators.joins import split_by_ids, stack, with_group_totals
+from trawlhouse.operators.joins import split_by_ids, stack, unused_name, with_group_totals
 from trawlhouse.store.scratch import keeps_only_its_result, materialize
 
 _TEXT_KEY = ["version", "doc_id", "digest"]
@@ -85,6 +86,21 @@ class Forest:
         return max((depth for depth in range(1, _DEEPEST + 1) if self.suffices(depth, partners)), default=1)
 
 
+@dataclass(frozen=True)
+class Version:
+    """A ``text`` per ``doc_id``, such as the one before some cleaning.
+
+    If there are ``keys``, only the rows whose ``DOCUMENT_KEY`` is among them take part. It is their signatures that
+    are picked, since picking the texts themselves would shuffle them all.
+    """
+
+    docs: DataFrame
+    keys: DataFrame | None = None
+
+    def admit(self, signed: DataFrame) -> DataFrame:
+        return signed if self.keys is None else signed.join(self.keys, list(DOCUMENT_KEY), "semi")
+
+
 @keeps_only_its_result
 def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: int = _BLOCK_TEXTS) -> DataFrame:
     """One row per ``doc_id`` with its text's ``digest``, its ``n_links`` and its ``class_id``.
@@ -95,39 +111,47 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_texts: i
     blank texts are copies of each other. Exact copies are searched once and counted in full. Of rows that
     share an id, the one with the highest digest counts, and rows without an id are left out.
     """
-    return _classes([docs], forest, block_texts).drop("version")
+    return _classes([Version(docs)], forest, block_texts).drop("version", "repeated")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, forest: Forest = Forest(), other_versions: Sequence[DataFrame] = ()
+    docs: DataFrame, forest: Forest = Forest(), other_versions: Sequence[Version] = ()
 ) -> DataFrame:
     """Keep, with all columns, one row of each class: that with the smallest id. Rows without an id all stay.
 
-    Each of the ``other_versions`` has a ``text`` per ``doc_id`` too, such as the one before some cleaning. Texts are
-    compared within their version only, all versions in one join, and a document goes if it is a later copy in any.
+    Texts are compared within their version only, the ``docs`` and all ``other_versions`` in one join, and a
+    document goes if it is a later copy in any. The rows are held against the ids that go, not those that stay, so
+    they are not shuffled as long as Spark finds those few enough to broadcast.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    firsts = rows.join(_firsts(docs, other_versions, forest), "doc_id").where("digest >= chosen")
-    return firsts.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    disputed, name = _disputed(docs, other_versions, forest), unused_name("disputed_id", docs.columns)
+    kept = docs.join(disputed.select(F.col("doc_id").alias(name)), F.col("doc_id") == F.col(name), "anti")
+    shared_ids = disputed.where("leads")
+    if shared_ids.isEmpty():
+        return kept
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _digest())
+    chosen = split_by_ids(rows, shared_ids, "doc_id")[0].join(shared_ids, "doc_id").where("digest >= chosen")
+    return kept.union(chosen.dropDuplicates(["doc_id"]).select("row.*"))
 
 
 @keeps_only_its_result
-def _firsts(docs: DataFrame, other_versions: Sequence[DataFrame], forest: Forest) -> DataFrame:
-    """Each ``doc_id`` that leads its class in every version, and the digest ``chosen`` for it among the ``docs``."""
-    others = [materialize(version.select("doc_id", "text"), "version") for version in other_versions]
-    by_document = _classes([docs, *others], forest, _BLOCK_TEXTS).groupBy("doc_id")
-    chosen, leads = F.expr("max(if(version = 0, digest, NULL)) AS chosen"), F.expr("every(doc_id = class_id) AS leads")
-    return by_document.agg(chosen, leads).where("leads").drop("leads")
-
-
-def _classes(versions: Sequence[DataFrame], forest: Forest, block_texts: int) -> DataFrame:
-    """``similar_documents`` within each ``version``. Each distinct text of a version is one ``node``."""
-    texts = stack(keyed_texts(docs, _digest()).withColumn("version", F.lit(v)) for v, docs in enumerate(versions))
+def _disputed(docs: DataFrame, other_versions: Sequence[Version], forest: Forest) -> DataFrame:
+    """Each ``doc_id`` that loses a row. If it ``leads`` its class in every version, one ``chosen`` digest stays."""
+    by_document = _classes([Version(docs), *other_versions], forest, _BLOCK_TEXTS).groupBy("doc_id")
+    leads = F.expr("every(doc_id = class_id) AS leads")
+    chosen = F.expr("max(if(version = 0 AND repeated, digest, NULL)) AS chosen")
+    return by_document.agg(leads, chosen).where("NOT leads OR chosen IS NOT NULL")
+
+
+def _classes(versions: Sequence[Version], forest: Forest, block_texts: int) -> DataFrame:
+    """``similar_documents`` within each ``version``, and which ids are ``repeated``. A distinct text is a ``node``."""
+    numbered = list(enumerate(versions))
+    texts = stack(keyed_texts(version.docs, _digest()).withColumn("version", F.lit(v)) for v, version in numbered)
     texts = texts.where("doc_id IS NOT NULL")
-    schema = "version int, doc_id long, digest binary, shingles long, labels array<binary>"
+    schema = "version int, doc_id long, digest binary, variant long, shingles long, labels array<binary>"
     signed = materialize(map_slices(texts, partial(_sign, forest=forest), schema), "signatures")
-    chosen = signed.groupBy("version", "doc_id").agg(F.max(F.struct("digest", "shingles")).alias("text"))
-    documents = materialize(chosen.select("version", "doc_id", "text.*"), "documents")
+    by_id = stack(version.admit(signed.where(f"version = {v}")) for v, version in numbered).groupBy("version", "doc_id")
+    chosen = by_id.agg(F.expr("max(struct(digest, shingles)) AS text"), F.expr("count(*) > 1 AS repeated"))
+    documents = materialize(chosen.select("version", "doc_id", "repeated", "text.*"), "documents")
     equal = documents.groupBy("version", "digest", "shingles")
     originals = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     originals = materialize(originals.withColumn("node", F.monotonically_increasing_id()), "originals")
@@ -151,7 +175,7 @@ def _classes(versions: Sequence[DataFrame], forest: Forest, block_texts: int) ->
     classes = originals.join(found, "node", "left").selectExpr(
         "version", "digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, doc_id) AS class_id"
     )
-    return documents.join(classes, ["version", "digest"]).select(*_TEXT_KEY, "n_links", "class_id")
+    return documents.join(classes, ["version", "digest"]).select(*_TEXT_KEY, "repeated", "n_links", "class_id")
 
 
 def _digest() -> Column:
@@ -299,7 +323,7 @@ def _sign(texts: pa.RecordBatch, forest: Forest) -> dict:
     labels[:, :, 1:] = scramble(minima.T.astype(np.uint64)).astype(_DIGIT).reshape(len(counts), forest.trees, depth)
     flat = binary_array(labels.ravel(), np.arange(0, labels.size + 1, depth + 1)).cast(pa.binary())
     per_text = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, forest.trees, dtype=np.int32), flat)
-    return {name: texts[name] for name in _TEXT_KEY} | {"shingles": counts, "labels": per_text}
+    return {name: texts[name] for name in [*_TEXT_KEY, "variant"]} | {"shingles": counts, "labels": per_text}
 
 
 def _linked(texts: pa.Array, rows: slice, columns: slice, forest: Forest) -> np.ndarray:

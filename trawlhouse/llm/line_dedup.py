@@ -52,15 +52,17 @@ def remove_repeated_lines(
     return joined.select(rows["*"], *lists).withColumn("text", _without_lines(F.col("removed_lines")))
 
 
-def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the ``originals`` from which ``docs`` were made by deleting lines, if any.
+def uncut_keys(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``DOCUMENT_KEY`` of the ``originals`` from which ``docs`` were made by deleting lines, if any.
 
-    An original has the id of a document and all its lines. Rows without an id or a text have none.
+    An original has the id of a document and all its lines. Rows without an id or a text have none. Only hashes
+    of the lines are shuffled.
     """
     hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    remains = docs.groupBy(F.col("doc_id").alias("cut_id")).agg(F.max(hashes).alias("lines"))
-    fits = (F.col("doc_id") == F.col("cut_id")) & (F.size(F.array_except("lines", hashes)) == 0)
-    return originals.select("doc_id", "text").join(materialize(remains, "remains"), fits, "semi")
+    remains = materialize(docs.groupBy("doc_id").agg(F.max(hashes).alias("remaining")), "remains")
+    # Spark would push a semi join below the hashing, and then shuffle the texts.
+    paired = originals.select("doc_id", variant(), hashes.alias("hashes")).join(remains, "doc_id")
+    return paired.where("array_size(array_except(remaining, hashes)) = 0").select(*DOCUMENT_KEY)
 
 
 def _without_lines(removed: Column) -> Column:
