@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -58,12 +60,21 @@ def map_slices(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for part in slices(batches, column, limit):
             yield pa.RecordBatch.from_pydict(function(part), arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawlhouse.llm.batches import release_memory
 from trawlhouse.operators.components import connected_components
 from trawlhouse.store.scratch import materialize
 
@@ -50,6 +51,7 @@ def compare_blocks(items: DataFrame, blocks: DataFrame, tiles: DataFrame, linked
         left, right = left[left < right], right[left < right]
         links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
         roots = nodes[lowest_reachable(len(nodes), left, right)]
+        release_memory()
         return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
     key = [name for name in items.columns if name != "item"]

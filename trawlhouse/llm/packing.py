@@ -29,6 +29,9 @@ ATTENTION_COST = 1 / (6 * 2048)
 _POOL_BYTES = 8 * 1024 * 1024
 _ROW_BYTES = 64
 
+# Encoding needs 20 to 40 times a slice's size, on top of the tokenizer's tables.
+_SLICE_BYTES = 1024 * 1024
+
 
 def pack_documents(
     docs: DataFrame,
@@ -53,7 +56,8 @@ def pack_documents(
     size = docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 1
     pools = math.ceil(size / pool_bytes)
     cut = partial(_cut_to_capacity, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
-    pieces = map_slices(keyed_texts(docs), cut, "doc_id long, doc_tokens long, start long, ids binary")
+    piece_schema = "doc_id long, doc_tokens long, start long, ids binary"
+    pieces = map_slices(keyed_texts(docs), cut, piece_schema, limit=_SLICE_BYTES)
 
     def pack(pool: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
         members = members.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
