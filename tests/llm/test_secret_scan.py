@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows
-from tests.support import data_folder, many_partitions, rows_of
+from tests.support import arrow_table, data_folder, many_partitions, rows_of
 from trawlhouse.llm.queries import secret_findings
 from trawlhouse.llm.secret_scan import RULES, Rule, find_secrets, redacted_text
 from trawlhouse.llm.trigrams import Query, trigram_postings, trigram_query
@@ -34,9 +34,9 @@ def holds(query: Query | str | None, text: str) -> bool:
     return query is None or query in text.lower()
 
 
-def brute_force(text: str | None) -> tuple:
+def brute_force(text: str | None, whole_matches: bool = False) -> tuple:
     found = [
-        (match.start(rule.group), order, match.end(rule.group), rule.kind)
+        (match.start(0 if whole_matches else rule.group), order, match.end(rule.group), rule.kind)
         for order, rule in enumerate(PLAIN_RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -110,7 +110,7 @@ def test_no_documents_give_no_rows():
 def test_the_report_counts_and_lists_the_spans(spark):
     expected = []
     for doc in pq.read_table(f"{data_folder('sf0.01')}/documents.parquet").to_pylist():
-        spans = brute_force(doc["text"])
+        spans = brute_force(doc["text"], whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -128,3 +128,21 @@ def test_no_rule_stalls_on_a_megabyte_of_its_own_beginning():
     found = find_secrets(documents([(doc_id, text + samples) for doc_id, text in rows]))
     assert len(rows_of(found, "size(secrets)")) == len(rows)
     assert time.monotonic() - started < 120
+
+
+def test_the_report_gives_an_assignment_from_its_name_on_and_orders_by_that_start(spark, tmp_path):
+    rows = [(1, f'😀 token = "{HEX}"'), (2, "APIKEY=short secret:made-up-1"), (3, None)]
+    pq.write_table(arrow_table("doc_id long, text string", rows), tmp_path / "documents.parquet")
+    listed = ["assign:2:43,hex:11:43", "assign:13:29", ""]
+    expected = [(doc_id, hashlib.sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in enumerate(listed, 1)]
+    assert rows_of(secret_findings(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == expected
+
+
+def test_the_index_loses_no_access_key_under_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert rows_of(find_secrets(documents([(1, f"é AKIA{'Z' * 16}")])), "secrets.kind") == [(("access",),)]
+    finally:
+        locale.setDefault(before)
