@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trawlhouse.analysis.fish import IMMATURE_STAGES, MATURE_STAGES, plausible_lengths
 from trawlhouse.functions.numbers import length_class
-from trawlhouse.operators.joins import join_on, side_by_side
+from trawlhouse.operators.dealing import Deal
+from trawlhouse.operators.joins import TASK, join_on, placed, side_by_side, stack
 from trawlhouse.operators.ordered import exact_median
 from trawlhouse.schemas import CATCH_KEY
 
@@ -24,23 +25,33 @@ def raised_lengths(individuals: DataFrame, catches: DataFrame) -> DataFrame:
     A measured fish stands for its sample's count divided by the sample's measured fish, and for at least
     itself.
     """
-    # A sample has at most one row per length class by now, so the window is small however many fish it has.
-    classes = (
-        plausible_lengths(individuals)
-        .distinct()
-        .groupBy(*CATCH_KEY, length_class("length").alias("length_cm"))
-        .agg(F.count("*").alias("fish"))
-        .withColumn("sample_fish", F.sum("fish").over(Window.partitionBy(*CATCH_KEY)))
-    )
-    named = catches.where("commonname IS NOT NULL")
-    samples = named.groupBy(*CATCH_KEY, "commonname").agg(F.max("catchcount").alias("caught"))
+    deal = Deal(catches, individuals)
+    fish, named = plausible_lengths(individuals), catches.where("commonname IS NOT NULL")
+    # A sample's total needs all its fish, so those that would be dealt to several tasks are left to Spark's shuffles.
+    parts = [
+        _sample_classes(deal.fish(deal.in_crowded_stations(fish, False)), deal.samples(named, copies=False)),
+        _sample_classes(deal.in_crowded_stations(fish), deal.in_crowded_stations(named).hint("merge")),
+    ]
     return (
-        join_on(classes, samples, CATCH_KEY)
+        stack(parts)
         .groupBy(*_CLASS)
         .agg(F.expr("sum(fish) AS measured"), F.expr("sum(fish * greatest(caught / sample_fish, 1)) AS raised"))
     )
 
 
+def _sample_classes(fish: DataFrame, named: DataFrame) -> DataFrame:
+    sample = placed(fish, CATCH_KEY)
+    # A sample has at most one row per length class by now, so the window is small however many fish it has.
+    classes = (
+        fish.distinct()
+        .groupBy(*sample, length_class("length").alias("length_cm"))
+        .agg(F.count("*").alias("fish"))
+        .withColumn("sample_fish", F.sum("fish").over(Window.partitionBy(F.xxhash64(*CATCH_KEY), *sample)))
+    )
+    samples = named.groupBy(*sample, "commonname").agg(F.max("catchcount").alias("caught"))
+    return join_on(classes, samples, CATCH_KEY).drop(TASK)
+
+
 def length_quantiles(fish: DataFrame) -> DataFrame:
     """Per year and species, the 5%, 50% and 95% quantiles of length, from summaries that merge."""
     quantiles = F.percentile_approx("length", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("at")
