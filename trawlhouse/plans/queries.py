@@ -60,7 +60,7 @@ def stnall(spark: SparkSession, folder: str) -> DataFrame:
 
 def indall(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of measured fish."""
-    return Store.temporary(spark).save("indall", _facts(spark, folder).indall, "startyear")
+    return _stored_fact(spark, folder, "indall")
 
 
 def indall_from_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,8 @@ def _facts(spark: SparkSession, folder: str) -> Facts:
 
 
 def _stored_fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Store.temporary(spark).save(name, _facts(spark, folder).tables([name])[name], "startyear")
+    built = _facts(spark, folder)
+    return Store.temporary(spark).save(name, built.tables([name])[name], "startyear", gathered=built.is_gathered(name))
 
 
 def _held(landing: Landing) -> DataFrame:
