@@ -18,6 +18,7 @@ from trawlhouse.analysis.fish import (
     IMMATURE_STAGES,
     MATURE_STAGES,
     MAX_LENGTH_M,
+    dealt_levels,
     plausible_lengths,
     with_age,
     with_species,
@@ -52,6 +53,7 @@ def apply_age_model(fish: DataFrame, model: DataFrame) -> DataFrame:
 
 def predict_ages(levels: Levels) -> DataFrame:
     """Train on the aged fish of the training years and predict all others, keeping any ``age`` they have."""
+    levels = dealt_levels(levels)
     measured = with_age(plausible_lengths(levels.individuals).distinct(), levels.agedeterminations, "left")
     fish = with_species(measured, levels.catchsamples)
     fish = materialize(fish.select(*FISH_KEY, "commonname", "length", "maturationstage", "age"), "fish")
