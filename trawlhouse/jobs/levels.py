@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlhouse.jobs.years import years_in
+from trawlhouse.operators.dealing import gather_documents
 from trawlhouse.operators.joins import join_on, left_join, side_by_side, stack, tally
 from trawlhouse.operators.literals import literal_rows
 from trawlhouse.plans.enrich import mission_id
@@ -56,8 +57,10 @@ def split_annual_files(store: Store, folder: str, years: Iterable[int] | None =
         scan = scan_documents(files.documents)
         tables = scan.tables()
         missions = number_missions(tables["missions"]).join(scan.mission_contents(), ["doc_id", "doc_position"])
-        for name, rows in (tables | {"missions": missions}).items():
-            change.overwrite(name, rows, "startyear")
+        change.overwrite("missions", missions, "startyear")
+        for name, rows in tables.items():
+            if name != "missions":
+                change.overwrite(name, gather_documents(rows, "startyear"), "startyear", gathered=True)
         listed = [(year, year in files.usable, size) for year, size in files.sizes.items()]
         ledger = literal_rows(store.spark, "dbyear int, usable boolean, filesize double", listed)
         change.overwrite("files", ledger)
