@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trawlhouse.jobs.compilation import all_years
 from trawlhouse.jobs.reports import FACT_ROWS, rows_per_year
 from trawlhouse.jobs.years import DOCUMENTS_PER_COMMIT, year_batches, years_in
+from trawlhouse.operators.dealing import gather_documents
 from trawlhouse.operators.joins import side_by_side
 from trawlhouse.plans.facts import Facts, Lookups
 from trawlhouse.schemas import FACT_TABLES
@@ -22,6 +23,8 @@ from trawlhouse.store.scratch import scratch_scope
 METHODS = ("compare", "keep")
 OUTPUTS = ("xml", "tables")
 
+XML_BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -59,12 +62,14 @@ def export_years(
         with scratch_scope(), destination.transaction() as change:
             scan = scan_documents(documents, landing.layout, keep_bodies=True)
             usable = years_in(scan.documents.where("usable"), "data_year")
-            change.replace_years("xml", scan.bodies(usable=True), usable, "data_year")
+            bodies = gather_documents(scan.bodies(usable=True), "data_year", F.octet_length("body"), XML_BYTES_PER_TASK)
+            change.replace_years("xml", bodies, usable, "data_year", gathered=True)
             for name in FACT_TABLES:
                 change.remove_years(name, usable)
             if "tables" in outputs:
-                for name, rows in Facts(scan.levels(), Lookups.from_landing(landing)).tables().items():
-                    change.replace_years(name, rows, usable, "startyear")
+                facts = Facts(scan.levels(), Lookups.from_landing(landing))
+                for name, rows in facts.tables().items():
+                    change.replace_years(name, rows, usable, "startyear", gathered=facts.is_gathered(name))
         written |= usable
     return ExportReport(frozenset(written), frozenset(kept))
 
