@@ -19,13 +19,13 @@ _CLASS = (*_STOCK, "length_cm")
 QUANTILE_ACCURACY = 1000
 
 
-def raised_lengths(individuals: DataFrame, catches: DataFrame) -> DataFrame:
+def raised_lengths(individuals: DataFrame, catches: DataFrame, deal: Deal | None = None) -> DataFrame:
     """Per year, species and centimetre: the ``measured`` fish and the caught fish that they stand for.
 
     A measured fish stands for its sample's count divided by the sample's measured fish, and for at least
-    itself.
+    itself. A ``deal`` of these rows may be shared with other steps.
     """
-    deal = Deal(catches, individuals)
+    deal = deal or Deal(catches, individuals)
     fish, named = plausible_lengths(individuals), catches.where("commonname IS NOT NULL")
     # A sample's total needs all its fish, so those that would be dealt to several tasks are left to Spark's shuffles.
     parts = [
