@@ -7,6 +7,7 @@ sample with a large share of all fish still spreads over all buckets. Only the r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,14 +24,19 @@ from trawlhouse.store.buckets import read_bucketed, write_bucketed
 # Within a cell every fish is held against every reading, so cells are kept small.
 CELL_ROWS = 64
 
+# A task can sort and join a bucket with this many fish and readings in memory.
+BUCKET_ROWS = 500_000
+
 _BUCKETED = ("individuals", "agedeterminations")
 _CROWDED = "crowded_samples"
 
 
 def write_bucketed_levels(levels: Levels, folder: str, buckets: int | None = None, cell_rows: int = CELL_ROWS) -> None:
-    """Write the five levels to a new folder. ``buckets`` is how many tasks join them, by default as after a shuffle."""
+    """Write the five levels to a new folder. ``buckets`` tasks join them, by default as many as the rows need."""
     spark, tables = levels.missions.sparkSession, levels.tables()
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not buckets:
+        rows = sum(tables[name].count() for name in _BUCKETED)
+        buckets = max(math.ceil(rows / BUCKET_ROWS), spark.sparkContext.defaultParallelism)
     sizes = tally(CATCH_KEY, **{name: tables[name] for name in _BUCKETED})
     cells = sizes.selectExpr(*CATCH_KEY, f"ceil(greatest({', '.join(_BUCKETED)}) / {cell_rows}) AS _cells")
     cells.where("_cells > 1").write.parquet(f"{folder}/{_CROWDED}")
