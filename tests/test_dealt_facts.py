@@ -24,3 +24,13 @@ def test_each_level_of_the_fish_table_is_shuffled_once():
     with many_partitions():
         plan = final_plan(Facts.from_landing(crowded_landing()).tables(["indall"])["indall"])
     assert len(re.findall(r"\bExchange", plan)) == 4
+
+
+def test_fish_are_sorted_for_their_joins_only_if_a_station_overfills_a_task(monkeypatch):
+    def sorts() -> int:
+        return len(re.findall(r"\bSort\b", final_plan(Facts.from_landing(source).tables(["indall"])["indall"])))
+
+    source = crowded_landing()
+    assert sorts() == 0
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 200)
+    assert sorts() == 6
