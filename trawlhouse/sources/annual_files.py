@@ -6,7 +6,6 @@ bounded size, inside a mission or a station if need be, so that even one huge mi
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -17,11 +16,9 @@ from trawlhouse.functions.times import utc_now
 from trawlhouse.operators.literals import literal_rows
 from trawlhouse.schemas import FIRST_YEAR, LEVELS, ROOT_ELEMENT
 from trawlhouse.sources.brackets import DOCUMENT_BYTES, IDS_PER_FILE, cut_into_documents
-from trawlhouse.sources.documents import check_documents
+from trawlhouse.sources.documents import UNCHECKED_FILE, check_documents, report_broken_files
 from trawlhouse.store.files import Location
 
-log = logging.getLogger(__name__)
-
 _CONTAINERS = (ROOT_ELEMENT, *(level.element for level in LEVELS))
 
 
@@ -46,6 +43,19 @@ def read_annual_files(spark: SparkSession, folder: str, years: Iterable[int] | N
     return check_annual_files(spark, folder, years).documents
 
 
+def cut_annual_files(
+    spark: SparkSession, folder: str, years: Iterable[int] | None = None, document_bytes: int = DOCUMENT_BYTES
+) -> DataFrame:
+    """The same without a pass to check them, for ``scan_documents`` and ``infer_fields`` only.
+
+    These parse every document in any case, and take nothing from a file if one of its documents is ill-formed.
+    """
+    _, bodies, ledger = _cut(spark, folder, years, document_bytes)
+    cut = [year for (year,) in _as_landed(bodies, ledger).select("data_year").distinct().collect()]
+    refused = _without_bodies(ledger.where(~F.col("data_year").isin(cut)))
+    return _as_landed(bodies.union(refused), ledger).withColumn(UNCHECKED_FILE, F.lit(True))
+
+
 def check_annual_files(
     spark: SparkSession, folder: str, years: Iterable[int] | None = None, document_bytes: int = DOCUMENT_BYTES
 ) -> AnnualFiles:
@@ -54,6 +64,19 @@ def check_annual_files(
     Only the files of ``years`` are opened, by default those from 1900 to now. Each is read once, into scratch space.
     The rows that the documents give do not depend on ``document_bytes`` or on how Spark splits the files.
     """
+    sizes, bodies, ledger = _cut(spark, folder, years, document_bytes)
+    checked = check_documents(_as_landed(bodies, ledger)).groupBy("data_year").agg(F.bool_and("usable"))
+    usable = frozenset(year for year, well_formed in checked.collect() if well_formed)
+    is_usable = F.col("data_year").isin(sorted(usable))
+    refused = _without_bodies(ledger.where(~is_usable))
+    report_broken_files(sizes.keys() - usable)
+    return AnnualFiles(sizes, usable, _as_landed(bodies, ledger).where(is_usable).union(_as_landed(refused, ledger)))
+
+
+def _cut(
+    spark: SparkSession, folder: str, years: Iterable[int] | None, document_bytes: int
+) -> tuple[dict[int, int], DataFrame, DataFrame]:
+    """The files' sizes by year, the documents that they are cut into, and a row per file."""
     listed = Location(spark, folder).files()
     wanted = range(FIRST_YEAR, utc_now().year + 1) if years is None else years
     files = {year: listed[f"{year}.xml"] for year in wanted if f"{year}.xml" in listed}
@@ -62,15 +85,11 @@ def check_annual_files(
     tags = spark.read.text([f"{folder}/{year}.xml" for year in files], lineSep="<").selectExpr(split, "value")
     bodies = cut_into_documents(tags, sizes, _CONTAINERS, document_bytes)
     ledger = literal_rows(spark, "data_year int, size long, modified long", [(y, *file) for y, file in files.items()])
+    return sizes, bodies, ledger
 
-    checked = check_documents(_as_landed(bodies, ledger)).groupBy("data_year").agg(F.bool_and("usable"))
-    usable = frozenset(year for year, well_formed in checked.collect() if well_formed)
-    is_usable = F.col("data_year").isin(sorted(usable))
-    refused = ledger.where(~is_usable).selectExpr(f"data_year * {IDS_PER_FILE} AS doc_id", "string(NULL) AS body")
-    result = AnnualFiles(sizes, usable, _as_landed(bodies, ledger).where(is_usable).union(_as_landed(refused, ledger)))
-    if result.unusable_names:
-        log.warning("These files are not well-formed and were left out: %s.", ", ".join(result.unusable_names))
-    return result
+
+def _without_bodies(ledger: DataFrame) -> DataFrame:
+    return ledger.selectExpr(f"data_year * {IDS_PER_FILE} AS doc_id", "string(NULL) AS body")
 
 
 def _as_landed(bodies: DataFrame, ledger: DataFrame) -> DataFrame:
